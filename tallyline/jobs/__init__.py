@@ -1,4 +1,4 @@
 """Batch jobs. Each takes an input and an output folder, and returns its main stored table.
 
-All are safe to run again: they replace their earlier output or leave out what it already holds.
+Running one again never doubles its output.
 """

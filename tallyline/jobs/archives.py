@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators.football.archives import (
     archive_feeds,
+    paced_feed_lines,
     split_archives,
     typed_records,
     unreadable_files,
 )
 from tallyline.sources.scratch import cached
 from tallyline.sources.store import publish
-from tallyline.sources.tables import read_table
+from tallyline.sources.tables import read_table, table_path
 
 
 def scan_archives(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -32,4 +33,15 @@ def export_feeds(spark: SparkSession, source: str, output: str) -> DataFrame:
     """
     with cached(split_archives(read_table(spark, source, "archive_files"))) as split:
         publish(unreadable_files(split), f"{output}/unreadable_archive_files")
-        return publish(archive_feeds(split), f"{output}/feeds", "json")
+        return publish(archive_feeds(split).drop("run_no"), f"{output}/feeds", "json")
+
+
+def replay_archives(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Replay the archives as live feeds, with five seconds between matches.
+
+    Writes the input table ``feed_lines``, so that ``output`` can be the source of a streaming job.
+    Streams may be following that table, so the job refuses to run if it already exists.
+    """
+    with cached(split_archives(read_table(spark, source, "archive_files"))) as split:
+        paced_feed_lines(split).write.parquet(table_path(output, "feed_lines"))
+    return read_table(spark, output, "feed_lines")

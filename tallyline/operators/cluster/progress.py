@@ -7,7 +7,13 @@ are expanded to a row per task and aggregated back, so a very wide job is spread
 from pyspark.sql import DataFrame
 
 from tallyline.functions.columns import named
-from tallyline.functions.times import seconds_between, shifted, window_start
+from tallyline.functions.times import (
+    in_seconds,
+    micros_between,
+    seconds_between,
+    shifted,
+    window_start,
+)
 from tallyline.operators.cluster.logs import (
     COMPLETION,
     DISPATCH,
@@ -21,6 +27,8 @@ from tallyline.operators.cluster.logs import (
 )
 from tallyline.operators.keyed import lookup, shuffled_once
 from tallyline.operators.ordered import by_time, running
+from tallyline.operators.quantiles import describe
+from tallyline.sources.scratch import materialize
 
 JOB = ["run_id", "job_id"]
 TASK = ["run_id", "task_id"]
@@ -47,6 +55,14 @@ def with_task_end(tasks: DataFrame, completions: DataFrame) -> DataFrame:
     )
 
 
+def _with_first_since_arrival(rows: DataFrame, lines: DataFrame, key: list[str], ts: str) -> DataFrame:
+    """Give distinct ``rows`` the earliest ``ts`` of their key's ``lines`` from their arrival on."""
+    # The lines are the side that can be skewed, so they drive an inner join, which Spark can split.
+    counted = lookup(lines, rows, key, "inner").where(f"{ts} >= arrived_at")
+    both = rows.unionByName(counted, allowMissingColumns=True)
+    return both.groupBy(*rows.columns).agg(*named(**{ts: f"min({ts})"}))
+
+
 def _task_ends(master_log: DataFrame) -> DataFrame:
     return with_task_end(listed_tasks(job_arrivals(master_log)), master_events(master_log, COMPLETION))
 
@@ -56,12 +72,7 @@ def _task_timelines(master_log: DataFrame) -> DataFrame:
     arrivals = shuffled_once(job_arrivals(master_log).drop("last_reduce_task"), JOB)
     tasks = listed_tasks(arrivals).drop("place").distinct()
     dispatches = master_events(master_log, DISPATCH).selectExpr(*TASK, "ts AS sent_at")
-    sent = lookup(dispatches, tasks, TASK, "inner").where("sent_at >= arrived_at")
-    first_sent = (
-        tasks.unionByName(sent, allowMissingColumns=True)
-        .groupBy(*tasks.columns)
-        .agg(*named(sent_at="min(sent_at)"))
-    )
+    first_sent = _with_first_since_arrival(tasks, dispatches, TASK, "sent_at")
     return with_task_end(first_sent, master_events(master_log, COMPLETION)).selectExpr(
         "*", "if(phase = 'map', ended_at, NULL) AS map_ended_at"
     )
@@ -182,20 +193,48 @@ def task_lifecycles(master_log: DataFrame, worker_log: DataFrame) -> DataFrame:
     )
 
 
+def job_spans(master_log: DataFrame) -> DataFrame:
+    """Each job's size, its arrival, and when the master first declared it finished after that."""
+    sizes = job_arrivals(master_log).selectExpr(
+        *JOB, "arrived_at", "size(map_tasks) AS maps", "size(reduce_tasks) AS reduces"
+    )
+    finishes = master_events(master_log, JOB_FINISHED).selectExpr(*JOB, "ts AS left_at")
+    return _with_first_since_arrival(shuffled_once(sizes, JOB), finishes, JOB, "left_at")
+
+
 def throughput(master_log: DataFrame) -> DataFrame:
     """Each run's job arrivals, job finishes and backlog, per five-second window with a change."""
-    arrivals = shuffled_once(job_arrivals(master_log).select(*JOB, "arrived_at"), JOB)
-    finishes = (
-        lookup(master_events(master_log, JOB_FINISHED), arrivals, JOB, "inner")
-        .where("ts >= arrived_at")
-        .groupBy(*JOB)
-        .agg(*named(ts="min(ts)"))
-    )
     windows = (
-        arrivals.selectExpr("run_id", "arrived_at AS ts", "true AS enters")
-        .union(finishes.selectExpr("run_id", "ts", "false"))
+        job_spans(master_log)
+        .selectExpr("run_id", "stack(2, arrived_at, true, left_at, false) AS (ts, enters)")
+        .where("ts IS NOT NULL")
         .groupBy("run_id", *named(window_start=window_start("ts")))
         .agg(*named(arrived_jobs="count_if(enters)", finished_jobs="count_if(NOT enters)"))
     )
     backlog = {"open_jobs": "arrived_jobs - finished_jobs"}
     return running(windows, ["run_id"], by_time("window_start"), sums=backlog)
+
+
+def run_summaries(master_log: DataFrame) -> DataFrame:
+    """Each run's workload, its time from first arrival to last finish, and job latency.
+
+    This latency ends with the master's own finish line, so it waits for all of a job's tasks
+    and is measured on one clock.
+    """
+    latency = micros_between("arrived_at", "left_at")
+    jobs = materialize(job_spans(master_log).selectExpr("*", f"{latency} AS latency_us"))
+    workloads = jobs.groupBy("run_id").agg(
+        *named(
+            job_count="count(*)",
+            finished_jobs="count(left_at)",
+            map_count="sum(maps)",
+            reduce_count="sum(reduces)",
+            makespan_s=seconds_between("min(arrived_at)", "max(left_at)"),
+        )
+    )
+    latencies = describe(jobs.where("latency_us IS NOT NULL"), ["run_id"], "latency_us")
+    return workloads.join(latencies, "run_id", "left").selectExpr(
+        *workloads.columns,
+        f"{in_seconds('mean')} AS job_mean_s",
+        f"{in_seconds('median')} AS job_median_s",
+    )

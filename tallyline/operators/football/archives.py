@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 
 from tallyline.functions.columns import named
+from tallyline.functions.times import MICROS_PER_SECOND, WINDOW_SECONDS
 from tallyline.operators.football.feed import EVENT_FIELDS, MATCH_FIELDS, parse_records
+from tallyline.operators.ordered import by_id, running
 from tallyline.operators.parsing import parse_json_object, split_json_array
 
 
@@ -35,8 +37,8 @@ def archive_feeds(split: DataFrame) -> DataFrame:
     """Each readable archive as a feed, with the match ahead of every run of its events.
 
     A match that is resumed after another is announced again; of a match listed twice, the first
-    record is used. An archive arrives as a single row, so it is known to fit in one task, and
-    one shuffle by archive serves all three windows.
+    record is used. ``run_no`` counts the runs from 0. An archive arrives as a single row, so it
+    is known to fit in one task, and one shuffle by archive serves all the windows.
     """
     readable = split.where("events IS NOT NULL AND matches IS NOT NULL")
     ids = {"matchId": "bigint", "wyId": "bigint"}
@@ -45,7 +47,7 @@ def archive_feeds(split: DataFrame) -> DataFrame:
         f"min(if(record_kind = 'match' AND match_id IS NOT NULL, {line}, NULL))"
         " OVER (PARTITION BY archive_id, match_id)"
     )
-    same_run = "match_id <=> lag(match_id) OVER (PARTITION BY archive_id ORDER BY source_pos)"
+    in_order = "OVER (PARTITION BY archive_id ORDER BY source_pos)"
     line_no = "row_number() OVER (PARTITION BY archive_id ORDER BY event_pos, step) - 1L"
     return (
         parse_json_object(_records(readable), "feed_line", ids, "ids")
@@ -53,12 +55,14 @@ def archive_feeds(split: DataFrame) -> DataFrame:
         .repartition("archive_id")
         .selectExpr("*", f"{first_record} AS match_record")
         .where("record_kind = 'event'")
-        .selectExpr("*", f"if({same_run}, NULL, match_record) AS announcement")
+        .selectExpr("*", f"source_pos = 0 OR NOT match_id <=> lag(match_id) {in_order} AS opens_run")
+        .selectExpr("*", f"count_if(opens_run) {in_order} - 1 AS run_no")
         .selectExpr(
             "archive_id",
             "match_id",
+            "run_no",
             "source_pos AS event_pos",
-            f"posexplode(array(announcement, {line})) AS (step, line)",
+            f"posexplode(array(if(opens_run, match_record, NULL), {line})) AS (step, line)",
         )
         .where("line IS NOT NULL")
         .selectExpr(
@@ -68,6 +72,24 @@ def archive_feeds(split: DataFrame) -> DataFrame:
             "line.source_pos",
             "match_id",
             "line.feed_line",
+            "run_no",
+        )
+    )
+
+
+def paced_feed_lines(split: DataFrame) -> DataFrame:
+    """The archives as live feeds that start at the epoch and send one run per window."""
+    # No archive has more lines than twice its events, so these ranges of ids never overlap.
+    sizes = split.selectExpr("archive_id", "2L * array_size(events) AS room")
+    ranges = running(sizes, [], by_id("archive_id"), sums={"first_id": "room"}, before=True)
+    return (
+        archive_feeds(split)
+        .join(ranges, "archive_id")
+        .selectExpr(
+            "first_id + line_no AS line_id",
+            "archive_id AS feed_id",
+            f"timestamp_micros(run_no * {WINDOW_SECONDS * MICROS_PER_SECOND}) AS ts",
+            "feed_line AS raw_line",
         )
     )
 

@@ -38,11 +38,17 @@ def competition_rollup(events: DataFrame, records: DataFrame) -> DataFrame:
     Totals are made from counts, never from ratios. An unknown competition or team is a group of
     its own, which ``rollup_level`` tells from a total.
     """
-    level = "CASE grouping_id() WHEN 0 THEN 'team' WHEN 1 THEN 'competition' ELSE 'all' END"
+    levels = """stack(3, 'team', competition_id, team_id,
+                         'competition', competition_id, NULL,
+                         'all', NULL, NULL) AS (rollup_level, competition_id, team_id)"""
+    # Spark's own rollup has no grand total for a table without events.
+    nothing = events.sparkSession.sql("SELECT 'all' AS rollup_level, 0L AS event_count")
     counts = (
         with_match_record(count_events(events, ["match_id", "team_id"]), records)
-        .rollup("competition_id", "team_id")
-        .agg(*named(rollup_level=level, **SUMMED_COUNTS))
+        .selectExpr(levels, *SUMMED_COUNTS)
+        .unionByName(nothing, allowMissingColumns=True)
+        .groupBy("rollup_level", "competition_id", "team_id")
+        .agg(*named(**SUMMED_COUNTS))
     )
     return with_scores(counts).selectExpr(
         "rollup_level", "competition_id", "team_id", "event_count", *RATIOS

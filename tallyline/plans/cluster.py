@@ -129,6 +129,11 @@ def run_throughput(spark: SparkSession, folder: str) -> DataFrame:
     return progress.throughput(read_table(spark, folder, "master_log"))
 
 
+def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's workload, total time and job latency as the master alone measured it."""
+    return progress.run_summaries(read_table(spark, folder, "master_log"))
+
+
 def slot_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """Busy and free slots per worker after every dispatch and completion."""
     return slots.slot_occupancy(*read_tables(spark, folder, "master_log", "run_configs"))

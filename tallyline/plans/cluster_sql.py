@@ -218,6 +218,20 @@ SELECT run_id, {window_of('ts')} AS window_start, count(*) FILTER (enters) AS ar
            PARTITION BY run_id ORDER BY window_start))::BIGINT AS open_jobs
 FROM moves GROUP BY 1, 2"""
 
+RUN_SUMMARY = f"""
+WITH {MASTER},
+spans AS (
+    SELECT *, (SELECT min(ts) FROM master
+               WHERE run_id = a.run_id AND job_id = a.job_id AND kind = 'FINISHED EXECUTING JOB'
+                 AND ts >= arrived_at) AS left_at
+    FROM arrivals a)
+SELECT run_id, count(*) AS job_count, count(left_at) AS finished_jobs,
+       sum(len(maps))::BIGINT AS map_count, sum(len(reduces))::BIGINT AS reduce_count,
+       {seconds('min(arrived_at)', 'max(left_at)')} AS makespan_s,
+       avg({seconds('arrived_at', 'left_at')}) AS job_mean_s,
+       median({seconds('arrived_at', 'left_at')}) AS job_median_s
+FROM spans GROUP BY 1"""
+
 SLOT_OCCUPANCY = f"""
 WITH {MASTER}, {_LOADS}
 SELECT line_id, run_id, worker_id, ts, busy AS busy_slots, slots - busy AS free_slots

@@ -1,13 +1,11 @@
 """The results of :mod:`tallyline.plans.ingest`, stated in DuckDB's SQL."""
 
 from tallyline.plans.shared_sql import (
-    EVENT_FIELDS,
+    ARCHIVES,
     FEED,
-    MATCH_FIELDS,
     RECORDS,
     STORED,
     TAG_LIST,
-    json_of,
     seconds,
     window_of,
 )
@@ -54,21 +52,8 @@ FROM changed
 UNION ALL
 SELECT *, 'kept' FROM players ANTI JOIN changed USING (player_id)"""
 
-_ARCHIVES = f"""
-texts AS (
-    SELECT archive_id, 'event' AS record_kind, events_text AS content FROM archive_files
-    UNION ALL SELECT archive_id, 'match', matches_text FROM archive_files),
-readable AS (
-    SELECT * FROM (
-        SELECT archive_id, record_kind, json_extract({json_of('content', 'ARRAY')}, '$[*]') AS items
-        FROM texts)
-    WHERE len([item FOR item IN items IF json_type(item) = 'OBJECT']) = len(items)),
-archived AS (
-    SELECT archive_id, record_kind, source_pos, j, {EVENT_FIELDS}, {MATCH_FIELDS}
-    FROM (SELECT *, unnest(items) AS j, unnest(range(len(items))) AS source_pos FROM readable))"""
-
 ARCHIVE_RECORD_SCAN = f"""
-WITH {_ARCHIVES}
+WITH {ARCHIVES}
 SELECT archive_id, record_kind, source_pos, match_id, NULL::BIGINT AS competition_id, player_id,
        event_code, sub_event_code, {TAG_LIST} AS tag_list
 FROM archived WHERE record_kind = 'event'
@@ -77,13 +62,7 @@ SELECT archive_id, record_kind, source_pos, wy_id, competition_id, NULL, NULL, N
 FROM archived WHERE record_kind = 'match'"""
 
 ARCHIVE_TO_FEED = f"""
-WITH {_ARCHIVES},
-listed AS (
-    SELECT *, match_id IS DISTINCT FROM lag(match_id) OVER (
-        PARTITION BY archive_id ORDER BY source_pos) AS opens
-    FROM archived
-    WHERE record_kind = 'event'
-      AND archive_id IN (SELECT archive_id FROM readable WHERE record_kind = 'match')),
+WITH {ARCHIVES},
 firsts AS (
     SELECT * FROM archived WHERE record_kind = 'match'
     QUALIFY source_pos = min(source_pos) OVER (PARTITION BY archive_id, wy_id)),

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.jobs.archives import replay_archives
 from tallyline.sources.deliveries import consecutive_parts, deliver
 from tallyline.sources.scratch import scratch_folder
 from tallyline.sources.tables import read_table
@@ -49,6 +50,13 @@ def stream_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return windows.match_window_metrics(_stream(spark, folder))
 
 
+def archive_replay_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The live metrics of archived matches, replayed as feeds with five seconds between matches."""
+    replay = scratch_folder(spark)
+    replay_archives(spark, folder, replay)
+    return windows.match_window_metrics(_stream(spark, replay))
+
+
 def stream_player_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's number of live events per window."""
     return windows.player_event_counts(_stream(spark, folder))

@@ -1,6 +1,7 @@
 """The final results of :mod:`tallyline.plans.live`, stated in DuckDB's SQL as batch queries."""
 
 from tallyline.plans.shared_sql import (
+    ARCHIVES,
     CONTRIBUTION,
     FEED,
     FREE_KICK_RATIO,
@@ -51,6 +52,13 @@ FROM windows LEFT JOIN priors USING (player_id) GROUP BY player_id, prior"""
 STREAM_WINDOW_METRICS = f"""
 WITH {FEED} SELECT {_WINDOW}, match_id, {METRICS} FROM live WHERE match_id IS NOT NULL GROUP BY 1, 2"""
 
+ARCHIVE_REPLAY_METRICS = f"""
+WITH {ARCHIVES}
+SELECT TIMESTAMP '1970-01-01' + to_seconds(5 * (run_no - 1)) AS window_start, match_id, {METRICS}
+FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY archive_id ORDER BY source_pos) AS run_no
+      FROM listed)
+WHERE match_id IS NOT NULL GROUP BY 1, 2"""
+
 STREAM_PLAYER_EVENT_COUNTS = f"""
 WITH {FEED}
 SELECT {_WINDOW}, window_start + INTERVAL 5 SECOND AS window_end, player_id, count(*) AS event_count

@@ -83,6 +83,25 @@ feed AS (
     FROM (SELECT *, {json_of('raw_line', 'OBJECT')} AS j FROM feed_lines)),
 live AS (SELECT * FROM feed WHERE is_event)"""
 
+ARCHIVES = f"""
+texts AS (
+    SELECT archive_id, 'event' AS record_kind, events_text AS content FROM archive_files
+    UNION ALL SELECT archive_id, 'match', matches_text FROM archive_files),
+readable AS (
+    SELECT * FROM (
+        SELECT archive_id, record_kind, json_extract({json_of('content', 'ARRAY')}, '$[*]') AS items
+        FROM texts)
+    WHERE len([item FOR item IN items IF json_type(item) = 'OBJECT']) = len(items)),
+archived AS (
+    SELECT archive_id, record_kind, source_pos, j, {EVENT_FIELDS}, {MATCH_FIELDS}
+    FROM (SELECT *, unnest(items) AS j, unnest(range(len(items))) AS source_pos FROM readable)),
+listed AS (
+    SELECT *, source_pos = 0 OR match_id IS DISTINCT FROM lag(match_id) OVER (
+        PARTITION BY archive_id ORDER BY source_pos) AS opens
+    FROM archived
+    WHERE record_kind = 'event'
+      AND archive_id IN (SELECT archive_id FROM readable WHERE record_kind = 'match'))"""
+
 RECORDS = """
 records AS (
     SELECT * FROM match_records WHERE wy_id IS NOT NULL
