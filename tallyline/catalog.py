@@ -5,7 +5,7 @@ import inspect
 from tallyline.jobs import archives, events, profiles, rosters, stored_scores
 from tallyline.jobs import cluster as cluster_jobs
 from tallyline.plans import cluster, ingest, learning, live, rating, scoring
-from tallyline.streaming import bursts, landing, matches, windows, workers
+from tallyline.streaming import bursts, landing, matches, ratings, windows, workers
 
 # Each takes a session, an input folder and an output folder.
 JOBS = {
@@ -39,7 +39,7 @@ STREAMS = {
         windows.player_event_counts,
         windows.sliding_player_form,
         windows.active_players,
-        windows.player_ratings,
+        ratings.player_ratings,
         matches.current_matches,
         matches.match_totals,
         matches.top_players,

@@ -98,7 +98,9 @@ def feed_events(lines: DataFrame) -> DataFrame:
 
 def feed_matches(lines: DataFrame) -> DataFrame:
     """The typed matches of raw feed lines."""
-    return route_matches(parse_records(lines))
+    # Few lines are matches, and one must hold the key either plainly or with escapes in it.
+    candidates = lines.where(r"contains(raw_line, 'competitionId') OR contains(raw_line, '\\u')")
+    return route_matches(parse_records(candidates))
 
 
 def encode_events(events: DataFrame) -> DataFrame:

@@ -21,8 +21,9 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 def _pick(rows: DataFrame, key: Sequence[str], order: Sequence[str], function: str) -> DataFrame:
     # An aggregate, unlike a window, sends only one row per key and task into the shuffle.
     rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    values = {name: f"{function}({name}, {rank})" for name in rows.columns if name not in key}
-    return rows.groupBy(*key).agg(*named(**values))
+    values = ", ".join(name for name in rows.columns if name not in key)
+    picked = rows.groupBy(*key).agg(*named(_picked=f"{function}(struct({values}), {rank})"))
+    return picked.selectExpr(*key, "_picked.*")
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: str, count: int) -> DataFrame:
@@ -52,9 +53,9 @@ def shuffled_once(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """``rows`` partitioned by ``key``, computed once however many branches of a plan read them.
 
     Spark reuses a shuffle only between branches that want exactly the same columns and rows of
-    it. Packing the other columns into one value keeps the optimizer from tailoring the shuffle
-    to each branch, so select what is needed first. ``key`` itself must not be a hot one.
+    it. The filter here is always true and costs nothing, but as it is not deterministic and
+    names every column, the optimizer moves no branch's filters or pruning below it. So select
+    and filter first. ``key`` itself must not be a hot one.
     """
-    others = ", ".join(name for name in rows.columns if name not in key)
-    packed = rows.selectExpr(*key, f"array(struct({others})) AS _packed")
-    return packed.repartition(*key).selectExpr(*key, "inline(_packed)")
+    fence = f"spark_partition_id() >= 0 OR hash({', '.join(rows.columns)}) = 0"
+    return rows.repartition(*key).where(fence)

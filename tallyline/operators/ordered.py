@@ -82,9 +82,8 @@ def running(
     totals = {name: ("sum", value) for name, value in (sums or {}).items()}
     totals |= {name: ("max", value) for name, value in (maxima or {}).items()}
     blocks = {f"_block{level}": block for level, block in enumerate(order.blocks)}
-    keys = [*by, *blocks]
-    blocked = shuffled_once(rows.select("*", *named(**blocks)), keys)
-    return _scan(blocked, keys, order, totals, before).selectExpr(*rows.columns, *totals)
+    blocked = rows.select("*", *named(**blocks))
+    return _scan(blocked, [*by, *blocks], order, totals, before).selectExpr(*rows.columns, *totals)
 
 
 def _scan(
@@ -95,6 +94,8 @@ def _scan(
     before: bool,
 ) -> DataFrame:
     """Total within ``keys``, which end in the blocks of ``order``, plus the earlier blocks."""
+    if order.blocks:
+        rows = shuffled_once(rows, keys)
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
     sort = ", ".join(f"{column} {'DESC' if order.descending else 'ASC'}" for column in order.columns)
     end = "1 PRECEDING" if before else "CURRENT ROW"
@@ -115,7 +116,8 @@ def _scan(
         _COMBINE[kind].format(f"_earlier_{name}", name) + f" AS {name}"
         for name, (kind, _) in totals.items()
     )
-    return within.join(carried, keys).selectExpr(*rows.columns, *combined)
+    # The window has already partitioned and sorted the rows as a merge join needs them.
+    return within.join(carried.hint("merge"), keys).selectExpr(*rows.columns, *combined)
 
 
 def as_of(rows: DataFrame, marks: DataFrame, by: Sequence[str], at: str) -> DataFrame:
@@ -192,7 +194,7 @@ def halving_history(
     )
     return (
         chunked.selectExpr("*", f"coalesce({earlier_terms}, _start) AS _earlier")
-        .join(handed_over, keys, "left")
+        .join(handed_over.hint("merge"), keys, "left")
         .selectExpr(*rows.columns, "(coalesce(_opening, 0D) + _earlier) / _weight AS level_before")
         .selectExpr("*", f"(level_before + {value}) / 2 AS level")
     )

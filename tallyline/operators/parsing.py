@@ -12,6 +12,7 @@ _STRICT_JSON = (
     " 'columnNameOfCorruptRecord', 'flawed')"
 )
 _QUOTED_CSV = "map('escape', '\"', 'columnNameOfCorruptRecord', 'flawed')"
+_CELL = r'(?:"[^"]*+")*+[^,]*+'
 
 # What a CSV cell must look like to be of a type. Casts alone would accept padding and parts.
 _CELL_PATTERNS = {
@@ -84,7 +85,10 @@ def parse_csv_line(rows: DataFrame, text: str, cells: Mapping[str, str]) -> Data
     has only nulls. Text loses its quoting and nothing else.
     """
     schema = ", ".join(f"{name} string" for name in [*cells, "flawed"])
-    split = evaluated_once(f"from_csv({text}, '{schema}', {_QUOTED_CSV})")
+    # Spark's parser fails the whole job on a line with thousands of cells, so it never sees one.
+    too_many = quoted(rf"\A(?:{_CELL},){{{len(cells)}}}")
+    line = f"if({text} RLIKE {too_many}, NULL, {text})"
+    split = evaluated_once(f"from_csv({line}, '{schema}', {_QUOTED_CSV})")
     typed = (
         f"if(_cells.flawed IS NULL, {_typed_cell(f'_cells.{name}', kind)}, NULL) AS {name}"
         for name, kind in cells.items()

@@ -8,7 +8,7 @@ from tallyline.jobs.archives import replay_archives
 from tallyline.sources.deliveries import consecutive_parts, deliver
 from tallyline.sources.scratch import scratch_folder
 from tallyline.sources.tables import read_table
-from tallyline.streaming import bursts, landing, matches, windows, workers
+from tallyline.streaming import bursts, landing, matches, ratings, windows, workers
 from tallyline.streaming.runner import Stream
 
 
@@ -42,7 +42,7 @@ def stream_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_player_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Every player's rating, carried from one five-second window to the next."""
-    return windows.player_ratings(_stream(spark, folder))
+    return ratings.player_ratings(_stream(spark, folder))
 
 
 def stream_window_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where the step after it then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -18,6 +17,13 @@ SETTINGS = {
 
 
 def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. No result depends on them."""
-    settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName("tallyline").config(map=settings).getOrCreate()
+    """A session with the recommended settings, where the cluster or ``overrides`` name no others.
+
+    No result depends on them.
+    """
+    builder = SparkSession.builder.appName("tallyline").config("spark.ui.enabled", "false")
+    spark = builder.config(map=overrides or {}).getOrCreate()
+    for name, value in SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

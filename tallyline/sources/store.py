@@ -75,14 +75,19 @@ class Table:
         live = self._live()
         return self._merge(live) if len(live) > 1 else self._load(live)
 
-    def read_groups(self, touched: DataFrame, by: Sequence[str]) -> DataFrame:
-        """The present rows that agree in ``by`` with some row of ``touched``."""
-        return lookup(self.read(), touched.select(*by).distinct(), by, "left_semi")
-
     def written_as(self, label: str) -> DataFrame:
         """The rows of the write with that label."""
         return self._load([commit for commit in self._commits if commit.label == label])
 
+    def touched_by(self, label: str, by: Sequence[str]) -> DataFrame:
+        """The present rows of all groups, by non-null columns, that a labelled write had rows of."""
+        written = self.written_as(label)
+        if self.labels == [label]:
+            return written
+        # Ids tend to rise with time, so most older files lie below the lowest one touched.
+        stored = not_before(self.read(), by[0], written)
+        return lookup(stored, written.select(*by).distinct(), by, "left_semi")
+
     def compact(self) -> None:
         """Rewrite the content as one commit, so that reading it merges nothing."""
         self.replace(self.read())
@@ -212,6 +217,13 @@ def not_before(stored: DataFrame, column: str, fresh: DataFrame) -> DataFrame:
     return stored.where(stored[column] >= fresh.selectExpr(f"min({column})").scalar())
 
 
+def from_earliest(stored: DataFrame, fresh: DataFrame, by: Sequence[str], ts: str) -> DataFrame:
+    """For each key of ``fresh``, the ``stored`` rows from that key's earliest fresh ``ts`` on."""
+    earliest = fresh.groupBy(*by).agg(*named(_earliest=f"min({ts})"))
+    recent = lookup(not_before(stored, ts, fresh), earliest, by, "inner")
+    return recent.where(f"{ts} >= _earliest").drop("_earliest")
+
+
 def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return what is stored."""
     table = Table(rows.sparkSession, path, file_format=file_format)

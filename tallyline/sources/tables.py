@@ -8,7 +8,7 @@ Stored times are UTC.
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.sources import files
-from tallyline.sources.folders import exists
+from tallyline.sources.folders import exists, total_bytes
 
 SCHEMAS = {
     "match_events": (
@@ -35,6 +35,11 @@ SCHEMAS = {
     "job_requests": "request_id bigint, run_id bigint, sent_at timestamp, payload string",
 }
 
+# JSON text packs so well that a table in this range of sizes is read by one or two tasks, yet
+# takes them seconds to parse. A larger one has enough splits, and a smaller one too little work.
+SPREAD_BYTES = range(400_000, 16_000_000)
+JSON_TABLES = ("feed_lines", "archive_files", "job_requests")
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` is stored in ``folder``."""
@@ -46,7 +51,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = table_path(folder, name)
     if name in files.READERS and not exists(spark, path):
         return files.READERS[name](spark, folder)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return _spread(spark.read.schema(SCHEMAS[name]).parquet(path), name, path)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -57,7 +62,16 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """The table ``name`` as a stream that picks up the files added to it."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    if name in files.STREAM_READERS and not exists(spark, table_path(folder, name)):
+    path = table_path(folder, name)
+    if name in files.STREAM_READERS and not exists(spark, path):
         return files.STREAM_READERS[name](reader, folder)
     # A stream refuses the path of a single file, but accepts a pattern that matches one.
-    return reader.schema(SCHEMAS[name]).parquet(table_path(folder, "{" + name + "}"))
+    pattern = table_path(folder, "{" + name + "}")
+    return _spread(reader.schema(SCHEMAS[name]).parquet(pattern), name, path)
+
+
+def _spread(rows: DataFrame, name: str, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    if name in JSON_TABLES and total_bytes(spark, path) in SPREAD_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
+    return rows

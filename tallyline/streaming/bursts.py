@@ -12,7 +12,7 @@ from tallyline.functions.scores import SUMMED_COUNTS
 from tallyline.functions.times import shifted
 from tallyline.operators.football.scores import count_events, with_scores
 from tallyline.operators.ordered import by_time, running
-from tallyline.sources.store import GroupedTable
+from tallyline.sources.store import GroupedTable, from_earliest
 from tallyline.streaming.runner import Stream
 from tallyline.streaming.windows import event_window
 
@@ -22,8 +22,8 @@ PAUSE_SECONDS = 5
 def feed_bursts(stream: Stream, pause_s: int = PAUSE_SECONDS) -> DataFrame:
     """Score each burst of each feed; a gap of more than ``pause_s`` seconds starts a new one.
 
-    Writes ``slices`` and ``bursts``. A late event can join two bursts, so a batch replaces the
-    bursts of the feeds that it touched.
+    Writes ``slices`` and ``bursts``. A late event can join two bursts, so a batch reopens each
+    feed's bursts from its earliest event there on, and leaves older ones alone.
     """
     by = [event_window(pause_s, pause_s), "feed_id", "match_id"]
     counts = count_events(stream.events(), by, first_ts="min(ts)", last_ts="max(ts)")
@@ -31,14 +31,17 @@ def feed_bursts(stream: Stream, pause_s: int = PAUSE_SECONDS) -> DataFrame:
     bursts = GroupedTable(
         stream.spark,
         stream.path("bursts"),
-        ["feed_id"],
+        ["feed_id", "first_ts"],
         "feed_id bigint, first_ts timestamp, last_ts timestamp, event_count bigint,"
         " match_count bigint, contribution double",
     )
 
     def join_slices(changes: DataFrame, label: str) -> None:
-        touched = slices.read_groups(changes, ["feed_id"])
-        bursts.replace_groups(changes, bursts_of(touched.drop("window"), pause_s), label)
+        reach = changes.selectExpr("feed_id", f"{shifted('first_ts', -pause_s)} AS last_ts")
+        reopened = from_earliest(bursts.read(), reach, ["feed_id"], "last_ts")
+        starts = changes.select("feed_id", "first_ts").union(reopened.select("feed_id", "first_ts"))
+        recent = from_earliest(slices.read().drop("window"), starts, ["feed_id"], "first_ts")
+        bursts.replace_groups(reopened, bursts_of(recent, pause_s), label)
 
     stream.maintain(slices, counts, then=join_slices)
     return bursts.read()

@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame
 
-from tallyline.functions.columns import for_ranking, named
+from tallyline.functions.columns import for_ranking
 from tallyline.functions.times import shifted
 from tallyline.operators.football.feed import MATCH_FIELDS, feed_matches, parse_records
 from tallyline.operators.football.registers import first_match_records
 from tallyline.operators.football.scores import score
 from tallyline.operators.keyed import last_per_key, lookup, top_per_group
 from tallyline.operators.ordered import as_of
-from tallyline.sources.store import AppendTable, GroupedTable, not_before
+from tallyline.sources.store import AppendTable, GroupedTable, from_earliest
 from tallyline.streaming.runner import Stream
 
 # How long after its announcement a match's events are still attributed to it.
 ANNOUNCEMENT_SECONDS = 600
+FEED_MATCH = ["feed_id", "match_id"]
 
 
 def current_matches(stream: Stream) -> DataFrame:
@@ -61,7 +62,7 @@ def top_players(stream: Stream, places: int = 3) -> DataFrame:
     order = f"{for_ranking('performance')} DESC, player_id"
 
     def rank(changes: DataFrame, label: str) -> None:
-        field = lookup(performances.read_groups(changes, ["match_id"]), players, ["player_id"], "inner")
+        field = lookup(performances.touched_by(label, ["match_id"]), players, ["player_id"], "inner")
         best = top_per_group(field, ["match_id"], order, places)
         board.replace_groups(
             changes, best.select("match_id", "place", "player_id", "full_name", "performance"), label
@@ -94,12 +95,10 @@ def event_competitions(stream: Stream) -> DataFrame:
     def settle(batch: DataFrame, label: str) -> None:
         mentions.append(batch, label)
         fresh = mentions.written_as(label)
-        touched = fresh.groupBy("feed_id", "match_id").agg(*named(since="min(ts)"))
-        reach = fresh.selectExpr(f"{shifted('ts', -ANNOUNCEMENT_SECONDS)} AS ts")
-        recent = not_before(mentions.read(), "ts", reach)
-        related = lookup(recent, touched, ["feed_id", "match_id"], "inner")
-        events = related.where("is_event AND ts >= since")
-        settled.upsert(_with_announcement(events, related.where("NOT is_event")), label)
+        reach = fresh.selectExpr(*FEED_MATCH, f"{shifted('ts', -ANNOUNCEMENT_SECONDS)} AS ts")
+        events = from_earliest(mentions.read().where("is_event"), fresh, FEED_MATCH, "ts")
+        announced = from_earliest(mentions.read().where("NOT is_event"), reach, FEED_MATCH, "ts")
+        settled.upsert(_with_announcement(events, announced), label)
 
     stream.run(lines, settle)
     return settled.read()

@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from tallyline.functions.columns import named
 from tallyline.functions.scores import METRICS
 from tallyline.functions.times import WINDOW_SECONDS
-from tallyline.operators.football.registers import with_prior_rating
 from tallyline.operators.football.scores import count_events, with_scores
 from tallyline.operators.keyed import lookup
-from tallyline.operators.ordered import by_time, halving_total, level_after
 from tallyline.streaming.runner import Stream
 
 FORM_SECONDS = 20
@@ -79,38 +77,3 @@ def active_players(stream: Stream) -> DataFrame:
     return lookup(sightings, debuts, ["player_id"]).selectExpr(
         *PLAYER_WINDOW, "window_start = debut AS is_first"
     )
-
-
-def player_ratings(stream: Stream) -> DataFrame:
-    """Carry each player's rating from their prior one through every window they appear in.
-
-    Writes ``window_performances`` and ``ratings``. A late line may change or insert a window in
-    the middle of a history, so the players of a batch are rated again from their stored windows.
-    """
-    performances = window_scores(stream.events(), "player_id", event_window(), "performance")
-    windows = stream.table("window_performances", PLAYER_WINDOW, performances.schema)
-    ratings = stream.table(
-        "ratings",
-        ["player_id"],
-        "player_id bigint, window_count bigint, last_window_start timestamp, rating double",
-    )
-    priors = stream.static("prior_ratings")
-
-    def rate(changes: DataFrame, label: str) -> None:
-        histories = halving_total(
-            windows.read_groups(changes, ["player_id"]),
-            ["player_id"],
-            by_time("window_start"),
-            "performance",
-            last_window_start="max(window_start)",
-        )
-        rated = with_prior_rating(histories, priors).selectExpr(
-            "player_id",
-            "steps AS window_count",
-            "last_window_start",
-            f"{level_after('prior_rating')} AS rating",
-        )
-        ratings.upsert(rated, label)
-
-    stream.maintain(windows, performances, then=rate)
-    return ratings.read()

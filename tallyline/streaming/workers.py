@@ -6,6 +6,7 @@ from tallyline.functions.columns import named
 from tallyline.operators.cluster.audits import LOST_AFTER_SECONDS, lost_tasks, task_signals
 from tallyline.operators.cluster.latency import WORKER, WORKER_TASK, last_task_times, with_task_latency
 from tallyline.operators.cluster.logs import FINISHED, RECEIVED, worker_events
+from tallyline.operators.keyed import lookup
 from tallyline.sources.store import AppendTable, GroupedTable
 from tallyline.streaming.runner import Stream
 
@@ -31,8 +32,8 @@ def worker_latency(stream: Stream) -> DataFrame:
         max_latency_s="coalesce(max(latency_s), 0D)",
     )
 
-    def summarize(changes: DataFrame, label: str) -> None:
-        latencies = with_task_latency(tasks.read_groups(changes, WORKER))
+    def summarize(_: DataFrame, label: str) -> None:
+        latencies = with_task_latency(tasks.touched_by(label, WORKER))
         workers.upsert(latencies.groupBy(*WORKER).agg(*summary), label)
 
     stream.maintain(tasks, times, then=summarize)
@@ -58,9 +59,9 @@ def lost_task_alerts(stream: Stream, patience_s: int = LOST_AFTER_SECONDS) -> Da
 
     def review(batch: DataFrame, label: str) -> None:
         signals.append(batch, label)
-        fresh = signals.written_as(label)
-        lost = lost_tasks(signals.read_groups(fresh, WORKER_TASK), patience_s)
-        alerts.replace_groups(alerts.read_groups(fresh, WORKER_TASK), lost, label)
+        reviewed = lookup(signals.written_as(label), alerts.read(), WORKER_TASK, "left_semi")
+        lost = lost_tasks(signals.touched_by(label, WORKER_TASK), patience_s)
+        alerts.replace_groups(reviewed, lost, label)
 
     stream.run(lines, review)
     return alerts.read()

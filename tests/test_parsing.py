@@ -77,7 +77,7 @@ def test_encoded_events_parse_back(spark, awkward_tables):
 
 def test_player_lists(spark, tables):
     good = ['1,"Lee, ""Zib""", fw ,1999-05-04,,+180,n/a,7', "-2,Žo,GK,1999-02-30,left, 180,70.0,"]
-    bad = ["", "tba,Ann,GK,,,,,", "3,Ann,GK", "4,Ann,GK,,,,,,on loan"]
+    bad = ["", "tba,Ann,GK,,,,,", "3,Ann,GK", "4,Ann,GK,,,,,,on loan", "5," * 30_000]
     texts = [PLAYER_LIST.header, *good, PLAYER_LIST.header, *bad]
     folder = tables(roster_lines=[{"file_path": "a/players.csv", "raw_line": t} for t in texts])
     records, bad_lines = parse_list(read_table(spark, folder, "roster_lines"), PLAYER_LIST)
