@@ -38,6 +38,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--lateness", help="forget windows that are older than this: '20 minutes'")
     stream.add_argument("--files-per-batch", type=int, default=Stream.files_per_batch)
     stream.add_argument("--socket", type=_address, help="read the feed from HOST:PORT")
+    stream.add_argument("--echo", action="store_true", help="print what each batch changed")
 
     query = command("query", "run a query and show its first rows", QUERIES, _run_query)
     query.add_argument("--output", help="also store the result as a table in this folder")
@@ -69,6 +70,7 @@ def _run_stream(arguments: argparse.Namespace) -> None:
         files_per_batch=arguments.files_per_batch,
         lateness=arguments.lateness,
         socket=arguments.socket,
+        echo=arguments.echo,
     )
     preview(arguments.name, STREAMS[arguments.name](stream))
 

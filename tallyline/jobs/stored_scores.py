@@ -8,7 +8,7 @@ from tallyline.functions.times import utc_date
 from tallyline.operators.football.scores import count_events, with_scores
 from tallyline.sources.deliveries import consecutive_parts
 from tallyline.sources.scratch import cached
-from tallyline.sources.store import KeyedTable, not_before
+from tallyline.sources.store import KeyedTable
 from tallyline.sources.tables import read_table
 
 _DELIVERY_LABEL = "through_"
@@ -26,7 +26,7 @@ def add_to_scores(scores: KeyedTable, counts: DataFrame, period: str, label: str
         scores.upsert(with_scores(counts), label)
         return
     with cached(counts):
-        stored = not_before(scores.read(), period, counts).join(counts, scores.key, "left_semi")
+        stored = scores.from_earliest(counts, scores.key, period)
         both = counts.union(stored.select(*counts.columns))
         scores.upsert(with_scores(both.groupBy(*scores.key).agg(*named(**SUMMED_COUNTS))), label)
 

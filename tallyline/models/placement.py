@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from tallyline.functions.columns import named
 from tallyline.models.fitting import classify, every_fifth
 from tallyline.operators.cluster.configs import run_placements, worker_slots
-from tallyline.operators.cluster.slots import load_changes, with_occupancy
+from tallyline.operators.cluster.slots import LINE_ORDER, load_changes, with_occupancy
 from tallyline.operators.keyed import lookup
-from tallyline.operators.ordered import by_time, running
+from tallyline.operators.ordered import running
 from tallyline.sources.scratch import materialize
 
 # RR takes the first worker with room, LL the one with most free slots, RANDOM any with room.
@@ -52,7 +52,7 @@ def choice_rates(master_log: DataFrame, configs: DataFrame) -> DataFrame:
         return f"avg(int(exists(array({', '.join(witnesses)}), other -> ({test}) IS TRUE)))"
 
     return (
-        running(lines, ["run_id"], by_time("ts", "line_id"), maxima=witnesses, before=True)
+        running(lines, ["run_id"], LINE_ORDER, maxima=witnesses, before=True)
         .where("change > 0")
         .groupBy("run_id")
         .agg(

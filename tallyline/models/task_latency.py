@@ -51,10 +51,8 @@ def predict_task_latencies(worker_log: DataFrame, held_out: str = every_fifth("r
 def _observed_paces(events: DataFrame) -> DataFrame:
     """The pace that each finish revealed when it was logged, whatever became of the task later."""
     finishes = events.where(f"kind = '{FINISHED}'").select(*WORKER_TASK, "ts").distinct()
-    receipts = (
-        events.where(f"kind = '{RECEIVED}'")
-        .selectExpr(*WORKER_TASK, "ts", "struct(ts, duration) AS receipt")
-        .distinct()
+    receipts = events.where(f"kind = '{RECEIVED}'").selectExpr(
+        *WORKER_TASK, "ts", "struct(ts, duration) AS receipt"
     )
     pace = _pace(seconds_between("receipt.ts", "ts"), "receipt.duration")
     return (

@@ -154,15 +154,11 @@ def lost_tasks(signals: DataFrame, patience_s: int = LOST_AFTER_SECONDS) -> Data
         .selectExpr(*WORKER_TASK, "ts AS sent_at", f"{shifted('ts', patience_s)} AS due_at")
         .distinct()
     )
-    replies = (
-        signals.where(f"kind != '{DISPATCH}'")
-        .distinct()
-        .selectExpr(
-            *WORKER_TASK,
-            "ts AS due_at",
-            f"if(kind = '{RECEIVED}', ts, NULL) AS received_at",
-            f"if(kind = '{FINISHED}', ts, NULL) AS finished_at",
-        )
+    replies = signals.where(f"kind != '{DISPATCH}'").selectExpr(
+        *WORKER_TASK,
+        "ts AS due_at",
+        f"if(kind = '{RECEIVED}', ts, NULL) AS received_at",
+        f"if(kind = '{FINISHED}', ts, NULL) AS finished_at",
     )
     since = shifted("sent_at", -CLOCK_SLACK_SECONDS)
     return (

@@ -8,10 +8,11 @@ from tallyline.operators.cluster.configs import worker_slots
 from tallyline.operators.cluster.latency import WORKER
 from tallyline.operators.cluster.logs import COMPLETION, DISPATCH, master_events
 from tallyline.operators.keyed import lookup, shuffled_once
-from tallyline.operators.ordered import by_time, running
+from tallyline.operators.ordered import by_time, by_time_then_id, running
 
 # What a dispatch or completion does to its worker's load.
 LOAD_CHANGE = f"if(kind = '{DISPATCH}', 1, -1)"
+LINE_ORDER = by_time_then_id("ts", "line_id")
 
 
 def load_changes(master_log: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def load_changes(master_log: DataFrame) -> DataFrame:
 
 def with_occupancy(changes: DataFrame, slots: DataFrame) -> DataFrame:
     """Add the worker's ``busy_slots`` and ``free_slots`` after each change. Neither is clamped."""
-    busy = running(changes, WORKER, by_time("ts", "line_id"), sums={"busy_slots": "change"})
+    busy = running(changes, WORKER, LINE_ORDER, sums={"busy_slots": "change"})
     return lookup(busy, slots, WORKER).selectExpr("*", "slots - busy_slots AS free_slots")
 
 

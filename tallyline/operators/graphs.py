@@ -4,6 +4,8 @@ Each pass is written to shared scratch space, so plans stay short and a lost exe
 pass at most. Only a few dozen sums ever leave the executors.
 """
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -11,7 +13,8 @@ from tallyline.functions.columns import named
 from tallyline.operators.keyed import lookup
 from tallyline.sources.scratch import materialize
 
-STEPS_PER_SWEEP = 10
+STEPS_PER_SWEEP = 12
+STEPS_PER_WRITE = 4
 MAX_SWEEPS = 500
 
 
@@ -48,35 +51,39 @@ def equilibrium(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFra
     residual (restarted GMRES; Saad and Schultz, 1986). Should that stall, plain steps take over
     until there is progress again.
     """
-    # A weightless link from each node to itself carries the node's own columns along.
-    network = materialize(
-        links.selectExpr("source AS node", "target", "weight", "false AS is_own").union(
-            nodes.selectExpr("node", "node", "0D", "true")
-        )
-    )
+    links = materialize(links.selectExpr("source AS node", "target", "weight"))
     state = nodes.selectExpr("node", "sensitivity", "0D AS value", "base AS r0")
     smallest = float("inf")
     for _ in range(MAX_SWEEPS):
         error, size = state.selectExpr("max(abs(r0) * sensitivity)", "sum(r0 * r0)").first()
         if error is None or error <= tolerance:
             return state.select("node", "value")
-        steps = materialize(_push_residual(state, network))
+        steps = _push_residual(state, links)
         progressing = size < 0.99 * smallest
         state = _advance(steps, _best_mix(steps) if progressing else np.ones(STEPS_PER_SWEEP))
         smallest = size if progressing else smallest
     raise RuntimeError(f"No equilibrium within {MAX_SWEEPS} sweeps; the error is still {error}.")
 
 
-def _push_residual(state: DataFrame, network: DataFrame) -> DataFrame:
+def _push_residual(state: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``r1``, ``r2`` and so on: the residual ``r0`` after that many steps along the links."""
-    for step in range(STEPS_PER_SWEEP):
-        kept = {name: f"sum(if(is_own, {name}, 0D))" for name in state.columns if name != "node"}
-        state = (
-            lookup(network, state, ["node"], "inner")
+    residual = state.selectExpr("node", "r0 AS flow")
+    pending, written = [], []
+    steps = range(1, STEPS_PER_SWEEP + 1)
+    for step in steps:
+        residual = (
+            lookup(links, residual, ["node"], "inner")
             .groupBy(*named(node="target"))
-            .agg(*named(**kept, **{f"r{step + 1}": f"sum(weight * r{step})"}))
+            .agg(*named(flow="sum(weight * flow)", step=str(step)))
         )
-    return state
+        pending.append(residual)
+        if step % STEPS_PER_WRITE == 0:
+            written.append(materialize(reduce(DataFrame.union, pending)))
+            residual, pending = written[-1].where(f"step = {step}"), []
+
+    columns = {f"r{step}": f"sum(if(step = {step}, flow, 0D))" for step in steps}
+    flows = reduce(DataFrame.union, written + pending).groupBy("node").agg(*named(**columns))
+    return materialize(state.join(flows, "node", "left").fillna(0.0))
 
 
 def _best_mix(steps: DataFrame) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Order-dependent calculations that never sort a whole key in one task.
 
-A plain window sends all rows of a key to one task. Here the order is cut into *blocks*, such as
-minutes or ranges of ids. Each block is windowed on its own, and what it needs to know about the
+A plain window sends all rows of a key to one task. Here the order is cut into *blocks*, which are
+ranges of time or of ids. Each block is windowed on its own, and what it needs to know about the
 blocks before it comes from one summary row per block. The results are exact.
 """
 
@@ -14,7 +14,7 @@ from tallyline.functions.columns import named
 from tallyline.operators.keyed import shuffled_once
 
 # Block sizes, as the number of low bits that are dropped from the ordering value.
-TIME_BLOCK_BITS = 26  # 67 seconds
+TIME_BLOCK_BITS = 24  # 17 seconds
 ID_BLOCK_BITS = 16  # 65,536 ids
 ID_SECTION_BITS = 36  # a million blocks
 
@@ -55,9 +55,16 @@ def by_id(number: str, *tie_breaks: str) -> Order:
 
 
 def by_time_then_id(ts: str, number: str) -> Order:
-    """Time order with ties broken by an integer; rows without a time follow all others."""
+    """Time order with ties broken by an integer, which also splits a mass of copies of one moment."""
+    copies = f"struct({ts}, shiftright({number}, {ID_BLOCK_BITS}))"
+    return Order((ts, number), (_time_block(ts), copies))
+
+
+def by_time_nulls_last(ts: str, number: str) -> Order:
+    """Time order with ties broken by an integer; rows without a time follow, in blocks of ids."""
     after_all_times = f"{2**60}L + shiftright({number}, {ID_BLOCK_BITS})"
-    return Order((f"{ts} IS NULL", ts, number), (f"coalesce({_time_block(ts)}, {after_all_times})",))
+    block = f"coalesce({_time_block(ts)}, {after_all_times})"
+    return Order((f"{ts} IS NULL", ts, number), (block,))
 
 
 def _time_block(ts: str) -> str:
@@ -125,11 +132,13 @@ def as_of(rows: DataFrame, marks: DataFrame, by: Sequence[str], at: str) -> Data
 
     ``marks`` has the columns of ``by``, the time ``at`` and the values, which are times or
     structs that start with one, so that highest means latest. Rows and marks are merged in time
-    order instead of being paired, so the work stays linear however many of each a key has.
+    order instead of being paired, so the work stays linear however many of each a key has. Marks
+    may repeat freely, but ``rows`` should have few rows per key and moment.
     """
     values = [name for name in marks.columns if name not in (*by, at)]
+    moments = marks.groupBy(*by, at).agg(*named(**{name: f"max({name})" for name in values}))
     merged = rows.selectExpr("*", "true AS _is_row").unionByName(
-        marks.selectExpr("*", "false AS _is_row"), allowMissingColumns=True
+        moments.selectExpr("*", "false AS _is_row"), allowMissingColumns=True
     )
     latest = {f"_latest_{name}": name for name in values}
     return (

@@ -2,6 +2,12 @@
 
 from pyspark.sql import SparkSession
 
+STARTUP_SETTINGS = {
+    "spark.app.name": "tallyline",
+    "spark.ui.enabled": "false",
+    # A stream repeats more generated classes than the default holds, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where the step after it then has to shuffle again.
@@ -21,8 +27,7 @@ def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
 
     No result depends on them.
     """
-    builder = SparkSession.builder.appName("tallyline").config("spark.ui.enabled", "false")
-    spark = builder.config(map=overrides or {}).getOrCreate()
+    spark = SparkSession.builder.config(map=STARTUP_SETTINGS | (overrides or {})).getOrCreate()
     for name, value in SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -75,6 +75,14 @@ def read_roster_files(spark: SparkSession, folder: str) -> DataFrame:
     return lines.selectExpr("line_id", "file_path", "value AS raw_line")
 
 
+def read_csv_list(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """A list of players or teams in any other layout, with the columns that its header names.
+
+    Without ``schema`` the types are inferred, which reads the files twice.
+    """
+    return spark.read.csv(path, schema, header=True, inferSchema=schema is None, escape='"')
+
+
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
     """The two JSON array files of each archive. An array cannot be split, so each is one row."""
     return (

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyline.functions.columns import named
@@ -85,8 +86,15 @@ class Table:
         if self.labels == [label]:
             return written
         # Ids tend to rise with time, so most older files lie below the lowest one touched.
-        stored = not_before(self.read(), by[0], written)
-        return lookup(stored, written.select(*by).distinct(), by, "left_semi")
+        return lookup(self._pruned(by[0], written), written.select(*by).distinct(), by, "left_semi")
+
+    def from_earliest(self, fresh: DataFrame, by: Sequence[str], ts: str) -> DataFrame:
+        """For each key of ``fresh``, the present rows from that key's earliest fresh ``ts`` on."""
+        if not self._commits:
+            return self.read()
+        earliest = fresh.groupBy(*by).agg(*named(_earliest=f"min({ts})"))
+        recent = lookup(self._pruned(ts, fresh), earliest, by, "inner")
+        return recent.where(f"{ts} >= _earliest").drop("_earliest")
 
     def compact(self) -> None:
         """Rewrite the content as one commit, so that reading it merges nothing."""
@@ -145,6 +153,12 @@ class Table:
     def _merge(self, commits: list[Commit]) -> DataFrame:
         return self._load(commits)
 
+    def _pruned(self, column: str, fresh: DataFrame) -> DataFrame:
+        """The content, with a bound that lets the scan skip files wholly below all ``fresh`` rows."""
+        # Through Arrow a time keeps its zone instead of passing through the local one.
+        lowest = fresh.selectExpr(f"min({column})").toArrow()[0][0].as_py()
+        return self.read().where(F.col(column) >= F.lit(lowest))
+
     def _compact_if_due(self) -> None:
         if len(self._live()) >= MAX_LIVE_COMMITS:
             self.compact()
@@ -209,21 +223,6 @@ class GroupedTable(Table):
         )
 
 
-def not_before(stored: DataFrame, column: str, fresh: DataFrame) -> DataFrame:
-    """The ``stored`` rows from the lowest ``column`` of ``fresh`` on.
-
-    The bound reaches the scan, which skips the files that hold only older rows.
-    """
-    return stored.where(stored[column] >= fresh.selectExpr(f"min({column})").scalar())
-
-
-def from_earliest(stored: DataFrame, fresh: DataFrame, by: Sequence[str], ts: str) -> DataFrame:
-    """For each key of ``fresh``, the ``stored`` rows from that key's earliest fresh ``ts`` on."""
-    earliest = fresh.groupBy(*by).agg(*named(_earliest=f"min({ts})"))
-    recent = lookup(not_before(stored, ts, fresh), earliest, by, "inner")
-    return recent.where(f"{ts} >= _earliest").drop("_earliest")
-
-
 def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return what is stored."""
     table = Table(rows.sparkSession, path, file_format=file_format)

@@ -12,7 +12,8 @@ from tallyline.functions.scores import SUMMED_COUNTS
 from tallyline.functions.times import shifted
 from tallyline.operators.football.scores import count_events, with_scores
 from tallyline.operators.ordered import by_time, running
-from tallyline.sources.store import GroupedTable, from_earliest
+from tallyline.sources.scratch import cached
+from tallyline.sources.store import GroupedTable
 from tallyline.streaming.runner import Stream
 from tallyline.streaming.windows import event_window
 
@@ -38,10 +39,10 @@ def feed_bursts(stream: Stream, pause_s: int = PAUSE_SECONDS) -> DataFrame:
 
     def join_slices(changes: DataFrame, label: str) -> None:
         reach = changes.selectExpr("feed_id", f"{shifted('first_ts', -pause_s)} AS last_ts")
-        reopened = from_earliest(bursts.read(), reach, ["feed_id"], "last_ts")
+        reopened = bursts.from_earliest(reach, ["feed_id"], "last_ts")
         starts = changes.select("feed_id", "first_ts").union(reopened.select("feed_id", "first_ts"))
-        recent = from_earliest(slices.read().drop("window"), starts, ["feed_id"], "first_ts")
-        bursts.replace_groups(reopened, bursts_of(recent, pause_s), label)
+        with cached(slices.from_earliest(starts, ["feed_id"], "first_ts").drop("window")) as recent:
+            bursts.replace_groups(reopened, bursts_of(recent, pause_s), label)
 
     stream.maintain(slices, counts, then=join_slices)
     return bursts.read()

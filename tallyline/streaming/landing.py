@@ -70,6 +70,7 @@ def score_feed(stream: Stream) -> DataFrame:
         with cached(batch):
             _append_routes(set_aside, batch, label)
             add_to_scores(scores, _window_counts(batch), "window_start", label)
+        stream.report(scores, label)
 
     stream.run(records, score_batch)
     return scores.read()

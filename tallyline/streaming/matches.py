@@ -9,7 +9,7 @@ from tallyline.operators.football.registers import first_match_records
 from tallyline.operators.football.scores import score
 from tallyline.operators.keyed import last_per_key, lookup, top_per_group
 from tallyline.operators.ordered import as_of
-from tallyline.sources.store import AppendTable, GroupedTable, from_earliest
+from tallyline.sources.store import AppendTable, GroupedTable
 from tallyline.streaming.runner import Stream
 
 # How long after its announcement a match's events are still attributed to it.
@@ -96,8 +96,8 @@ def event_competitions(stream: Stream) -> DataFrame:
         mentions.append(batch, label)
         fresh = mentions.written_as(label)
         reach = fresh.selectExpr(*FEED_MATCH, f"{shifted('ts', -ANNOUNCEMENT_SECONDS)} AS ts")
-        events = from_earliest(mentions.read().where("is_event"), fresh, FEED_MATCH, "ts")
-        announced = from_earliest(mentions.read().where("NOT is_event"), reach, FEED_MATCH, "ts")
+        events = mentions.from_earliest(fresh, FEED_MATCH, "ts").where("is_event")
+        announced = mentions.from_earliest(reach, FEED_MATCH, "ts").where("NOT is_event")
         settled.upsert(_with_announcement(events, announced), label)
 
     stream.run(lines, settle)
@@ -107,16 +107,10 @@ def event_competitions(stream: Stream) -> DataFrame:
 def _with_announcement(events: DataFrame, announcements: DataFrame) -> DataFrame:
     # As a struct the key is never null, even for an event without a match.
     match = "struct(feed_id, match_id) AS match"
-    latest = as_of(
-        events.selectExpr(match, "ts", "line_id"),
-        announcements.selectExpr(match, "ts", "struct(ts, line_id, competition_id) AS announced"),
-        ["match"],
-        "ts",
-    )
-    in_time = f"announced.ts >= {shifted('ts', -ANNOUNCEMENT_SECONDS)}"
-    return latest.selectExpr(
-        "line_id",
-        "match.match_id",
-        f"if({in_time}, announced.line_id, NULL) AS match_line_id",
-        f"if({in_time}, announced.competition_id, NULL) AS competition_id",
+    lines = events.selectExpr(match, "ts", "line_id")
+    marks = announcements.selectExpr(match, "ts", "struct(ts, line_id, competition_id) AS announced")
+    moments = as_of(lines.drop("line_id").distinct(), marks, ["match"], "ts")
+    in_time = moments.where(f"announced.ts >= {shifted('ts', -ANNOUNCEMENT_SECONDS)}")
+    return lookup(lines, in_time, ["match", "ts"]).selectExpr(
+        "line_id", "match.match_id", "announced.line_id AS match_line_id", "announced.competition_id"
     )

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from tallyline.operators.football.registers import with_prior_rating
 from tallyline.operators.keyed import first_per_key, last_per_key, lookup
 from tallyline.operators.ordered import by_time, halving_history, running
-from tallyline.sources.store import from_earliest
 from tallyline.streaming.runner import Stream
 from tallyline.streaming.windows import PLAYER_WINDOW, event_window, window_scores
 
@@ -31,8 +30,8 @@ def player_ratings(stream: Stream) -> DataFrame:
     priors = stream.static("prior_ratings")
 
     def rate(changes: DataFrame, label: str) -> None:
-        outdated = from_earliest(history.read(), changes, PLAYER, "window_start")
-        windows = from_earliest(performances.read(), changes, PLAYER, "window_start")
+        outdated = history.from_earliest(changes, PLAYER, "window_start")
+        windows = performances.from_earliest(changes, PLAYER, "window_start")
         history.upsert(_rated(windows, _wound_back(ratings.read(), outdated), priors), label)
         latest = last_per_key(history.written_as(label), PLAYER, ["window_start"])
         ratings.upsert(

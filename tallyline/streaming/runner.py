@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators.football.feed import feed_events
 from tallyline.sources.files import follow_feed_socket
-from tallyline.sources.store import KeyedTable
+from tallyline.sources.folders import exists
+from tallyline.sources.store import KeyedTable, Table, preview
 from tallyline.sources.tables import read_table, stream_table
 
 # Takes the rows of one batch and the label under which to store what follows from them.
@@ -22,7 +23,8 @@ class Stream:
     With an ``interval`` such as ``"5 seconds"`` the job runs until it is stopped; without one it
     works off the input that is there and returns. ``lateness`` lets the windowed jobs forget
     windows that much older than the newest event, and ignore lines for them. ``socket`` is a
-    host and port to read the feed from instead of ``source``.
+    host and port to read the feed from instead of ``source``. ``echo`` prints the scores or
+    counts that each batch changed.
     """
 
     spark: SparkSession
@@ -33,6 +35,7 @@ class Stream:
     files_per_batch: int = 1000
     lateness: str | None = None
     socket: tuple[str, int] | None = None
+    echo: bool = False
 
     def follow(self, name: str) -> DataFrame:
         """The input table ``name`` as a stream."""
@@ -55,13 +58,22 @@ class Stream:
 
     def path(self, name: str) -> str:
         """Where the output table ``name`` is stored."""
-        return f"{self.output}/{name}"
+        path = f"{self.output}/{name}"
+        # Batches would count from 0 again and be skipped as if they were retries.
+        if _label(0) in Table(self.spark, path).labels and not exists(self.spark, self.checkpoint):
+            raise ValueError(f"{path} was written by a stream with another checkpoint folder.")
+        return path
+
+    def report(self, table: Table, label: str) -> None:
+        """Show what a batch wrote to ``table``, if that was asked for."""
+        if self.echo:
+            preview(f"{table.path} {label}", table.written_as(label))
 
     def run(self, rows: DataFrame, handle: BatchHandler) -> None:
         """Hand each batch of ``rows`` to ``handle``. A retried batch comes with the same label."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
-            rows.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+            rows.writeStream.foreachBatch(lambda batch, number: handle(batch, _label(number)))
             .trigger(**trigger)
             .start(outputMode="update", checkpointLocation=self.checkpoint)
         )
@@ -82,6 +94,7 @@ class Stream:
                 changes.write.save(format="noop", mode="append")
             else:
                 table.upsert(changes, label)
+            self.report(table, label)
             if then:
                 then(table.written_as(label), label)
 
@@ -92,3 +105,7 @@ class Stream:
         table = self.table(name, key, groups.schema)
         self.maintain(table, groups)
         return table.read()
+
+
+def _label(batch_number: int) -> str:
+    return f"batch-{batch_number}"

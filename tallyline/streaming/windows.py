@@ -65,13 +65,7 @@ def active_players(stream: Stream) -> DataFrame:
 
     Writes ``sightings``. A late line can move a first appearance, so that mark is set on reading.
     """
-    seen = (
-        stream.events()
-        .where("player_id IS NOT NULL")
-        .select(event_window(), "player_id")
-        .dropDuplicates()
-        .selectExpr("window.start AS window_start", "player_id")
-    )
+    seen = window_scores(stream.events(), "player_id", event_window(), "event_count")
     sightings = stream.keep("sightings", PLAYER_WINDOW, seen)
     debuts = sightings.groupBy("player_id").agg(*named(debut="min(window_start)"))
     return lookup(sightings, debuts, ["player_id"]).selectExpr(

@@ -2,6 +2,7 @@
 
 import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -82,6 +83,17 @@ def assert_matches_sql(frame, folder, statement):
     assert_same_rows(rows_of(frame, *columns), expected)
 
 
+def run_cases(request, work):
+    """Futures of ``work(name)`` for the ``name`` of each selected test that uses this fixture.
+
+    On small tables a query keeps about one core busy, so the cases run side by side.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in users]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(work, name) for name in names}
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for a while."""

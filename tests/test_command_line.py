@@ -7,6 +7,8 @@ import pytest
 
 from tallyline.catalog import JOBS, QUERIES, STREAMS
 from tallyline.cli import main
+from tallyline.operators.football.rosters import starting_profiles
+from tallyline.sources.files import read_csv_list
 from tallyline.sources.store import KeyedTable, Table
 from tallyline.sources.tables import read_table
 from tests import samples
@@ -105,6 +107,12 @@ def test_lines_are_numbered_in_delivery_order_across_files_and_splits(spark, put
     assert numbered == list(enumerate(lines, 1))
 
 
+def test_a_list_in_another_layout_keeps_its_own_columns(spark, put, source):
+    put("squad.csv", "name,height,Id", '"Ann ""Zib"", Lee",1.8,7')
+    profiles = starting_profiles(read_csv_list(spark, f"{source}/squad.csv"))
+    assert rows_of(profiles) == [('Ann "Zib", Lee', 1.8, 7, 0, 0, 0.5, 0.5)]
+
+
 def test_a_folder_without_the_input_is_an_error(spark, put, source):
     put("notes.txt", "nothing here")
     with pytest.raises(FileNotFoundError, match="master.txt"):

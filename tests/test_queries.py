@@ -3,7 +3,7 @@
 import pytest
 
 from tallyline.catalog import QUERIES
-from tests.support import assert_same_rows, rows_of, run_sql, settings, sql_for
+from tests.support import assert_same_rows, rows_of, run_cases, run_sql, settings, sql_for
 
 STATED = [name for name in QUERIES if sql_for(name)]
 
@@ -14,28 +14,51 @@ UNFRIENDLY = {
 }
 
 
-def check(spark, name, folder):
-    columns, expected = run_sql(folder, sql_for(name))
-    result = QUERIES[name](spark, folder)
-    assert result.columns == columns
-    assert_same_rows(rows_of(result), expected)
-    return expected
+def run_queries(request, spark, folder):
+    def run(name):
+        result = QUERIES[name](spark, folder)
+        return result.columns, rows_of(result)
+
+    return run_cases(request, run)
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, small_tables):
+    return run_queries(request, spark, small_tables)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_tables):
+    with settings(spark, UNFRIENDLY):
+        return run_queries(request, spark, awkward_tables)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_tables):
+    return run_queries(request, spark, empty_tables)
+
+
+def checked_rows(results, name, folder):
+    columns, rows = results[name].result()
+    expected_columns, expected_rows = run_sql(folder, sql_for(name))
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
+    return rows
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, small_tables, name):
-    assert check(spark, name, small_tables)
+def test_sample_tables(sample_results, small_tables, name):
+    assert checked_rows(sample_results, name, small_tables)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_awkward_tables(spark, awkward_tables, name):
-    with settings(spark, UNFRIENDLY):
-        assert check(spark, name, awkward_tables)
+def test_awkward_tables(awkward_results, awkward_tables, name):
+    assert checked_rows(awkward_results, name, awkward_tables)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_tables, name):
+def test_empty_tables(empty_results, empty_tables, name):
     if name in STATED:
-        check(spark, name, empty_tables)
+        checked_rows(empty_results, name, empty_tables)
     else:
-        assert QUERIES[name](spark, empty_tables).isEmpty()
+        assert empty_results[name].result()[1] == []

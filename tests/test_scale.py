@@ -6,7 +6,7 @@ import pytest
 
 from tallyline.catalog import QUERIES
 from tallyline.operators.football.registers import with_match_record
-from tallyline.operators.ordered import by_id, by_time, halving_history, running
+from tallyline.operators.ordered import by_id, by_time, by_time_then_id, halving_history, running
 from tests.support import rows_of, settings
 
 AS_IF_LARGE = {
@@ -31,7 +31,11 @@ def largest_share(frame, column):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("order", [by_id("n * 100"), by_time("timestamp_seconds(n)")])
+@pytest.mark.parametrize(
+    "order",
+    [by_id("n * 100"), by_time("timestamp_seconds(n)"), by_time_then_id("timestamp(key)", "n * 100")],
+    ids=["ids", "times", "copies of one moment"],
+)
 def test_the_running_total_of_a_single_key_is_spread(spark, order):
     rows = spark.range(100_000).selectExpr("id % 1 AS key", "id AS n")
     with settings(spark, AS_IF_LARGE):

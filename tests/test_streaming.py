@@ -10,11 +10,11 @@ from tallyline.catalog import STREAMS
 from tallyline.plans import live_sql
 from tallyline.sources.store import AppendTable
 from tallyline.sources.tables import read_table
-from tallyline.streaming import bursts, landing, matches, windows, workers
+from tallyline.streaming import bursts, landing, matches, ratings, windows, workers
 from tallyline.streaming.runner import Stream
 from tests import awkward, samples
 from tests.samples import at, feed_event, feed_line
-from tests.support import add_rows, assert_matches_sql, rows_of, settings
+from tests.support import add_rows, assert_matches_sql, rows_of, run_cases, settings
 
 FINAL_RESULTS = {
     "score_feed": live_sql.LIVE_FEED_SCORING,
@@ -46,15 +46,19 @@ class DiesAfterWriting(Stream):
         super().run(rows, handle_and_die)
 
 
-@pytest.fixture(autouse=True)
+@pytest.fixture(scope="module", autouse=True)
 def few_state_stores(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
 
+def stream_in(spark, folder):
+    return Stream(spark, *(str(folder / name) for name in ("input", "output", "checkpoint")))
+
+
 @pytest.fixture
 def stream(spark, tmp_path):
-    return Stream(spark, *(str(tmp_path / name) for name in ("input", "output", "checkpoint")))
+    return stream_in(spark, tmp_path)
 
 
 def send(stream, *lines, first_id=1):
@@ -62,8 +66,8 @@ def send(stream, *lines, first_id=1):
     add_rows(stream.source, "feed_lines", numbered)
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_batches_in_any_order_a_restart_and_a_retry_change_nothing(stream, name):
+def run_with_interruptions(job, stream):
+    """Deliver shuffled lines in three parts: stop after the first, and crash in the second."""
     tables = awkward.tables(seed=2)
     followed = {table: tables.pop(table) for table in ("feed_lines", "master_log", "worker_log")}
     for table, rows in tables.items():
@@ -74,12 +78,42 @@ def test_batches_in_any_order_a_restart_and_a_retry_change_nothing(stream, name)
             add_rows(stream.source, table, rows[part])
 
     deliver(slice(300))
-    STREAMS[name](stream)
+    job(stream)
     deliver(slice(300, -12))
     with pytest.raises(StreamingQueryException, match="pulled the plug"):
-        STREAMS[name](DiesAfterWriting(**vars(stream)))
+        job(DiesAfterWriting(**vars(stream)))
     deliver(slice(-12, None))
-    assert_matches_sql(STREAMS[name](stream), stream.source, FINAL_RESULTS[name])
+    return job(stream), stream.source
+
+
+@pytest.fixture(scope="module")
+def interrupted(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("interrupted")
+    return run_cases(
+        request, lambda name: run_with_interruptions(STREAMS[name], stream_in(spark, folder / name))
+    )
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_batches_in_any_order_a_restart_and_a_retry_change_nothing(interrupted, name):
+    assert_matches_sql(*interrupted[name].result(), FINAL_RESULTS[name])
+
+
+def test_an_output_cannot_be_resumed_with_another_checkpoint(stream):
+    send(stream, feed_line(feed_event()))
+    matches.match_totals(stream)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        matches.match_totals(replace(stream, checkpoint=f"{stream.checkpoint}-new"))
+
+
+def test_a_late_window_is_rated_from_where_it_falls(stream):
+    add_rows(stream.source, "prior_ratings", [{"player_id": 7, "rating": 1.0}])
+    send(stream, *(feed_line(feed_event(2), time) for time in (0, 5, 100)))
+    assert rows_of(ratings.player_ratings(stream)) == [(7, 3, at(100), 0.125)]
+    send(stream, feed_line(feed_event(8, 1801, 302), time=50), first_id=4)
+    assert rows_of(ratings.player_ratings(stream)) == [(7, 4, at(100), 0.25)]
+    rewritten = stream.table("rating_history", windows.PLAYER_WINDOW).written_as("batch-1")
+    assert rows_of(rewritten, "window_start", "rating") == [(at(50), 0.5), (at(100), 0.25)]
 
 
 def test_a_restart_does_not_read_earlier_lines_again(stream):
@@ -105,10 +139,11 @@ def test_landing_stores_a_line_of_both_kinds_twice_and_keeps_rejects(spark, stre
     assert landed("rejects", "route", "raw_line") == [("other", "{}"), ("rejected", '{"eventId": 8')]
 
 
-def test_a_batch_writes_only_the_windows_that_it_changed(stream):
+def test_a_batch_writes_only_the_windows_that_it_changed(stream, capsys):
     send(stream, feed_line(feed_event(2), time=0), feed_line(feed_event(2), time=5))
     send(stream, feed_line(feed_event(2), time=9), feed_line(feed_event(2), time=10), first_id=3)
-    result = windows.match_window_metrics(replace(stream, files_per_batch=1))
+    result = windows.match_window_metrics(replace(stream, files_per_batch=1, echo=True))
+    assert capsys.readouterr().out.count("own_goals") == 2
     assert rows_of(result, "window_start", "fouls") == [(at(0), 1), (at(5), 2), (at(10), 1)]
     table = stream.table("match_window_metrics", ["window_start", "match_id"])
     assert [table.written_as(label).count() for label in table.labels] == [2, 2]
