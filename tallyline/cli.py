@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from tallyline.catalog import JOBS, QUERIES, STREAMS
 from tallyline.session import build_session
-from tallyline.sources.store import preview, publish
+from tallyline.sources.store import Table, preview, publish
 from tallyline.streaming.runner import Stream
 
 
@@ -42,6 +42,10 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", "run a query and show its first rows", QUERIES, _run_query)
     query.add_argument("--output", help="also store the result as a table in this folder")
+
+    show = commands.add_parser("show", help="show the first rows and the columns of a stored table")
+    show.add_argument("table", help="the table's folder")
+    show.set_defaults(action=_show)
     return parser
 
 
@@ -56,6 +60,10 @@ def _list(_: argparse.Namespace) -> None:
             print(f"{kind:7}{name:31}{inspect.getdoc(function).splitlines()[0]}")
 
 
+def _show(arguments: argparse.Namespace) -> None:
+    preview(arguments.table, Table(build_session(), arguments.table).read(), with_schema=True)
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
     JOBS[arguments.name](build_session(), arguments.source, arguments.output)
 

@@ -1,6 +1,7 @@
 """Flagging runs and workers that behave unlike the others."""
 
 from functools import reduce
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +13,7 @@ from tallyline.operators.cluster.slots import load_changes, with_occupancy
 from tallyline.operators.keyed import last_per_key, lookup
 from tallyline.sources.scratch import materialize
 
-# Scores are in standard deviations; by chance, about one signal in 4,000 exceeds this.
+# Scores are roughly in standard deviations.
 ANOMALY_THRESHOLD = 3.5
 
 # A task is slow if it takes this many times its declared duration.
@@ -41,26 +42,31 @@ def score_rates(rates: DataFrame) -> DataFrame:
     """Add ``normal_rate`` and ``anomaly_score`` to rows of ``signal``, ``hits`` and ``trials``.
 
     The normal rate is learned per signal, as a mean in which a subject weighs by the root of its
-    trials, so that one huge run cannot define what is normal. The score is the root of the
-    binomial deviance above it: one failure in two tries scores low, a hundred in two hundred high.
+    trials, so that one huge run cannot define what is normal. A subject's excess is the root of
+    its binomial deviance above that rate: low for one failure in two tries, high for a hundred in
+    two hundred. Trouble comes in clusters, so ordinary subjects vary more than chance alone would
+    have it. That spread is learned too, from the 90th percentile, and the score is in its units.
     """
-    normal = rates.groupBy("signal").agg(
-        *named(normal_rate="sum(hits / sqrt(trials)) / sum(sqrt(trials))")
-    )
+    normal = rates.groupBy("signal").agg(*named(normal_rate="sum(hits / sqrt(trials)) / sum(sqrt(trials))"))
 
     def evidence(seen: str, rate: str) -> str:
         return f"coalesce({seen} * ln(try_divide({seen}, trials * {rate})), 0D)"
 
     deviance = f"2 * ({evidence('hits', 'normal_rate')} + {evidence('(trials - hits)', '(1 - normal_rate)')})"
-    return lookup(rates, normal, ["signal"]).selectExpr(
-        "*", f"if(hits > trials * normal_rate, sqrt(abs({deviance})), 0D) AS anomaly_score"
+    compared = lookup(rates, normal, ["signal"]).selectExpr(
+        "*", f"if(hits > trials * normal_rate, sqrt(abs({deviance})), 0D) AS excess"
+    )
+    spread = f"greatest(percentile_approx(excess, 0.9) / {NormalDist().inv_cdf(0.9)}D, 1)"
+    spreads = compared.groupBy("signal").agg(*named(spread=spread))
+    return lookup(compared, spreads, ["signal"]).selectExpr(
+        *rates.columns, "normal_rate", "excess / spread AS anomaly_score"
     )
 
 
 def _as_signals(rows: DataFrame, worker: str, **rates: tuple[str, str]) -> DataFrame:
     entries = ", ".join(f"'{signal}', {hits}, {trials}" for signal, (hits, trials) in rates.items())
     return rows.selectExpr(
-        "run_id", f"{worker} AS worker_id", f"stack({len(rates)}, {entries}) (signal, hits, trials)"
+        "run_id", f"{worker} AS worker_id", f"stack({len(rates)}, {entries}) AS (signal, hits, trials)"
     )
 
 

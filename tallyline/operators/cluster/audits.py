@@ -82,7 +82,7 @@ def _task_findings(task_lines: DataFrame) -> DataFrame:
                 answered_at=f"max(if(kind = '{COMPLETION}', ts, NULL))",
             )
         )
-        .selectExpr("run_id", "coalesce(answered_at < sent_at, sent_at IS NOT NULL) unanswered_tasks")
+        .selectExpr("run_id", "coalesce(answered_at < sent_at, sent_at IS NOT NULL) AS unanswered_tasks")
     )
 
 

@@ -39,7 +39,7 @@ def last_task_times(events: DataFrame, **others: str) -> DataFrame:
 
 def with_task_latency(times: DataFrame) -> DataFrame:
     """Add ``finished_at`` and the latency. A new receipt clears an earlier finish."""
-    cleared = times.selectExpr("*", "if(last_finish < received_at, NULL, last_finish) finished_at")
+    cleared = times.selectExpr("*", "if(last_finish < received_at, NULL, last_finish) AS finished_at")
     return _with_latency(cleared, "received_at")
 
 

@@ -44,7 +44,7 @@ def request_tasks(valid: DataFrame) -> DataFrame:
     """One row per task of each valid request. Its ``phase`` is that of the list it stands in."""
     keys = ["request_id", "run_id", "job_id"]
     return (
-        valid.selectExpr(*keys, "stack(2, 'map', map_tasks, 'reduce', reduce_tasks) (phase, tasks)")
+        valid.selectExpr(*keys, "stack(2, 'map', map_tasks, 'reduce', reduce_tasks) AS (phase, tasks)")
         .selectExpr(*keys, "phase", "posexplode(tasks) AS (task_pos, task)")
         .selectExpr(*keys, "phase", "task_pos", "task.task_id", "task.duration")
     )

@@ -32,10 +32,10 @@ def club_mates(players: DataFrame) -> DataFrame:
         "*", "pmod(xxhash64(player_id), squads) AS squad"
     )
     hosts = placed.selectExpr(
-        "team_id", "player_id AS host", "squad AS low", "explode(sequence(squad, squads - 1)) high"
+        "team_id", "player_id AS host", "squad AS low", "explode(sequence(squad, squads - 1)) AS high"
     )
     guests = placed.selectExpr(
-        "team_id", "player_id AS guest", "squad AS high", "explode(sequence(0, squad)) low"
+        "team_id", "player_id AS guest", "squad AS high", "explode(sequence(0, squad)) AS low"
     )
     return (
         hosts.join(guests.hint("shuffle_hash"), ["team_id", "low", "high"])

@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame
 
 from tallyline.functions.columns import named
 from tallyline.functions.events import ACCURATE, PASS, UNIDENTIFIED_PLAYER, is_event
-from tallyline.operators.football.registers import first_match_records
-from tallyline.operators.keyed import lookup
-from tallyline.operators.ordered import by_id, running
+from tallyline.operators.football.registers import with_match_record
+from tallyline.operators.ordered import by_id, running, with_previous
 from tallyline.sources.scratch import materialize
 
+# A cell is 64 consecutive places of the archive, and the events of one match in it are the bits
+# of one number. Packed so before the shuffle, the archive shrinks about forty-fold.
+_MEMBERS = "bit_or(shiftleft(1L, place))"
+_IS_MEMBER = "getbit(members, place) = 1"
+_EVENT_SEQ = "shiftleft(cell, 6) + place"
+
 
 def match_segments(events: DataFrame) -> DataFrame:
     """Each unbroken stretch of one match's events. A null match is a match of its own."""
@@ -19,7 +24,7 @@ def match_segments(events: DataFrame) -> DataFrame:
         .groupBy("match_id", "segment_no")
         .agg(
             *named(
-                first_seq="min(first_seq)", last_seq="max(last_seq)", event_count="sum(event_count)"
+                first_seq="min(first_seq)", last_seq="max(last_seq)", event_count="sum(bit_count(members))"
             )
         )
         .select("first_seq", "last_seq", "match_id", "segment_no", "event_count")
@@ -27,38 +32,47 @@ def match_segments(events: DataFrame) -> DataFrame:
 
 
 def interleave_feed(events: DataFrame, records: DataFrame) -> DataFrame:
-    """All events as one feed numbered from 0, with a match's record ahead of each segment."""
-    openings = _pieces(events).where("opens_segment")
-    match_lines = lookup(openings, first_match_records(records), ["match_id"], "inner").selectExpr(
-        "first_seq AS event_seq", "match_id", "match_seq"
+    """All events as one feed numbered from 0, with a match's record ahead of each segment.
+
+    Only the pieces are numbered; the events take their numbers as the pieces are unpacked.
+    """
+    announced = with_match_record(_pieces(events), records).selectExpr(
+        "cell", "members", "match_id", "first_seq", "if(opens_segment, match_seq, NULL) AS match_seq"
     )
-    lines = match_lines.unionByName(events.select("event_seq", "match_id"), allowMissingColumns=True)
-    order = by_id("event_seq", "match_seq IS NULL")
-    return running(lines, [], order, sums={"line_no": "1"}, before=True).selectExpr(
-        "line_no",
-        "if(match_seq IS NULL, 'event', 'match') AS record_kind",
-        "coalesce(match_seq, event_seq) AS source_seq",
-        "match_id",
+    lines = {"next_line": "bit_count(members) + int(match_seq IS NOT NULL)"}
+    # Place -1 stands for the match record, ahead of all members.
+    lines_left = "if(place < 0, bit_count(members) + 1, bit_count(shiftrightunsigned(members, place)))"
+    return (
+        running(announced, [], by_id("first_seq"), sums=lines)
+        .selectExpr("*", "explode(sequence(-1, 63)) AS place")
+        .where(f"if(place < 0, match_seq IS NOT NULL, {_IS_MEMBER})")
+        .selectExpr(
+            f"next_line - {lines_left} AS line_no",
+            "if(place < 0, 'match', 'event') AS record_kind",
+            f"if(place < 0, match_seq, {_EVENT_SEQ}) AS source_seq",
+            "match_id",
+        )
     )
 
 
 def _pieces(events: DataFrame) -> DataFrame:
-    """Segments as far as they lie in one block of the archive, marked ``opens_segment``.
+    """Segments as far as they lie in one cell, marked ``opens_segment`` unless they continue one.
 
-    Collapsing each block first leaves only a row per piece to compare across blocks.
+    Within a cell, a match's events form one piece as long as no other match's event is passed.
     """
-    in_block = "OVER (PARTITION BY block ORDER BY event_seq)"
     pieces = (
-        events.selectExpr("event_seq", "match_id", f"{by_id('event_seq').blocks[-1]} AS block")
-        .selectExpr("*", f"NOT match_id <=> lag(match_id) {in_block} AS changed")
-        .selectExpr("*", f"count_if(changed) {in_block} AS piece")
-        .groupBy("block", "piece", "match_id")
-        .agg(*named(first_seq="min(event_seq)", last_seq="max(event_seq)", event_count="count(*)"))
-        .drop("block", "piece")
+        events.selectExpr("match_id", "shiftright(event_seq, 6) AS cell", "int(event_seq & 63) AS place")
+        .groupBy("cell", "match_id")
+        .agg(*named(members=_MEMBERS))
+        .selectExpr("*", "bit_or(members) OVER (PARTITION BY cell) ^ members AS others")
+        .selectExpr("*", "explode(sequence(0, 63)) AS place")
+        .where(_IS_MEMBER)
+        .groupBy("cell", "match_id", *named(others_passed="bit_count(others & ~shiftleft(-1L, place))"))
+        .agg(*named(members=_MEMBERS, first_seq=f"min({_EVENT_SEQ})", last_seq=f"max({_EVENT_SEQ})"))
+        .drop("others_passed")
     )
-    previous = {"previous": "struct(first_seq, match_id)"}
-    compared = running(pieces, [], by_id("first_seq"), maxima=previous, before=True)
     opens = "previous IS NULL OR NOT previous.match_id <=> match_id AS opens_segment"
+    compared = with_previous(pieces, [], "first_seq", ["match_id"])
     return materialize(compared.selectExpr(*pieces.columns, opens))
 
 
@@ -67,16 +81,16 @@ def completed_passes(events: DataFrame) -> DataFrame:
 
     The receiver is the player of the match's next event. Both must be identified.
     """
+    player = f"nullif(player_id, {UNIDENTIFIED_PLAYER})"
     touches = events.where("match_id IS NOT NULL").selectExpr(
         "match_id",
         "event_seq",
         "team_id",
-        f"nullif(player_id, {UNIDENTIFIED_PLAYER}) AS player_id",
-        f"{is_event(PASS, ACCURATE)} AS is_pass",
+        f"{player} AS player_id",
+        f"if({is_event(PASS, ACCURATE)}, {player}, NULL) AS passer",
     )
-    previous = {"previous": "struct(event_seq, team_id, if(is_pass, player_id, NULL) AS passer)"}
     return (
-        running(touches, ["match_id"], by_id("event_seq"), maxima=previous, before=True)
+        with_previous(touches, ["match_id"], "event_seq", ["team_id", "passer"])
         .where("previous.team_id = team_id AND previous.passer != player_id")
         .selectExpr("match_id", "previous.passer", "player_id AS receiver")
     )

@@ -34,7 +34,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     shares = lookup(links, nodes.withColumnRenamed("node", "source"), ["source"]).selectExpr(
         "source", "target", f"{damping}D * weight / weight_out AS weight"
     )
-    values = equilibrium(nodes.selectExpr("node", "1D base", "2D sensitivity"), shares, tolerance)
+    # The residual bounds the relative error of every value, and so once more that of their mean.
+    values = equilibrium(nodes.selectExpr("node", "1D AS base", "2D AS sensitivity"), shares, tolerance)
     mean = values.selectExpr("coalesce(avg(value), 1D)").first()[0]
     return nodes.join(values, "node").selectExpr(*nodes.columns, f"value / {mean!r}D AS rank")
 
@@ -100,7 +101,7 @@ def _advance(steps: DataFrame, mix: np.ndarray) -> DataFrame:
     shares = [f"{share!r}D" for share in mix.tolist()]
     gain = " + ".join(f"{share} * r{i}" for i, share in enumerate(shares))
     relief = " + ".join(f"{share} * (r{i} - r{i + 1})" for i, share in enumerate(shares))
-    return steps.selectExpr("node", "sensitivity", f"value + {gain} value", f"r0 - ({relief}) r0")
+    return steps.selectExpr("node", "sensitivity", f"value + {gain} AS value", f"r0 - ({relief}) AS r0")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -119,7 +120,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     roots = merges.pop()
     for leaders in reversed(merges):
         later = roots.selectExpr("node AS leader", "leader AS root")
-        roots = lookup(leaders, later, ["leader"]).selectExpr("node", "coalesce(root, leader) leader")
+        roots = lookup(leaders, later, ["leader"]).selectExpr("node", "coalesce(root, leader) AS leader")
     roots = materialize(roots)
     components = roots.groupBy("leader").agg(*named(component="min(node)", size="count(*)"))
     return lookup(roots, components, ["leader"]).drop("leader")
@@ -136,7 +137,7 @@ def _leaders(graph: DataFrame, seed: int) -> DataFrame:
 
 def _contract(graph: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("source", "target"):
-        graph = lookup(graph, leaders.selectExpr(f"node {end}", f"leader {end}_leader"), [end])
+        graph = lookup(graph, leaders.selectExpr(f"node AS {end}", f"leader AS {end}_leader"), [end])
     return (
         graph.where("source_leader != target_leader")
         .selectExpr(

@@ -84,7 +84,7 @@ def running(
 
     The totals include the row itself, or only earlier rows with ``before``. An empty sum is 0
     and an empty maximum null. The maximum of a struct that starts with the ordering columns is
-    the latest non-null such struct, which gives lags and carries values forward.
+    the latest non-null such struct, which carries values forward.
     """
     totals = {name: ("sum", value) for name, value in (sums or {}).items()}
     totals |= {name: ("max", value) for name, value in (maxima or {}).items()}
@@ -127,6 +127,26 @@ def _scan(
     return within.join(carried.hint("merge"), keys).selectExpr(*rows.columns, *combined)
 
 
+def with_previous(rows: DataFrame, by: Sequence[str], number: str, columns: Sequence[str]) -> DataFrame:
+    """Add ``previous``: a struct of ``columns`` from the key's row before, by a unique integer.
+
+    It is null for a key's first row. A block's first row takes the last one of the block before.
+    """
+    section, block = by_id(number).blocks
+    keys = [*by, "_section", "_block"]
+    values = f"struct({', '.join(columns)})"
+    blocked = shuffled_once(rows.select("*", *named(_section=section, _block=block)), keys)
+    closing = blocked.groupBy(*keys).agg(*named(**{name: f"max_by({name}, {number})" for name in columns}))
+    handed_over = {"_handed_over": f"struct(_block, {values} AS row)"}
+    opening = running(closing, by, Order(("_block",), ("_section",)), maxima=handed_over, before=True)
+    lag = f"lag({values}) OVER (PARTITION BY {', '.join(keys)} ORDER BY {number})"
+    return (
+        blocked.selectExpr("*", f"{lag} AS _within")
+        .join(opening.drop(*columns).hint("merge"), keys)
+        .selectExpr(*rows.columns, "coalesce(_within, _handed_over.row) AS previous")
+    )
+
+
 def as_of(rows: DataFrame, marks: DataFrame, by: Sequence[str], at: str) -> DataFrame:
     """Give each row the highest values among the ``marks`` of its key up to the time ``at``.
 
@@ -160,8 +180,8 @@ def trailing(
     home = f"{position} div {size}"
     window = f"PARTITION BY {', '.join(by)}, _chunk ORDER BY {position}"
     return (
-        rows.selectExpr("*", f"explode(sequence({home}, ({position} + {reach}) div {size})) _chunk")
-        .selectExpr("*", *(f"{sql.format(window=window)} {name}" for name, sql in measures.items()))
+        rows.selectExpr("*", f"explode(sequence({home}, ({position} + {reach}) div {size})) AS _chunk")
+        .selectExpr("*", *(f"{sql.format(window=window)} AS {name}" for name, sql in measures.items()))
         .where(f"_chunk = {home}")
         .drop("_chunk")
     )
@@ -193,7 +213,7 @@ def halving_history(
         chunked.groupBy(*keys)
         .agg(*named(_rows="count(*)", _closing=f"sum(_term) / pow(2, {size})"))
         .where(f"_rows = {size}")
-        .selectExpr(*by, "_closing", "posexplode(sequence(_chunk + 1, _chunk + 3)) (_gap, _chunk)")
+        .selectExpr(*by, "_closing", "posexplode(sequence(_chunk + 1, _chunk + 3)) AS (_gap, _chunk)")
         .groupBy(*keys)
         .agg(*named(_opening=f"sum(_closing * pow(2, -{size} * _gap))"))
     )

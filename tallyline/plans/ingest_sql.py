@@ -62,15 +62,7 @@ SELECT archive_id, record_kind, source_pos, wy_id, competition_id, NULL, NULL, N
 FROM archived WHERE record_kind = 'match'"""
 
 ARCHIVE_TO_FEED = f"""
-WITH {ARCHIVES},
-firsts AS (
-    SELECT * FROM archived WHERE record_kind = 'match'
-    QUALIFY source_pos = min(source_pos) OVER (PARTITION BY archive_id, wy_id)),
-emitted AS (
-    SELECT archive_id, source_pos AS event_pos, record_kind, source_pos, match_id, j FROM listed
-    UNION ALL
-    SELECT e.archive_id, e.source_pos, 'match', m.source_pos, m.wy_id, m.j
-    FROM listed e JOIN firsts m ON m.archive_id = e.archive_id AND m.wy_id = e.match_id AND opens)
+WITH {ARCHIVES}
 SELECT archive_id,
        row_number() OVER (PARTITION BY archive_id ORDER BY event_pos, record_kind DESC) - 1 line_no,
        record_kind, source_pos, match_id, j::VARCHAR AS feed_line

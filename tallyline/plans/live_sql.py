@@ -3,6 +3,7 @@
 from tallyline.plans.shared_sql import (
     ARCHIVES,
     CONTRIBUTION,
+    EVENT_FIELDS,
     FEED,
     FREE_KICK_RATIO,
     MASTER,
@@ -54,9 +55,8 @@ WITH {FEED} SELECT {_WINDOW}, match_id, {METRICS} FROM live WHERE match_id IS NO
 
 ARCHIVE_REPLAY_METRICS = f"""
 WITH {ARCHIVES}
-SELECT TIMESTAMP '1970-01-01' + to_seconds(5 * (run_no - 1)) AS window_start, match_id, {METRICS}
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY archive_id ORDER BY source_pos) AS run_no
-      FROM listed)
+SELECT TIMESTAMP '1970-01-01' + to_seconds(5 * run_no) AS window_start, match_id, {METRICS}
+FROM (SELECT run_no, {EVENT_FIELDS} FROM emitted WHERE list_contains(json_keys(j), 'eventId'))
 WHERE match_id IS NOT NULL GROUP BY 1, 2"""
 
 STREAM_PLAYER_EVENT_COUNTS = f"""

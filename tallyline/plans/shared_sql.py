@@ -100,7 +100,18 @@ listed AS (
         PARTITION BY archive_id ORDER BY source_pos) AS opens
     FROM archived
     WHERE record_kind = 'event'
-      AND archive_id IN (SELECT archive_id FROM readable WHERE record_kind = 'match'))"""
+      AND archive_id IN (SELECT archive_id FROM readable WHERE record_kind = 'match')),
+runs AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY archive_id ORDER BY source_pos) - 1 AS run_no
+    FROM listed),
+firsts AS (
+    SELECT * FROM archived WHERE record_kind = 'match'
+    QUALIFY source_pos = min(source_pos) OVER (PARTITION BY archive_id, wy_id)),
+emitted AS (
+    SELECT archive_id, run_no, source_pos AS event_pos, record_kind, source_pos, match_id, j FROM runs
+    UNION ALL
+    SELECT e.archive_id, run_no, e.source_pos, 'match', m.source_pos, m.wy_id, m.j
+    FROM runs e JOIN firsts m ON m.archive_id = e.archive_id AND m.wy_id = e.match_id AND opens)"""
 
 RECORDS = """
 records AS (

@@ -23,29 +23,40 @@ from tallyline.sources.folders import create_marker, list_names
 # Changes are merged on reading, until this many commits are live and get compacted.
 MAX_LIVE_COMMITS = 100
 
-_COMMIT_NUMBER = r"bigint(regexp_extract(_metadata.file_path, '.*/(\\d{12})\\.(full|part)\\.'))"
+# The number of the commit that a row was read from.
+_COMMIT_NUMBER = r"bigint(regexp_extract(_metadata.file_path, '.*/(\\d{12})-\\w+/'))"
 
 
 class Commit(NamedTuple):
-    """One finished write: the whole table (``full``) or a change to it (``part``)."""
+    """One finished write. The name of its marker holds all that a reader needs to know."""
 
     number: str
-    extent: str
-    label: str
     attempt: str
+    action: str
+    label: str
+    file_format: str
+    key: list[str]
+
+    @classmethod
+    def from_marker(cls, marker: str) -> "Commit":
+        """The inverse of :attr:`marker`."""
+        number, attempt, action, label, file_format, *key = marker.split(".")
+        return cls(number, attempt, action, label, file_format, key)
 
     @property
-    def name(self) -> str:
-        """The name of its folder and of its marker."""
-        return ".".join(self)
+    def marker(self) -> str:
+        """The name of its entry in ``_commits``."""
+        return ".".join([*self[:-1], *self.key])
 
 
 class Table:
-    """A table that is replaced whole.
+    """Reads any stored table, and writes one that is replaced whole.
 
     ``schema`` is needed only to read a table that may not have been written yet.
     """
 
+    key: Sequence[str] = ()
+
     def __init__(
         self,
         spark: SparkSession,
@@ -59,8 +70,8 @@ class Table:
         self.path = path
         self.schema = schema
         self.file_format = file_format
-        self.partition_by = list(partition_by)
-        self._commits = [Commit(*name.split(".")) for name in list_names(spark, self._markers)]
+        self.partition_by = partition_by
+        self._commits = [Commit.from_marker(name) for name in list_names(spark, f"{path}/_commits")]
 
     @property
     def labels(self) -> list[str]:
@@ -69,12 +80,18 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole content."""
-        self._write(rows, "full", label)
+        self._write("replace", rows, label)
+
+    def compact(self) -> None:
+        """Rewrite the content as one commit, so that reading it merges nothing."""
+        self.replace(self.read())
 
     def read(self) -> DataFrame:
         """The present content. Later writes don't change the DataFrame."""
         live = self._live()
-        return self._merge(live) if len(live) > 1 else self._load(live)
+        if len(live) < 2 or live[-1].action == "append":
+            return self._load(live)
+        return self._merge_rows(live) if live[-1].action == "upsert" else self._merge_groups(live)
 
     def written_as(self, label: str) -> DataFrame:
         """The rows of the write with that label."""
@@ -96,84 +113,89 @@ class Table:
         recent = lookup(self._pruned(ts, fresh), earliest, by, "inner")
         return recent.where(f"{ts} >= _earliest").drop("_earliest")
 
-    def compact(self) -> None:
-        """Rewrite the content as one commit, so that reading it merges nothing."""
-        self.replace(self.read())
-
     def folders(self) -> list[str]:
         """The folders that hold the present content."""
         return [self._folder(commit) for commit in self._live()]
 
     def superseded(self) -> list[str]:
         """The folders of earlier writes that no new reader needs."""
-        live = self._live()
-        return [self._folder(commit) for commit in self._commits if commit not in live]
-
-    @property
-    def _markers(self) -> str:
-        return f"{self.path}/_commits"
+        return [self._folder(commit) for commit in self._commits[: -len(self._live())]]
 
     def _folder(self, commit: Commit) -> str:
-        return f"{self.path}/{commit.name}"
+        return f"{self.path}/{commit.number}-{commit.attempt}"
 
     def _live(self) -> list[Commit]:
-        full = [place for place, commit in enumerate(self._commits) if commit.extent == "full"]
-        return self._commits[max(full, default=0) :]
+        whole = [place for place, commit in enumerate(self._commits) if commit.action == "replace"]
+        return self._commits[max(whole, default=0) :]
 
-    def _write(self, rows: DataFrame, extent: str, label: str | None, **notes: DataFrame) -> None:
-        """Commit ``rows``, together with ``notes`` in hidden folders beside them."""
+    def _write(
+        self, action: str, rows: DataFrame, label: str | None, groups: DataFrame | None = None
+    ) -> None:
         if label in self.labels:
             return
         if label is not None and not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"A label holds only letters, digits, _ and -, not {label!r}.")
-        attempt = uuid.uuid4().hex[:12]
-        commit = Commit(f"{len(self._commits):012d}", extent, label or attempt, attempt)
+        number, attempt = f"{len(self._commits):012d}", uuid.uuid4().hex[:12]
+        commit = Commit(number, attempt, action, label or attempt, self.file_format, list(self.key))
         folder = self._folder(commit)
         # Partition folders are named after copies, so every file holds all of its columns.
         copies = {f"by_{name}": name for name in self.partition_by}
-        rows.select("*", *named(**copies)).write.save(
-            folder, self.file_format, partitionBy=list(copies)
-        )
-        for name, note in notes.items():
-            note.write.parquet(f"{folder}/_notes/{name}")
-        create_marker(self.spark, f"{self._markers}/{commit.name}")
+        rows.select("*", *named(**copies)).write.save(folder, self.file_format, partitionBy=list(copies))
+        if groups is not None:
+            groups.write.parquet(f"{folder}/_replaced/groups")
+        create_marker(self.spark, f"{self.path}/_commits/{commit.marker}")
         self._commits.append(commit)
         self.schema = self.schema or rows.schema
+        if self.key and len(self._live()) >= MAX_LIVE_COMMITS:
+            self.compact()
 
     def _load(self, commits: list[Commit]) -> DataFrame:
         if commits:
             folders = [self._folder(commit) for commit in commits]
             return self.spark.read.load(
-                folders, self.file_format, self.schema, recursiveFileLookup=True
+                folders, commits[0].file_format, self.schema, recursiveFileLookup=True
             )
         if self.schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
         return self.spark.createDataFrame([], self.schema).limit(0)
 
-    def _merge(self, commits: list[Commit]) -> DataFrame:
-        return self._load(commits)
-
     def _pruned(self, column: str, fresh: DataFrame) -> DataFrame:
         """The content, with a bound that lets the scan skip files wholly below all ``fresh`` rows."""
         # Through Arrow a time keeps its zone instead of passing through the local one.
         lowest = fresh.selectExpr(f"min({column})").toArrow()[0][0].as_py()
         return self.read().where(F.col(column) >= F.lit(lowest))
 
-    def _compact_if_due(self) -> None:
-        if len(self._live()) >= MAX_LIVE_COMMITS:
-            self.compact()
+    def _merge_rows(self, commits: list[Commit]) -> DataFrame:
+        key = commits[-1].key
+        base, changes = self._load(commits[:1]), self._load(commits[1:])
+        untouched = lookup(base, changes.select(*key), key, "left_anti")
+        if len(commits) > 2:
+            numbered = changes.selectExpr("*", f"{_COMMIT_NUMBER} AS _commit")
+            changes = last_per_key(numbered, key, ["_commit"]).drop("_commit")
+        return untouched.unionByName(changes)
+
+    def _merge_groups(self, commits: list[Commit]) -> DataFrame:
+        key = commits[-1].key
+        replaced = (
+            self.spark.read.parquet(*(f"{self._folder(later)}/_replaced/groups" for later in commits[1:]))
+            .groupBy(*key)
+            .agg(*named(_replaced_by=f"max({_COMMIT_NUMBER})"))
+        )
+        rows = self._load(commits).selectExpr("*", f"{_COMMIT_NUMBER} AS _commit")
+        current = lookup(rows, replaced, key).where("_commit >= coalesce(_replaced_by, 0)")
+        return current.drop("_commit", "_replaced_by")
 
 
 class AppendTable(Table):
-    """A table that only grows."""
+    """Writes a table that only grows."""
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``."""
-        self._write(rows, "part", label)
+        self._write("append", rows, label)
 
 
 class KeyedTable(Table):
-    """A table with one row per ``key``. An upsert writes only the rows that changed."""
+    """Writes a table with one row per ``key``, storing only the rows that changed."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema=None):
         super().__init__(spark, path, schema)
@@ -181,46 +203,22 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Update or insert ``rows``, which hold each key at most once."""
-        self._write(rows, "part", label)
-        self._compact_if_due()
-
-    def _merge(self, commits: list[Commit]) -> DataFrame:
-        base, changes = self._load(commits[:1]), self._load(commits[1:])
-        untouched = lookup(base, changes.select(*self.key), self.key, "left_anti")
-        if len(commits) > 2:
-            numbered = changes.selectExpr("*", f"{_COMMIT_NUMBER} AS _commit")
-            changes = last_per_key(numbered, self.key, ["_commit"]).drop("_commit")
-        return untouched.unionByName(changes)
+        self._write("upsert", rows, label)
 
 
 class GroupedTable(Table):
-    """A table whose rows are replaced a group at a time, a group being one value of ``key``."""
+    """Writes a table whose rows are replaced a group at a time, a group being one value of ``key``."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema=None, **layout):
         super().__init__(spark, path, schema, **layout)
         self.key = list(key)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, label: str | None = None) -> None:
-        """Make ``rows`` the only rows of ``groups``, which may leave some of them empty."""
-        if not self._commits:
+        """Drop the stored rows of the keys in ``groups`` and add ``rows``, in one step."""
+        if self._commits:
+            self._write("regroup", rows, label, groups.select(*self.key).distinct())
+        else:
             self.replace(rows, label)
-            return
-        self._write(rows, "part", label, groups=groups.select(*self.key).distinct())
-        self._compact_if_due()
-
-    def _merge(self, commits: list[Commit]) -> DataFrame:
-        notes = [f"{self._folder(commit)}/_notes/groups" for commit in commits[1:]]
-        replaced = (
-            self.spark.read.parquet(*notes)
-            .groupBy(*self.key)
-            .agg(*named(_replaced_by=f"max({_COMMIT_NUMBER})"))
-        )
-        rows = self._load(commits).selectExpr("*", f"{_COMMIT_NUMBER} AS _commit")
-        return (
-            lookup(rows, replaced, self.key)
-            .where("_commit >= coalesce(_replaced_by, 0)")
-            .drop("_commit", "_replaced_by")
-        )
 
 
 def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:

@@ -78,12 +78,14 @@ def event_competitions(stream: Stream) -> DataFrame:
     Writes ``mentions`` and ``event_competitions``. An announcement may arrive after its events,
     so each batch settles the matches it mentions again, from its earliest line of each on.
     """
-    either = "stack(2, true, is_event, match_id, false, is_match AND wy_id IS NOT NULL, wy_id)"
+    # A line that is both event and announcement gives two mentions.
+    roles = """stack(2, is_event, true, match_id,
+                        is_match AND wy_id IS NOT NULL, false, wy_id) AS (applies, is_event, match_id)"""
     lines = (
         parse_records(stream.follow("feed_lines"))
-        .selectExpr("line_id", "feed_id", "ts", "competition_id", f"{either} (is_event, holds, match_id)")
-        .where("holds")
-        .drop("holds")
+        .selectExpr("line_id", "feed_id", "ts", "competition_id", roles)
+        .where("applies")
+        .drop("applies")
     )
     mentions = AppendTable(stream.spark, stream.path("mentions"), lines.schema)
     settled = stream.table(

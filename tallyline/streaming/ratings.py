@@ -34,10 +34,8 @@ def player_ratings(stream: Stream) -> DataFrame:
         windows = performances.from_earliest(changes, PLAYER, "window_start")
         history.upsert(_rated(windows, _wound_back(ratings.read(), outdated), priors), label)
         latest = last_per_key(history.written_as(label), PLAYER, ["window_start"])
-        ratings.upsert(
-            latest.selectExpr("player_id", "window_count", "window_start last_window_start", "rating"),
-            label,
-        )
+        columns = ("player_id", "window_count", "window_start AS last_window_start", "rating")
+        ratings.upsert(latest.selectExpr(*columns), label)
 
     stream.maintain(performances, scores, then=rate)
     return ratings.read()

@@ -45,7 +45,7 @@ def player_event_counts(
         stream.events()
         .groupBy(event_window(size_s, slide_s), "player_id")
         .agg(*named(event_count="count(*)"))
-        .selectExpr("window.start window_start", "window.end window_end", "player_id", "event_count")
+        .selectExpr("window.start AS window_start", "window.end AS window_end", "player_id", "event_count")
     )
     return stream.keep("player_event_counts", PLAYER_WINDOW, counts)
 

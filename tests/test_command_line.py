@@ -9,7 +9,7 @@ from tallyline.catalog import JOBS, QUERIES, STREAMS
 from tallyline.cli import main
 from tallyline.operators.football.rosters import starting_profiles
 from tallyline.sources.files import read_csv_list
-from tallyline.sources.store import KeyedTable, Table
+from tallyline.sources.store import Table
 from tallyline.sources.tables import read_table
 from tests import samples
 from tests.support import rows_of, settings
@@ -54,6 +54,8 @@ def test_latency_report_from_log_folders(spark, put, source, output, capsys):
     assert rows[:2] == [(2, 1, 2, 7), (3, 2, 2, 8)]
     assert [row[:3] for row in rows[2:]] == [(4, 3, 2), (5, 4, 2)]
     assert "task_median_s" in capsys.readouterr().out
+    main(["show", f"{output}/latency_report"])
+    assert "job_median_s: double" in capsys.readouterr().out
 
 
 def test_configs_and_requests_from_run_folders(spark, put, source, output):
@@ -77,7 +79,7 @@ def test_archive_folders_are_replayed_into_a_live_job(spark, put, source, output
     main(["stream", "match_window_metrics", replay, output, str(tmp_path / "checkpoint")])
 
     assert rows_of(read_table(spark, replay, "feed_lines"), "feed_id") == [(5,)] * 3
-    metrics = KeyedTable(spark, f"{output}/match_window_metrics", ["window_start", "match_id"]).read()
+    metrics = Table(spark, f"{output}/match_window_metrics").read()
     assert rows_of(metrics, "unix_seconds(window_start)", "shot_effectiveness") == [(0, 1), (5, 0)]
 
 
@@ -91,7 +93,7 @@ def test_live_scoring_of_text_files_resumes(spark, put, source, output, tmp_path
     put("feed_c.jsonl", json.dumps(samples.feed_event(10)), written_at=1_700_000_005)
     main(command)
 
-    scores = KeyedTable(spark, f"{output}/window_scores", ["window_start"]).read()
+    scores = Table(spark, f"{output}/window_scores").read()
     assert rows_of(scores, "event_count", "contribution") == [(1, 0), (2, 0.125)]
     assert rows_of(Table(spark, f"{output}/rejects").read(), "raw_line") == [("resumed",)]
     printed = capsys.readouterr().out

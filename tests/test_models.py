@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 
 from tallyline.models import anomalies, football, placement, styles, task_latency
-from tallyline.plans import learning, shared_sql
+from tallyline.plans import learning, learning_sql
 from tallyline.sources.tables import read_table, read_tables
 from tests import samples
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
 def squared_error(actual, predicted):
@@ -15,14 +15,10 @@ def squared_error(actual, predicted):
 
 
 def test_goal_chances_beat_the_goal_rate(spark, large_tables):
-    shots = f"""
-        WITH {shared_sql.STORED}
-        SELECT avg(coalesce(list_contains(tag_ids, 101), false)::INT) FILTER (match_id % 5 != 0),
-               count(*) FILTER (match_id % 5 = 0)
-        FROM stored WHERE event_code = 10"""
-    [(goal_rate, held_out)] = run_sql(large_tables, shots)[1]
-    _, goals, chances = np.array(rows_of(learning.shot_goal_model(spark, large_tables))).T
-    assert len(goals) == held_out
+    result = learning.shot_goal_model(spark, large_tables)
+    assert_matches_sql(result, large_tables, learning_sql.HELD_OUT_SHOTS)
+    [(goal_rate,)] = run_sql(large_tables, learning_sql.TRAINING_GOAL_RATE)[1]
+    _, goals, chances = np.array(rows_of(result)).T
     assert squared_error(goals, chances) <= 0.95 * squared_error(goals, goal_rate)
 
 
@@ -38,12 +34,10 @@ def test_goal_chances_ignore_held_out_tags(spark, awkward_tables):
 
 
 def test_outcome_chances_beat_the_outcome_shares(spark, large_tables):
-    training = f"""
-        WITH {shared_sql.RECORDS}
-        SELECT avg((outcome = 'home')::INT), avg((outcome = 'draw')::INT), avg((outcome = 'away')::INT)
-        FROM records WHERE wy_id % 5 != 0 AND outcome IN ('home', 'draw', 'away')"""
-    [shares] = run_sql(large_tables, training)[1]
-    rows = rows_of(learning.match_outcome_model(spark, large_tables))
+    result = learning.match_outcome_model(spark, large_tables)
+    assert_matches_sql(result, large_tables, learning_sql.HELD_OUT_MATCHES)
+    [shares] = run_sql(large_tables, learning_sql.TRAINING_OUTCOME_SHARES)[1]
+    rows = rows_of(result)
     actual = [[row[1] == outcome for outcome in ("home", "draw", "away")] for row in rows]
     chances = np.array([row[2:] for row in rows])
     assert chances.sum(1) == pytest.approx(1)
@@ -57,14 +51,10 @@ def test_outcomes_are_predicted_without_training_matches_or_ratings(spark, table
 
 
 def test_forecasts_beat_the_training_mean(spark, large_tables):
-    split = f"""
-        WITH {shared_sql.PLAYED}
-        SELECT avg(performance) FILTER (played_at < '2024-03-01'),
-               count(*) FILTER (played_at >= '2024-03-01')
-        FROM played WHERE player_id != 0"""
-    [(mean, held_out)] = run_sql(large_tables, split)[1]
-    *_, actual, forecast = np.array(rows_of(learning.performance_forecast(spark, large_tables))).T
-    assert len(actual) == held_out
+    result = learning.performance_forecast(spark, large_tables)
+    assert_matches_sql(result, large_tables, learning_sql.HELD_OUT_PERFORMANCES)
+    [(mean,)] = run_sql(large_tables, learning_sql.TRAINING_MEAN_PERFORMANCE)[1]
+    *_, actual, forecast = np.array(rows_of(result)).T
     assert squared_error(actual, forecast) <= 0.985 * squared_error(actual, mean)
 
 
@@ -88,16 +78,9 @@ def test_forecasts_ignore_matches_at_the_same_time_or_later(spark, awkward_table
 @pytest.mark.parametrize("tables_name", ["small_tables", "awkward_tables"])
 def test_age_curves_equal_a_direct_fit(spark, request, tables_name):
     folder = request.getfixturevalue(tables_name)
-    observations = """
-        SELECT player_role, list((age, rating))
-        FROM (SELECT upper(trim(field_role)) AS player_role, rating,
-                     (rated_at::DATE - birth_date) / 365.25 AS age
-              FROM (SELECT DISTINCT * FROM prior_ratings) JOIN players USING (player_id))
-        WHERE isfinite(rating) AND player_role IS NOT NULL AND age BETWEEN 15 AND 45
-        GROUP BY 1 HAVING count(DISTINCT age) >= 3"""
     expected = [
         (role, age, len(points), np.polynomial.Polynomial.fit(*np.array(points).T, 2)(age))
-        for role, points in run_sql(folder, observations)[1]
+        for role, points in run_sql(folder, learning_sql.RATINGS_BY_AGE)[1]
         for age in range(18, 37)
     ]
     assert expected
@@ -105,7 +88,9 @@ def test_age_curves_equal_a_direct_fit(spark, request, tables_name):
 
 
 def test_styles_are_tight_clusters(spark, small_tables):
-    rows = np.array(rows_of(learning.player_style_clusters(spark, small_tables)))
+    result = learning.player_style_clusters(spark, small_tables)
+    assert_matches_sql(result, small_tables, learning_sql.STYLE_POINTS)
+    rows = np.array(rows_of(result))
     points, clusters = rows[:, 1:5], rows[:, 5].astype(int)
     assert set(clusters) == set(range(5))
     means = np.array([points[clusters == cluster].mean(0) for cluster in range(5)])
@@ -130,8 +115,7 @@ def test_each_of_a_few_distinct_points_gets_its_own_style(spark, tables, distinc
 def test_predicted_latencies_beat_the_declared_durations(spark, large_tables):
     result = learning.task_latency_model(spark, large_tables)
     declared, actual, predicted = np.array(rows_of(result, "duration", "latency_s", "predicted_s")).T
-    held_out = f"WITH {shared_sql.WORKER} SELECT count(latency_s) FROM tasks WHERE run_id % 5 = 0"
-    assert [(len(actual),)] == run_sql(large_tables, held_out)[1]
+    assert_matches_sql(result, large_tables, learning_sql.HELD_OUT_TASKS)
     assert np.abs(actual - predicted).mean() <= 0.9 * np.abs(actual - declared).mean()
 
 
@@ -157,8 +141,7 @@ def test_predicted_latencies_ignore_everything_from_the_receipt_on(spark, tables
 
 def test_placements_are_recognised_without_their_labels(spark, large_tables):
     master_log, configs = read_tables(spark, large_tables, "master_log", "run_configs")
-    truth = "SELECT run_id, upper(trim(last(placement ORDER BY config_id))) FROM run_configs GROUP BY 1"
-    actual = dict(run_sql(large_tables, truth)[1])
+    actual = dict(run_sql(large_tables, learning_sql.TRUE_PLACEMENTS)[1])
     blinded = configs.selectExpr(
         "* EXCEPT (placement)", "if(run_id % 5 = 0 AND placement != '', 'RR', placement) placement"
     )

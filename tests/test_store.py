@@ -53,7 +53,7 @@ def test_upserts_with_and_without_compaction(spark, tmp_path, rows, monkeypatch,
     table.upsert(rows((3, None), (None, "c")), "c")
     table.upsert(rows((2, "again")), "b")
     table.upsert(rows((4, "d")))
-    reopened = KeyedTable(spark, str(tmp_path), ["key"])
+    reopened = Table(spark, str(tmp_path))
     assert rows_of(reopened.read()) == [(1, "a"), (2, "b"), (3, None), (4, "d"), (None, "c")]
     assert len(reopened.folders()) < max_live_commits
 
@@ -65,7 +65,7 @@ def test_groups_are_replaced_whole_and_may_become_empty(spark, tmp_path, rows):
     table.replace_groups(rows((1, None), (2, None)), rows((1, "c")))
     assert rows_of(table.read()) == [(1, "c"), (3, "a")]
     table.replace_groups(rows((2, None)), rows((2, "d"), (2, "d")))
-    assert rows_of(table.read()) == [(1, "c"), (2, "d"), (2, "d"), (3, "a")]
+    assert rows_of(Table(spark, str(tmp_path)).read()) == [(1, "c"), (2, "d"), (2, "d"), (3, "a")]
 
 
 def test_misuse_is_reported(spark, tmp_path, rows):
