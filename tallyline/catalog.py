@@ -2,7 +2,7 @@
 
 import inspect
 
-from tallyline.jobs import archives, events, profiles, rosters, stored_scores
+from tallyline.jobs import archives, events, profiles, rosters, season, stored_scores
 from tallyline.jobs import cluster as cluster_jobs
 from tallyline.plans import cluster, ingest, learning, live, rating, scoring
 from tallyline.streaming import bursts, landing, matches, ratings, windows, workers
@@ -18,6 +18,7 @@ JOBS = {
         archives.scan_archives,
         archives.export_feeds,
         archives.replay_archives,
+        season.import_season,
         events.export_events,
         events.merge_feed_events,
         stored_scores.refresh_monthly_scores,

@@ -11,7 +11,7 @@ from tallyline.operators.football.archives import (
 )
 from tallyline.sources.scratch import cached
 from tallyline.sources.store import publish
-from tallyline.sources.tables import read_table, table_path
+from tallyline.sources.tables import create_table, read_table
 
 
 def scan_archives(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -43,5 +43,5 @@ def replay_archives(spark: SparkSession, source: str, output: str) -> DataFrame:
     Streams may be following that table, so the job refuses to run if it already exists.
     """
     with cached(split_archives(read_table(spark, source, "archive_files"))) as split:
-        paced_feed_lines(split).write.parquet(table_path(output, "feed_lines"))
+        create_table(paced_feed_lines(split), output, "feed_lines")
     return read_table(spark, output, "feed_lines")

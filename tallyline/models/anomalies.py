@@ -6,10 +6,10 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame
 
 from tallyline.functions.columns import named
-from tallyline.operators.cluster.audits import run_audit
+from tallyline.operators.cluster.audits import lines_for_audit, run_audit
 from tallyline.operators.cluster.configs import worker_slots
 from tallyline.operators.cluster.latency import WORKER, task_latencies
-from tallyline.operators.cluster.slots import load_changes, with_occupancy
+from tallyline.operators.cluster.slots import as_load_changes, with_occupancy
 from tallyline.operators.keyed import last_per_key, lookup
 from tallyline.sources.scratch import materialize
 
@@ -31,7 +31,8 @@ def find_anomalies(
     A signal is the rate of one kind of trouble: lost, slow or overbooked tasks for a worker, and
     malformed lines, errors or unfinished jobs for a run.
     """
-    signals = [_run_signals(master_log, configs), *_worker_signals(master_log, worker_log, configs)]
+    lines = lines_for_audit(master_log)
+    signals = [_run_signals(lines, configs), *_worker_signals(lines, worker_log, configs)]
     scored = score_rates(materialize(reduce(DataFrame.unionByName, signals).where("trials > 0")))
     return last_per_key(scored, WORKER, ["anomaly_score", "signal"]).selectExpr(
         "*", f"anomaly_score > {threshold} AS is_anomaly"
@@ -70,18 +71,17 @@ def _as_signals(rows: DataFrame, worker: str, **rates: tuple[str, str]) -> DataF
     )
 
 
-def _run_signals(master_log: DataFrame, configs: DataFrame) -> DataFrame:
-    sizes = master_log.groupBy("run_id").agg(*named(lines="count(*)"))
+def _run_signals(lines: DataFrame, configs: DataFrame) -> DataFrame:
     return _as_signals(
-        run_audit(master_log, configs).join(sizes, "run_id"),
+        run_audit(lines, configs),
         "bigint(NULL)",
-        malformed_lines=("malformed_lines", "lines"),
-        errors=("error_lines", "lines"),
+        malformed_lines=("malformed_lines", "line_count"),
+        errors=("error_lines", "line_count"),
         unfinished_jobs=("unfinished_jobs", "job_count"),
     )
 
 
-def _worker_signals(master_log: DataFrame, worker_log: DataFrame, configs: DataFrame) -> list[DataFrame]:
+def _worker_signals(lines: DataFrame, worker_log: DataFrame, configs: DataFrame) -> list[DataFrame]:
     tasks = (
         task_latencies(worker_log)
         .groupBy(*WORKER)
@@ -94,7 +94,7 @@ def _worker_signals(master_log: DataFrame, worker_log: DataFrame, configs: DataF
         )
     )
     dispatches = (
-        with_occupancy(load_changes(master_log), worker_slots(configs))
+        with_occupancy(as_load_changes(lines.where("well_formed")), worker_slots(configs))
         .where("change > 0")
         .groupBy(*WORKER)
         .agg(*named(checked="count(free_slots)", overbooked="count_if(free_slots < 0)"))

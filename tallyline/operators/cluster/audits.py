@@ -30,7 +30,7 @@ from tallyline.operators.cluster.progress import (
     with_task_end,
 )
 from tallyline.operators.cluster.requests import validate_requests
-from tallyline.operators.cluster.slots import LOAD_CHANGE, with_occupancy
+from tallyline.operators.cluster.slots import as_load_changes, with_occupancy
 from tallyline.operators.keyed import last_per_key
 from tallyline.operators.ordered import as_of
 from tallyline.sources.scratch import materialize
@@ -38,25 +38,28 @@ from tallyline.sources.scratch import materialize
 LOST_AFTER_SECONDS = 30
 
 
-def run_audit(master_log: DataFrame, configs: DataFrame) -> DataFrame:
+def lines_for_audit(master_log: DataFrame) -> DataFrame:
+    """Every master line, parsed once and stored, so that each check reads only what it needs."""
+    lines = classify_master_lines(master_log)
+    return materialize(lines.drop("raw_line", "host", "port", "duration", "error_message"))
+
+
+def run_audit(lines: DataFrame, configs: DataFrame) -> DataFrame:
     """Per run: bad lines, errors, unfinished jobs, unanswered tasks and overbooked workers.
 
-    The log is parsed once, and each check reads the columns and kinds that it needs.
+    ``lines`` come from :func:`lines_for_audit`.
     """
-    lines = materialize(
-        classify_master_lines(master_log).drop("raw_line", "host", "port", "duration", "error_message")
-    )
     events = lines.where("well_formed")
-    task_lines = events.where(f"kind IN ('{DISPATCH}', '{COMPLETION}')")
     findings = [
         lines.selectExpr(
             "run_id",
+            "true AS line_count",
             "NOT well_formed AS malformed_lines",
             f"well_formed AND kind = '{ERROR}' AS error_lines",
         ),
         _job_findings(events),
-        _task_findings(task_lines),
-        _worker_findings(task_lines, configs),
+        _task_findings(events),
+        _worker_findings(events, configs),
     ]
     flags = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), findings)
     counts = {name: f"count_if({name})" for name in flags.columns if name != "run_id"}
@@ -73,9 +76,10 @@ def _job_findings(events: DataFrame) -> DataFrame:
     )
 
 
-def _task_findings(task_lines: DataFrame) -> DataFrame:
+def _task_findings(events: DataFrame) -> DataFrame:
     return (
-        task_lines.groupBy(*TASK)
+        events.where("task_id IS NOT NULL")
+        .groupBy(*TASK)
         .agg(
             *named(
                 sent_at=f"max(if(kind = '{DISPATCH}', ts, NULL))",
@@ -86,10 +90,9 @@ def _task_findings(task_lines: DataFrame) -> DataFrame:
     )
 
 
-def _worker_findings(task_lines: DataFrame, configs: DataFrame) -> DataFrame:
-    changes = task_lines.selectExpr("line_id", *WORKER, "ts", f"{LOAD_CHANGE} AS change")
+def _worker_findings(events: DataFrame, configs: DataFrame) -> DataFrame:
     return (
-        with_occupancy(changes, worker_slots(configs))
+        with_occupancy(as_load_changes(events), worker_slots(configs))
         .groupBy(*WORKER)
         .agg(*named(overbooked_workers="some(busy_slots > slots)"))
         .drop("worker_id")

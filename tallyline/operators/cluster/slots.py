@@ -10,15 +10,18 @@ from tallyline.operators.cluster.logs import COMPLETION, DISPATCH, master_events
 from tallyline.operators.keyed import lookup, shuffled_once
 from tallyline.operators.ordered import by_time, by_time_then_id, running
 
-# What a dispatch or completion does to its worker's load.
-LOAD_CHANGE = f"if(kind = '{DISPATCH}', 1, -1)"
 LINE_ORDER = by_time_then_id("ts", "line_id")
 
 
+def as_load_changes(events: DataFrame) -> DataFrame:
+    """Every dispatch and completion among ``events``, repeats included, as a ``change`` of 1 or -1."""
+    task_lines = events.where(f"kind IN ('{DISPATCH}', '{COMPLETION}')")
+    return task_lines.selectExpr("line_id", *WORKER, "ts", f"if(kind = '{DISPATCH}', 1, -1) AS change")
+
+
 def load_changes(master_log: DataFrame) -> DataFrame:
-    """Every dispatch and completion, repeats included, as a ``change`` of 1 or -1."""
-    events = master_events(master_log, DISPATCH, COMPLETION)
-    return events.selectExpr("line_id", *WORKER, "ts", f"{LOAD_CHANGE} AS change")
+    """The load changes in the raw log."""
+    return as_load_changes(master_events(master_log, DISPATCH, COMPLETION))
 
 
 def with_occupancy(changes: DataFrame, slots: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame
 from tallyline.functions.columns import named
 from tallyline.functions.times import MICROS_PER_SECOND, WINDOW_SECONDS
 from tallyline.operators.football.feed import EVENT_FIELDS, MATCH_FIELDS, parse_records
+from tallyline.operators.football.registers import with_match_record
 from tallyline.operators.ordered import by_id, running
 from tallyline.operators.parsing import parse_json_object, split_json_array
+from tallyline.sources.scratch import materialize
 
 
 def split_archives(archives: DataFrame) -> DataFrame:
@@ -79,12 +81,9 @@ def archive_feeds(split: DataFrame) -> DataFrame:
 
 def paced_feed_lines(split: DataFrame) -> DataFrame:
     """The archives as live feeds that start at the epoch and send one run per window."""
-    # No archive has more lines than twice its events, so these ranges of ids never overlap.
-    sizes = split.selectExpr("archive_id", "2L * array_size(events) AS room")
-    ranges = running(sizes, [], by_id("archive_id"), sums={"first_id": "room"}, before=True)
     return (
         archive_feeds(split)
-        .join(ranges, "archive_id")
+        .join(_id_ranges(split), "archive_id")
         .selectExpr(
             "first_id + line_no AS line_id",
             "archive_id AS feed_id",
@@ -94,6 +93,29 @@ def paced_feed_lines(split: DataFrame) -> DataFrame:
     )
 
 
+def season_tables(split: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events and the match records of all archives, each in one order across the archives.
+
+    An archived event carries no time, so it takes the kickoff of its match.
+    """
+    ranges = materialize(_id_ranges(split))
+
+    def numbered(kind: str, seq: str, fields: dict[str, str]) -> DataFrame:
+        lines = _records(split).where(f"record_kind = '{kind}'")
+        typed = parse_records(lines, "feed_line").join(ranges, "archive_id")
+        return typed.selectExpr(f"first_id + source_pos AS {seq}", *fields)
+
+    records = numbered("match", "match_seq", MATCH_FIELDS)
+    events = numbered("event", "event_seq", EVENT_FIELDS)
+    return with_match_record(events, records).selectExpr(*events.columns, "kickoff AS ts"), records
+
+
+def _id_ranges(split: DataFrame) -> DataFrame:
+    """Each archive's ``first_id``, leaving room for either of its lists and for its feed."""
+    sizes = split.selectExpr("archive_id", "greatest(2L * array_size(events), array_size(matches)) AS room")
+    return running(sizes, [], by_id("archive_id"), sums={"first_id": "room"}, before=True)
+
+
 def _files(split: DataFrame) -> DataFrame:
     return split.selectExpr(
         "archive_id", "stack(2, 'event', events, 'match', matches) AS (record_kind, lines)"

@@ -14,7 +14,8 @@ from tallyline.functions.events import (
     has_tag,
     is_event,
 )
-from tallyline.operators.football.registers import with_prior_rating
+from tallyline.functions.scores import STARTING_RATING
+from tallyline.operators.football.registers import latest_priors
 
 
 def identified(events: DataFrame) -> DataFrame:
@@ -40,6 +41,11 @@ def on_target_non_goals(events: DataFrame) -> DataFrame:
 
 
 def of_player(events: DataFrame, prior_ratings: DataFrame, player_id: int) -> DataFrame:
-    """One player's events, each with their prior rating. The filter reaches both scans."""
+    """One player's events, each with their prior rating.
+
+    The filter reaches both scans, and the rating is a single value, so the events are not shuffled.
+    """
     is_player = f"player_id = {player_id:d}"
-    return with_prior_rating(events.where(is_player), prior_ratings.where(is_player))
+    prior = latest_priors(prior_ratings.where(is_player))
+    rating = prior.selectExpr(f"coalesce(max(prior_rating), {STARTING_RATING})")
+    return events.where(is_player).withColumn("prior_rating", rating.scalar())

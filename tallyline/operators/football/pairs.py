@@ -7,7 +7,7 @@ from tallyline.functions.scores import STARTING_CHEMISTRY, STARTING_RATING
 from tallyline.operators.football.events import identified
 from tallyline.operators.football.ratings import MATCH_ORDER, rating_history
 from tallyline.operators.football.sequence import completed_passes
-from tallyline.operators.keyed import lookup
+from tallyline.operators.keyed import lookup, shuffled_once
 from tallyline.operators.ordered import halving_total, level_after
 from tallyline.sources.scratch import materialize
 
@@ -19,28 +19,39 @@ _AGREEMENT = """0.5D + coalesce(
     try_divide(change_a * change_b, change_a * change_a + change_b * change_b), 0D)"""
 
 
-def club_mates(players: DataFrame) -> DataFrame:
-    """Every two players of a club, as ``player_a`` < ``player_b``.
+def club_mate_ratings(rated_players: DataFrame) -> DataFrame:
+    """Every two players of a club, ``player_a`` < ``player_b``, with ratings and starting chemistry.
 
-    The result grows with the square of a club's size, so prefer :func:`passing_partners` where
-    those will do. An oversized club is split into squads and joined squad by squad, so that
-    its pairs are spread over many tasks.
+    The result grows with the square of a club's size, so prefer :func:`pair_ratings` where the
+    wanted pairs are known. An oversized club is split into squads and joined squad by squad,
+    which spreads its pairs over many tasks. The pairs themselves are never shuffled.
     """
-    members = players.where("team_id IS NOT NULL").select("player_id", "team_id")
+    in_clubs = rated_players.where("team_id IS NOT NULL").select("player_id", "team_id", "rating")
+    members = shuffled_once(in_clubs, ["player_id"])
     sizes = members.groupBy("team_id").agg(*named(squads=f"ceil(count(*) / {SQUAD_SIZE})"))
-    placed = lookup(members, sizes, ["team_id"]).selectExpr(
-        "*", "pmod(xxhash64(player_id), squads) AS squad"
+    placed = lookup(members, sizes, ["team_id"]).select(
+        "team_id",
+        "squads",
+        *named(player="struct(player_id, rating)", squad="pmod(xxhash64(player_id), squads)"),
     )
     hosts = placed.selectExpr(
-        "team_id", "player_id AS host", "squad AS low", "explode(sequence(squad, squads - 1)) AS high"
+        "team_id", "player AS host", "squad AS low", "explode(sequence(squad, squads - 1)) AS high"
     )
     guests = placed.selectExpr(
-        "team_id", "player_id AS guest", "squad AS high", "explode(sequence(0, squad)) AS low"
+        "team_id", "player AS guest", "squad AS high", "explode(sequence(0, squad)) AS low"
     )
     return (
-        hosts.join(guests.hint("shuffle_hash"), ["team_id", "low", "high"])
+        hosts.join(guests.hint("merge"), ["team_id", "low", "high"])
         .where("low < high OR host < guest")
-        .selectExpr("least(host, guest) AS player_a", "greatest(host, guest) AS player_b", "team_id")
+        .selectExpr("team_id", "least(host, guest) AS a", "greatest(host, guest) AS b")
+        .selectExpr(
+            "a.player_id AS player_a",
+            "b.player_id AS player_b",
+            "team_id",
+            "a.rating AS rating_a",
+            "b.rating AS rating_b",
+            f"{STARTING_CHEMISTRY} AS chemistry",
+        )
     )
 
 

@@ -156,7 +156,8 @@ def placement_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_audit_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's unfinished jobs, unanswered dispatches, overbooked workers and errors."""
-    return audits.run_audit(*read_tables(spark, folder, "master_log", "run_configs"))
+    master_log, configs = read_tables(spark, folder, "master_log", "run_configs")
+    return audits.run_audit(audits.lines_for_audit(master_log), configs).drop("line_count")
 
 
 def request_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.functions.events import TAG_LIST
-from tallyline.jobs import archives, events, rosters
+from tallyline.jobs import archives, events, rosters, season
 from tallyline.operators.football import audits, feed, registers, sequence
 from tallyline.sources.scratch import scratch_folder
 from tallyline.sources.tables import read_table, read_tables
@@ -54,6 +54,12 @@ def archive_to_feed(spark: SparkSession, folder: str) -> DataFrame:
     return archives.export_feeds(spark, folder, scratch_folder(spark))
 
 
+def archive_season_import(spark: SparkSession, folder: str) -> DataFrame:
+    """The events of all archives, imported with their matches and rosters as a stored season."""
+    imported = season.import_season(spark, folder, scratch_folder(spark))
+    return imported.selectExpr("event_seq", *_EVENT_SUMMARY, "ts")
+
+
 def feed_event_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The events of the stored feed lines, parsed in one batch."""
     parsed = feed.feed_events(read_table(spark, folder, "feed_lines"))

@@ -71,6 +71,19 @@ FROM emitted"""
 _EVENT_SUMMARY = f"""
     record_id, match_id, team_id, player_id, event_code, sub_event_code, {TAG_LIST} AS tag_list"""
 
+ARCHIVE_SEASON_IMPORT = f"""
+WITH {ARCHIVES},
+ranges AS (
+    SELECT archive_id, max(len(items) * if(record_kind = 'event', 2, 1)) AS room,
+           (sum(room) OVER (ORDER BY archive_id) - room)::BIGINT AS first_id
+    FROM readable GROUP BY 1),
+kickoffs AS (
+    SELECT wy_id AS match_id, first(kickoff ORDER BY archive_id, source_pos) AS ts
+    FROM archived WHERE record_kind = 'match' GROUP BY 1)
+SELECT first_id + source_pos AS event_seq, {_EVENT_SUMMARY}, ts
+FROM archived JOIN ranges USING (archive_id) LEFT JOIN kickoffs USING (match_id)
+WHERE record_kind = 'event'"""
+
 FEED_EVENT_BACKFILL = f"WITH {FEED} SELECT line_id, feed_id, ts, {_EVENT_SUMMARY} FROM live"
 
 FEED_MATCH_BACKFILL = f"""
@@ -117,7 +130,7 @@ MATCH_SEGMENTS = f"""
 WITH {_MARKED}
 SELECT min(event_seq) AS first_seq, max(event_seq) AS last_seq, match_id, segment_no,
        count(*) AS event_count
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY match_id ORDER BY event_seq) segment_no
+FROM (SELECT *, (sum(opens::INT) OVER (PARTITION BY match_id ORDER BY event_seq))::BIGINT AS segment_no
       FROM marked)
 GROUP BY ALL"""
 

@@ -111,7 +111,7 @@ gaps AS (
     SELECT *, ts > lag(ts) OVER (PARTITION BY feed_id ORDER BY ts) + INTERVAL 5 SECOND AS paused
     FROM live),
 numbered AS (
-    SELECT *, count(*) FILTER (paused) OVER (PARTITION BY feed_id ORDER BY ts) AS burst FROM gaps)
+    SELECT *, sum((paused IS TRUE)::INT) OVER (PARTITION BY feed_id ORDER BY ts) AS burst FROM gaps)
 SELECT feed_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS event_count,
        count(DISTINCT match_id) AS match_count, {CONTRIBUTION} AS contribution
 FROM numbered GROUP BY feed_id, burst"""

@@ -37,8 +37,7 @@ def lineup_strength(spark: SparkSession, folder: str) -> DataFrame:
 def player_pair_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Both ratings and the starting chemistry of every pair of club mates."""
     players, events, priors = read_tables(spark, folder, "players", "match_events", "prior_ratings")
-    rated = ratings.with_season_rating(players, events, priors)
-    return pairs.pair_ratings(pairs.club_mates(players), rated)
+    return pairs.club_mate_ratings(ratings.with_season_rating(players, events, priors))
 
 
 def player_chemistry(spark: SparkSession, folder: str) -> DataFrame:

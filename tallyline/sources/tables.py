@@ -6,6 +6,7 @@ Stored times are UTC.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyline.sources import files
 from tallyline.sources.folders import exists, total_bytes
@@ -59,6 +60,11 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def create_table(rows: DataFrame, folder: str, name: str) -> None:
+    """Write ``rows`` as the table ``name``, which must not exist yet. Missing columns are null."""
+    rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(table_path(folder, name))
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """The table ``name`` as a stream that picks up the files added to it."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)

@@ -83,6 +83,19 @@ def test_archive_folders_are_replayed_into_a_live_job(spark, put, source, output
     assert rows_of(metrics, "unix_seconds(window_start)", "shot_effectiveness") == [(0, 1), (5, 0)]
 
 
+def test_delivered_files_become_a_season_that_queries_can_read(spark, put, source, output):
+    put("players.csv", "7,An,FW,,,,,1", "7,Ann,FW,,,,,1")
+    put("teams.csv", "1,Harbour,,1901")
+    for match, day, tag in [(1, 20, 1802), (2, 10, 1801)]:
+        put(f"archive_{match}/events.json", json.dumps([samples.feed_event(10, tag, matchId=match)]))
+        put(f"archive_{match}/matches.json", f'[{{"wyId": {match}, "kickoff": "2024-05-{day} 15:00:00"}}]')
+    main(["job", "import_season", source, output])
+
+    profiles = QUERIES["player_profile_upsert"](spark, output)
+    assert rows_of(profiles, "full_name", "match_count", "rating") == [("Ann", 2, 0.1875)]
+    assert rows_of(QUERIES["player_rating"](spark, output), "prior_rating") == [(0.5,)]
+
+
 def test_live_scoring_of_text_files_resumes(spark, put, source, output, tmp_path, capsys):
     command = ["stream", "score_feed", source, output, str(tmp_path / "checkpoint")]
     put("players.csv", "Id,name,role,birthDate,foot,height,weight,teamId", "7,Ann,FW,,,,,1")

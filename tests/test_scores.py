@@ -1,5 +1,7 @@
 """The score formulas and ratings on cases worked by hand."""
 
+from itertools import combinations
+
 import pytest
 
 from tallyline.functions.scores import CORRECTED, METRICS
@@ -88,9 +90,10 @@ def test_chemistry_rises_with_like_changes_and_falls_with_opposite_ones(spark, t
 
 def test_an_oversized_club_is_paired_completely(spark, monkeypatch):
     monkeypatch.setattr(pairs, "SQUAD_SIZE", 7)
-    players = spark.range(45).selectExpr("id AS player_id", "id div 40 AS team_id")
-    expected = [(a, b, a // 40) for a in range(45) for b in range(a + 1, 45) if a // 40 == b // 40]
-    assert rows_of(pairs.club_mates(players)) == expected
+    players = spark.range(45).selectExpr("id AS player_id", "id div 40 AS team_id", "id / 64 AS rating")
+    mates = [(a, b) for a, b in combinations(range(45), 2) if a // 40 == b // 40]
+    expected = [(a, b, a // 40, a / 64, b / 64, 0.5) for a, b in mates]
+    assert rows_of(pairs.club_mate_ratings(players)) == expected
 
 
 def test_any_pairs_can_be_rated(spark):
