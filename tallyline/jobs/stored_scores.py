@@ -26,7 +26,7 @@ def add_to_scores(scores: KeyedTable, counts: DataFrame, period: str, label: str
         scores.upsert(with_scores(counts), label)
         return
     with cached(counts):
-        stored = scores.from_earliest(counts, scores.key, period)
+        stored = scores.from_earliest(counts, scores.key, period, label)
         both = counts.union(stored.select(*counts.columns))
         scores.upsert(with_scores(both.groupBy(*scores.key).agg(*named(**SUMMED_COUNTS))), label)
 

@@ -105,9 +105,13 @@ class Table:
         # Ids tend to rise with time, so most older files lie below the lowest one touched.
         return lookup(self._pruned(by[0], written), written.select(*by).distinct(), by, "left_semi")
 
-    def from_earliest(self, fresh: DataFrame, by: Sequence[str], ts: str) -> DataFrame:
-        """For each key of ``fresh``, the present rows from that key's earliest fresh ``ts`` on."""
-        if not self._commits:
+    def from_earliest(self, fresh: DataFrame, by: Sequence[str], ts: str, label: str) -> DataFrame:
+        """For each key of ``fresh``, the present rows from that key's earliest fresh ``ts`` on.
+
+        ``fresh`` stems from the batch ``label`` and covers whatever that batch wrote here, so
+        there is nothing to search as long as no other batch has written.
+        """
+        if self.labels in ([], [label]):
             return self.read()
         earliest = fresh.groupBy(*by).agg(*named(_earliest=f"min({ts})"))
         recent = lookup(self._pruned(ts, fresh), earliest, by, "inner")

@@ -39,9 +39,10 @@ def feed_bursts(stream: Stream, pause_s: int = PAUSE_SECONDS) -> DataFrame:
 
     def join_slices(changes: DataFrame, label: str) -> None:
         reach = changes.selectExpr("feed_id", f"{shifted('first_ts', -pause_s)} AS last_ts")
-        reopened = bursts.from_earliest(reach, ["feed_id"], "last_ts")
+        reopened = bursts.from_earliest(reach, ["feed_id"], "last_ts", label)
         starts = changes.select("feed_id", "first_ts").union(reopened.select("feed_id", "first_ts"))
-        with cached(slices.from_earliest(starts, ["feed_id"], "first_ts").drop("window")) as recent:
+        recent = slices.from_earliest(starts, ["feed_id"], "first_ts", label).drop("window")
+        with cached(recent):
             bursts.replace_groups(reopened, bursts_of(recent, pause_s), label)
 
     stream.maintain(slices, counts, then=join_slices)

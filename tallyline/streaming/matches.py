@@ -98,8 +98,8 @@ def event_competitions(stream: Stream) -> DataFrame:
         mentions.append(batch, label)
         fresh = mentions.written_as(label)
         reach = fresh.selectExpr(*FEED_MATCH, f"{shifted('ts', -ANNOUNCEMENT_SECONDS)} AS ts")
-        events = mentions.from_earliest(fresh, FEED_MATCH, "ts").where("is_event")
-        announced = mentions.from_earliest(reach, FEED_MATCH, "ts").where("NOT is_event")
+        events = mentions.from_earliest(fresh, FEED_MATCH, "ts", label).where("is_event")
+        announced = mentions.from_earliest(reach, FEED_MATCH, "ts", label).where("NOT is_event")
         settled.upsert(_with_announcement(events, announced), label)
 
     stream.run(lines, settle)

@@ -30,8 +30,8 @@ def player_ratings(stream: Stream) -> DataFrame:
     priors = stream.static("prior_ratings")
 
     def rate(changes: DataFrame, label: str) -> None:
-        outdated = history.from_earliest(changes, PLAYER, "window_start")
-        windows = performances.from_earliest(changes, PLAYER, "window_start")
+        outdated = history.from_earliest(changes, PLAYER, "window_start", label)
+        windows = performances.from_earliest(changes, PLAYER, "window_start", label)
         history.upsert(_rated(windows, _wound_back(ratings.read(), outdated), priors), label)
         latest = last_per_key(history.written_as(label), PLAYER, ["window_start"])
         columns = ("player_id", "window_count", "window_start AS last_window_start", "rating")

@@ -31,7 +31,9 @@ def add_rows(folder, name, rows):
     numbered = [{schema.names[0]: number, **row} for number, row in enumerate(rows, 1)]
     path = Path(folder, f"{name}.parquet")
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(numbered, schema), path / f"{uuid.uuid4().hex}.parquet")
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(numbered, schema), path / "_pending")
+    (path / "_pending").rename(path / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(folder, **rows):

@@ -113,6 +113,23 @@ def test_live_scoring_of_text_files_resumes(spark, put, source, output, tmp_path
     assert "Ann" in printed and "Harbour" in printed
 
 
+def test_logs_shipped_in_pieces_are_followed(spark, put, source):
+    put("first/run_4/master.txt", samples.dispatch(0, "0_M0"), samples.dispatch(0, "0_M1"))
+    put("first/run_4/worker_1.txt", samples.received(1, "0_M0"), samples.received(1, "0_M1"))
+    put("second/run_4/worker_1.txt", samples.finished(2, "0_M0"))
+    put("second/run_4/worker_2.txt")
+    alerts = QUERIES["stream_lost_task_alerts"](spark, source)
+    assert rows_of(alerts) == [(4, 1, "0_M1", samples.at(0), True)]
+
+
+def test_each_captured_file_is_audited_as_one_feed(spark, put, source):
+    announcement, event = json.dumps({"wyId": 100, "competitionId": 1}), json.dumps(samples.feed_event())
+    put("feed_a.jsonl", announcement, event)
+    put("feed_b.jsonl", event, announcement, event)
+    audit = QUERIES["feed_protocol_audit"](spark, source)
+    assert rows_of(audit, "line_count", "unannounced_events") == [(2, 0), (3, 1)]
+
+
 def test_lines_are_numbered_in_delivery_order_across_files_and_splits(spark, put, source):
     lines = [f"line {number}" for number in range(1, 601)]
     put("b/players.csv", *lines[:100], written_at=1000)

@@ -1,5 +1,7 @@
 """Streaming jobs across batches, restarts and retries. Broken lines are made up."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
@@ -8,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyline.catalog import STREAMS
 from tallyline.plans import live_sql
-from tallyline.sources.store import AppendTable
+from tallyline.sources.store import Table
 from tallyline.sources.tables import read_table
 from tallyline.streaming import bursts, landing, matches, ratings, windows, workers
 from tallyline.streaming.runner import Stream
@@ -108,7 +110,7 @@ def test_an_output_cannot_be_resumed_with_another_checkpoint(stream):
 
 def test_a_late_window_is_rated_from_where_it_falls(stream):
     add_rows(stream.source, "prior_ratings", [{"player_id": 7, "rating": 1.0}])
-    send(stream, *(feed_line(feed_event(2), time) for time in (0, 5, 100)))
+    send(stream, *(feed_line(feed_event(2), second) for second in (0, 5, 100)))
     assert rows_of(ratings.player_ratings(stream)) == [(7, 3, at(100), 0.125)]
     send(stream, feed_line(feed_event(8, 1801, 302), time=50), first_id=4)
     assert rows_of(ratings.player_ratings(stream)) == [(7, 4, at(100), 0.25)]
@@ -132,7 +134,7 @@ def test_landing_stores_a_line_of_both_kinds_twice_and_keeps_rejects(spark, stre
     landing.land_feed(stream)
 
     def landed(name, *columns):
-        return rows_of(AppendTable(spark, stream.path(name)).read(), *columns)
+        return rows_of(Table(spark, stream.path(name)).read(), *columns)
 
     assert landed("events", "line_id", "match_id") == [(1, 100)]
     assert landed("matches", "line_id", "wy_id") == [(1, 200)]
@@ -149,6 +151,27 @@ def test_a_batch_writes_only_the_windows_that_it_changed(stream, capsys):
     assert [table.written_as(label).count() for label in table.labels] == [2, 2]
 
 
+def test_with_an_interval_a_job_follows_its_input_until_stopped(spark, stream):
+    def wait_for(label):
+        deadline = time.monotonic() + 120
+        while label not in Table(spark, f"{stream.output}/match_totals").labels:
+            assert not job.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    send(stream, feed_line(feed_event()))
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(matches.match_totals, replace(stream, interval="200 milliseconds"))
+        try:
+            wait_for("batch-0")
+            send(stream, feed_line(feed_event()), first_id=2)
+            wait_for("batch-1")
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(job.result(), "event_count") == [(2,)]
+
+
 def test_a_lateness_limit_closes_old_windows(stream):
     limited = replace(stream, lateness="1 minute")
     send(limited, feed_line(feed_event(), time=0), feed_line(feed_event(), time=300))
