@@ -10,7 +10,7 @@ from tallyline.operators.football.archives import (
     unreadable_files,
 )
 from tallyline.sources.scratch import cached
-from tallyline.sources.store import publish
+from tallyline.sources.store import publish, set_aside
 from tallyline.sources.tables import create_table, read_table
 
 
@@ -20,7 +20,7 @@ def scan_archives(spark: SparkSession, source: str, output: str) -> DataFrame:
     Writes ``archive_records`` and ``unreadable_archive_files``.
     """
     with cached(split_archives(read_table(spark, source, "archive_files"))) as split:
-        publish(unreadable_files(split), f"{output}/unreadable_archive_files")
+        set_aside(unreadable_files(split), f"{output}/unreadable_archive_files")
         return publish(typed_records(split), f"{output}/archive_records")
 
 
@@ -32,7 +32,7 @@ def export_feeds(spark: SparkSession, source: str, output: str) -> DataFrame:
     out.
     """
     with cached(split_archives(read_table(spark, source, "archive_files"))) as split:
-        publish(unreadable_files(split), f"{output}/unreadable_archive_files")
+        set_aside(unreadable_files(split), f"{output}/unreadable_archive_files")
         return publish(archive_feeds(split).drop("run_no"), f"{output}/feeds", "json")
 
 

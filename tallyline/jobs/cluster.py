@@ -6,7 +6,7 @@ from tallyline.operators.cluster.configs import configured_workers, unreadable_c
 from tallyline.operators.cluster.latency import latency_report
 from tallyline.operators.cluster.logs import classify_master_lines, classify_worker_lines
 from tallyline.operators.cluster.requests import request_tasks, validate_requests
-from tallyline.sources.store import GroupedTable, preview, publish
+from tallyline.sources.store import GroupedTable, preview, publish, set_aside
 from tallyline.sources.tables import read_table, read_tables
 
 LINE_COLUMNS = ("origin", "line_id", "run_id")
@@ -84,7 +84,7 @@ def load_requests(spark: SparkSession, source: str, output: str) -> DataFrame:
     Writes ``tasks`` and ``invalid_requests``.
     """
     valid, invalid = validate_requests(read_table(spark, source, "job_requests"))
-    publish(invalid, f"{output}/invalid_requests")
+    set_aside(invalid, f"{output}/invalid_requests")
     return publish(request_tasks(valid), f"{output}/tasks")
 
 
@@ -94,5 +94,5 @@ def load_worker_configs(spark: SparkSession, source: str, output: str) -> DataFr
     Writes ``workers`` and ``unreadable_configs``.
     """
     configs = read_table(spark, source, "run_configs")
-    publish(unreadable_configs(configs), f"{output}/unreadable_configs")
+    set_aside(unreadable_configs(configs), f"{output}/unreadable_configs")
     return publish(configured_workers(configs), f"{output}/workers")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.operators.football.feed import EVENT_FIELDS, encode_events, feed_events
 from tallyline.operators.keyed import last_per_key
 from tallyline.sources.scratch import cached
-from tallyline.sources.store import KeyedTable, publish
+from tallyline.sources.store import KeyedTable, publish, set_aside
 from tallyline.sources.tables import read_table, read_tables
 
 
@@ -33,7 +33,7 @@ def merge_feed_events(spark: SparkSession, source: str, output: str) -> DataFram
 
     live = feed_events(lines).selectExpr(*EVENT_FIELDS, "ts", "line_id", "bigint(NULL) AS event_seq")
     with cached(live):
-        publish(archived.union(live).where("record_id IS NULL"), f"{output}/events_without_id")
+        set_aside(archived.union(live).where("record_id IS NULL"), f"{output}/events_without_id")
         known = events.read().selectExpr("record_id", "true AS is_known", "line_id AS known_line")
         events.upsert(
             _latest(live, "line_id")

@@ -16,7 +16,8 @@ def update_profiles(spark: SparkSession, source: str, output: str) -> DataFrame:
 
     New scores are first booked in ``applied_matches``. Each booking is then merged into
     ``profiles`` under its own label, so a run that dies between the two steps is completed by
-    the next, and no match is ever applied twice.
+    the next, and no match is ever applied twice. The register is copied on the first run only,
+    and a match that has been applied for a player is not revised by later events.
     """
     players, events = read_tables(spark, source, "players", "match_events")
     profiles = KeyedTable(spark, f"{output}/profiles", ["player_id"])

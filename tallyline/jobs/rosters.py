@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators.football.rosters import PLAYER_LIST, TEAM_LIST, parse_list, starting_profiles
 from tallyline.operators.keyed import last_per_key
-from tallyline.sources.store import KeyedTable, preview, publish
+from tallyline.sources.store import KeyedTable, preview, publish, set_aside
 from tallyline.sources.tables import read_table
 
 
@@ -14,7 +14,7 @@ def load_player_profiles(spark: SparkSession, source: str, output: str) -> DataF
     Writes ``player_profiles``, ``player_ids`` with repeats kept, and ``bad_player_lines``.
     """
     players, bad_lines = parse_list(read_table(spark, source, "roster_lines"), PLAYER_LIST)
-    publish(bad_lines, f"{output}/bad_player_lines")
+    set_aside(bad_lines, f"{output}/bad_player_lines")
     profiles = publish(starting_profiles(players.drop("file_path")), f"{output}/player_profiles")
     publish(profiles.select("player_id"), f"{output}/player_ids")
     preview("Player profiles", profiles, with_schema=True)
@@ -27,7 +27,7 @@ def load_teams(spark: SparkSession, source: str, output: str) -> DataFrame:
     Writes ``teams`` and ``bad_team_lines``.
     """
     records, bad_lines = parse_list(read_table(spark, source, "roster_lines"), TEAM_LIST)
-    publish(bad_lines, f"{output}/bad_team_lines")
+    set_aside(bad_lines, f"{output}/bad_team_lines")
     teams = publish(records, f"{output}/teams")
     preview("Teams", teams)
     return teams
@@ -41,7 +41,7 @@ def merge_roster(spark: SparkSession, source: str, output: str) -> DataFrame:
     ``bad_player_lines``.
     """
     records, bad_lines = parse_list(read_table(spark, source, "roster_lines"), PLAYER_LIST)
-    publish(bad_lines, f"{output}/bad_player_lines")
+    set_aside(bad_lines, f"{output}/bad_player_lines")
 
     register = KeyedTable(spark, f"{output}/register", ["player_id"])
     players = read_table(spark, source, "players")

@@ -6,7 +6,7 @@ from tallyline.operators.football.archives import season_tables, split_archives,
 from tallyline.operators.football.rosters import PLAYER_LIST, TEAM_LIST, parse_list
 from tallyline.operators.keyed import last_per_key
 from tallyline.sources.scratch import cached
-from tallyline.sources.store import publish
+from tallyline.sources.store import set_aside
 from tallyline.sources.tables import create_table, read_table, read_tables
 
 
@@ -22,7 +22,7 @@ def import_season(spark: SparkSession, source: str, output: str) -> DataFrame:
         events, records = season_tables(split)
         create_table(events, output, "match_events")
         create_table(records, output, "match_records")
-        publish(unreadable_files(split), f"{output}/unreadable_archive_files")
+        set_aside(unreadable_files(split), f"{output}/unreadable_archive_files")
 
     for name, layout in {"players": PLAYER_LIST, "teams": TEAM_LIST}.items():
         listed, _ = parse_list(roster, layout)

@@ -37,6 +37,7 @@ _TASK = rf"{_NUMBER}_[MR]{_NUMBER}"
 # The possessive repeat keeps the matcher off the stack, however wide a job is.
 _LIST = rf"\[(?:'{_TASK}'(?:, '{_TASK}')*+)?\]"
 
+# The layout of each kind of message. A completion really starts with a space.
 _MESSAGES = {
     REQUEST: rf"{REQUEST} = \[job_id:{_NUMBER}, map_tasks_ids:{_LIST}, reduce_tasks_ids:{_LIST}\]",
     DISPATCH: (

@@ -9,7 +9,8 @@ from tallyline.operators.parsing import parse_json_object
 
 KICKOFF_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# The two routing keys are variants, because a key routes its line even if its value is null.
+# The provider's keys of an event and of a match. The two routing keys are variants, because a key
+# routes its line even if its value is null.
 _RECORD_SHAPE = {
     "eventId": "variant",
     "subEventId": "int",

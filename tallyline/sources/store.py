@@ -7,6 +7,7 @@ nothing, which is what makes retried batches and deliveries harmless. Nothing is
 time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -232,6 +233,13 @@ def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFra
     return table.read()
 
 
+def set_aside(rows: DataFrame, path: str) -> None:
+    """Store input that a job could not use, and warn if there is any."""
+    count = publish(rows, path).count()
+    if count:
+        logging.getLogger(__name__).warning("%d rows were set aside in %s", count, path)
+
+
 def preview(title: str, rows: DataFrame, with_schema: bool = False) -> None:
     """Print the first rows of a table, for whoever watches the job."""
     print(title)

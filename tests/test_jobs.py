@@ -150,7 +150,7 @@ def test_every_log_line_is_typed_or_set_aside(spark, awkward_tables, output):
     assert sorted(typed + set_aside) == given
 
 
-def test_invalid_requests_and_unreadable_configs_are_kept(spark, tables, output, stored):
+def test_invalid_requests_and_unreadable_configs_are_kept(spark, tables, output, stored, caplog):
     payload = '{"job_id": "1", "map_tasks": [{"task_id": 5, "duration": 1}], "reduce_tasks": []}'
     source = tables(
         job_requests=[{"run_id": 1, "sent_at": samples.at(0), "payload": payload}],
@@ -160,3 +160,4 @@ def test_invalid_requests_and_unreadable_configs_are_kept(spark, tables, output,
     assert stored("invalid_requests", "payload") == [(payload,)]
     assert rows_of(cluster.load_worker_configs(spark, source, output)) == [(1, 1, 1, 4, 7001)]
     assert stored("unreadable_configs", "config_id") == [(2,)]
+    assert f"set aside in {output}/unreadable_configs" in caplog.text
