@@ -1,15 +1,23 @@
-"""Archives of older matches: one JSON array of events and one of matches, both in order."""
+"""Archives of older matches: one JSON array of events and one of matches, both in order.
+
+Only cutting an array into lines needs the whole file in one task. From there on, a large archive
+is worked on in chunks.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyline.functions.columns import named
 from tallyline.functions.times import MICROS_PER_SECOND, WINDOW_SECONDS
 from tallyline.operators.football.feed import EVENT_FIELDS, MATCH_FIELDS, parse_records
 from tallyline.operators.football.registers import with_match_record
-from tallyline.operators.ordered import by_id, running
+from tallyline.operators.keyed import first_per_key, lookup
+from tallyline.operators.ordered import Order, by_id, running, trailing
 from tallyline.operators.parsing import parse_json_object, split_json_array
 from tallyline.sources.scratch import materialize
 
+_CHUNK = "source_pos div 4096"
+
 
 def split_archives(archives: DataFrame) -> DataFrame:
     """Each archive's ``events`` and ``matches`` as lists of JSON lines; null if unreadable."""
@@ -39,42 +47,37 @@ def archive_feeds(split: DataFrame) -> DataFrame:
     """Each readable archive as a feed, with the match ahead of every run of its events.
 
     A match that is resumed after another is announced again; of a match listed twice, the first
-    record is used. ``run_no`` counts the runs from 0. An archive arrives as a single row, so it
-    is known to fit in one task, and one shuffle by archive serves all the windows.
+    record is used. ``run_no`` counts the runs from 0.
     """
     readable = split.where("events IS NOT NULL AND matches IS NOT NULL")
-    ids = {"matchId": "bigint", "wyId": "bigint"}
-    line = "struct(record_kind, source_pos, feed_line)"
-    first_record = (
-        f"min(if(record_kind = 'match' AND match_id IS NOT NULL, {line}, NULL))"
-        " OVER (PARTITION BY archive_id, match_id)"
+    match = ["archive_id", "match_id"]
+    listed = _with_match_id(readable, "match", "wyId").where("match_id IS NOT NULL")
+    records = first_per_key(listed, match, ["source_pos"]).selectExpr(*match, "line AS record")
+    events = trailing(
+        _with_match_id(readable, "event", "matchId"),
+        ["archive_id"],
+        "source_pos",
+        reach=1,
+        opens_run="source_pos = 0 OR NOT match_id <=> lag(match_id) OVER ({window})",
+    )
+    announced = lookup(events, records, match).selectExpr(
+        *match,
+        "source_pos",
+        "opens_run",
+        "if(opens_run AND record IS NOT NULL, array(record, line), array(line)) AS lines",
     )
-    in_order = "OVER (PARTITION BY archive_id ORDER BY source_pos)"
-    line_no = "row_number() OVER (PARTITION BY archive_id ORDER BY event_pos, step) - 1L"
+    so_far = {"line_count": "size(lines)", "run_count": "int(opens_run)"}
     return (
-        parse_json_object(_records(readable), "feed_line", ids, "ids")
-        .selectExpr("* EXCEPT (ids)", "if(record_kind = 'event', ids.matchId, ids.wyId) AS match_id")
-        .repartition("archive_id")
-        .selectExpr("*", f"{first_record} AS match_record")
-        .where("record_kind = 'event'")
-        .selectExpr("*", f"source_pos = 0 OR NOT match_id <=> lag(match_id) {in_order} AS opens_run")
-        .selectExpr("*", f"count_if(opens_run) {in_order} - 1 AS run_no")
-        .selectExpr(
-            "archive_id",
-            "match_id",
-            "run_no",
-            "source_pos AS event_pos",
-            f"posexplode(array(if(opens_run, match_record, NULL), {line})) AS (step, line)",
-        )
-        .where("line IS NOT NULL")
+        running(announced, ["archive_id"], Order(("source_pos",), (_CHUNK,)), sums=so_far)
+        .selectExpr("*", "posexplode(lines) AS (step, line)")
         .selectExpr(
             "archive_id",
-            f"{line_no} AS line_no",
+            "line_count - size(lines) + step AS line_no",
             "line.record_kind",
             "line.source_pos",
             "match_id",
             "line.feed_line",
-            "run_no",
+            "run_count - 1 AS run_no",
         )
     )
 
@@ -101,8 +104,7 @@ def season_tables(split: DataFrame) -> tuple[DataFrame, DataFrame]:
     ranges = materialize(_id_ranges(split))
 
     def numbered(kind: str, seq: str, fields: dict[str, str]) -> DataFrame:
-        lines = _records(split).where(f"record_kind = '{kind}'")
-        typed = parse_records(lines, "feed_line").join(ranges, "archive_id")
+        typed = parse_records(_records(split, kind), "feed_line").join(ranges, "archive_id")
         return typed.selectExpr(f"first_id + source_pos AS {seq}", *fields)
 
     records = numbered("match", "match_seq", MATCH_FIELDS)
@@ -122,9 +124,20 @@ def _files(split: DataFrame) -> DataFrame:
     )
 
 
-def _records(split: DataFrame) -> DataFrame:
+def _records(split: DataFrame, kind: str | None = None) -> DataFrame:
+    """The lines of all files, or of one kind, spread over tasks in chunks."""
+    files = _files(split).where(f"record_kind = '{kind}'") if kind else _files(split)
     return (
-        _files(split)
-        .selectExpr("archive_id", "record_kind", "posexplode(lines) AS (place, feed_line)")
+        files.selectExpr("archive_id", "record_kind", "posexplode(lines) AS (place, feed_line)")
         .selectExpr("archive_id", "record_kind", "bigint(place) AS source_pos", "feed_line")
+        .repartition("archive_id", F.expr(_CHUNK))
+    )
+
+
+def _with_match_id(split: DataFrame, kind: str, key: str) -> DataFrame:
+    return parse_json_object(_records(split, kind), "feed_line", {key: "bigint"}, "ids").selectExpr(
+        "archive_id",
+        "source_pos",
+        f"ids.{key} AS match_id",
+        "struct(record_kind, source_pos, feed_line) AS line",
     )

@@ -24,9 +24,6 @@ from tallyline.sources.folders import create_marker, list_names
 # Changes are merged on reading, until this many commits are live and get compacted.
 MAX_LIVE_COMMITS = 100
 
-# The number of the commit that a row was read from.
-_COMMIT_NUMBER = r"bigint(regexp_extract(_metadata.file_path, '.*/(\\d{12})-\\w+/'))"
-
 
 class Commit(NamedTuple):
     """One finished write. The name of its marker holds all that a reader needs to know."""
@@ -56,8 +53,6 @@ class Table:
     ``schema`` is needed only to read a table that may not have been written yet.
     """
 
-    key: Sequence[str] = ()
-
     def __init__(
         self,
         spark: SparkSession,
@@ -69,10 +64,11 @@ class Table:
     ):
         self.spark = spark
         self.path = path
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
         self.partition_by = partition_by
         self._commits = [Commit.from_marker(name) for name in list_names(spark, f"{path}/_commits")]
+        self.key = self._commits[-1].key if self._commits else []
 
     @property
     def labels(self) -> list[str]:
@@ -90,13 +86,13 @@ class Table:
     def read(self) -> DataFrame:
         """The present content. Later writes don't change the DataFrame."""
         live = self._live()
-        if len(live) < 2 or live[-1].action == "append":
-            return self._load(live)
-        return self._merge_rows(live) if live[-1].action == "upsert" else self._merge_groups(live)
+        merges = {"append": self._load, "upsert": self._merge_rows, "regroup": self._merge_groups}
+        merge = merges[live[-1].action] if len(live) > 1 else self._load
+        return merge(live).drop("_commit")
 
     def written_as(self, label: str) -> DataFrame:
         """The rows of the write with that label."""
-        return self._load([commit for commit in self._commits if commit.label == label])
+        return self._load([commit for commit in self._commits if commit.label == label]).drop("_commit")
 
     def touched_by(self, label: str, by: Sequence[str]) -> DataFrame:
         """The present rows of all groups, by non-null columns, that a labelled write had rows of."""
@@ -145,9 +141,11 @@ class Table:
         folder = self._folder(commit)
         # Partition folders are named after copies, so every file holds all of its columns.
         copies = {f"by_{name}": name for name in self.partition_by}
-        rows.select("*", *named(**copies)).write.save(folder, self.file_format, partitionBy=list(copies))
+        stamp = named(_commit=f"{len(self._commits)}L") if self.key else []
+        stamped = rows.select("*", *stamp, *named(**copies))
+        stamped.write.save(folder, self.file_format, partitionBy=list(copies))
         if groups is not None:
-            groups.write.parquet(f"{folder}/_replaced/groups")
+            groups.select("*", *stamp).write.parquet(f"{folder}/_replaced/groups")
         create_marker(self.spark, f"{self.path}/_commits/{commit.marker}")
         self._commits.append(commit)
         self.schema = self.schema or rows.schema
@@ -155,14 +153,16 @@ class Table:
             self.compact()
 
     def _load(self, commits: list[Commit]) -> DataFrame:
-        if commits:
-            folders = [self._folder(commit) for commit in commits]
-            return self.spark.read.load(
-                folders, commits[0].file_format, self.schema, recursiveFileLookup=True
-            )
-        if self.schema is None:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        """The rows of ``commits``. In a table with a key, ``_commit`` says which each is from."""
+        schema = self.schema
+        if not commits:
+            if schema is None:
+                raise FileNotFoundError(f"Nothing has been written to {self.path}.")
+            return self.spark.createDataFrame([], schema).limit(0)
+        if schema and commits[0].key:
+            schema = StructType(list(schema)).add("_commit", "long")
+        folders = [self._folder(commit) for commit in commits]
+        return self.spark.read.load(folders, commits[0].file_format, schema, recursiveFileLookup=True)
 
     def _pruned(self, column: str, fresh: DataFrame) -> DataFrame:
         """The content, with a bound that lets the scan skip files wholly below all ``fresh`` rows."""
@@ -175,8 +175,7 @@ class Table:
         base, changes = self._load(commits[:1]), self._load(commits[1:])
         untouched = lookup(base, changes.select(*key), key, "left_anti")
         if len(commits) > 2:
-            numbered = changes.selectExpr("*", f"{_COMMIT_NUMBER} AS _commit")
-            changes = last_per_key(numbered, key, ["_commit"]).drop("_commit")
+            changes = last_per_key(changes, key, ["_commit"])
         return untouched.unionByName(changes)
 
     def _merge_groups(self, commits: list[Commit]) -> DataFrame:
@@ -184,11 +183,10 @@ class Table:
         replaced = (
             self.spark.read.parquet(*(f"{self._folder(later)}/_replaced/groups" for later in commits[1:]))
             .groupBy(*key)
-            .agg(*named(_replaced_by=f"max({_COMMIT_NUMBER})"))
+            .agg(*named(_replaced_by="max(_commit)"))
         )
-        rows = self._load(commits).selectExpr("*", f"{_COMMIT_NUMBER} AS _commit")
-        current = lookup(rows, replaced, key).where("_commit >= coalesce(_replaced_by, 0)")
-        return current.drop("_commit", "_replaced_by")
+        current = lookup(self._load(commits), replaced, key).where("_commit >= coalesce(_replaced_by, 0)")
+        return current.drop("_replaced_by")
 
 
 class AppendTable(Table):

@@ -32,7 +32,9 @@ def player_ratings(stream: Stream) -> DataFrame:
     def rate(changes: DataFrame, label: str) -> None:
         outdated = history.from_earliest(changes, PLAYER, "window_start", label)
         windows = performances.from_earliest(changes, PLAYER, "window_start", label)
-        history.upsert(_rated(windows, _wound_back(ratings.read(), outdated), priors), label)
+        players = changes.select(*PLAYER).distinct()
+        standings = _wound_back(ratings.read().join(players, PLAYER, "left_semi"), outdated)
+        history.upsert(_rated(windows, standings, priors.join(players, PLAYER, "left_semi")), label)
         latest = last_per_key(history.written_as(label), PLAYER, ["window_start"])
         columns = ("player_id", "window_count", "window_start AS last_window_start", "rating")
         ratings.upsert(latest.selectExpr(*columns), label)

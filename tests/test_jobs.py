@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tallyline.jobs import archives, cluster, events, profiles, rosters, stored_scores
+from tallyline.plans import ingest_sql
 from tallyline.sources.store import KeyedTable, Table
 from tallyline.sources.tables import read_table
 from tests import samples
-from tests.support import add_rows, rows_of
+from tests.support import add_rows, assert_matches_sql, rows_of
 
 
 @pytest.fixture
@@ -81,6 +82,16 @@ def test_exported_feeds_keep_order_and_every_field(spark, tables, output, stored
     assert stored("unreadable_archive_files") == [(2, "match")]
 
 
+def test_a_large_archive_keeps_its_order_across_chunks(spark, tables, output):
+    match_ids = [1] * 4096 + [2] * 4097 + [1, None, 3] * 50
+    files = {
+        "events_text": json.dumps([{"matchId": match} for match in match_ids]),
+        "matches_text": json.dumps([{"wyId": 2}, {"wyId": 1}]),
+    }
+    source = tables(archive_files=[files])
+    assert_matches_sql(archives.export_feeds(spark, source, output), source, ingest_sql.ARCHIVE_TO_FEED)
+
+
 def test_a_replay_never_touches_an_existing_feed(spark, awkward_tables):
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         archives.replay_archives(spark, awkward_tables, awkward_tables)

@@ -58,6 +58,13 @@ def test_upserts_with_and_without_compaction(spark, tmp_path, rows, monkeypatch,
     assert len(reopened.folders()) < max_live_commits
 
 
+def test_a_table_can_be_compacted_without_knowing_its_key(spark, tmp_path, rows):
+    KeyedTable(spark, str(tmp_path), ["key"]).upsert(rows((1, "a"), (2, "a")))
+    Table(spark, str(tmp_path)).compact()
+    KeyedTable(spark, str(tmp_path), ["key"]).upsert(rows((2, "b")))
+    assert rows_of(Table(spark, str(tmp_path)).read()) == [(1, "a"), (2, "b")]
+
+
 def test_groups_are_replaced_whole_and_may_become_empty(spark, tmp_path, rows):
     table = GroupedTable(spark, str(tmp_path), ["key"])
     first = rows((1, "a"), (1, "b"), (2, "a"), (3, "a"))
