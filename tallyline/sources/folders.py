@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -28,7 +30,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it is already there."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> str:
+    """Create a small file, failing if it is already there, and return its qualified path."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.create(location, False)) as file:
+        file.write(content)
+    return qualified(spark, path)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tallyline.functions.columns import named
 from tallyline.operators.keyed import last_per_key, lookup
-from tallyline.sources.folders import create_marker, list_names
+from tallyline.sources.folders import create_file, list_names
 
 # Changes are merged on reading, until this many commits are live and get compacted.
 MAX_LIVE_COMMITS = 100
@@ -146,7 +146,7 @@ class Table:
         stamped.write.save(folder, self.file_format, partitionBy=list(copies))
         if groups is not None:
             groups.select("*", *stamp).write.parquet(f"{folder}/_replaced/groups")
-        create_marker(self.spark, f"{self.path}/_commits/{commit.marker}")
+        create_file(self.spark, f"{self.path}/_commits/{commit.marker}")
         self._commits.append(commit)
         self.schema = self.schema or rows.schema
         if self.key and len(self._live()) >= MAX_LIVE_COMMITS:
