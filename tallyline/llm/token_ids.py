@@ -1,0 +1,30 @@
+"""Token ids as Spark arrays and as packed bytes."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def id_lists(packed: Sequence[bytes], id_type: np.dtype) -> pa.ListArray:
+    """One list of ids for each of the ``packed`` byte strings."""
+    ends = np.cumsum([0, *map(len, packed)]) // id_type.itemsize
+    ids = np.frombuffer(b"".join(packed), id_type)
+    return pa.ListArray.from_arrays(ends.astype(np.int32), ids.astype(np.int32))
+
+
+def pack_ids(ids: Column | str) -> Column:
+    """An array of ids as little-endian unsigned 32-bit integers; no bytes for a null array."""
+
+    @F.arrow_udf("binary")
+    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            lengths = lists.value_lengths().fill_null(0).to_numpy()
+            ends = np.concatenate([[0], 4 * np.cumsum(lengths)])
+            content = lists.flatten().to_numpy().astype("<i4", copy=False)
+            buffers = [None, pa.py_buffer(ends), pa.py_buffer(content)]
+            yield pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
+
+    return pack(ids)
