@@ -1,30 +1,26 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as one of its own."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file or folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries of ``folder``; none if it doesn't exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -32,13 +28,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and from the root, so that it means the same on every machine."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> str:
     """Create a small file, failing if it is already there, and return its qualified path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, False)) as file:
         file.write(content)
     return qualified(spark, path)
+
+
+def create_parquet(rows: DataFrame, path: str) -> None:
+    """Write the new folder ``path``, which appears under that name only when it is complete."""
+    spark = rows.sparkSession
+    file_system, location = locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(f"{path} exists already.")
+    draft = f"{location.getParent().toString()}/draft-{uuid.uuid4().hex}"
+    rows.write.parquet(draft)
+    if not file_system.rename(locate(spark, draft)[1], location):
+        raise OSError(f"{draft} could not be renamed to {path}.")

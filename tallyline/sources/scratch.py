@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.sources.folders import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, unused path inside the shared folder that ``spark.checkpoint.dir`` names."""
@@ -32,11 +37,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a written table tells the planner its true size and can be read by
     column.
     """
-    folder = scratch_folder(rows.sparkSession)
+    workspace = _workspace.get()
+    folder = f"{workspace}/{uuid.uuid4().hex}" if workspace else scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Put what the block materializes into a new scratch folder, and remove that folder at its end.
+
+    The block gets a function that materializes a result outside of it, to outlast it.
+    """
+    outside, workspace = copy_context(), scratch_folder(spark)
+    entered = _workspace.set(workspace)
+    try:
+        yield lambda rows: outside.run(materialize, rows)
+    finally:
+        _workspace.reset(entered)
+        file_system, location = locate(spark, workspace)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a few actions. Lost parts are computed again."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyline.sources import files
-from tallyline.sources.folders import exists, total_bytes
+from tallyline.sources.folders import create_parquet, exists
 
 SCHEMAS = {
     "match_events": (
@@ -36,11 +36,6 @@ SCHEMAS = {
     "job_requests": "request_id bigint, run_id bigint, sent_at timestamp, payload string",
 }
 
-# JSON text packs so well that a table in this range of sizes is read by one or two tasks, yet
-# takes them seconds to parse. A larger one has enough splits, and a smaller one too little work.
-SPREAD_BYTES = range(400_000, 16_000_000)
-JSON_TABLES = ("feed_lines", "archive_files", "job_requests")
-
 
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` is stored in ``folder``."""
@@ -52,7 +47,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = table_path(folder, name)
     if name in files.READERS and not exists(spark, path):
         return files.READERS[name](spark, folder)
-    return _spread(spark.read.schema(SCHEMAS[name]).parquet(path), name, path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -60,9 +55,16 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def refuse_existing(spark: SparkSession, folder: str, *names: str) -> None:
+    """Fail if ``folder`` has one of these tables, before a job that would create them does any work."""
+    for name in names:
+        if exists(spark, table_path(folder, name)):
+            raise FileExistsError(f"{table_path(folder, name)} exists already.")
+
+
 def create_table(rows: DataFrame, folder: str, name: str) -> None:
     """Write ``rows`` as the table ``name``, which must not exist yet. Missing columns are null."""
-    rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(table_path(folder, name))
+    create_parquet(rows.to(StructType.fromDDL(SCHEMAS[name])), table_path(folder, name))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
@@ -73,11 +75,4 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
         return files.STREAM_READERS[name](reader, folder)
     # A stream refuses the path of a single file, but accepts a pattern that matches one.
     pattern = table_path(folder, "{" + name + "}")
-    return _spread(reader.schema(SCHEMAS[name]).parquet(pattern), name, path)
-
-
-def _spread(rows: DataFrame, name: str, path: str) -> DataFrame:
-    spark = rows.sparkSession
-    if name in JSON_TABLES and total_bytes(spark, path) in SPREAD_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
-    return rows
+    return reader.schema(SCHEMAS[name]).parquet(pattern)

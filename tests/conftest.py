@@ -25,13 +25,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def small_tables(sample_data):
+    return os.path.join(sample_data, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_tables(sample_data):
+    return os.path.join(sample_data, "sf0.1")
 
 
 @pytest.fixture(scope="session")
