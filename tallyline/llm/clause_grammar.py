@@ -14,7 +14,10 @@ from typing import NamedTuple
 
 
 class Symbol(IntEnum):
-    """What a word or mark does in a clause. The attacks come last, from mild to grave."""
+    """What a word or mark does in a clause. The attacks come last, from mild to grave.
+
+    A term learned from labels is ``ABUSE`` if clean texts hardly ever use it, and else ``SUSPECT``.
+    """
 
     WORD = 0
     PAUSE = 1
@@ -26,10 +29,11 @@ class Symbol(IntEnum):
     INTENT = 7
     INTENSIFIER = 8
     HARM = 9
-    INSULT = 10
-    TIRADE = 11
-    THREAT = 12
-    LEARNED = 13
+    SUSPECT = 10
+    INSULT = 11
+    TIRADE = 12
+    THREAT = 13
+    ABUSE = 14
 
 
 class Stance(IntEnum):
@@ -55,16 +59,18 @@ class Token(NamedTuple):
 
 CLAUSE_ENDS = (Symbol.PAUSE, Symbol.STOP)
 NEGATION_REACH = 4  # words
+_TIRADES = {Symbol.INSULT: Symbol.TIRADE, Symbol.SUSPECT: Symbol.ABUSE}
 
 # Log-odds of toxicity before any training: of a text without attacks; what an attack adds when
 # it is not aimed and when it is; and how much of that is left by each stance.
 PRIOR_BIAS = -3.0
 PRIOR_ATTACK_WEIGHTS = {
     Symbol.HARM: (0.0, 1.0),
+    Symbol.SUSPECT: (2.5, 5.0),
     Symbol.INSULT: (1.5, 5.0),
     Symbol.TIRADE: (2.5, 6.0),
     Symbol.THREAT: (1.0, 6.5),
-    Symbol.LEARNED: (6.0, 7.0),
+    Symbol.ABUSE: (7.0, 8.0),
 }
 PRIOR_STANCE_FACTORS = {Stance.NEGATED: 0.0, Stance.REPORTED: 0.25, Stance.ASSERTED: 1.0}
 
@@ -115,10 +121,10 @@ def _negation(reach: int, token: Token) -> tuple[int, Token]:
 
 
 def _insult(primed: bool, token: Token) -> tuple[bool, Token]:
-    """An insult right after an intensifier or another insult is a tirade."""
-    piled_up = primed and token.symbol == Symbol.INSULT
-    primes = token.symbol in (Symbol.INTENSIFIER, Symbol.INSULT)
-    return primes, token._replace(symbol=Symbol.TIRADE) if piled_up else token
+    """An insult is a tirade once its clause has had an intensifier or another insult."""
+    output = token._replace(symbol=_TIRADES.get(token.symbol, token.symbol)) if primed else token
+    primes = token.symbol == Symbol.INTENSIFIER or token.symbol in _TIRADES
+    return primes or (primed and token.symbol not in CLAUSE_ENDS), output
 
 
 def _threat(intended: bool, token: Token) -> tuple[bool, Token]:

@@ -3,15 +3,17 @@
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
+from functools import cached_property
 
 import ahocorasick
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallyline.functions.columns import named
 from tallyline.llm.clause_grammar import PRIOR_ATTACK_WEIGHTS, Symbol
-from tallyline.llm.workers import share_model, ship_library, slices
+from tallyline.llm.workers import Memo, share_model, ship_library, slices
 from tallyline.sources.scratch import materialize
 
 # Marks and common words by their role, in English, German, French and Spanish.
@@ -47,13 +49,16 @@ BUILT_IN = {
     ),
 }
 
-# A term is a whole word, or a stem of one of these lengths followed by "*", for inflected forms.
-STEM_LENGTHS = (6, 5, 4)
-MIN_TOXIC_EXAMPLES = 3
-MIN_PRECISION = 0.9
+# A term is a whole word, or a stem of one of these lengths and "*" for any ending. A stem claims
+# more than its words do, so its evidence is discounted.
+STEM_LENGTHS = range(8, 3, -1)
+STEM_DISCOUNT = 0.8
+MIN_SETTINGS = 3
 SIGNIFICANCE = 0.05
+ABUSE_PRECISION = 0.98
 
 _WORD_OR_MARK = re.compile(r"""\w+(?:'\w+)?|[,;:.!?"“”„«»]""")
+_COUNT_SCHEMA = pa.schema({"term": pa.string(), "seen": pa.int64(), "toxic": pa.int64()})
 
 
 def _normal(text: str) -> str:
@@ -62,93 +67,113 @@ def _normal(text: str) -> str:
 
 def _terms(word: str) -> list[str]:
     """The terms that match ``word``, the most specific first."""
-    return [word] + [word[:length] + "*" for length in STEM_LENGTHS if length <= len(word)]
+    return [word] + [word[:length] + "*" for length in STEM_LENGTHS if length < len(word)]
 
 
 class Lexicon:
-    """Turns text into the grammar's input symbols. A learned term overrides a built-in role."""
+    """Turns text into the grammar's input symbols. Of several roles, a word takes the gravest."""
 
-    def __init__(self, learned: Iterable[str] = ()):
-        self.learned = frozenset(learned)
+    def __init__(self, learned: Mapping[str, Symbol]):
+        self.learned = dict(learned)
         self._roles = {word: symbol for symbol, words in BUILT_IN.items() for word in words.split()}
+        self._roles |= {term: max(role, self._roles.get(term, role)) for term, role in learned.items()}
         self._attacks = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for term in self.learned | {word for word, role in self._roles.items() if role in PRIOR_ATTACK_WEIGHTS}:
-            self._attacks.add_word(term.removesuffix("*"))
+        for term, role in self._roles.items():
+            if role in PRIOR_ATTACK_WEIGHTS:
+                self._attacks.add_word(term.removesuffix("*"))
         self._attacks.make_automaton()
 
     def lines(self, text: str) -> Iterator[list[Symbol]]:
         """The symbols of each line of ``text`` that could match, which takes a word of attack."""
         for line in _normal(text).splitlines():
             if next(self._attacks.iter(line), None):
-                yield [self._symbol(word) for word in _WORD_OR_MARK.findall(line)]
+                yield list(map(self._symbols.__getitem__, _WORD_OR_MARK.findall(line)))
+
+    @cached_property
+    def _symbols(self) -> Memo:
+        return Memo(self._symbol)
 
     def _symbol(self, word: str) -> Symbol:
-        return self._roles.get(word, Symbol.WORD) if self.learned.isdisjoint(_terms(word)) else Symbol.LEARNED
+        return max(self._roles.get(term, Symbol.WORD) for term in _terms(word))
 
 
-def learn_terms(examples: DataFrame, max_terms: int) -> list[str]:
+def learn_terms(examples: DataFrame, max_terms: int) -> dict[str, Symbol]:
     """At most ``max_terms`` terms that mark the rows of ``examples`` (``text``, ``toxic``) as toxic.
 
-    A candidate occurs almost only in toxic examples. But so does every rare word of a toxic text
-    that was copied. So it must also be the strongest candidate of some toxic example, or stand in
-    varied surroundings and be too frequent there for chance, given how many terms were tried.
+    A candidate at least halves the chance that an example is clean. But so does every rare word of
+    a toxic text that was copied. So it must stand between several different neighbours, and either
+    be the strongest candidate of some toxic example, or have no prevailing neighbours and be beyond
+    chance, given how many terms were tried.
     """
     spark = examples.sparkSession
     ship_library(spark)
     base_rate = examples.selectExpr("avg(int(toxic))").first()[0]
-    if not base_rate or base_rate >= MIN_PRECISION:
-        return []
-    evidence, tried = _candidates(examples, base_rate, max_terms)
-    shared = share_model(spark, evidence)
+    if base_rate in (None, 0, 1):
+        return {}
+    counts = materialize(
+        examples.mapInArrow(_count_terms, "term string, seen long, toxic long")
+        .groupBy("term")
+        .agg(*named(seen="sum(seen)", toxic="sum(toxic)"))
+        .where(f"seen >= {MIN_SETTINGS}")
+    )
+    candidates = {row.term: row for row in _candidates(counts, base_rate).take(max_terms)}
+    beyond_chance = math.log(max(counts.count(), 1) / SIGNIFICANCE)
+    evidence = share_model(spark, {term: row.evidence for term, row in candidates.items()})
     uses = (
         examples.where("toxic")
-        .mapInArrow(lambda rows: _uses(rows, shared.value), "term string, setting string, strongest boolean")
+        .mapInArrow(lambda rows: _uses(rows, evidence.value), "term string, setting string, leads boolean")
         .groupBy("term", "setting")
-        .agg(*named(uses="count(*)", strongest="any(strongest)"))
+        .agg(*named(uses="count(*)", leads="any(leads)"))
         .groupBy("term")
-        .agg(*named(varied="2 * max(uses) <= sum(uses)", strongest="any(strongest)"))
-    )
-    beyond_chance = math.log(max(tried, 1) / SIGNIFICANCE)
-    return sorted(
-        use.term for use in uses.collect() if use.strongest or (use.varied and evidence[use.term] > beyond_chance)
+        .agg(*named(settings="count(*)", varied="2 * max(uses) <= sum(uses)", leads="any(leads)"))
+        .where(f"settings >= {MIN_SETTINGS}")
     )
-
-
-def _candidates(examples: DataFrame, base_rate: float, count: int) -> tuple[dict[str, float], int]:
-    """The strongest candidates with their log-likelihood ratios, and the number of terms tried."""
-    evidence = (
-        f"toxic * ln(toxic / seen / {base_rate}D)"
-        f" + coalesce((seen - toxic) * ln((1 - toxic / seen) / {1 - base_rate}D), 0)"
-    )
-    terms = materialize(
-        examples.mapInArrow(_count_terms, "term string, seen long, toxic long")
-        .groupBy("term")
-        .agg(*named(seen="sum(seen)", toxic="sum(toxic)"))
-        .where(f"seen >= {MIN_TOXIC_EXAMPLES}")
+    learned = {}
+    for use in uses.collect():
+        candidate = candidates[use.term]
+        proven = candidate.evidence > beyond_chance
+        if use.leads or (use.varied and proven):
+            is_abuse = proven and candidate.precision >= ABUSE_PRECISION
+            learned[use.term] = Symbol.ABUSE if is_abuse else Symbol.SUSPECT
+    return learned
+
+
+def _candidates(counts: DataFrame, base_rate: float) -> DataFrame:
+    """The candidates by falling ``evidence``: the log-likelihood ratio against the base rate."""
+    ratio = (
+        f"toxic * ln(precision / {base_rate}D)"
+        f" + coalesce((seen - toxic) * ln((1 - precision) / {1 - base_rate}D), 0)"
     )
-    strongest = (
-        terms.where(f"toxic >= {MIN_PRECISION} * seen")
-        .selectExpr("term", f"{evidence} AS evidence")
+    return (
+        counts.selectExpr("*", "toxic / seen AS precision")
+        .where(f"toxic >= {MIN_SETTINGS} AND precision >= {(1 + base_rate) / 2}D")
+        .selectExpr("*", f"({ratio}) * if(endswith(term, '*'), {STEM_DISCOUNT}D, 1) AS evidence")
         .orderBy(["evidence", "term"], ascending=False)
     )
-    return dict(strongest.take(count)), terms.count()
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"term": pa.string(), "seen": pa.int64(), "toxic": pa.int64()})
-    for examples in slices(batches, rows=1024):
+    """How many of each example's different words a term matches, in all examples and in toxic ones."""
+    for examples in slices(batches, rows=2048):
         seen, toxic = Counter(), Counter()
         for example in examples.to_pylist():
             words = set(_WORD_OR_MARK.findall(_normal(example["text"])))
-            terms = {term for word in words for term in _terms(word)}
-            seen.update(terms)
-            toxic.update(terms if example["toxic"] else ())
-        yield pa.record_batch([list(seen), list(seen.values()), [toxic.get(t, 0) for t in seen]], schema=schema)
+            seen.update(words)
+            toxic.update(words if example["toxic"] else ())
+        columns = [list(seen), list(seen.values()), [toxic.get(word, 0) for word in seen]]
+        whole = pa.table(columns, schema=_COUNT_SCHEMA)
+        yield from whole.to_batches()
+        for length in STEM_LENGTHS:
+            longer = whole.filter(pc.greater(pc.utf8_length(whole["term"]), length))
+            stems = pc.utf8_rpad(pc.utf8_slice_codeunits(longer["term"], 0, length), length + 1, "*")
+            grouped = longer.set_column(0, "term", stems).group_by("term", use_threads=False)
+            sums = grouped.aggregate([("seen", "sum"), ("toxic", "sum")])
+            yield from sums.rename_columns(_COUNT_SCHEMA.names).to_batches()
 
 
 def _uses(batches: Iterator[pa.RecordBatch], evidence: Mapping[str, float]) -> Iterator[pa.RecordBatch]:
     """One use of each candidate per example. A word counts only for the strongest of its terms."""
-    schema = pa.schema({"term": pa.string(), "setting": pa.string(), "strongest": pa.bool_()})
+    schema = pa.schema({"term": pa.string(), "setting": pa.string(), "leads": pa.bool_()})
     for examples in slices(batches):
         uses = []
         for text in examples["text"].to_pylist():
@@ -159,5 +184,6 @@ def _uses(batches: Iterator[pa.RecordBatch], evidence: Mapping[str, float]) -> I
                 if (matching := [term for term in _terms(word) if term in evidence])
             }
             strongest = max(settings, key=evidence.get, default=None)
-            uses += [dict(term=term, setting=one, strongest=term == strongest) for term, one in settings.items()]
+            for term, setting in settings.items():
+                uses.append({"term": term, "setting": setting, "leads": term == strongest})
         yield pa.RecordBatch.from_pylist(uses, schema)

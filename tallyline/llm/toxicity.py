@@ -4,8 +4,9 @@ The model works untrained, on its built-in words and weights. Labels teach it a
 of abuse, and how much each pattern of clause weighs there.
 """
 
+import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,26 +14,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import named
-from tallyline.llm.clause_grammar import PATTERNS, PRIOR_BIAS, PRIOR_WEIGHTS, clause_grammar
+from tallyline.llm.clause_grammar import PATTERNS, PRIOR_BIAS, PRIOR_WEIGHTS, Symbol, clause_grammar
 from tallyline.llm.corpus import TEXT, packed, unpacked
 from tallyline.llm.lexicon import Lexicon, learn_terms
 from tallyline.llm.workers import share_model, slices
-from tallyline.sources.scratch import materialize
+from tallyline.sources.scratch import materialize, temporary_tables
 
 # How firmly training holds each weight to its prior value: the inverse of the prior's variance.
 PRIOR_PRECISION = 0.25
 NEWTON_STEPS = 100
+SHORT_TEXT_CHARS = 1000
 
 PATTERN_NAMES = tuple(pattern.name for pattern in PATTERNS)
 
 
 class ToxicityModel:
-    """The grammar with its ``learned`` terms, one weight per pattern and a bias, all in log-odds."""
+    """The grammar with its ``learned`` terms, one weight per pattern and a bias, all in log-odds.
+
+    A long text has more chances of an innocent match; ``length_weight`` can allow for that.
+    """
 
     def __init__(
-        self, learned: Iterable[str] = (), weights: Sequence[float] = PRIOR_WEIGHTS, bias: float = PRIOR_BIAS
+        self,
+        learned: Mapping[str, Symbol] | None = None,
+        weights: Sequence[float] = PRIOR_WEIGHTS,
+        bias: float = PRIOR_BIAS,
+        length_weight: float = 0.0,
     ):
-        self.lexicon, self.weights, self.bias = Lexicon(learned), dict(zip(PATTERN_NAMES, weights)), bias
+        self.lexicon, self.weights = Lexicon(learned or {}), dict(zip(PATTERN_NAMES, weights))
+        self.bias, self.length_weight = bias, length_weight
         self._grammar = clause_grammar()
 
     def assess(self, text: str) -> tuple[float, dict[str, int]]:
@@ -40,7 +50,8 @@ class ToxicityModel:
         lines = map(self._grammar.match, self.lexicon.lines(text))
         clauses = Counter(PATTERN_NAMES[pattern] for line in lines for pattern in line)
         path_weight = sum(self.weights[name] * count for name, count in clauses.items())
-        return float(_logistic(self.bias + path_weight)), dict(clauses)
+        allowance = self.length_weight * math.log1p(len(text) / SHORT_TEXT_CHARS)
+        return float(_logistic(self.bias + allowance + path_weight)), dict(clauses)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -87,40 +98,42 @@ def fit_toxicity(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    examples = materialize(
+    examples = (
         docs.selectExpr("doc_id", f"{TEXT} AS text")
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(*named(text="max(text)"))
         .drop("doc_id")
     )
+    with temporary_tables(docs.sparkSession):
+        return _fit(materialize(examples), max_terms)
+
+
+def _fit(examples: DataFrame, max_terms: int) -> ToxicityModel:
     if examples.select("toxic").distinct().count() < 2:
         return ToxicityModel()
     learned = learn_terms(examples, max_terms)
     counts = [F.coalesce(F.try_element_at("clauses", F.lit(name)), F.lit(0)) for name in PATTERN_NAMES]
-    outcomes = (
-        score_toxicity(examples, ToxicityModel(learned))
-        .groupBy(F.array(F.lit(1), *counts))
-        .agg(F.count("*"), F.count_if("toxic"))
-    )
-    bias, *weights = _fit_weights(*map(np.array, zip(*sorted(outcomes.collect())))).tolist()
-    return ToxicityModel(learned, weights, bias)
+    features = F.array(F.lit(1), F.log1p(F.length("text") / SHORT_TEXT_CHARS), *counts)
+    outcomes = score_toxicity(examples, ToxicityModel(learned)).select(features, "toxic").collect()
+    bias, length_weight, *weights = _fit_weights(*map(np.array, zip(*sorted(outcomes)))).tolist()
+    return ToxicityModel(learned, weights, bias, length_weight)
 
 
-def _fit_weights(features: np.ndarray, examples: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _fit_weights(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Logistic regression by Newton's method. A pattern that no example shows keeps its prior."""
-    prior = np.array([PRIOR_BIAS, *PRIOR_WEIGHTS])
+    prior = np.array([PRIOR_BIAS, 0, *PRIOR_WEIGHTS])
 
     def loss(weights: np.ndarray) -> float:
         odds = features @ weights
-        misfit = examples @ np.logaddexp(0, odds) - toxic @ odds
+        misfit = np.logaddexp(0, odds).sum() - toxic @ odds
         return misfit + PRIOR_PRECISION * np.square(weights - prior).sum() / 2
 
     weights = prior
     for _ in range(NEWTON_STEPS):
         chance = _logistic(features @ weights)
-        slope = features.T @ (examples * chance - toxic) + PRIOR_PRECISION * (weights - prior)
-        curvature = (features.T * (examples * chance * (1 - chance))) @ features
+        slope = features.T @ (chance - toxic) + PRIOR_PRECISION * (weights - prior)
+        curvature = (features.T * (chance * (1 - chance))) @ features
         step = np.linalg.solve(curvature + PRIOR_PRECISION * np.eye(len(prior)), slope)
         if slope @ step < 1e-9:
             break
