@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from tallyline.functions.columns import named
 from tallyline.llm.corpus import packed, unpacked
 from tallyline.operators.keyed import lookup
-from tallyline.sources.scratch import materialize
+from tallyline.sources.scratch import materialize, temporary_tables
 
 DIGIT_GROWTH = 8
 WIDEST_DIGIT = 2**30
@@ -51,7 +51,8 @@ def _grouped(docs: DataFrame, width: int) -> DataFrame:
     others = materialize(
         rows.join(shared, "digit", "left_semi").selectExpr("row", "monotonically_increasing_id() AS number")
     )
-    decided = others.join(_descend(others, width), "number")
+    with temporary_tables(docs.sparkSession) as keep:
+        decided = others.join(keep(_descend(others, width)), "number")
     return alone.union(decided.selectExpr("row", "keep_id", "group_size", "number = part AS kept"))
 
 

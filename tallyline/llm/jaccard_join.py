@@ -29,7 +29,7 @@ from tallyline.llm.ngram_sets import MinHasher, choose_banding, jaccard_matrix,
 from tallyline.llm.workers import ship_library, slices
 from tallyline.operators.graphs import connected_components
 from tallyline.operators.keyed import lookup
-from tallyline.sources.scratch import materialize
+from tallyline.sources.scratch import materialize, temporary_tables
 
 # A node takes one place in a block for every so many n-grams, which bounds the text in a tile.
 NGRAMS_PER_PLACE = 2048
@@ -58,18 +58,19 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     in lower case. Texts shorter than an n-gram match only if all their words do, so null, empty
     and blank texts form one class. Repeated rows are copies like any others.
     """
-    signed, nodes = _classify(docs, similarity)
-    classes = nodes.groupBy("component").agg(*named(first="min(key)", class_size="sum(copies)"))
-    described = lookup(nodes.drop("key"), classes, ["component"])
-    return lookup(signed.select("key", "fingerprint"), described, ["fingerprint"]).selectExpr(
-        "key.doc_id AS doc_id", "first.doc_id AS class_id", "class_size", "n_links"
-    )
+    with temporary_tables(docs.sparkSession) as keep:
+        signed, nodes = _classify(docs, similarity)
+        classes = nodes.groupBy("component").agg(*named(first="min(key)", class_size="sum(copies)"))
+        described = lookup(nodes.drop("key"), classes, ["component"])
+        rows = lookup(signed.select("key", "fingerprint"), described, ["fingerprint"])
+        return keep(rows.selectExpr("key.doc_id", "first.doc_id AS class_id", "class_size", "n_links"))
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each class of :func:`jaccard_classes`: one with the lowest ``doc_id``."""
-    _, nodes = _classify(docs, similarity)
-    keepers = nodes.groupBy("component").agg(*named(key="min(key)"))
+    with temporary_tables(docs.sparkSession) as keep:
+        _, nodes = _classify(docs, similarity)
+        keepers = keep(nodes.groupBy("component").agg(*named(key="min(key)")).select("key"))
     rows = packed(docs, *named(key=DOCUMENT_KEY)).dropDuplicates(["key"])
     return unpacked(rows.join(keepers, "key"))
 
