@@ -1,6 +1,6 @@
 """Archives of older matches: one JSON array of events and one of matches, both in order.
 
-Only cutting an array into lines needs the whole file in one task. From there on, a large archive
+Only cutting an array into objects needs the whole file in one task. From there on, a large archive
 is worked on in chunks.
 """
 
@@ -13,14 +13,14 @@ from tallyline.operators.football.feed import EVENT_FIELDS, MATCH_FIELDS, parse_
 from tallyline.operators.football.registers import with_match_record
 from tallyline.operators.keyed import first_per_key, lookup
 from tallyline.operators.ordered import Order, by_id, running, trailing
-from tallyline.operators.parsing import parse_json_object, split_json_array
+from tallyline.operators.parsing import on_one_line, parse_json_object, split_json_array
 from tallyline.sources.scratch import materialize
 
 _CHUNK = "source_pos div 4096"
 
 
 def split_archives(archives: DataFrame) -> DataFrame:
-    """Each archive's ``events`` and ``matches`` as lists of JSON lines; null if unreadable."""
+    """Each archive's ``events`` and ``matches`` as lists of JSON objects; null if unreadable."""
     with_events = split_json_array(archives, "events_text", "events")
     with_both = split_json_array(with_events, "matches_text", "matches")
     return with_both.select("archive_id", "events", "matches")
@@ -131,6 +131,7 @@ def _records(split: DataFrame, kind: str | None = None) -> DataFrame:
         files.selectExpr("archive_id", "record_kind", "posexplode(lines) AS (place, feed_line)")
         .selectExpr("archive_id", "record_kind", "bigint(place) AS source_pos", "feed_line")
         .repartition("archive_id", F.expr(_CHUNK))
+        .withColumn("feed_line", F.expr(on_one_line("feed_line")))
     )
 
 

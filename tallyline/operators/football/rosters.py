@@ -1,17 +1,25 @@
 """The CSV lists of players and teams that leagues deliver."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyline.functions.columns import named, quoted
 from tallyline.functions.scores import STARTING_SCORES
-from tallyline.operators.parsing import parse_csv_line
+from tallyline.operators.lists import COLUMN_TYPES, NARROWEST_TYPE, cells_of, with_header
+from tallyline.operators.parsing import typed_cell
+
+MAX_OTHER_COLUMNS = 1000
+
+# Headers are matched whatever their case and padding.
+_NAMES = "transform(header.cells, name -> lower(trim(name)))"
 
 
 @dataclass(frozen=True)
 class ListFormat:
-    """One kind of list: its file name, its header, and the column and type of each cell."""
+    """One kind of list: its file name, its usual header, and the column and type of each cell."""
 
     file_name: str
     header: str
@@ -22,6 +30,16 @@ class ListFormat:
         """The first cell, without which a line is no record."""
         return next(iter(self.cells))
 
+    @property
+    def names(self) -> list[str]:
+        """The cells of the header, in lower case."""
+        return self.header.lower().split(",")
+
+    @property
+    def is_own_file(self) -> str:
+        """Whether a line belongs to a list of this kind."""
+        return f"endswith(file_path, {quoted('/' + self.file_name)})"
+
 
 PLAYER_LIST = ListFormat(
     file_name="players.csv",
@@ -47,14 +65,59 @@ TEAM_LIST = ListFormat(
 def parse_list(lines: DataFrame, layout: ListFormat) -> tuple[DataFrame, DataFrame]:
     """Split the lines of one kind of list into typed records and bad lines.
 
-    A record has as many cells as the header and an integer id; repeats are kept. Headers, which
-    may recur anywhere in a file, are in neither result.
+    Cells are matched to columns by the names in their list's header, and a column that it lacks
+    is null. A list whose first line doesn't name the id and another usual column has the usual
+    header. A record has as many cells as its header and an integer id; repeats are kept. Headers,
+    which may recur anywhere in a file, are in neither result.
     """
-    own_lines = lines.where(f"endswith(file_path, {quoted('/' + layout.file_name)})")
-    parsed = parse_csv_line(own_lines, "raw_line", layout.cells)
+    usual = f"array({', '.join(map(quoted, layout.names))})"
+    is_header = f"array_contains({_NAMES}, 'id') AND size(array_intersect({_NAMES}, {usual})) > 1"
+    parsed = (
+        with_header(lines.where(layout.is_own_file))
+        .selectExpr("*", f"({is_header}) IS TRUE AS has_header")
+        .where(f"raw_line != {quoted(layout.header)} AND NOT (has_header AND raw_line = header.raw_line)")
+        .selectExpr(*lines.columns, "cells", f"if(has_header, {_NAMES}, {usual}) AS names")
+        .selectExpr(*lines.columns, "names", "if(array_size(cells) = size(names), cells, NULL) AS cells")
+        .select(*lines.columns, *named(**_usual_columns(layout)))
+    )
     records = parsed.where(f"{layout.id_column} IS NOT NULL").drop("raw_line")
-    bad_lines = parsed.where(f"{layout.id_column} IS NULL AND raw_line != {quoted(layout.header)}")
-    return records, bad_lines.select(*lines.columns)
+    return records, parsed.where(f"{layout.id_column} IS NULL").select(*lines.columns)
+
+
+def with_all_columns(records: DataFrame, layout: ListFormat) -> DataFrame:
+    """The records of one kind of list, with its usual columns and then any others of their headers.
+
+    Another column is named in lower case, with ``_`` for anything but letters and digits, and has
+    the narrowest type that fits it in all lists. ``records`` come from :mod:`tallyline.operators.lists`.
+    """
+    own = records.where(layout.is_own_file)
+    others = (
+        cells_of(own)
+        .groupBy(*named(name="lower(trim(column_name))"))
+        .agg(*named(column_type=NARROWEST_TYPE))
+        .where(~F.col("name").isin(*layout.names))
+        .orderBy("name")
+        .take(MAX_OTHER_COLUMNS + 1)
+    )
+    if len(others) > MAX_OTHER_COLUMNS:
+        raise ValueError(f"The lists named {layout.file_name} have over {MAX_OTHER_COLUMNS} other columns.")
+    columns = {"line_id": "line_id", "file_path": "file_path", **_usual_columns(layout)}
+    for name, column_type in others:
+        column = re.sub(r"\W", "_", name)
+        while not column or column in columns:
+            column += "_"
+        columns[column] = typed_cell(_cell_under(name), COLUMN_TYPES[column_type])
+    typed = (F.expr(value).alias(column) for column, value in columns.items())
+    return own.selectExpr("*", f"{_NAMES} AS names").select(*typed)
+
+
+def _usual_columns(layout: ListFormat) -> dict[str, str]:
+    columns = zip(layout.cells.items(), layout.names)
+    return {column: typed_cell(_cell_under(name), kind) for (column, kind), name in columns}
+
+
+def _cell_under(name: str) -> str:
+    return f"get(cells, int(array_position(names, {quoted(name)})) - 1)"
 
 
 def starting_profiles(players: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Turning JSON and CSV text into typed columns, without letting a bad value spoil its row."""
 
-from collections.abc import Mapping
+import secrets
 
 from pyspark.sql import DataFrame
 
@@ -11,13 +11,24 @@ _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'flawed')"
 )
-_QUOTED_CSV = "map('escape', '\"', 'columnNameOfCorruptRecord', 'flawed')"
-_CELL = r'(?:"[^"]*+")*+[^,]*+'
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+# Spark stops reading after the first JSON value, so text is parsed inside an envelope that must
+# close properly. The envelope's key is one that no input can know, and so none can close it early.
+_SEAL = f"seal{secrets.token_hex(6)}"
+
+# Objects in an archive may be nested this deep.
+MAX_OBJECT_DEPTH = 100
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# One CSV cell and its comma. A quote opens quoting only at the start of a cell.
+_CELL = quoted(r'\G("(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+),')
 
 # What a CSV cell must look like to be of a type. Casts alone would accept padding and parts.
 _CELL_PATTERNS = {
     "int": r"\A[+-]?\d+\z",
     "bigint": r"\A[+-]?\d+\z",
+    "double": r"\A[+-]?\d+(?:\.\d+)?\z",
     "date": r"\A(?!0000)\d{4}-\d\d-\d\d\z",
 }
 
@@ -34,69 +45,75 @@ def parse_json_object(rows: DataFrame, text: str, shape: dict[str, Shape], into:
     takes Spark's fast typed parser; only the rest is parsed again, value by value. The typed
     parser turns anything into a string, so declare strings as ``variant`` and convert them with
     :func:`strictly`. A ``variant`` field also tells an explicit null from a missing key.
+
+    Of a repeated key the last value holds. Variants accept such keys only by a setting of the
+    session, which this turns on.
     """
-    envelope = {"held": [shape], "whole": "int"}
-    retry = f"if(_typed.flawed IS NULL, NULL, try_parse_json({_enveloped(text)}))"
-    either = (
-        "if(_typed.flawed IS NULL, struct(_typed.held, _typed.whole),"
-        f" {strictly('_retried', envelope)})"
-    )
+    rows.sparkSession.conf.set(_REPEATED_KEYS_SETTING, "true")
+    sealed = shape | {_SEAL: "int"}
+    enveloped = _enveloped(text, f'{{"{_SEAL}": 1}}')
+    retry = f"if(_typed.flawed IS NULL, NULL, variant_get(try_parse_json({enveloped}), '$.{_SEAL}'))"
+    either = f"if(_typed.flawed IS NULL, _typed.{_SEAL}, {strictly('_retried', [sealed])})"
+    content = f"if(size(_held) = 2 AND get(_held, 1).{_SEAL} = 1, get(_held, 0), NULL)"
     return (
-        rows.selectExpr("*", f"{_parse_enveloped(text, type_name(shape))} AS _typed")
+        rows.selectExpr("*", f"{_parsed(enveloped, type_name(sealed))} AS _typed")
         .selectExpr("*", f"{retry} AS _retried")
-        .selectExpr("*", f"{either} AS _envelope")
-        .selectExpr(*rows.columns, f"{evaluated_once(_content('_envelope'))} AS {into}")
+        .selectExpr("*", f"{either} AS _held")
+        .selectExpr(*rows.columns, f"{evaluated_once(content)} AS {into}")
     )
 
 
 def split_json_array(rows: DataFrame, text: str, into: str) -> DataFrame:
-    """Add ``into``: each object of the JSON array ``text`` as one line, in listed order.
+    """Add ``into``: the own text of each object of the JSON array ``text``, in listed order.
 
-    It is null unless the text is one array that holds nothing but objects.
+    It is null unless the text is one array that holds nothing but objects. One parse checks that
+    without building the objects. They are then cut out by their braces, so no value is rewritten.
     """
-    objects = _content("_objects")
-    only_objects = f"_objects.flawed IS NULL AND forall({objects}, item -> item IS NOT NULL)"
-    lines = f"if({only_objects}, {_content('_lines')}, NULL)"
-    return rows.selectExpr(
-        "*",
-        f"{_parse_enveloped(text, 'array<struct<_: variant>>')} AS _objects",
-        f"{_parse_enveloped(text, 'array<string>')} AS _lines",
-    ).selectExpr(*rows.columns, f"{evaluated_once(lines)} AS {into}")
+    parsed = _parsed(_enveloped(text, f'[{{"{_SEAL}": 1}}]'), f"array<struct<{_SEAL}: int>>")
+    braced = rf'\{{(?:[^{{}}"]++|{_JSON_STRING})*+\}}'
+    for _ in range(MAX_OBJECT_DEPTH - 1):
+        braced = rf'\{{(?:[^{{}}"]++|{_JSON_STRING}|{braced})*+\}}'
+    next_object = quoted(rf"\G[\s\[,]*+({braced})")
+    only_objects = (
+        f"_parsed.flawed IS NULL AND size(_held) = 2 AND get(_held, 1).{_SEAL} = array(1)"
+        " AND size(_objects) = size(get(_held, 0))"
+    )
+    return (
+        rows.selectExpr("*", f"{parsed} AS _parsed", f"regexp_extract_all({text}, {next_object}) AS _objects")
+        .selectExpr("*", f"_parsed.{_SEAL} AS _held")
+        .selectExpr(*rows.columns, evaluated_once(f"if({only_objects}, _objects, NULL)") + f" AS {into}")
+    )
 
 
-def _enveloped(text: str) -> str:
-    """Spark stops reading after the first value; inside an envelope, trailing text is an error."""
-    return f"""concat('{{"held": [', {text}, '], "whole": 1}}')"""
+def on_one_line(json_text: str) -> str:
+    """Valid JSON without its line breaks and indentation, which cannot lie inside a string."""
+    line_break = quoted(r"[\r\n]\s*")
+    return f"regexp_replace({json_text}, {line_break}, '')"
 
 
-def _parse_enveloped(text: str, value_type: str) -> str:
-    schema = f"held array<{value_type}>, whole int, flawed string"
-    return f"from_json({_enveloped(text)}, '{schema}', {_STRICT_JSON})"
+def _enveloped(text: str, closing_value: str) -> str:
+    return f"""concat('{{"{_SEAL}": [', {text}, ', {closing_value}]}}')"""
 
 
-def _content(envelope: str) -> str:
-    return f"if({envelope}.whole = 1 AND size({envelope}.held) = 1, get({envelope}.held, 0), NULL)"
+def _parsed(enveloped: str, value_type: str) -> str:
+    return f"from_json({enveloped}, '{_SEAL} array<{value_type}>, flawed string', {_STRICT_JSON})"
 
 
-def parse_csv_line(rows: DataFrame, text: str, cells: Mapping[str, str]) -> DataFrame:
-    """Add one column per entry of ``cells``, which maps names to types in the line's order.
+def split_csv_line(rows: DataFrame, text: str, into: str) -> DataFrame:
+    """Add ``into``: the cells of one CSV line, or null if it leaves a quoted cell unclosed.
 
-    A cell that is empty or not of its type is null, and a line with another number of cells
-    has only nulls. Text loses its quoting and nothing else.
+    An empty cell is null. Text loses its quoting and nothing else.
     """
-    schema = ", ".join(f"{name} string" for name in [*cells, "flawed"])
-    # Spark's parser fails the whole job on a line with thousands of cells, so it never sees one.
-    too_many = quoted(rf"\A(?:{_CELL},){{{len(cells)}}}")
-    line = f"if({text} RLIKE {too_many}, NULL, {text})"
-    split = evaluated_once(f"from_csv({line}, '{schema}', {_QUOTED_CSV})")
-    typed = (
-        f"if(_cells.flawed IS NULL, {_typed_cell(f'_cells.{name}', kind)}, NULL) AS {name}"
-        for name, kind in cells.items()
-    )
-    return rows.selectExpr("*", f"{split} AS _cells").selectExpr(*rows.columns, *typed)
+    is_quoted = "startswith(cell, '\"') AND endswith(cell, '\"')"
+    unquoted = f"if({is_quoted}, replace(substr(cell, 2, length(cell) - 2), '\"\"', '\"'), cell)"
+    is_whole = f"size(_cells) > 0 AND length(array_join(_cells, ',')) = length({text})"
+    cells = f"if({is_whole}, transform(_cells, cell -> nullif({unquoted}, '')), NULL)"
+    split = rows.selectExpr("*", f"regexp_extract_all({text} || ',', {_CELL}) AS _cells")
+    return split.selectExpr(*rows.columns, f"{evaluated_once(cells)} AS {into}")
 
 
-def _typed_cell(cell: str, kind: str) -> str:
+def typed_cell(cell: str, kind: str) -> str:
+    """A CSV cell as a value of the type ``kind``; null if it isn't written as one."""
     if kind == "string":
-        return f"nullif({cell}, '')"
+        return cell
     return f"if({cell} RLIKE {quoted(_CELL_PATTERNS[kind])}, try_cast({cell} AS {kind}), NULL)"

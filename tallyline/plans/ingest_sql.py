@@ -41,6 +41,25 @@ SELECT line_id, file_path, {_integer(1, 'BIGINT')} AS team_id, cells[2] AS team_
        cells[3] AS city, {_integer(4, 'INT')} AS founded
 FROM split WHERE file_path LIKE '%/teams.csv' AND len(cells) = 4 AND team_id IS NOT NULL"""
 
+CSV_LIST_LOAD = rf"""
+WITH {_CELLS},
+usable AS (
+    SELECT *, first(raw_line) OVER listed AS header_line, first(cells) OVER listed AS names
+    FROM split JOIN roster_lines USING (line_id, file_path)
+    WHERE replace(raw_line, ' ', '') != ''
+      AND regexp_full_match(raw_line || ',', '(?:(?:"(?:[^"]|"")*")?(?:[^",][^,]*)?,)*')
+    WINDOW listed AS (PARTITION BY file_path ORDER BY line_id)),
+flat AS (
+    SELECT line_id, file_path, unnest(range(len(cells)))::INT AS column_pos, unnest(names) AS column_name,
+           unnest(cells) AS cell_text
+    FROM usable WHERE raw_line != header_line AND len(cells) = len(names))
+SELECT line_id, file_path, column_pos, column_name,
+       CASE WHEN bool_and(cell_text ~ '[+-]?[0-9]{{1,18}}') OVER own THEN 'integer'
+            WHEN bool_and(cell_text ~ '[+-]?[0-9]{{1,18}}(\.[0-9]+)?') OVER own THEN 'double'
+            ELSE 'string' END AS column_type,
+       cell_text
+FROM flat WINDOW own AS (PARTITION BY file_path, column_pos)"""
+
 ROSTER_MERGE = f"""
 WITH {_DELIVERED},
 latest AS (
@@ -61,12 +80,21 @@ UNION ALL
 SELECT archive_id, record_kind, source_pos, wy_id, competition_id, NULL, NULL, NULL, NULL
 FROM archived WHERE record_kind = 'match'"""
 
-ARCHIVE_TO_FEED = f"""
-WITH {ARCHIVES}
+
+def _json_object(depth: int) -> str:
+    inner = f"|{_json_object(depth - 1)}" if depth > 1 else ""
+    return rf'\{{(?:[^{{}}"]|"(?:[^"\\]|\\.)*"{inner})*\}}'
+
+
+ARCHIVE_TO_FEED = rf"""
+WITH {ARCHIVES},
+spelled AS (
+    SELECT archive_id, record_kind, unnest(objects) AS own_text, unnest(range(len(objects))) AS source_pos
+    FROM (SELECT *, regexp_extract_all(content, '{_json_object(8)}') AS objects FROM texts))
 SELECT archive_id,
        row_number() OVER (PARTITION BY archive_id ORDER BY event_pos, record_kind DESC) - 1 line_no,
-       record_kind, source_pos, match_id, j::VARCHAR AS feed_line
-FROM emitted"""
+       record_kind, source_pos, match_id, regexp_replace(own_text, '[\r\n]\s*', '', 'g') AS feed_line
+FROM emitted JOIN spelled USING (archive_id, record_kind, source_pos)"""
 
 _EVENT_SUMMARY = f"""
     record_id, match_id, team_id, player_id, event_code, sub_event_code, {TAG_LIST} AS tag_list"""

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from tallyline.catalog import QUERIES
 from tallyline.functions.events import TAG_LIST
 from tallyline.operators.football.feed import encode_events, parse_records
 from tallyline.operators.football.rosters import PLAYER_LIST, parse_list
@@ -16,6 +17,8 @@ ROUTES = {
     '{"eventId": null}': "event",
     '{"event\\u0049d": 8}': "event",
     ' { "eventId" : 8 , "eventId" : 8 } ': "event",
+    '{"eventId": 8, "playerId": "x", "note": 1, "note": 2}': "event",
+    '{"eventId": {"a": 1, "a": 2}}': "event",
     '{"competitionId": null}': "match",
     '{"eventId": 8, "competitionId": 1}': "both",
     '{"EventId": 8}': "other",
@@ -29,6 +32,9 @@ ROUTES = {
     '{"eventId": 8,}': "rejected",
     '{"eventId": 8, "x": NaN}': "rejected",
     '{"eventId": 8}}': "rejected",
+    '{"eventId": 8}], "x": [1': "rejected",
+    '{"eventId": 8}], "whole": 1} junk': "rejected",
+    '{"eventId": 8}, {}]}': "rejected",
     '{"eventId": 8}, {"eventId": 8}': "rejected",
     '{"eventId": 8} and more': "rejected",
     '{"eventId": 8, "tags": [{"id": 1}, {"id"': "rejected",
@@ -37,6 +43,7 @@ ROUTES = {
 FIELDS = {
     '{"eventId": 8, "playerId": 5, "tags": [{"id": 2, "by": "x"}, {"id": 2}]}': (8, 5, "2,2"),
     '{"eventId": "8", "playerId": 5}': (None, 5, ""),
+    '{"eventId": 1, "eventId": 8, "playerId": "x", "tags": [{"id": 3, "by": 1, "by": 2}]}': (8, None, "3"),
     '{"eventId": 8.0, "playerId": 5e0}': (None, None, ""),
     '{"eventId": 3000000000, "playerId": 3000000000}': (None, 3000000000, ""),
     '{"tags": [1, {"id": "2"}, null, [{"id": 4}], {"id": 3}], "eventId": 8}': (8, None, "3"),
@@ -75,6 +82,28 @@ def test_encoded_events_parse_back(spark, awkward_tables):
     assert rows_of(parsed_back.where("route = 'event'"), *fields) == rows_of(events, *fields)
 
 
+def test_other_json_input_also_survives_repeated_keys_and_cannot_end_early(spark, tables):
+    request = '{"job_id": "1", "map_tasks": [], "reduce_tasks": []}'
+    workers = '{"workers": [{"worker_id": 1, "slots": "x", "n": 1, "n": 2}, {"worker_id": 2, "slots": 3}]}'
+    events = '[{"eventId": 8, "playerId": "x", "n": 1, "n": 2}]'
+    folder = tables(
+        job_requests=[{"run_id": 1, "payload": text} for text in (request, request + '], "x": [1')],
+        run_configs=[{"run_id": 1, "config_text": workers}],
+        archive_files=[{"events_text": events, "matches_text": '[{"wyId": 1}]], "x": [1'}],
+    )
+    assert rows_of(QUERIES["job_task_counts"](spark, folder), "request_id") == [(1,)]
+    assert rows_of(QUERIES["worker_config_scan"](spark, folder), "worker_id", "slots") == [(1, None), (2, 3)]
+    assert rows_of(QUERIES["archive_record_scan"](spark, folder), "event_code", "player_id") == [(8, None)]
+
+
+def test_cells_are_matched_to_columns_by_their_header(spark, tables):
+    texts = ["", "weight,Height,nickname,Id", "70,180,Zib,7", "weight,Height,nickname,Id", "1,2,3,4,5,6,7,8"]
+    folder = tables(roster_lines=[{"file_path": "a/players.csv", "raw_line": text} for text in texts])
+    records, bad_lines = parse_list(read_table(spark, folder, "roster_lines"), PLAYER_LIST)
+    assert rows_of(records, *PLAYER_LIST.cells) == [(7, None, None, None, None, 180, 70, None)]
+    assert rows_of(bad_lines, "line_id") == [(1,), (5,)]
+
+
 def test_player_lists(spark, tables):
     good = ['1,"Lee, ""Zib""", fw ,1999-05-04,,+180,n/a,7', "-2,Žo,GK,1999-02-30,left, 180,70.0,"]
     bad = ["", "tba,Ann,GK,,,,,", "3,Ann,GK", "4,Ann,GK,,,,,,on loan", "5," * 30_000]
