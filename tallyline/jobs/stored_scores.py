@@ -8,27 +8,23 @@ from tallyline.functions.times import utc_date
 from tallyline.operators.football.scores import count_events, with_scores
 from tallyline.sources.deliveries import consecutive_parts
 from tallyline.sources.scratch import cached
-from tallyline.sources.store import KeyedTable
+from tallyline.sources.store import PartitionedTable
 from tallyline.sources.tables import read_table
 
 _DELIVERY_LABEL = "through_"
+_MONTH = ["player_id", "month_start"]
 
 
-def add_to_scores(scores: KeyedTable, counts: DataFrame, period: str, label: str) -> None:
-    """Add ``counts`` to the stored rows with the same key, and score those rows afresh.
+def add_to_scores(scores: PartitionedTable, counts: DataFrame, key: list[str], label: str) -> None:
+    """Add ``counts`` to the stored rows with the same ``key``, and score those rows afresh.
 
-    Other rows are neither rewritten nor, if their ``period`` is earlier than all of ``counts``,
-    read. A ``label`` that was added before is skipped.
+    Other periods are neither read nor rewritten. A ``label`` that was added before is skipped.
     """
     if label in scores.labels:
         return
-    if not scores.labels:
-        scores.upsert(with_scores(counts), label)
-        return
     with cached(counts):
-        stored = scores.from_earliest(counts, scores.key, period, label)
-        both = counts.union(stored.select(*counts.columns))
-        scores.upsert(with_scores(both.groupBy(*scores.key).agg(*named(**SUMMED_COUNTS))), label)
+        both = counts.union(scores.sharing(counts, key).select(*counts.columns))
+        scores.upsert(with_scores(both.groupBy(*key).agg(*named(**SUMMED_COUNTS))), label)
 
 
 def monthly_counts(events: DataFrame) -> DataFrame:
@@ -47,10 +43,10 @@ def refresh_monthly_scores(
     """
     events = read_table(spark, source, "match_events")
     schema = with_scores(monthly_counts(events)).schema
-    scores = KeyedTable(spark, f"{output}/monthly_scores", ["player_id", "month_start"], schema)
+    scores = PartitionedTable(spark, f"{output}/monthly_scores", _MONTH, schema, "unix_date(month_start)")
     done = [label for label in scores.labels if label.startswith(_DELIVERY_LABEL)]
     if done:
         events = events.where(f"event_seq > {int(done[-1].removeprefix(_DELIVERY_LABEL))}L")
     for last_seq, delivery in consecutive_parts(events, "event_seq", deliveries):
-        add_to_scores(scores, monthly_counts(delivery), "month_start", f"{_DELIVERY_LABEL}{last_seq}")
+        add_to_scores(scores, monthly_counts(delivery), _MONTH, f"{_DELIVERY_LABEL}{last_seq}")
     return scores.read()

@@ -45,6 +45,11 @@ def live_player_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.player_ratings(_stream(spark, folder))
 
 
+def live_player_contribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's contribution in every five-second window of the live feed."""
+    return windows.player_contribution(_stream(spark, folder))
+
+
 def stream_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """All six metrics of each live match in every five-second window."""
     return windows.match_window_metrics(_stream(spark, folder))

@@ -50,6 +50,13 @@ SELECT player_id, count(*) AS window_count, max(window_start) AS last_window_sta
        {halved('coalesce(prior, 0.5)', 'list(performance ORDER BY window_start)')} AS rating
 FROM windows LEFT JOIN priors USING (player_id) GROUP BY player_id, prior"""
 
+LIVE_PLAYER_CONTRIBUTION = f"""
+WITH {FEED}
+SELECT {_WINDOW}, player_id, count(*) AS event_count, {PASS_RATIO} AS pass_accuracy,
+       {FREE_KICK_RATIO} AS free_kick_effectiveness, {SHOT_RATIO} AS shot_effectiveness,
+       {CONTRIBUTION} AS contribution
+FROM live WHERE player_id IS NOT NULL GROUP BY 1, 2"""
+
 STREAM_WINDOW_METRICS = f"""
 WITH {FEED} SELECT {_WINDOW}, match_id, {METRICS} FROM live WHERE match_id IS NOT NULL GROUP BY 1, 2"""
 

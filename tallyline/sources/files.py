@@ -2,26 +2,34 @@
 
 Files are found at any depth below the input folder::
 
-    <league>/players.csv, teams.csv       roster_lines
+    <league>/*.csv                        roster_lines
     <archive>/events.json, matches.json   archive_files
-    feed*.jsonl                           feed_lines, one feed per file
+    <feed>/feed*.jsonl                    feed_lines
     <run>/master.txt                      master_log
     <run>/worker_<n>.txt                  worker_log
     <run>/config.json                     run_configs
     <run>/requests.jsonl                  job_requests
 
-A folder named like ``12``, ``run_12`` or ``run_id=12`` gives its run or archive that id, wherever
-it lies; any other folder gets a hash of its path. Lines that carry no time of their own take the
-time at which their file was written.
+A file's folder says which archive, feed or run it belongs to. A name like ``12``, ``run_12`` or
+``feed_id=12`` gives that id. Any other name that ends in a digit, like ``RR_1``, gives a hash of
+the name. Both hold wherever the folder lies, so logs and feeds can be shipped in pieces, as in
+``<piece>/<run>/master.txt``. All remaining folders get a hash of their path. Lines that carry no
+time of their own take the time at which their file was written.
 """
 
+import logging
+import posixpath
+import re
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyline.functions.columns import named, quoted
 from tallyline.operators.ordered import Order, by_time, running
+from tallyline.sources.store import Table
 
-ROSTER_FILES = "{players,teams}.csv"
+ROSTER_FILES = "*.csv"
 ARCHIVE_FILES = "{events,matches}.json"
 FEED_FILES = "feed*.jsonl"
 MASTER_FILES = "master.txt"
@@ -29,15 +37,20 @@ WORKER_FILES = "worker_*"
 CONFIG_FILES = "config.json"
 REQUEST_FILES = "requests.jsonl"
 
-_NUMBERED_FOLDER = quoted(r"/(?:[A-Za-z_]+[=_-])?(\d{1,18})/[^/]*\z")
+# The stored table in which jobs export feeds. A folder that has it is a source of those feeds.
+EXPORTED_FEEDS = "feed_files"
+
+_NUMBERED_NAME = r"(?:(?:by_)?(?:archive|feed|run)(?:_id)?[=_-]?)?([0-9]{1,18})"
+_NUMBER = quoted(rf"/{_NUMBERED_NAME}/[^/]*\z")
+_IDENTITY = quoted(r"\A(?:.*/(?=[^/]*[0-9]/[^/]*\z))?(.*)/[^/]*\z")
 _FILE_FACTS = {
     "file_path": "_metadata.file_path",
     "file_name": "_metadata.file_name",
     "written_at": "_metadata.file_modification_time",
-    "file_id": "shiftrightunsigned(xxhash64(_metadata.file_path), 2)",
+    "split_start": "_metadata.file_block_start",
     "folder_id": (
-        f"coalesce(try_cast(regexp_extract(_metadata.file_path, {_NUMBERED_FOLDER}) AS bigint),"
-        " shiftrightunsigned(xxhash64(regexp_replace(_metadata.file_path, '[^/]+$', '')), 2))"
+        f"coalesce(try_cast(regexp_extract(_metadata.file_path, {_NUMBER}) AS bigint),"
+        f" shiftrightunsigned(xxhash64(regexp_extract(_metadata.file_path, {_IDENTITY})), 5))"
     ),
 }
 
@@ -46,43 +59,52 @@ _DELIVERY_ORDER = Order(
     columns=("scan_no",),
     blocks=(*by_time("written_at").blocks, "struct(written_at, file_path, split_start)"),
 )
+# Unique, and rising within each split of a file.
+_SCAN_NO = "monotonically_increasing_id()"
 
 
 def _scan(spark: SparkSession, folder: str, pattern: str, whole_files: bool = False) -> DataFrame:
-    """Lines or whole files. ``scan_no`` is unique and rises within each split of a file."""
+    """Lines or whole files, with what is known about their file."""
     text = spark.read.text(
         folder, wholetext=whole_files, pathGlobFilter=pattern, recursiveFileLookup=True
     )
-    if not text.inputFiles():
+    paths = text.inputFiles()
+    if not paths:
         raise FileNotFoundError(f"{folder} holds neither the table nor any file named {pattern}")
-    return text.select(
-        "value",
-        *named(
-            **_FILE_FACTS,
-            split_start="_metadata.file_block_start",
-            scan_no="monotonically_increasing_id()",
-        ),
-    )
+    if pattern != ROSTER_FILES:
+        _refuse_shared_ids(paths, allow_pieces=pattern != ARCHIVE_FILES)
+    return text.select("value", *named(**_FILE_FACTS))
+
+
+def _refuse_shared_ids(paths: list[str], allow_pieces: bool) -> None:
+    """Several folders may have one id only as pieces, which also have one name."""
+    claims = defaultdict(set)
+    for folder in set(map(posixpath.dirname, paths)):
+        name = posixpath.basename(folder)
+        if numbered := re.fullmatch(_NUMBERED_NAME, name):
+            claims[int(numbered[1])].add(folder)
+        elif re.search(r"[0-9]\Z", name):
+            claims[name].add(folder)
+    shared = [sorted(folders) for folders in claims.values() if len(folders) > 1]
+    for folders in shared:
+        if not allow_pieces or len(set(map(posixpath.basename, folders))) > 1:
+            raise ValueError(f"These folders would be read as one; rename them: {', '.join(folders)}")
+    if shared:
+        message = "Folders of one name are read as pieces of one run or feed, such as %s and %s"
+        logging.getLogger(__name__).warning(message, *shared[0][:2])
 
 
 def _numbered(scanned: DataFrame) -> DataFrame:
-    return running(scanned, [], _DELIVERY_ORDER, sums={"line_id": "1"})
+    lines = scanned.selectExpr("*", f"{_SCAN_NO} AS scan_no")
+    return running(lines, [], _DELIVERY_ORDER, sums={"line_id": "1"})
 
 
 def read_roster_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the player and team CSV lists."""
+    """The lines of all CSV lists."""
     lines = _numbered(_scan(spark, folder, ROSTER_FILES))
     return lines.selectExpr("line_id", "file_path", "value AS raw_line")
 
 
-def read_csv_list(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """A list of players or teams in any other layout, with the columns that its header names.
-
-    Without ``schema`` the types are inferred, which reads the files twice.
-    """
-    return spark.read.csv(path, schema, header=True, inferSchema=schema is None, escape='"')
-
-
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
     """The two JSON array files of each archive. An array cannot be split, so each is one row."""
     return (
@@ -98,18 +120,41 @@ def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of captured feeds."""
-    return _as_feed(_numbered(_scan(spark, folder, FEED_FILES)))
+    """The lines of captured feeds. Ids rise with a file's time, also from one input folder to the next."""
+    return as_feed(_scan(spark, *_feed_location(spark, folder)), "shiftleft(unix_millis(written_at), 21)")
+
+
+def as_feed(lines: DataFrame, id_offset: str) -> DataFrame:
+    """A batch of raw lines as feed lines, numbered in the order of delivery on top of ``id_offset``."""
+    return _numbered(lines).selectExpr(
+        f"{id_offset} + line_id AS line_id", "folder_id AS feed_id", "written_at AS ts", "value AS raw_line"
+    )
+
+
+def write_feed_files(lines: DataFrame, folder: str) -> None:
+    """Replace the feeds exported to ``folder`` with bare lines: ``feed_id``, ``line_no``, ``feed_line``.
+
+    Each feed becomes one file, since the order between files would depend on when tasks finish.
+    """
+    in_order = lines.repartition("feed_id").sortWithinPartitions("feed_id", "line_no")
+    path = f"{folder}/{EXPORTED_FEEDS}"
+    table = Table(lines.sparkSession, path, file_format="text", partition_by=["feed_id"])
+    table.replace(in_order.select("feed_id", "feed_line"))
+
+
+def _feed_location(spark: SparkSession, folder: str) -> tuple[str, str]:
+    exported = Table(spark, f"{folder}/{EXPORTED_FEEDS}").folders()
+    return (exported[0], "part-*.txt") if exported else (folder, FEED_FILES)
 
 
 def read_master_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of every run's master log. They carry times, so they are not renumbered."""
-    return _as_master_log(_scan(spark, folder, MASTER_FILES).withColumnRenamed("scan_no", "line_id"))
+    return _as_log(_scan(spark, folder, MASTER_FILES), _SCAN_NO)
 
 
 def read_worker_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of every run's worker logs."""
-    return _as_worker_log(_scan(spark, folder, WORKER_FILES).withColumnRenamed("scan_no", "line_id"))
+    return _as_log(_scan(spark, folder, WORKER_FILES), _SCAN_NO, "file_name")
 
 
 def read_config_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,56 +175,40 @@ def read_request_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _follow(reader: DataStreamReader, folder: str, pattern: str) -> DataFrame:
-    """The lines of files as they appear, which they must do whole and in modest sizes.
-
-    A line's id is a hash of its file plus its place there, so a retried batch repeats the ids.
-    """
-    text = reader.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
-    lines = r"split(regexp_replace(value, '\\r?\\n\\z', ''), '\\r?\\n')"
-    return (
-        text.where("value != ''")
-        .select("value", *named(**_FILE_FACTS))
-        .selectExpr(*_FILE_FACTS, f"posexplode({lines}) AS (place, value)")
-        .selectExpr("*", "file_id + place AS line_id")
-    )
-
-
-def follow_feed_files(reader: DataStreamReader, folder: str) -> DataFrame:
-    """Captured feeds as a stream."""
-    return _as_feed(_follow(reader, folder, FEED_FILES))
+    """The lines of files as they appear, which they must do whole. Large files are read in splits."""
+    text = reader.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+    return text.select("value", *named(**_FILE_FACTS))
 
 
-def follow_master_files(reader: DataStreamReader, folder: str) -> DataFrame:
-    """Master logs as a stream. Ship a growing log in pieces: ``<piece>/<run>/master.txt``."""
-    return _as_master_log(_follow(reader, folder, MASTER_FILES))
-
-
-def follow_worker_files(reader: DataStreamReader, folder: str) -> DataFrame:
-    """Worker logs as a stream, shipped in pieces like the master's."""
-    return _as_worker_log(_follow(reader, folder, WORKER_FILES))
+def follow_feed_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """Captured feeds as a stream of raw lines, each batch of which is ready for :func:`as_feed`."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _follow(reader, *_feed_location(spark, folder))
 
 
 def follow_feed_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """One live feed read from a TCP server, timed on arrival.
+    """The same for feed 0, read from a TCP server and timed on arrival.
 
-    A socket cannot be replayed, so its lines have no ids and a restart loses those in flight.
+    A socket cannot be replayed, so a restart loses the lines in flight.
     """
-    lines = spark.readStream.load(format="socket", host=host, port=port, includeTimestamp=True)
-    return lines.selectExpr(
-        "bigint(NULL) AS line_id", "0L AS feed_id", "timestamp AS ts", "value AS raw_line"
+    options = {"host": host, "port": port, "includeTimestamp": True, "numPartitions": 1}
+    return spark.readStream.load(format="socket", **options).selectExpr(
+        "value", "'' AS file_path", "timestamp AS written_at", "0L AS split_start", "0L AS folder_id"
     )
 
 
-def _as_feed(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("line_id", "file_id AS feed_id", "written_at AS ts", "value AS raw_line")
+def follow_master_files(reader: DataStreamReader, folder: str) -> DataFrame:
+    """Master logs as a stream. Live jobs order log lines by their own times, so these have no ids."""
+    return _as_log(_follow(reader, folder, MASTER_FILES), "bigint(NULL)")
 
 
-def _as_master_log(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("line_id", "folder_id AS run_id", "value AS raw_line")
+def follow_worker_files(reader: DataStreamReader, folder: str) -> DataFrame:
+    """Worker logs as a stream, likewise."""
+    return _as_log(_follow(reader, folder, WORKER_FILES), "bigint(NULL)", "file_name")
 
 
-def _as_worker_log(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("line_id", "folder_id AS run_id", "file_name", "value AS raw_line")
+def _as_log(lines: DataFrame, line_id: str, *extra: str) -> DataFrame:
+    return lines.selectExpr(f"{line_id} AS line_id", "folder_id AS run_id", *extra, "value AS raw_line")
 
 
 READERS = {
@@ -191,8 +220,4 @@ READERS = {
     "run_configs": read_config_files,
     "job_requests": read_request_files,
 }
-STREAM_READERS = {
-    "feed_lines": follow_feed_files,
-    "master_log": follow_master_files,
-    "worker_log": follow_worker_files,
-}
+STREAM_READERS = {"master_log": follow_master_files, "worker_log": follow_worker_files}

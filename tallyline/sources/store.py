@@ -2,27 +2,33 @@
 
 Every write goes to a new folder and counts once its marker appears in ``_commits``, so readers
 never see half of it. A write may carry a *label*, such as a batch number; repeating a label does
-nothing, which is what makes retried batches and deliveries harmless. Nothing is ever deleted:
-:meth:`Table.superseded` lists what a retention policy may remove. One job writes a table at a
-time.
+nothing, which is what makes retried batches and deliveries harmless. A write stores only what
+changed, and changes are merged on reading. Nothing is ever deleted: :meth:`Table.superseded`
+lists what a retention policy may remove. One job writes a table at a time.
 """
 
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyline.functions.columns import named
 from tallyline.operators.keyed import last_per_key, lookup
 from tallyline.sources.folders import create_file, list_names
 
-# Changes are merged on reading, until this many commits are live and get compacted.
-MAX_LIVE_COMMITS = 100
+# The layers of one part of a partitioned table are merged when there are more than this.
+MAX_LAYERS = 8
+PART_SECONDS = 600
+
+_PART = "_part"
+_PART_FOLDER = f"by_{_PART}="
+_BOOKKEEPING = (_PART, "_present", "_commit")
 
 
 class Commit(NamedTuple):
@@ -67,126 +73,146 @@ class Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
         self.partition_by = partition_by
-        self._commits = [Commit.from_marker(name) for name in list_names(spark, f"{path}/_commits")]
+        commits = map(Commit.from_marker, list_names(spark, f"{path}/_commits"))
+        self._commits = sorted(commits, key=lambda commit: (commit.number, commit.action == "compact"))
         self.key = self._commits[-1].key if self._commits else []
 
     @property
     def labels(self) -> list[str]:
         """The labels of all writes so far, oldest first."""
-        return [commit.label for commit in self._commits]
+        return [commit.label for commit in self._commits if commit.action not in ("compact", "merge")]
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole content."""
         self._write("replace", rows, label)
 
     def compact(self) -> None:
-        """Rewrite the content as one commit, so that reading it merges nothing."""
-        self.replace(self.read())
+        """Rewrite the content as one commit, so that reading it merges nothing.
+
+        That commit shares the number of the last one that it covers, so the table's own job may
+        go on writing meanwhile.
+        """
+        if len(self._live()) > 1 and self.folders():
+            self._write("compact", self._content().drop("_commit"), None)
 
     def read(self) -> DataFrame:
         """The present content. Later writes don't change the DataFrame."""
-        live = self._live()
-        merges = {"append": self._load, "upsert": self._merge_rows, "regroup": self._merge_groups}
-        merge = merges[live[-1].action] if len(live) > 1 else self._load
-        return merge(live).drop("_commit")
+        return self._content().drop(*_BOOKKEEPING)
 
     def written_as(self, label: str) -> DataFrame:
-        """The rows of the write with that label."""
-        return self._load([commit for commit in self._commits if commit.label == label]).drop("_commit")
-
-    def touched_by(self, label: str, by: Sequence[str]) -> DataFrame:
-        """The present rows of all groups, by non-null columns, that a labelled write had rows of."""
-        written = self.written_as(label)
-        if self.labels == [label]:
-            return written
-        # Ids tend to rise with time, so most older files lie below the lowest one touched.
-        return lookup(self._pruned(by[0], written), written.select(*by).distinct(), by, "left_semi")
-
-    def from_earliest(self, fresh: DataFrame, by: Sequence[str], ts: str, label: str) -> DataFrame:
-        """For each key of ``fresh``, the present rows from that key's earliest fresh ``ts`` on.
-
-        ``fresh`` stems from the batch ``label`` and covers whatever that batch wrote here, so
-        there is nothing to search as long as no other batch has written.
-        """
-        if self.labels in ([], [label]):
-            return self.read()
-        earliest = fresh.groupBy(*by).agg(*named(_earliest=f"min({ts})"))
-        recent = lookup(self._pruned(ts, fresh), earliest, by, "inner")
-        return recent.where(f"{ts} >= _earliest").drop("_earliest")
+        """The rows that the write with that label added or changed."""
+        rows = self._load([self._folder(commit) for commit in self._commits if commit.label == label])
+        return (rows.where("_present") if _PART in self.key else rows).drop(*_BOOKKEEPING)
 
     def folders(self) -> list[str]:
         """The folders that hold the present content."""
+        if _PART in self.key:
+            return [layer for layers in self._layers.values() for layer in layers]
         return [self._folder(commit) for commit in self._live()]
 
     def superseded(self) -> list[str]:
-        """The folders of earlier writes that no new reader needs."""
+        """The folders of earlier writes that no reader or job started from now on needs."""
         return [self._folder(commit) for commit in self._commits[: -len(self._live())]]
 
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/{commit.number}-{commit.attempt}"
 
     def _live(self) -> list[Commit]:
-        whole = [place for place, commit in enumerate(self._commits) if commit.action == "replace"]
+        whole = (n for n, commit in enumerate(self._commits) if commit.action in ("replace", "compact"))
         return self._commits[max(whole, default=0) :]
 
     def _write(
         self, action: str, rows: DataFrame, label: str | None, groups: DataFrame | None = None
-    ) -> None:
+    ) -> Commit | None:
         if label in self.labels:
-            return
+            return None
         if label is not None and not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"A label holds only letters, digits, _ and -, not {label!r}.")
-        number, attempt = f"{len(self._commits):012d}", uuid.uuid4().hex[:12]
-        commit = Commit(number, attempt, action, label or attempt, self.file_format, list(self.key))
+        number = int(self._commits[-1].number) + (action != "compact") if self._commits else 0
+        attempt = uuid.uuid4().hex[:12]
+        commit = Commit(f"{number:012d}", attempt, action, label or attempt, self.file_format, list(self.key))
         folder = self._folder(commit)
         # Partition folders are named after copies, so every file holds all of its columns.
-        copies = {f"by_{name}": name for name in self.partition_by}
-        stamp = named(_commit=f"{len(self._commits)}L") if self.key else []
+        copies = {f"by_{name}": name for name in ([_PART] if _PART in self.key else self.partition_by)}
+        stamp = named(_commit=f"{number}L") if self.key else []
         stamped = rows.select("*", *stamp, *named(**copies))
+        if self.file_format == "text":
+            stamped = stamped.drop(*self.partition_by)
         stamped.write.save(folder, self.file_format, partitionBy=list(copies))
+        if _PART in self.key and not self._commits:
+            # A partitioned write of no rows leaves no file, and so nothing to tell the columns by.
+            stamped.drop(*copies).limit(0).write.parquet(f"{self.path}/_columns/{attempt}")
         if groups is not None:
             groups.select("*", *stamp).write.parquet(f"{folder}/_replaced/groups")
         create_file(self.spark, f"{self.path}/_commits/{commit.marker}")
         self._commits.append(commit)
-        self.schema = self.schema or rows.schema
-        if self.key and len(self._live()) >= MAX_LIVE_COMMITS:
-            self.compact()
+        self.schema = self.schema or rows.drop(*_BOOKKEEPING).schema
+        return commit
 
-    def _load(self, commits: list[Commit]) -> DataFrame:
-        """The rows of ``commits``. In a table with a key, ``_commit`` says which each is from."""
+    def _load(self, folders: list[str]) -> DataFrame:
+        """The rows in ``folders``. In a table with a key, ``_commit`` says which write each is from."""
         schema = self.schema
-        if not commits:
-            if schema is None:
-                raise FileNotFoundError(f"Nothing has been written to {self.path}.")
-            return self.spark.createDataFrame([], schema).limit(0)
-        if schema and commits[0].key:
+        if schema and self.key:
             schema = StructType(list(schema)).add("_commit", "long")
-        folders = [self._folder(commit) for commit in commits]
-        return self.spark.read.load(folders, commits[0].file_format, schema, recursiveFileLookup=True)
-
-    def _pruned(self, column: str, fresh: DataFrame) -> DataFrame:
-        """The content, with a bound that lets the scan skip files wholly below all ``fresh`` rows."""
-        # Through Arrow a time keeps its zone instead of passing through the local one.
-        lowest = fresh.selectExpr(f"min({column})").toArrow()[0][0].as_py()
-        return self.read().where(F.col(column) >= F.lit(lowest))
-
-    def _merge_rows(self, commits: list[Commit]) -> DataFrame:
-        key = commits[-1].key
-        base, changes = self._load(commits[:1]), self._load(commits[1:])
-        untouched = lookup(base, changes.select(*key), key, "left_anti")
-        if len(commits) > 2:
-            changes = last_per_key(changes, key, ["_commit"])
+        if schema and _PART in self.key:
+            schema = schema.add(_PART, "long").add("_present", "boolean")
+        if folders:
+            file_format = self._commits[-1].file_format
+            return self.spark.read.load(folders, file_format, schema, recursiveFileLookup=True)
+        if schema is None and _PART in self.key:
+            return self.spark.read.parquet(f"{self.path}/_columns/{self._commits[0].attempt}")
+        if schema is None:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
+        return self.spark.createDataFrame([], schema).limit(0)
+
+    def _content(self) -> DataFrame:
+        if _PART in self.key:
+            return self._merge_layers(self._layers)
+        live, folders = self._live(), self.folders()
+        merges = {"append": self._load, "upsert": self._merge_rows, "regroup": self._merge_groups}
+        return (merges[live[-1].action] if len(live) > 1 else self._load)(folders)
+
+    def _merge_rows(self, folders: list[str]) -> DataFrame:
+        base, changes = self._load(folders[:1]), self._load(folders[1:])
+        untouched = lookup(base, changes.select(*self.key), self.key, "left_anti")
+        if len(folders) > 2:
+            changes = last_per_key(changes, self.key, ["_commit"])
         return untouched.unionByName(changes)
 
-    def _merge_groups(self, commits: list[Commit]) -> DataFrame:
-        key = commits[-1].key
+    def _merge_groups(self, folders: list[str]) -> DataFrame:
         replaced = (
-            self.spark.read.parquet(*(f"{self._folder(later)}/_replaced/groups" for later in commits[1:]))
-            .groupBy(*key)
+            self.spark.read.parquet(*(f"{later}/_replaced/groups" for later in folders[1:]))
+            .groupBy(*self.key)
             .agg(*named(_replaced_by="max(_commit)"))
         )
-        current = lookup(self._load(commits), replaced, key).where("_commit >= coalesce(_replaced_by, 0)")
-        return current.drop("_replaced_by")
+        stamped = lookup(self._load(folders), replaced, self.key)
+        return stamped.where("_commit >= coalesce(_replaced_by, 0)").drop("_replaced_by")
+
+    @cached_property
+    def _layers(self) -> dict[int, list[str]]:
+        """For each part of a partitioned table, the folders that hold its present content."""
+        layers = defaultdict(list)
+        for commit in self._live():
+            self._stack(layers, commit)
+        return layers
+
+    def _stack(self, layers: dict[int, list[str]], commit: Commit) -> None:
+        for name in list_names(self.spark, self._folder(commit)):
+            if name.startswith(_PART_FOLDER):
+                own = layers[int(name.removeprefix(_PART_FOLDER))]
+                if commit.action == "merge":
+                    own.clear()
+                own.append(f"{self._folder(commit)}/{name}")
+
+    def _merge_layers(self, parts: Iterable[int], groups: DataFrame | None = None) -> DataFrame:
+        """The present rows of ``parts``; with ``groups``, which has key columns, only theirs."""
+        stacks = [self._layers[part] for part in parts if part in self._layers]
+        rows = self._load([layer for layers in stacks for layer in layers])
+        if groups is not None:
+            rows = lookup(rows, groups, groups.columns, "left_semi")
+        if any(len(layers) > 1 for layers in stacks):
+            rows = last_per_key(rows, self.key, ["_commit", "_present"]).select(*rows.columns)
+        return rows.where("_present")
 
 
 class AppendTable(Table):
@@ -198,7 +224,7 @@ class AppendTable(Table):
 
 
 class KeyedTable(Table):
-    """Writes a table with one row per ``key``, storing only the rows that changed."""
+    """Writes a table with one row per ``key``."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema=None):
         super().__init__(spark, path, schema)
@@ -209,6 +235,47 @@ class KeyedTable(Table):
         self._write("upsert", rows, label)
 
 
+class PartitionedTable(KeyedTable):
+    """A keyed table that its own job keeps reading, at a cost that doesn't grow with its history.
+
+    ``part`` is an integer expression of the key that puts related rows together, in parts of
+    limited size. Each write adds a layer to the parts that it touches. Only those parts are ever
+    merged, and a read opens only the parts that it asks about.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema, part: str):
+        super().__init__(spark, path, [_PART, *key], schema)
+        self._part = f"bigint({part})"
+
+    def upsert(self, rows: DataFrame, label: str | None = None, instead_of: DataFrame | None = None) -> None:
+        """Update or insert ``rows``, and in the same step drop the stored rows ``instead_of``."""
+        layers = self._layers
+        changes = rows.selectExpr("*", "true AS _present")
+        if instead_of is not None:
+            changes = changes.unionByName(instead_of.selectExpr("*", "false AS _present"))
+        if commit := self._write("upsert", changes.selectExpr("*", f"{self._part} AS {_PART}"), label):
+            self._stack(layers, commit)
+        if crowded := [part for part, own in layers.items() if len(own) > MAX_LAYERS]:
+            self._stack(layers, self._write("merge", self._merge_layers(crowded).drop("_commit"), None))
+
+    def sharing(self, fresh: DataFrame, by: Sequence[str]) -> DataFrame:
+        """The present rows that share their part and the key columns ``by`` with a ``fresh`` row."""
+        groups = fresh.selectExpr(f"{self._part} AS {_PART}", *by)
+        parts = [part for (part,) in groups.select(_PART).distinct().collect()] if self._layers else []
+        return self._merge_layers(parts, groups.distinct()).drop(*_BOOKKEEPING)
+
+    def since(self, fresh: DataFrame, by: Sequence[str], ts: str) -> DataFrame:
+        """For each ``by`` of ``fresh``, the present rows from its earliest fresh ``ts`` on.
+
+        The table must be partitioned by the :func:`period` of ``ts``, or of a later time.
+        """
+        earliest = fresh.groupBy(*by).agg(*named(_earliest=f"min({ts})"))
+        first = fresh.selectExpr(period(f"min({ts})")).first()[0] if self._layers else None
+        parts = [] if first is None else [part for part in self._layers if part >= first]
+        recent = lookup(self._merge_layers(parts), earliest, by, "inner")
+        return recent.where(f"{ts} >= _earliest").drop("_earliest", *_BOOKKEEPING)
+
+
 class GroupedTable(Table):
     """Writes a table whose rows are replaced a group at a time, a group being one value of ``key``."""
 
@@ -224,9 +291,14 @@ class GroupedTable(Table):
             self.replace(rows, label)
 
 
-def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+def period(ts: str) -> str:
+    """A part for a :class:`PartitionedTable`: the ten minutes in which a time lies."""
+    return f"unix_seconds({ts}) div {PART_SECONDS}"
+
+
+def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return what is stored."""
-    table = Table(rows.sparkSession, path, file_format=file_format)
+    table = Table(rows.sparkSession, path)
     table.replace(rows)
     return table.read()
 

@@ -13,11 +13,15 @@ from tallyline.functions.times import shifted
 from tallyline.operators.football.scores import count_events, with_scores
 from tallyline.operators.ordered import by_time, running
 from tallyline.sources.scratch import cached
-from tallyline.sources.store import GroupedTable
+from tallyline.sources.store import period
 from tallyline.streaming.runner import Stream
 from tallyline.streaming.windows import event_window
 
 PAUSE_SECONDS = 5
+BURST_SCHEMA = (
+    "feed_id bigint, first_ts timestamp, last_ts timestamp, event_count bigint, match_count bigint,"
+    " contribution double"
+)
 
 
 def feed_bursts(stream: Stream, pause_s: int = PAUSE_SECONDS) -> DataFrame:
@@ -28,22 +32,15 @@ def feed_bursts(stream: Stream, pause_s: int = PAUSE_SECONDS) -> DataFrame:
     """
     by = [event_window(pause_s, pause_s), "feed_id", "match_id"]
     counts = count_events(stream.events(), by, first_ts="min(ts)", last_ts="max(ts)")
-    slices = stream.table("slices", ["window", "feed_id", "match_id"], counts.schema)
-    bursts = GroupedTable(
-        stream.spark,
-        stream.path("bursts"),
-        ["feed_id", "first_ts"],
-        "feed_id bigint, first_ts timestamp, last_ts timestamp, event_count bigint,"
-        " match_count bigint, contribution double",
-    )
+    slices = stream.state("slices", ["window", "feed_id", "match_id"], counts.schema, period("window.end"))
+    bursts = stream.state("bursts", ["feed_id", "last_ts"], BURST_SCHEMA, period("last_ts"))
 
     def join_slices(changes: DataFrame, label: str) -> None:
         reach = changes.selectExpr("feed_id", f"{shifted('first_ts', -pause_s)} AS last_ts")
-        reopened = bursts.from_earliest(reach, ["feed_id"], "last_ts", label)
-        starts = changes.select("feed_id", "first_ts").union(reopened.select("feed_id", "first_ts"))
-        recent = slices.from_earliest(starts, ["feed_id"], "first_ts", label).drop("window")
-        with cached(recent):
-            bursts.replace_groups(reopened, bursts_of(recent, pause_s), label)
+        with cached(bursts.since(reach, ["feed_id"], "last_ts")) as reopened:
+            starts = changes.select("feed_id", "first_ts").union(reopened.select("feed_id", "first_ts"))
+            with cached(slices.since(starts, ["feed_id"], "first_ts").drop("window")) as recent:
+                bursts.upsert(bursts_of(recent, pause_s), label, instead_of=reopened)
 
     stream.maintain(slices, counts, then=join_slices)
     return bursts.read()

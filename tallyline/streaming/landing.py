@@ -16,7 +16,7 @@ from tallyline.operators.football.rosters import PLAYER_LIST, TEAM_LIST, parse_l
 from tallyline.operators.football.scores import count_events, with_scores
 from tallyline.operators.keyed import first_per_key
 from tallyline.sources.scratch import cached
-from tallyline.sources.store import AppendTable, preview
+from tallyline.sources.store import AppendTable, period, preview
 from tallyline.streaming.runner import Stream
 
 # Which parsed lines go to which table. A line that is both event and match goes to both.
@@ -64,12 +64,12 @@ def score_feed(stream: Stream) -> DataFrame:
     records = _records(stream)
     set_aside = _route_tables(stream, records, "matches", "rejects")
     schema = with_scores(_window_counts(records)).schema
-    scores = stream.table("window_scores", ["window_start"], schema)
+    scores = stream.state("window_scores", ["window_start"], schema, period("window_start"))
 
     def score_batch(batch: DataFrame, label: str) -> None:
         with cached(batch):
             _append_routes(set_aside, batch, label)
-            add_to_scores(scores, _window_counts(batch), "window_start", label)
+            add_to_scores(scores, _window_counts(batch), ["window_start"], label)
         stream.report(scores, label)
 
     stream.run(records, score_batch)

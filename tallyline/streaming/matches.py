@@ -9,24 +9,28 @@ from tallyline.operators.football.registers import first_match_records
 from tallyline.operators.football.scores import score
 from tallyline.operators.keyed import last_per_key, lookup, top_per_group
 from tallyline.operators.ordered import as_of
-from tallyline.sources.store import AppendTable, GroupedTable
+from tallyline.sources.store import GroupedTable, period
 from tallyline.streaming.runner import Stream
 
 # How long after its announcement a match's events are still attributed to it.
 ANNOUNCEMENT_SECONDS = 600
 FEED_MATCH = ["feed_id", "match_id"]
 
+# The matches whose stored rows lie together.
+MATCH_RANGE = "match_id div 256"
+
 
 def current_matches(stream: Stream) -> DataFrame:
     """Keep the stored match records current from the feed, in which the latest line wins.
 
-    Writes ``current_matches``. ``line_id`` is null for rows that the feed never touched.
+    Writes ``current_matches``. ``line_id`` is null for rows that the feed never touched. Each start
+    adds the stored records of matches that the table lacks.
     """
     columns = [*MATCH_FIELDS, "line_id"]
-    matches = stream.table("current_matches", ["wy_id"])
     records = first_match_records(stream.static("match_records"))
-    known = records.selectExpr("*", "match_id AS wy_id", "bigint(NULL) AS line_id")
-    matches.replace(known.select(*columns), "start")
+    known = records.selectExpr("*", "match_id AS wy_id", "bigint(NULL) AS line_id").select(*columns)
+    matches = stream.table("current_matches", ["wy_id"], known.schema)
+    matches.upsert(known.join(matches.read(), "wy_id", "left_anti"))
 
     announced = feed_matches(stream.follow("feed_lines")).where("wy_id IS NOT NULL")
     stream.maintain(matches, last_per_key(announced, ["wy_id"], ["ts", "line_id"]).select(*columns))
@@ -51,7 +55,7 @@ def top_players(stream: Stream, places: int = 3) -> DataFrame:
     """
     key = ["match_id", "player_id"]
     scores = score(stream.events(), key).select(*key, "performance")
-    performances = stream.table("match_performances", key, scores.schema)
+    performances = stream.state("match_performances", key, scores.schema, MATCH_RANGE)
     board = GroupedTable(
         stream.spark,
         stream.path("board"),
@@ -62,7 +66,7 @@ def top_players(stream: Stream, places: int = 3) -> DataFrame:
     order = f"{for_ranking('performance')} DESC, player_id"
 
     def rank(changes: DataFrame, label: str) -> None:
-        field = lookup(performances.touched_by(label, ["match_id"]), players, ["player_id"], "inner")
+        field = lookup(performances.sharing(changes, ["match_id"]), players, ["player_id"], "inner")
         best = top_per_group(field, ["match_id"], order, places)
         board.replace_groups(
             changes, best.select("match_id", "place", "player_id", "full_name", "performance"), label
@@ -87,22 +91,20 @@ def event_competitions(stream: Stream) -> DataFrame:
         .where("applies")
         .drop("applies")
     )
-    mentions = AppendTable(stream.spark, stream.path("mentions"), lines.schema)
+    mentions = stream.state("mentions", ["line_id", "is_event"], lines.schema, period("ts"))
     settled = stream.table(
         "event_competitions",
         ["line_id"],
         "line_id bigint, match_id bigint, match_line_id bigint, competition_id bigint",
     )
 
-    def settle(batch: DataFrame, label: str) -> None:
-        mentions.append(batch, label)
-        fresh = mentions.written_as(label)
+    def settle(fresh: DataFrame, label: str) -> None:
         reach = fresh.selectExpr(*FEED_MATCH, f"{shifted('ts', -ANNOUNCEMENT_SECONDS)} AS ts")
-        events = mentions.from_earliest(fresh, FEED_MATCH, "ts", label).where("is_event")
-        announced = mentions.from_earliest(reach, FEED_MATCH, "ts", label).where("NOT is_event")
+        events = mentions.since(fresh, FEED_MATCH, "ts").where("is_event")
+        announced = mentions.since(reach, FEED_MATCH, "ts").where("NOT is_event")
         settled.upsert(_with_announcement(events, announced), label)
 
-    stream.run(lines, settle)
+    stream.maintain(mentions, lines, then=settle)
     return settled.read()
 
 

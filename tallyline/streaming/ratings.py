@@ -2,44 +2,45 @@
 
 from pyspark.sql import DataFrame
 
+from tallyline.functions.scores import STANDARD, Formulas
 from tallyline.operators.football.registers import with_prior_rating
 from tallyline.operators.keyed import first_per_key, last_per_key, lookup
 from tallyline.operators.ordered import by_time, halving_history, running
+from tallyline.sources.store import period
 from tallyline.streaming.runner import Stream
-from tallyline.streaming.windows import PLAYER_WINDOW, event_window, window_scores
+from tallyline.streaming.windows import PLAYER, PLAYER_RANGE, PLAYER_WINDOW, event_window, window_scores
 
-PLAYER = ["player_id"]
 HISTORY_SCHEMA = (
-    "player_id bigint, window_start timestamp, window_count bigint, rating_before double,"
-    " rating double"
+    "player_id bigint, window_start timestamp, performance double, window_count bigint,"
+    " rating_before double, rating double"
 )
 RATING_SCHEMA = "player_id bigint, window_count bigint, last_window_start timestamp, rating double"
 
 
-def player_ratings(stream: Stream) -> DataFrame:
+def player_ratings(stream: Stream, formulas: Formulas = STANDARD) -> DataFrame:
     """Carry each player's rating from their prior one through every window they appear in.
 
-    Writes ``window_performances``, ``rating_history`` and ``ratings``. A late line may change or
-    insert a window in the middle of a history. So each batch winds its players back to their
-    earliest changed window and rates them again from there, without reading older windows.
+    Writes ``rating_history`` and ``ratings``. A late line may change or insert a window in the
+    middle of a history. So each batch winds its players back to their earliest changed window
+    and rates them again from there, without reading older periods.
     """
-    scores = window_scores(stream.events(), "player_id", event_window(), "performance")
-    performances = stream.table("window_performances", PLAYER_WINDOW, scores.schema)
-    history = stream.table("rating_history", PLAYER_WINDOW, HISTORY_SCHEMA)
-    ratings = stream.table("ratings", PLAYER, RATING_SCHEMA)
+    scores = window_scores(stream.events(), "player_id", event_window(), "performance", formulas=formulas)
+    history = stream.state("rating_history", PLAYER_WINDOW, HISTORY_SCHEMA, period("window_start"))
+    ratings = stream.state("ratings", PLAYER, RATING_SCHEMA, PLAYER_RANGE)
     priors = stream.static("prior_ratings")
 
     def rate(changes: DataFrame, label: str) -> None:
-        outdated = history.from_earliest(changes, PLAYER, "window_start", label)
-        windows = performances.from_earliest(changes, PLAYER, "window_start", label)
-        players = changes.select(*PLAYER).distinct()
-        standings = _wound_back(ratings.read().join(players, PLAYER, "left_semi"), outdated)
-        history.upsert(_rated(windows, standings, priors.join(players, PLAYER, "left_semi")), label)
+        with cached(history.since(changes, PLAYER, "window_start")) as outdated:
+            unchanged = outdated.select(*changes.columns).join(changes, PLAYER_WINDOW, "left_anti")
+            standings = _wound_back(ratings.sharing(changes, PLAYER), outdated)
+            own_priors = priors.join(changes, PLAYER, "left_semi")
+            history.upsert(_rated(unchanged.union(changes), standings, own_priors), label)
         latest = last_per_key(history.written_as(label), PLAYER, ["window_start"])
         columns = ("player_id", "window_count", "window_start AS last_window_start", "rating")
         ratings.upsert(latest.selectExpr(*columns), label)
+        stream.report(ratings, label)
 
-    stream.maintain(performances, scores, then=rate)
+    stream.revise(scores, rate)
     return ratings.read()
 
 
@@ -59,6 +60,7 @@ def _rated(windows: DataFrame, standings: DataFrame, priors: DataFrame) -> DataF
     return halving_history(started, PLAYER, "step", "performance", start).selectExpr(
         "player_id",
         "window_start",
+        "performance",
         "coalesce(window_count, 0) + step AS window_count",
         "level_before AS rating_before",
         "level AS rating",

@@ -1,19 +1,25 @@
 """How a streaming job is fed, triggered and checkpointed."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.operators.football.feed import feed_events
-from tallyline.sources.files import follow_feed_socket
-from tallyline.sources.folders import exists
-from tallyline.sources.store import KeyedTable, Table, preview
-from tallyline.sources.tables import read_table, stream_table
+from tallyline.sources.files import as_feed, follow_feed_files, follow_feed_socket
+from tallyline.sources.folders import create_parquet, exists
+from tallyline.sources.scratch import cached
+from tallyline.sources.store import KeyedTable, PartitionedTable, Table, preview
+from tallyline.sources.tables import SCHEMAS, read_table, stream_table, table_path
 
 # Takes the rows of one batch and the label under which to store what follows from them.
 BatchHandler = Callable[[DataFrame, str], None]
 
+INTAKE_INTERVAL = "1 second"
+IDS_PER_INTAKE_BATCH = 2**36
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -25,6 +31,9 @@ class Stream:
     windows that much older than the newest event, and ignore lines for them. ``socket`` is a
     host and port to read the feed from instead of ``source``. ``echo`` prints the scores or
     counts that each batch changed.
+
+    Feed lines from text files or a socket have no ids. An *intake* query beside the job numbers
+    them in the order of their delivery and stores them with the checkpoint, for the job to follow.
     """
 
     spark: SparkSession
@@ -36,12 +45,18 @@ class Stream:
     lateness: str | None = None
     socket: tuple[str, int] | None = None
     echo: bool = False
+    _raw_feeds: list[DataFrame] = field(default_factory=list, repr=False, compare=False)
 
     def follow(self, name: str) -> DataFrame:
-        """The input table ``name`` as a stream."""
-        if self.socket and name == "feed_lines":
-            return follow_feed_socket(self.spark, *self.socket)
-        return stream_table(self.spark, self.source, name, self.files_per_batch)
+        """The input table ``name`` as a stream, to be started with :meth:`run`."""
+        if name != "feed_lines" or (not self.socket and exists(self.spark, table_path(self.source, name))):
+            return stream_table(self.spark, self.source, name, self.files_per_batch)
+        if self.socket:
+            self._raw_feeds[:] = [follow_feed_socket(self.spark, *self.socket)]
+        else:
+            self._raw_feeds[:] = [follow_feed_files(self.spark, self.source, self.files_per_batch)]
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self._taken_in("*"))
 
     def events(self) -> DataFrame:
         """The typed events of the feed as a stream."""
@@ -53,9 +68,13 @@ class Stream:
         return read_table(self.spark, self.source, name)
 
     def table(self, name: str, key: Sequence[str], schema=None) -> KeyedTable:
-        """The output table ``name``, with one row per ``key``."""
+        """The output table ``name``, with one row per ``key``. Batches only write to it."""
         return KeyedTable(self.spark, self.path(name), key, schema)
 
+    def state(self, name: str, key: Sequence[str], schema, part: str) -> PartitionedTable:
+        """An output table that batches also read, a few of its parts at a time."""
+        return PartitionedTable(self.spark, self.path(name), key, schema, part)
+
     def path(self, name: str) -> str:
         """Where the output table ``name`` is stored."""
         path = f"{self.output}/{name}"
@@ -71,19 +90,32 @@ class Stream:
 
     def run(self, rows: DataFrame, handle: BatchHandler) -> None:
         """Hand each batch of ``rows`` to ``handle``. A retried batch comes with the same label."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = (
-            rows.writeStream.foreachBatch(lambda batch, number: handle(batch, _label(number)))
-            .trigger(**trigger)
-            .start(outputMode="update", checkpointLocation=self.checkpoint)
-        )
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        writer = rows.writeStream.foreachBatch(lambda batch, number: handle(batch, _label(number)))
+        with ExitStack() as running:
+            intake = self._start_intake(self._raw_feeds.pop()) if self._raw_feeds else None
+            if intake:
+                running.callback(intake.stop)
+                if not self.interval:
+                    intake.awaitTermination()
+            paced = writer.trigger(**self._trigger(self.interval))
+            query = paced.start(outputMode="update", checkpointLocation=self.checkpoint)
+            running.callback(query.stop)
+            while not query.awaitTermination(timeout=1):
+                if intake and (failure := intake.exception()):
+                    raise failure
+
+    def revise(self, rows: DataFrame, handle: BatchHandler) -> None:
+        """Like :meth:`run`, for a ``handle`` that reads its batch several times or, on a retry, never."""
+
+        def computed_once(batch: DataFrame, label: str) -> None:
+            with cached(batch):
+                if batch.count():
+                    handle(batch, label)
+
+        self.run(rows, computed_once)
 
     def maintain(self, table: KeyedTable, groups: DataFrame, then: BatchHandler | None = None) -> None:
-        """Keep ``table`` equal to the streaming aggregate ``groups``, writing only what changes.
+        """Keep ``table`` equal to the stream or streaming aggregate ``groups``, writing only changes.
 
         ``then`` gets each batch's changed rows once they are stored, to update dependent tables.
         """
@@ -106,6 +138,20 @@ class Stream:
         self.maintain(table, groups)
         return table.read()
 
+    def _start_intake(self, raw_lines: DataFrame) -> StreamingQuery:
+        def take_in(batch: DataFrame, number: int) -> None:
+            if not exists(self.spark, self._taken_in(number)):
+                create_parquet(as_feed(batch, f"{number * IDS_PER_INTAKE_BATCH}L"), self._taken_in(number))
+
+        writer = raw_lines.writeStream.foreachBatch(take_in).trigger(**self._trigger(INTAKE_INTERVAL))
+        return writer.start(checkpointLocation=f"{self.checkpoint}/intake")
+
+    def _taken_in(self, batch_number: int | str) -> str:
+        return f"{self.checkpoint}/feed_lines/{_label(batch_number)}"
+
+    def _trigger(self, interval: str | None) -> dict:
+        return {"processingTime": interval} if self.interval else {"availableNow": True}
+
 
-def _label(batch_number: int) -> str:
+def _label(batch_number: int | str) -> str:
     return f"batch-{batch_number}"

@@ -1,39 +1,69 @@
 """Scores and counts of the live feed per window of event time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import named
-from tallyline.functions.scores import METRICS
+from tallyline.functions.scores import METRICS, STANDARD, Formulas
 from tallyline.functions.times import WINDOW_SECONDS
 from tallyline.operators.football.scores import count_events, with_scores
 from tallyline.operators.keyed import lookup
 from tallyline.streaming.runner import Stream
 
 FORM_SECONDS = 20
+PLAYER = ["player_id"]
 PLAYER_WINDOW = ["window_start", "player_id"]
 
+# The players whose stored rows lie together.
+PLAYER_RANGE = "player_id div 65536"
+
 
 def event_window(size_s: int = WINDOW_SECONDS, slide_s: int = WINDOW_SECONDS) -> Column:
     """Epoch-aligned windows of ``size_s`` seconds, one starting every ``slide_s``."""
     return F.window("ts", f"{size_s} seconds", f"{slide_s} seconds")
 
 
-def window_scores(events: DataFrame, by: str, window: Column, *scores: str) -> DataFrame:
+def window_scores(
+    events: DataFrame, by: str, window: Column, *scores: str, formulas: Formulas = STANDARD
+) -> DataFrame:
     """The named counts and scores per window and non-null ``by``, from a batch or a stream."""
     counts = count_events(events.where(f"{by} IS NOT NULL"), [window, by])
-    return with_scores(counts).selectExpr("window.start AS window_start", by, *scores)
+    return with_scores(counts, formulas).selectExpr("window.start AS window_start", by, *scores)
 
 
-def match_window_metrics(stream: Stream) -> DataFrame:
+def match_window_metrics(
+    stream: Stream, size_s: int = WINDOW_SECONDS, slide_s: int = WINDOW_SECONDS, formulas: Formulas = STANDARD
+) -> DataFrame:
     """Compute the six metrics of each live match afresh for every window.
 
     Writes ``match_window_metrics``.
     """
-    metrics = window_scores(stream.events(), "match_id", event_window(), *METRICS)
+    window = event_window(size_s, slide_s)
+    metrics = window_scores(stream.events(), "match_id", window, *METRICS, formulas=formulas)
     return stream.keep("match_window_metrics", ["window_start", "match_id"], metrics)
 
 
+def player_contribution(
+    stream: Stream,
+    players: Sequence[int] = (),
+    size_s: int = WINDOW_SECONDS,
+    slide_s: int = WINDOW_SECONDS,
+    formulas: Formulas = STANDARD,
+) -> DataFrame:
+    """Score the contribution of the chosen ``players``, or of all, afresh for every window.
+
+    Writes ``player_contribution``, with the ratios that contribute.
+    """
+    events = stream.events()
+    if players:
+        events = events.where(F.col("player_id").isin(*players))
+    scores = ("event_count", *formulas.contributing, "contribution")
+    scored = window_scores(events, "player_id", event_window(size_s, slide_s), *scores, formulas=formulas)
+    return stream.keep("player_contribution", PLAYER_WINDOW, scored)
+
+
 def player_event_counts(
     stream: Stream, size_s: int = WINDOW_SECONDS, slide_s: int = WINDOW_SECONDS
 ) -> DataFrame:
@@ -63,11 +93,20 @@ def sliding_player_form(stream: Stream, size_s: int = FORM_SECONDS) -> DataFrame
 def active_players(stream: Stream) -> DataFrame:
     """List the players seen in each window, marking the first window of each.
 
-    Writes ``sightings``. A late line can move a first appearance, so that mark is set on reading.
+    Writes ``sightings`` and ``debuts``, each player's first window so far, which a late line can
+    still move.
     """
     seen = window_scores(stream.events(), "player_id", event_window(), "event_count")
-    sightings = stream.keep("sightings", PLAYER_WINDOW, seen)
-    debuts = sightings.groupBy("player_id").agg(*named(debut="min(window_start)"))
-    return lookup(sightings, debuts, ["player_id"]).selectExpr(
+    sightings = stream.table("sightings", PLAYER_WINDOW, seen.schema)
+    debuts = stream.state("debuts", PLAYER, "player_id bigint, debut timestamp", PLAYER_RANGE)
+
+    def note_debuts(changes: DataFrame, label: str) -> None:
+        earliest = changes.groupBy(*PLAYER).agg(*named(debut="min(window_start)"))
+        known = debuts.sharing(changes, PLAYER).withColumnRenamed("debut", "known")
+        earlier = earliest.join(known, PLAYER, "left").where("known IS NULL OR debut < known")
+        debuts.upsert(earlier.drop("known"), label)
+
+    stream.maintain(sightings, seen, then=note_debuts)
+    return lookup(sightings.read(), debuts.read(), PLAYER).selectExpr(
         *PLAYER_WINDOW, "window_start = debut AS is_first"
     )

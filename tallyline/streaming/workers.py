@@ -3,70 +3,91 @@
 from pyspark.sql import DataFrame
 
 from tallyline.functions.columns import named
+from tallyline.functions.times import in_seconds
 from tallyline.operators.cluster.audits import LOST_AFTER_SECONDS, lost_tasks, task_signals
 from tallyline.operators.cluster.latency import WORKER, WORKER_TASK, last_task_times, with_task_latency
-from tallyline.operators.cluster.logs import FINISHED, RECEIVED, worker_events
-from tallyline.operators.keyed import lookup
-from tallyline.sources.store import AppendTable, GroupedTable
+from tallyline.operators.cluster.logs import FINISHED, RECEIVED, TASK_JOB, worker_events
+from tallyline.sources.scratch import cached
+from tallyline.sources.store import Table
 from tallyline.streaming.runner import Stream
 
+# Stored tasks lie together by ranges of runs and of jobs, so even one endless run fills many parts.
+_RUN_RANGE = "run_id div 16"
+_JOB_RANGE = f"{TASK_JOB} div 1024"
+_TASK_PART = f"xxhash64({_RUN_RANGE}, {_JOB_RANGE})"
+
+_ALERT_SCHEMA = (
+    "run_id bigint, worker_id bigint, task_id string, sent_at timestamp, due_at timestamp,"
+    " was_received boolean"
+)
+
 
 def worker_latency(stream: Stream) -> DataFrame:
     """Keep each worker's task latency and its number of open tasks current.
 
-    Writes ``task_times`` and ``worker_latency``. A new receipt reopens a task and withdraws its
-    latency, so the workers of a batch are summed up again from their stored tasks.
+    Writes ``task_times``, ``latency_subtotals`` and ``worker_latency``. A new receipt reopens a
+    task and withdraws its latency. So a batch sums up again the ranges of jobs that it touched,
+    and then each of its workers from their subtotals.
     """
     times = last_task_times(worker_events(stream.follow("worker_log"), RECEIVED, FINISHED))
-    tasks = stream.table("task_times", WORKER_TASK, times.schema)
-    workers = stream.table(
-        "worker_latency",
-        WORKER,
-        "run_id bigint, worker_id bigint, finished_tasks bigint, open_tasks bigint,"
-        " mean_latency_s double, max_latency_s double",
-    )
-    summary = named(
-        finished_tasks="count(latency_s)",
-        open_tasks="count(received_at) - count(latency_s)",
-        mean_latency_s="coalesce(avg(latency_s), 0D)",
-        max_latency_s="coalesce(max(latency_s), 0D)",
-    )
+    tasks = stream.state("task_times", WORKER_TASK, times.schema, _TASK_PART)
+    shape = _subtotals(times)
+    subtotals = stream.state("latency_subtotals", [*WORKER, "job_range"], shape.schema, _RUN_RANGE)
+    workers = stream.table("worker_latency", WORKER, _totals(shape).schema)
 
-    def summarize(_: DataFrame, label: str) -> None:
-        latencies = with_task_latency(tasks.touched_by(label, WORKER))
-        workers.upsert(latencies.groupBy(*WORKER).agg(*summary), label)
+    def summarize(changes: DataFrame, label: str) -> None:
+        subtotals.upsert(_subtotals(tasks.sharing(changes, WORKER)), label)
+        workers.upsert(_totals(subtotals.sharing(changes, WORKER)), label)
 
     stream.maintain(tasks, times, then=summarize)
     return workers.read()
 
 
-def lost_task_alerts(stream: Stream, patience_s: int = LOST_AFTER_SECONDS) -> DataFrame:
-    """Keep an alert for each dispatch that its worker hasn't finished within ``patience_s``.
+def _subtotals(times: DataFrame) -> DataFrame:
+    sums = named(
+        finished_tasks="count(latency_us)",
+        open_tasks="count(received_at) - count(latency_us)",
+        total_us="sum(double(latency_us))",
+        max_latency_s="max(latency_s)",
+    )
+    return with_task_latency(times).groupBy(*WORKER, *named(job_range=_JOB_RANGE)).agg(*sums)
 
-    Writes ``task_signals`` and ``alerts``. An alert is stored with its dispatch, takes effect at
-    ``due_at`` even if the logs fall silent (see :func:`due_alerts`), and is withdrawn when a
-    timely finish turns up, however late that line is delivered.
-    """
-    lines = task_signals(stream.follow("master_log"), stream.follow("worker_log"))
-    signals = AppendTable(stream.spark, stream.path("task_signals"), lines.schema)
-    alerts = GroupedTable(
-        stream.spark,
-        stream.path("alerts"),
-        WORKER_TASK,
-        "run_id bigint, worker_id bigint, task_id string, sent_at timestamp, due_at timestamp,"
-        " was_received boolean",
+
+def _totals(subtotals: DataFrame) -> DataFrame:
+    return subtotals.groupBy(*WORKER).agg(
+        *named(
+            finished_tasks="sum(finished_tasks)",
+            open_tasks="sum(open_tasks)",
+            mean_latency_s=f"coalesce(try_divide({in_seconds('sum(total_us)')}, sum(finished_tasks)), 0D)",
+            max_latency_s="coalesce(max(max_latency_s), 0D)",
+        )
     )
 
-    def review(batch: DataFrame, label: str) -> None:
-        signals.append(batch, label)
-        reviewed = lookup(signals.written_as(label), alerts.read(), WORKER_TASK, "left_semi")
-        lost = lost_tasks(signals.touched_by(label, WORKER_TASK), patience_s)
-        alerts.replace_groups(reviewed, lost, label)
 
-    stream.run(lines, review)
-    return alerts.read()
+def lost_task_alerts(stream: Stream, patience_s: int = LOST_AFTER_SECONDS) -> DataFrame:
+    """Raise an alert for each dispatch that its worker hasn't finished within ``patience_s``.
+
+    Writes ``task_signals``, ``log_clock``, ``pending`` and ``alerts``. An unfinished dispatch is
+    pending until the logs' own clock, their latest task line, has passed its ``due_at``. Then it
+    moves to the alerts, from which a timely finish withdraws it, however late that line is
+    delivered. Once the logs have ended no finish can follow, so both kinds are returned.
+    """
+    lines = task_signals(stream.follow("master_log"), stream.follow("worker_log"))
+    signals = stream.state("task_signals", lines.columns, lines.schema, _TASK_PART)
+    alerts = stream.state("alerts", [*WORKER_TASK, "sent_at"], _ALERT_SCHEMA, _TASK_PART)
+    pending = Table(stream.spark, stream.path("pending"), _ALERT_SCHEMA)
+    clock = Table(stream.spark, stream.path("log_clock"), "ts timestamp")
 
+    def review(fresh: DataFrame, label: str) -> None:
+        # A line from the future must not make everything overdue for good.
+        times = clock.read().union(fresh.select("ts"))
+        clock.replace(times.selectExpr("max(least(ts, current_timestamp())) AS ts"), label)
+        now = clock.read().selectExpr("unix_micros(ts)").first()[0]
+        is_due = "false" if now is None else f"unix_micros(due_at) < {now}L"
+        tasks = fresh.select(*WORKER_TASK).union(pending.read().select(*WORKER_TASK))
+        with cached(lost_tasks(signals.sharing(tasks, WORKER_TASK), patience_s)) as lost:
+            alerts.upsert(lost.where(is_due), label, instead_of=alerts.sharing(tasks, WORKER_TASK))
+            pending.replace(lost.where(f"NOT {is_due}"), label)
 
-def due_alerts(alerts: DataFrame, now: str = "current_timestamp()") -> DataFrame:
-    """The alerts whose time has run out at ``now``, a SQL expression."""
-    return alerts.where(f"due_at < {now}")
+    stream.maintain(signals, lines, then=review)
+    return alerts.read().union(pending.read())

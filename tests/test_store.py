@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyline.sources import store
-from tallyline.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
-from tallyline.sources.store import AppendTable, GroupedTable, KeyedTable, Table
+from tallyline.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, temporary_tables
+from tallyline.sources.store import AppendTable, GroupedTable, KeyedTable, PartitionedTable, Table
 from tests.support import rows_of
 
 SCHEMA = "key int, value string"
@@ -44,18 +44,40 @@ def test_a_failed_write_is_never_seen_and_can_be_retried(spark, tmp_path, rows):
     assert rows_of(table.read()) == [(1, "kept")]
 
 
-@pytest.mark.parametrize("max_live_commits", [3, 100])
-def test_upserts_with_and_without_compaction(spark, tmp_path, rows, monkeypatch, max_live_commits):
-    monkeypatch.setattr(store, "MAX_LIVE_COMMITS", max_live_commits)
-    table = KeyedTable(spark, str(tmp_path), ["key"])
+@pytest.mark.parametrize("compacted", [False, True])
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_upserts_with_and_without_a_compaction_beside_them(spark, tmp_path, rows, compacted, partitioned):
+    path = str(tmp_path)
+    table = KeyedTable(spark, path, ["key"])
+    if partitioned:
+        table = PartitionedTable(spark, path, ["key"], SCHEMA, "coalesce(key, 0) div 3")
     table.upsert(rows((1, "a"), (2, "a"), (None, "a")), "a")
     table.upsert(rows((2, "b"), (3, "b")), "b")
     table.upsert(rows((3, None), (None, "c")), "c")
+    if compacted:
+        Table(spark, path).compact()
     table.upsert(rows((2, "again")), "b")
-    table.upsert(rows((4, "d")))
-    reopened = Table(spark, str(tmp_path))
-    assert rows_of(reopened.read()) == [(1, "a"), (2, "b"), (3, None), (4, "d"), (None, "c")]
-    assert len(reopened.folders()) < max_live_commits
+    table.upsert(rows((4, "d"), (1, "d")))
+    reopened = Table(spark, path)
+    expected = [(1, "d"), (2, "b"), (3, None), (4, "d"), (None, "c")]
+    assert rows_of(reopened.read()) == rows_of(table.read()) == expected
+    assert len(reopened.superseded()) == (3 if compacted else 0)
+
+
+def test_only_the_parts_that_are_touched_are_read_or_merged(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(store, "MAX_LAYERS", 2)
+
+    def opened():
+        return PartitionedTable(spark, str(tmp_path), ["key"], SCHEMA, "key div 10")
+
+    opened().upsert(rows((1, "first"), (2, "first"), (3, "first"), (50, "cold")))
+    cold_files = opened().sharing(rows((50, None)), ["key"]).inputFiles()
+    for turn in range(5):
+        opened().upsert(rows((1, f"turn {turn}")), instead_of=rows((1, None), (2, None)))
+        touched = opened().sharing(rows((1, None), (2, None)), ["key"])
+        assert rows_of(touched) == [(1, f"turn {turn}")] and len(touched.inputFiles()) <= 4
+    assert opened().sharing(rows((50, None)), ["key"]).inputFiles() == cold_files
+    assert rows_of(Table(spark, str(tmp_path)).read()) == [(1, "turn 4"), (3, "first"), (50, "cold")]
 
 
 def test_a_table_can_be_compacted_without_knowing_its_key(spark, tmp_path, rows):
@@ -87,6 +109,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(path.startswith(shared) for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_temporary_tables_go_and_nothing_else_does(spark):
+    earlier = materialize(spark.range(1))
+    with temporary_tables(spark) as keep:
+        passing = materialize(spark.range(2))
+        result = keep(passing)
+    assert not any(Path(path.removeprefix("file://")).exists() for path in passing.inputFiles())
+    assert (earlier.count(), result.count(), materialize(result).count()) == (1, 2, 2)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

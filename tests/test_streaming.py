@@ -1,17 +1,20 @@
 """Streaming jobs across batches, restarts and retries. Broken lines are made up."""
 
+import json
 import time
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyline.catalog import STREAMS
 from tallyline.plans import live_sql
+from tallyline.sources import store
 from tallyline.sources.store import Table
-from tallyline.sources.tables import read_table
 from tallyline.streaming import bursts, landing, matches, ratings, windows, workers
 from tallyline.streaming.runner import Stream
 from tests import awkward, samples
@@ -23,6 +26,7 @@ FINAL_RESULTS = {
     "land_feed": live_sql.FEED_LANDING,
     "deduplicate_events": live_sql.STREAM_EVENT_DEDUP,
     "match_window_metrics": live_sql.STREAM_WINDOW_METRICS,
+    "player_contribution": live_sql.LIVE_PLAYER_CONTRIBUTION,
     "player_event_counts": live_sql.STREAM_PLAYER_EVENT_COUNTS,
     "sliding_player_form": live_sql.STREAM_SLIDING_PLAYER_FORM,
     "active_players": live_sql.STREAM_ACTIVE_PLAYERS,
@@ -114,7 +118,7 @@ def test_a_late_window_is_rated_from_where_it_falls(stream):
     assert rows_of(ratings.player_ratings(stream)) == [(7, 3, at(100), 0.125)]
     send(stream, feed_line(feed_event(8, 1801, 302), time=50), first_id=4)
     assert rows_of(ratings.player_ratings(stream)) == [(7, 4, at(100), 0.25)]
-    rewritten = stream.table("rating_history", windows.PLAYER_WINDOW).written_as("batch-1")
+    rewritten = Table(stream.spark, stream.path("rating_history")).written_as("batch-1")
     assert rows_of(rewritten, "window_start", "rating") == [(at(50), 0.5), (at(100), 0.25)]
 
 
@@ -188,18 +192,71 @@ def test_a_late_event_joins_two_bursts(stream):
     assert rows_of(bursts.feed_bursts(stream)) == [(1, at(0), at(10), 3, 2, 0)]
 
 
-def test_an_alert_falls_due_and_a_late_finish_withdraws_it(stream):
-    add_rows(stream.source, "master_log", [samples.dispatch(0, "0_M0")])
-    add_rows(stream.source, "worker_log", [samples.finished(2, "0_M0", worker=2)])
-    alerts = workers.lost_task_alerts(stream)
-    due = [workers.due_alerts(alerts, f"TIMESTAMP '{at(now)}Z'").count() for now in (30, 31)]
-    assert due == [0, 1]
-    add_rows(stream.source, "worker_log", [{**samples.finished(30, "0_M0"), "line_id": 2}])
-    assert workers.lost_task_alerts(stream).isEmpty()
+def test_a_dispatch_is_pending_until_overdue_and_a_late_finish_withdraws_its_alert(spark, stream):
+    def after(*lines):
+        add_rows(stream.source, "worker_log", list(lines))
+        workers.lost_task_alerts(stream)
+        tables = (Table(spark, stream.path(name)) for name in ("pending", "alerts"))
+        return [rows_of(table.read(), "task_id") for table in tables]
 
+    add_rows(stream.source, "master_log", [samples.dispatch(0, "0_M0"), samples.dispatch(20, "0_M1")])
+    assert after(samples.finished(30, "0_M0", worker=2)) == [[("0_M0",), ("0_M1",)], []]
+    assert after(samples.received(31, "9_M0", run=500)) == [[("0_M1",)], [("0_M0",)]]
+    assert after(samples.finished(30, "0_M0")) == [[("0_M1",)], []]
 
-def test_a_socket_feed_has_the_shape_of_a_stored_one(spark, stream, empty_tables):
-    # The stream is never started, so nothing connects.
-    lines = replace(stream, socket=("feed.invalid", 9)).follow("feed_lines")
-    assert lines.isStreaming
-    assert lines.dtypes == read_table(spark, empty_tables, "feed_lines").dtypes
+
+def test_first_appearances_are_stored_with_every_batch(spark, stream):
+    for line, (second, debut) in enumerate([(10, 10), (20, 10), (0, 0)]):
+        send(stream, feed_line(feed_event(), second), first_id=line)
+        windows.active_players(stream)
+        assert rows_of(Table(spark, stream.path("debuts")).read()) == [(7, at(debut))]
+
+
+def follow_for_hours(job, stream):
+    """One long run and one long feed, whose match ids jump about, delivered half an hour at a time."""
+    add_rows(stream.source, "players", [{"player_id": 7}])
+    add_rows(stream.source, "prior_ratings", [])
+    for batch in range(7):
+        second, task, match = 1800 * batch, f"{5000 * batch}_M0", batch * 3 % 7 * 1000
+        send(stream, feed_line(feed_event(matchId=match), second), first_id=batch)
+        add_rows(stream.source, "master_log", [samples.dispatch(second, task)])
+        add_rows(stream.source, "worker_log", [samples.received(second, task)])
+    job(replace(stream, files_per_batch=1))
+
+
+def test_the_files_that_a_batch_reads_stop_growing(spark, tmp_path, monkeypatch):
+    reads, load, run = defaultdict(list), Table._load, Stream.run
+
+    def counted_load(table, folders):
+        if batches := reads[Path(table.path).parent.parent.name]:
+            batches[-1] += len(folders)
+        return load(table, folders)
+
+    def counted_run(stream, rows, handle):
+        batches = reads[Path(stream.output).parent.name]
+        run(stream, rows, lambda batch, label: batches.append(0) or handle(batch, label))
+        batches.append(0)
+
+    monkeypatch.setattr(store, "MAX_LAYERS", 2)
+    monkeypatch.setattr(Table, "_load", counted_load)
+    monkeypatch.setattr(Stream, "run", counted_run)
+    names = ("lost_task_alerts", "worker_latency", "event_competitions", "top_players", "player_ratings")
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda name: follow_for_hours(STREAMS[name], stream_in(spark, tmp_path / name)), names))
+    for name in names:
+        *batches, _final_result = reads[name]
+        assert len(batches) == 7 and 0 < max(batches[5:]) <= max(batches[:5]), (name, batches)
+
+
+def test_lines_from_a_socket_get_ids_before_a_job_sees_them(spark, stream, monkeypatch):
+    # Rows of the socket source's shape come from a file instead, so nothing connects.
+    shape = spark.readStream.load(format="socket", host="feed.invalid", port=9, includeTimestamp=True).schema
+    lines = [{"wyId": 100, "competitionId": 4}, feed_event(8, id=1), feed_event(2, id=1), *[feed_event()] * 2]
+    sent = spark.createDataFrame([(json.dumps(line), at(0)) for line in lines], shape)
+    sent.coalesce(1).write.parquet(stream.source)
+    monkeypatch.setattr(DataStreamReader, "load", lambda self, **_: self.schema(shape).parquet(stream.source))
+
+    live = replace(stream, socket=("feed.invalid", 9))
+    assert rows_of(landing.deduplicate_events(live), "line_id", "event_code") == [(2, 8), (4, 8), (5, 8)]
+    joined = matches.event_competitions(replace(live, checkpoint=f"{stream.checkpoint}-join"))
+    assert rows_of(joined, "line_id", "competition_id") == [(line, 4) for line in range(2, 6)]
