@@ -40,7 +40,8 @@ def choice_rates(master_log: DataFrame, configs: DataFrame) -> DataFrame:
     landmarks = slots.groupBy("run_id").agg(
         *named(first="min(worker_id)", largest="max_by(worker_id, struct(slots, ~worker_id))")
     )
-    lines = materialize(lookup(with_occupancy(load_changes(master_log), slots), landmarks, ["run_id"]))
+    changes = materialize(load_changes(master_log))
+    lines = materialize(lookup(with_occupancy(changes, slots), landmarks, ["run_id"]))
     state = "struct(ts, line_id, worker_id AS id, free_slots AS free)"
     witnesses = {
         "of_first": f"if(worker_id = first, {state}, NULL)",

@@ -13,6 +13,7 @@ from tallyline.functions.columns import named, quoted
 from tallyline.functions.times import parse_utc
 from tallyline.operators.keyed import last_per_key
 from tallyline.operators.parsing import evaluated_once
+from tallyline.sources.scratch import materialize
 
 # Logs are written month first.
 TIME_FORMAT = "MM/dd/yyyy, HH:mm:ss.SSSSSS"
@@ -107,8 +108,14 @@ def master_events(master_log: DataFrame, *kinds: str) -> DataFrame:
     return _well_formed(master_log, _MASTER, kinds or _MASTER.kinds)
 
 
+def master_events_by_kind(master_log: DataFrame, *kinds: str) -> list[DataFrame]:
+    """The same for each of ``kinds`` apart, from one pass over the raw text into shared scratch space."""
+    events = materialize(master_events(master_log, *kinds))
+    return [events.where(f"kind = '{kind}'") for kind in kinds]
+
+
 def worker_events(worker_log: DataFrame, *kinds: str) -> DataFrame:
-    """The same for worker lines. ``worker_id`` always comes from the file's name."""
+    """The well-formed worker lines of ``kinds``. ``worker_id`` always comes from the file's name."""
     return _well_formed(_with_worker(worker_log), _WORKER, kinds or _WORKER.kinds).where(
         "worker_id IS NOT NULL"
     )

@@ -20,9 +20,10 @@ from tallyline.operators.cluster.logs import (
     FINISHED,
     JOB_FINISHED,
     RECEIVED,
+    REQUEST,
     STARTED,
-    job_arrivals,
-    master_events,
+    latest_requests,
+    master_events_by_kind,
     worker_events,
 )
 from tallyline.operators.keyed import lookup, shuffled_once
@@ -64,27 +65,30 @@ def _with_first_since_arrival(rows: DataFrame, lines: DataFrame, key: list[str],
 
 
 def _task_ends(master_log: DataFrame) -> DataFrame:
-    return with_task_end(listed_tasks(job_arrivals(master_log)), master_events(master_log, COMPLETION))
+    requests, completions = master_events_by_kind(master_log, REQUEST, COMPLETION)
+    return with_task_end(listed_tasks(latest_requests(requests)), completions)
 
 
 def _task_timelines(master_log: DataFrame) -> DataFrame:
     """Each distinct task of each list with its first dispatch, ``sent_at``, and its end."""
-    arrivals = shuffled_once(job_arrivals(master_log).drop("last_reduce_task"), JOB)
+    requests, dispatches, completions = master_events_by_kind(master_log, REQUEST, DISPATCH, COMPLETION)
+    arrivals = shuffled_once(latest_requests(requests).drop("last_reduce_task"), JOB)
     tasks = listed_tasks(arrivals).drop("place").distinct()
-    dispatches = master_events(master_log, DISPATCH).selectExpr(*TASK, "ts AS sent_at")
-    first_sent = _with_first_since_arrival(tasks, dispatches, TASK, "sent_at")
-    return with_task_end(first_sent, master_events(master_log, COMPLETION)).selectExpr(
+    sendings = dispatches.selectExpr(*TASK, "ts AS sent_at")
+    first_sent = _with_first_since_arrival(tasks, sendings, TASK, "sent_at")
+    return with_task_end(first_sent, completions).selectExpr(
         "*", "if(phase = 'map', ended_at, NULL) AS map_ended_at"
     )
 
 
 def job_completion(master_log: DataFrame) -> DataFrame:
     """How many of each job's distinct tasks are outstanding, and when the last one completed."""
-    tasks = job_arrivals(master_log).selectExpr(
+    requests, completions = master_events_by_kind(master_log, REQUEST, COMPLETION)
+    tasks = latest_requests(requests).selectExpr(
         *JOB, "arrived_at", "explode_outer(array_union(map_tasks, reduce_tasks)) AS task_id"
     )
     return (
-        with_task_end(tasks, master_events(master_log, COMPLETION))
+        with_task_end(tasks, completions)
         .groupBy(*JOB, "arrived_at")
         .agg(
             *named(
@@ -167,9 +171,9 @@ def critical_paths(master_log: DataFrame) -> DataFrame:
 def task_lifecycles(master_log: DataFrame, worker_log: DataFrame) -> DataFrame:
     """Each task's last attempt through both logs, with the furthest ``stage`` that it reached."""
     stages = {"received": RECEIVED, "started": STARTED, "finished": FINISHED, "completed": COMPLETION}
+    dispatches, completions = master_events_by_kind(master_log, DISPATCH, COMPLETION)
     attempts = (
-        master_events(master_log, DISPATCH)
-        .groupBy(*TASK, "ts")
+        dispatches.groupBy(*TASK, "ts")
         .agg(*named(worker_id="max_by(worker_id, line_id)"))
         .groupBy(*TASK)
         .agg(*named(worker_id="max_by(worker_id, ts)", attempts="count(*)", sent_at="max(ts)"))
@@ -179,7 +183,7 @@ def task_lifecycles(master_log: DataFrame, worker_log: DataFrame) -> DataFrame:
     traces = (
         worker_events(worker_log, RECEIVED, STARTED, FINISHED)
         .select(*attempt, "kind", "ts")
-        .union(master_events(master_log, COMPLETION).select(*attempt, "kind", "ts"))
+        .union(completions.select(*attempt, "kind", "ts"))
         .groupBy(*attempt)
         .agg(*named(**latest))
     )
@@ -195,10 +199,11 @@ def task_lifecycles(master_log: DataFrame, worker_log: DataFrame) -> DataFrame:
 
 def job_spans(master_log: DataFrame) -> DataFrame:
     """Each job's size, its arrival, and when the master first declared it finished after that."""
-    sizes = job_arrivals(master_log).selectExpr(
+    requests, finish_lines = master_events_by_kind(master_log, REQUEST, JOB_FINISHED)
+    sizes = latest_requests(requests).selectExpr(
         *JOB, "arrived_at", "size(map_tasks) AS maps", "size(reduce_tasks) AS reduces"
     )
-    finishes = master_events(master_log, JOB_FINISHED).selectExpr(*JOB, "ts AS left_at")
+    finishes = finish_lines.selectExpr(*JOB, "ts AS left_at")
     return _with_first_since_arrival(shuffled_once(sizes, JOB), finishes, JOB, "left_at")
 
 

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame
 
 from tallyline.functions.columns import named, quoted
+from tallyline.functions.times import seconds_between
 from tallyline.functions.variants import strictly
+from tallyline.operators.keyed import last_per_key
+from tallyline.operators.ordered import by_time, running
 from tallyline.operators.parsing import parse_json_object
 
 _TASK_LIST_SHAPE = [{"task_id": "variant", "duration": "int"}]
@@ -62,3 +65,34 @@ def task_counts(valid: DataFrame) -> DataFrame:
         "size(reduce_tasks) AS reduce_count",
         "size(map_tasks) + size(reduce_tasks) AS task_count",
     )
+
+
+def workload_profiles(valid: DataFrame, slots: DataFrame) -> DataFrame:
+    """How fast and how evenly each run was sent jobs, and their declared work against its ``slots``.
+
+    Of requests for one job at one time only the last counts. ``offered_load`` is the share of the
+    slots that the work would keep busy at that pace; above 1 the backlog can only grow.
+    """
+    work = "aggregate(concat(map_tasks, reduce_tasks), 0L, (total, task) -> total + task.duration)"
+    sendings = valid.selectExpr("run_id", "job_id", "sent_at", "request_id", f"{work} AS work_s")
+    moments = (
+        last_per_key(sendings, ["run_id", "job_id", "sent_at"], ["request_id"])
+        .groupBy("run_id", "sent_at")
+        .agg(*named(requests="count(*)", work_s="sum(work_s)"))
+    )
+    span, gap = seconds_between("min(sent_at)", "max(sent_at)"), seconds_between("previous", "sent_at")
+    runs = (
+        running(moments, ["run_id"], by_time("sent_at"), maxima={"previous": "sent_at"}, before=True)
+        .groupBy("run_id")
+        .agg(
+            *named(
+                request_count="sum(requests)",
+                work_s="sum(work_s)",
+                mean_gap_s=f"try_divide({span}, sum(requests) - 1)",
+                max_gap_s=f"if(sum(requests) > 1, coalesce(max({gap}), 0D), NULL)",
+            )
+        )
+    )
+    capacity = slots.groupBy("run_id").agg(*named(slots="try_sum(slots)"))
+    load = "if(slots > 0, try_divide(work_s, request_count * mean_gap_s * slots), NULL)"
+    return runs.join(capacity, "run_id", "left").selectExpr("*", f"{load} AS offered_load")

@@ -8,9 +8,10 @@ from tallyline.operators.cluster.configs import worker_slots
 from tallyline.operators.cluster.latency import WORKER
 from tallyline.operators.cluster.logs import COMPLETION, DISPATCH, master_events
 from tallyline.operators.keyed import lookup, shuffled_once
-from tallyline.operators.ordered import by_time, by_time_then_id, running
+from tallyline.operators.ordered import by_ranges, by_time, running
+from tallyline.sources.scratch import materialize
 
-LINE_ORDER = by_time_then_id("ts", "line_id")
+LINE_ORDER = by_ranges("ts", "line_id")
 
 
 def as_load_changes(events: DataFrame) -> DataFrame:
@@ -32,7 +33,8 @@ def with_occupancy(changes: DataFrame, slots: DataFrame) -> DataFrame:
 
 def slot_occupancy(master_log: DataFrame, configs: DataFrame) -> DataFrame:
     """The master's count of busy and free slots after every dispatch and completion."""
-    return with_occupancy(load_changes(master_log), worker_slots(configs)).drop("change", "slots")
+    changes = materialize(load_changes(master_log))
+    return with_occupancy(changes, worker_slots(configs)).drop("change", "slots")
 
 
 def load_steps(master_log: DataFrame) -> DataFrame:

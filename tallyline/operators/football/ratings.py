@@ -8,10 +8,10 @@ from tallyline.operators.football.events import identified
 from tallyline.operators.football.registers import with_prior_rating
 from tallyline.operators.football.scores import player_matches, score
 from tallyline.operators.keyed import lookup
-from tallyline.operators.ordered import by_time_nulls_last, halving_history, running, trailing
+from tallyline.operators.ordered import by_ranges, halving_history, running, trailing
 
 # Match ids are not chronological, so a player's matches go by their first event in each.
-MATCH_ORDER = by_time_nulls_last("played_at", "match_id")
+MATCH_ORDER = by_ranges("played_at IS NULL", "played_at", "match_id")
 FORM_MATCHES = 5
 
 

@@ -9,9 +9,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyline.functions.columns import named
 from tallyline.operators.keyed import shuffled_once
+from tallyline.sources.scratch import materialize
 
 # Block sizes, as the number of low bits that are dropped from the ordering value.
 TIME_BLOCK_BITS = 24  # 17 seconds
@@ -31,11 +33,11 @@ class Order:
 
     ``blocks`` lists expressions from coarse to fine. Sorting by them must agree with sorting by
     ``columns``, and they must never be null. With two of them, the summaries of the fine blocks
-    are themselves cut into blocks.
+    are themselves cut into blocks. None stands for sampled ranges; see :func:`by_ranges`.
     """
 
     columns: tuple[str, ...]
-    blocks: tuple[str, ...]
+    blocks: tuple[str, ...] | None
     descending: bool = False
 
     def reversed(self) -> "Order":
@@ -54,17 +56,13 @@ def by_id(number: str, *tie_breaks: str) -> Order:
     return Order((number, *tie_breaks), blocks)
 
 
-def by_time_then_id(ts: str, number: str) -> Order:
-    """Time order with ties broken by an integer, which also splits a mass of copies of one moment."""
-    copies = f"struct({ts}, shiftright({number}, {ID_BLOCK_BITS}))"
-    return Order((ts, number), (_time_block(ts), copies))
+def by_ranges(*columns: str) -> Order:
+    """Any order, cut where a sample of the rows says, into about one block per task.
 
-
-def by_time_nulls_last(ts: str, number: str) -> Order:
-    """Time order with ties broken by an integer; rows without a time follow, in blocks of ids."""
-    after_all_times = f"{2**60}L + shiftright({number}, {ID_BLOCK_BITS})"
-    block = f"coalesce({_time_block(ts)}, {after_all_times})"
-    return Order((f"{ts} IS NULL", ts, number), (block,))
+    That costs a write to scratch space. It pays where keys have so few rows at a time that fixed
+    blocks would need nearly a summary per row, and it also splits a mass of rows at one moment.
+    """
+    return Order(columns, None)
 
 
 def _time_block(ts: str) -> str:
@@ -88,11 +86,42 @@ def running(
     """
     totals = {name: ("sum", value) for name, value in (sums or {}).items()}
     totals |= {name: ("max", value) for name, value in (maxima or {}).items()}
+    if order.blocks is None:
+        return _scan_ranges(rows, by, order, totals, before)
     blocks = {f"_block{level}": block for level, block in enumerate(order.blocks)}
     blocked = rows.select("*", *named(**blocks))
     return _scan(blocked, [*by, *blocks], order, totals, before).selectExpr(*rows.columns, *totals)
 
 
+def _scan_ranges(
+    rows: DataFrame, by: Sequence[str], order: Order, totals: dict[str, tuple[str, str]], before: bool
+) -> DataFrame:
+    """Total within ranges of key and order, plus the earlier ranges of the few keys that have any."""
+    ranged = rows.repartitionByRange(*map(F.expr, (*by, *order.columns)))
+    numbered = ranged.selectExpr("*", "spark_partition_id() AS _range")
+    keys = [*by, "_range"]
+    # Another sample would cut elsewhere, so the ranges are fixed by writing them.
+    within = materialize(_scan(numbered, keys, replace(order, blocks=()), totals, before))
+    carried = _carried(within, keys, Order(("_range",), (), order.descending), totals)
+    continued = carried.where(" OR ".join(f"_earlier_{name} IS NOT NULL" for name in totals))
+    return within.join(continued, keys, "left").selectExpr(*rows.columns, *_combined(totals))
+
+
+def _carried(rows: DataFrame, keys: list[str], order: Order, totals: dict[str, tuple[str, str]]) -> DataFrame:
+    """For each block, which the last of ``keys`` names, the totals of the blocks before it in ``order``."""
+    summaries = rows.groupBy(*keys).agg(
+        *named(**{f"_own_{name}": f"{kind}({value})" for name, (kind, value) in totals.items()})
+    )
+    earlier = {f"_earlier_{name}": (kind, f"_own_{name}") for name, (kind, _) in totals.items()}
+    return _scan(summaries, keys[:-1], order, earlier, before=True)
+
+
+def _combined(totals: dict[str, tuple[str, str]]) -> list[str]:
+    return [
+        _COMBINE[kind].format(f"_earlier_{name}", name) + f" AS {name}" for name, (kind, _) in totals.items()
+    ]
+
+
 def _scan(
     rows: DataFrame,
     keys: list[str],
@@ -112,19 +141,9 @@ def _scan(
     )
     if not order.blocks:
         return within
-
-    summaries = rows.groupBy(*keys).agg(
-        *named(**{f"_own_{name}": f"{kind}({value})" for name, (kind, value) in totals.items()})
-    )
-    earlier = {f"_earlier_{name}": (kind, f"_own_{name}") for name, (kind, _) in totals.items()}
-    block_order = Order((keys[-1],), order.blocks[:-1], order.descending)
-    carried = _scan(summaries, keys[:-1], block_order, earlier, before=True)
-    combined = (
-        _COMBINE[kind].format(f"_earlier_{name}", name) + f" AS {name}"
-        for name, (kind, _) in totals.items()
-    )
+    carried = _carried(rows, keys, Order((keys[-1],), order.blocks[:-1], order.descending), totals)
     # The window has already partitioned and sorted the rows as a merge join needs them.
-    return within.join(carried.hint("merge"), keys).selectExpr(*rows.columns, *combined)
+    return within.join(carried.hint("merge"), keys).selectExpr(*rows.columns, *_combined(totals))
 
 
 def with_previous(rows: DataFrame, by: Sequence[str], number: str, columns: Sequence[str]) -> DataFrame:

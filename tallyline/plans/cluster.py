@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.jobs import cluster as jobs
 from tallyline.operators.cluster import audits, latency, logs, progress, requests, slots
+from tallyline.operators.cluster.configs import worker_slots
 from tallyline.sources.scratch import scratch_folder
 from tallyline.sources.tables import read_table, read_tables
 
@@ -61,6 +62,13 @@ def job_task_counts(spark: SparkSession, folder: str) -> DataFrame:
     return requests.task_counts(valid)
 
 
+def workload_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast and how evenly each run was sent jobs, and their declared work against its slots."""
+    sent, configs = read_tables(spark, folder, "job_requests", "run_configs")
+    valid, _ = requests.validate_requests(sent)
+    return requests.workload_profiles(valid, worker_slots(configs))
+
+
 def task_latency(spark: SparkSession, folder: str) -> DataFrame:
     """How long each task took on each worker, from receipt to finish."""
     tasks = latency.task_latencies(read_table(spark, folder, "worker_log"))

@@ -313,3 +313,17 @@ FROM tasks WHERE latency_s IS NOT NULL GROUP BY 1"""
 
 JOB_LATENCIES_BY_RUN = f"""
 WITH {_JOBS} SELECT run_id, list(latency_s ORDER BY latency_s) FROM jobs GROUP BY 1"""
+
+WORKLOAD_PROFILE = f"""
+WITH {_REQUESTS}, {_CONFIGURED},
+counted AS (
+    SELECT *, coalesce(list_sum([t.duration FOR t IN map_tasks || reduce_tasks]), 0) AS work FROM requests
+    QUALIFY request_id = max(request_id) OVER (PARTITION BY run_id, job_id, sent_at)),
+gaps AS (
+    SELECT *, {seconds('lag(sent_at) OVER (PARTITION BY run_id ORDER BY sent_at)', 'sent_at')} AS gap
+    FROM counted),
+capacity AS (SELECT run_id, sum(slots)::BIGINT AS slots FROM configured GROUP BY 1)
+SELECT run_id, count(*) AS request_count, sum(work)::BIGINT AS work_s, avg(gap) AS mean_gap_s,
+       max(gap) AS max_gap_s, slots,
+       if(mean_gap_s > 0 AND slots > 0, work_s / (request_count * mean_gap_s * slots), NULL) AS offered_load
+FROM gaps LEFT JOIN capacity USING (run_id) GROUP BY run_id, slots"""

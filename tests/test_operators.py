@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tallyline.operators import ordered
 from tallyline.operators.keyed import first_per_key, last_per_key, lookup
 from tallyline.operators.quantiles import describe
+from tests import support
 from tests.support import assert_same_rows, rows_of
 
 FEW_EXAMPLES = settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -21,18 +22,20 @@ IDS = st.one_of(st.integers(-3, 3), st.integers(-(2**18), 2**18), st.integers(-(
 @FEW_EXAMPLES
 @given(st.dictionaries(IDS, st.tuples(st.booleans(), st.none() | st.integers(-9, 9)), min_size=20))
 @pytest.mark.parametrize("backwards", [False, True])
-def test_running_totals_equal_one_sorted_pass(spark, backwards, entries):
+@pytest.mark.parametrize("cut", [ordered.by_id, ordered.by_ranges])
+def test_running_totals_equal_one_sorted_pass(spark, cut, backwards, entries):
     rows = [(number, *entry) for number, entry in entries.items()]
     expected, seen = [], defaultdict(list)
     for number, key, value in sorted(rows, reverse=backwards):
         expected.append((number, key, value, sum(seen[key]), max(seen[key], default=None)))
         seen[key] += [] if value is None else [value]
 
-    order = ordered.by_id("number").reversed() if backwards else ordered.by_id("number")
+    order = cut("number").reversed() if backwards else cut("number")
     frame = spark.createDataFrame(rows, "number bigint, key boolean, value int")
-    result = ordered.running(
-        frame, ["key"], order, sums={"total": "value"}, maxima={"peak": "value"}, before=True
-    )
+    with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = ordered.running(
+            frame, ["key"], order, sums={"total": "value"}, maxima={"peak": "value"}, before=True
+        )
     assert_same_rows(rows_of(result), expected)
 
 

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from tallyline.catalog import QUERIES
+from tallyline.operators import ordered
 from tallyline.operators.football.registers import with_match_record
-from tallyline.operators.ordered import by_id, by_time, by_time_then_id, halving_history, running
+from tallyline.operators.ordered import by_id, by_ranges, by_time, halving_history, running
 from tests.support import rows_of, settings
 
 AS_IF_LARGE = {
@@ -33,7 +34,7 @@ def largest_share(frame, column):
 
 @pytest.mark.parametrize(
     "order",
-    [by_id("n * 100"), by_time("timestamp_seconds(n)"), by_time_then_id("timestamp(key)", "n * 100")],
+    [by_id("n * 100"), by_time("timestamp_seconds(n)"), by_ranges("timestamp(key)", "n * 100")],
     ids=["ids", "times", "copies of one moment"],
 )
 def test_the_running_total_of_a_single_key_is_spread(spark, order):
@@ -42,6 +43,14 @@ def test_the_running_total_of_a_single_key_is_spread(spark, order):
         assert largest_share(running(rows, ["key"], order, sums={"total": "n"}), "total") < 0.25
 
 
+def test_slot_occupancy_carries_about_one_summary_per_worker(spark, small_tables, monkeypatch):
+    summaries, carried = [], ordered._carried
+    monkeypatch.setattr(ordered, "_carried", lambda *args: summaries.append(carried(*args)) or summaries[-1])
+    with settings(spark, AS_IF_LARGE):
+        workers = rows_of(QUERIES["slot_occupancy"](spark, small_tables), "run_id", "worker_id")
+    assert sum(summary.count() for summary in summaries) < len(set(workers)) + 8 < len(workers) / 10
+
+
 def test_the_history_of_a_single_key_is_spread(spark):
     rows = spark.range(1, 100_000).selectExpr("id % 1 AS key", "id AS n")
     with settings(spark, AS_IF_LARGE):
@@ -71,12 +80,25 @@ def test_scoring_takes_one_shuffle_and_only_the_columns_it_needs(spark, small_ta
         ("event_tag_profile", 1),
         ("worker_overload_periods", 2),
         ("worker_utilization", 2),
+        ("slot_occupancy", 2),
+        ("map_barrier_audit", 1),
+        ("task_queue_wait", 1),
+        ("job_completion", 1),
+        ("job_critical_path", 1),
+        ("run_throughput", 1),
     ],
 )
-def test_each_table_is_read_once(spark, small_tables, capsys, name, scans):
-    with settings(spark, AS_IF_LARGE):
-        plan = final_plan(QUERIES[name](spark, small_tables), capsys)
-    assert plan.count("FileScan") == scans
+def test_each_table_is_read_once(spark, small_tables, capsys, monkeypatch, name, scans):
+    plans, writer_of = [], type(spark.range(0)).write.fget
+
+    def explained_writer(frame):
+        plans.append(final_plan(frame, capsys))
+        return writer_of(frame)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(explained_writer))
+    with settings(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(QUERIES[name](spark, small_tables), capsys) + "".join(plans)
+    assert len(re.findall(f"FileScan.*{re.escape(small_tables)}", plan)) == scans
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
 
 
