@@ -2,7 +2,7 @@
 
 import inspect
 
-from tallyline.jobs import archives, events, profiles, rosters, season, stored_scores
+from tallyline.jobs import archives, events, pairs, profiles, rosters, season, stored_scores
 from tallyline.jobs import cluster as cluster_jobs
 from tallyline.plans import cluster, ingest, learning, live, rating, scoring
 from tallyline.streaming import bursts, landing, matches, ratings, windows, workers
@@ -13,8 +13,10 @@ JOBS = {
     for job in (
         rosters.load_player_profiles,
         rosters.load_teams,
+        rosters.load_lists,
         rosters.merge_roster,
         profiles.update_profiles,
+        pairs.rate_pair_list,
         archives.scan_archives,
         archives.export_feeds,
         archives.replay_archives,
@@ -37,6 +39,7 @@ STREAMS = {
         landing.land_feed,
         landing.deduplicate_events,
         windows.match_window_metrics,
+        windows.player_contribution,
         windows.player_event_counts,
         windows.sliding_player_form,
         windows.active_players,

@@ -2,13 +2,23 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from tallyline.catalog import JOBS, QUERIES, STREAMS
+from tallyline.functions.scores import CORRECTED, STANDARD, Formulas
 from tallyline.session import build_session
 from tallyline.sources.store import Table, preview, publish
 from tallyline.streaming.runner import Stream
 
+# How the text of a setting becomes a value of each type that a parameter can have.
+_CONVERTERS = {
+    str: str,
+    int: int,
+    Sequence[int]: lambda text: [int(number) for number in text.split(",")],
+    Formulas: {"standard": STANDARD, "corrected": CORRECTED}.__getitem__,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command line."""
@@ -25,7 +35,10 @@ def _parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary)
         subparser.add_argument("name", choices=choices, metavar="name", help="see the list command")
         subparser.add_argument("source", help="input folder")
-        subparser.set_defaults(action=action)
+        subparser.add_argument(
+            "--set", action="append", default=[], metavar="NAME=VALUE", help="a listed parameter"
+        )
+        subparser.set_defaults(action=lambda given: action(_chosen(subparser, choices, given), given))
         return subparser
 
     job = command("job", "run a batch job", JOBS, _run_job)
@@ -46,9 +59,33 @@ def _parser() -> argparse.ArgumentParser:
     show = commands.add_parser("show", help="show the first rows and the columns of a stored table")
     show.add_argument("table", help="the table's folder")
     show.set_defaults(action=_show)
+
+    compact = commands.add_parser("compact", help="merge a stored table's changes, even while its job runs")
+    compact.add_argument("table", help="the table's folder")
+    compact.set_defaults(action=lambda given: Table(build_session(), given.table).compact())
     return parser
 
 
+def _parameters(function: Callable) -> dict[str, inspect.Parameter]:
+    parameters = inspect.signature(function).parameters.values()
+    return {parameter.name: parameter for parameter in parameters if parameter.default is not parameter.empty}
+
+
+def _chosen(parser: argparse.ArgumentParser, choices: dict, arguments: argparse.Namespace) -> Callable:
+    """The named function, with the parameters that were set."""
+    function, values = choices[arguments.name], {}
+    parameters = _parameters(function)
+    for setting in arguments.set:
+        name, _, text = setting.partition("=")
+        if name not in parameters:
+            parser.error(f"no parameter {name}; there are: {', '.join(parameters) or 'none'}")
+        try:
+            values[name] = _CONVERTERS[parameters[name].annotation](text)
+        except (KeyError, ValueError):
+            parser.error(f"{name} cannot be {text!r}")
+    return partial(function, **values)
+
+
 def _address(text: str) -> tuple[str, int]:
     host, port = text.rsplit(":", 1)
     return host, int(port)
@@ -57,18 +94,19 @@ def _address(text: str) -> tuple[str, int]:
 def _list(_: argparse.Namespace) -> None:
     for kind, functions in {"job": JOBS, "stream": STREAMS, "query": QUERIES}.items():
         for name, function in functions.items():
-            print(f"{kind:7}{name:31}{inspect.getdoc(function).splitlines()[0]}")
+            settable = "".join(f" [{parameter}]" for parameter in _parameters(function))
+            print(f"{kind:7}{name:31}{inspect.getdoc(function).splitlines()[0]}{settable}")
 
 
 def _show(arguments: argparse.Namespace) -> None:
     preview(arguments.table, Table(build_session(), arguments.table).read(), with_schema=True)
 
 
-def _run_job(arguments: argparse.Namespace) -> None:
-    JOBS[arguments.name](build_session(), arguments.source, arguments.output)
+def _run_job(job: Callable, arguments: argparse.Namespace) -> None:
+    job(build_session(), arguments.source, arguments.output)
 
 
-def _run_stream(arguments: argparse.Namespace) -> None:
+def _run_stream(job: Callable, arguments: argparse.Namespace) -> None:
     stream = Stream(
         build_session(),
         arguments.source,
@@ -80,11 +118,11 @@ def _run_stream(arguments: argparse.Namespace) -> None:
         socket=arguments.socket,
         echo=arguments.echo,
     )
-    preview(arguments.name, STREAMS[arguments.name](stream))
+    preview(arguments.name, job(stream))
 
 
-def _run_query(arguments: argparse.Namespace) -> None:
-    result = QUERIES[arguments.name](build_session(), arguments.source)
+def _run_query(query: Callable, arguments: argparse.Namespace) -> None:
+    result = query(build_session(), arguments.source)
     if arguments.output:
         result = publish(result, f"{arguments.output}/{arguments.name}")
     preview(arguments.name, result)

@@ -1,5 +1,8 @@
 """Reading archives of older matches, and turning them into feeds."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators.football.archives import (
@@ -9,9 +12,10 @@ from tallyline.operators.football.archives import (
     typed_records,
     unreadable_files,
 )
+from tallyline.sources.files import write_feed_files
 from tallyline.sources.scratch import cached
 from tallyline.sources.store import publish, set_aside
-from tallyline.sources.tables import create_table, read_table
+from tallyline.sources.tables import create_table, read_table, refuse_existing
 
 
 def scan_archives(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -19,29 +23,39 @@ def scan_archives(spark: SparkSession, source: str, output: str) -> DataFrame:
 
     Writes ``archive_records`` and ``unreadable_archive_files``.
     """
-    with cached(split_archives(read_table(spark, source, "archive_files"))) as split:
-        set_aside(unreadable_files(split), f"{output}/unreadable_archive_files")
+    with opened_archives(spark, source, output) as split:
         return publish(typed_records(split), f"{output}/archive_records")
 
 
 def export_feeds(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Turn each archive into a feed, with the match ahead of every run of its events.
 
-    Writes ``feeds`` as JSON lines, which carry ``archive_id`` and ``line_no`` so that the order
-    survives any split into files. Archives with a file in ``unreadable_archive_files`` are left
-    out.
+    Writes ``feed_files``, one file of JSON lines per archive, so that ``output`` can be the source
+    of a job on feeds, and ``feeds``, the same lines with their origins. Archives with a file in
+    ``unreadable_archive_files`` are left out.
     """
-    with cached(split_archives(read_table(spark, source, "archive_files"))) as split:
-        set_aside(unreadable_files(split), f"{output}/unreadable_archive_files")
-        return publish(archive_feeds(split).drop("run_no"), f"{output}/feeds", "json")
+    with opened_archives(spark, source, output) as split:
+        feeds = publish(archive_feeds(split).drop("run_no"), f"{output}/feeds")
+    write_feed_files(feeds.withColumnRenamed("archive_id", "feed_id"), output)
+    return feeds
 
 
 def replay_archives(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Replay the archives as live feeds, with five seconds between matches.
 
-    Writes the input table ``feed_lines``, so that ``output`` can be the source of a streaming job.
-    Streams may be following that table, so the job refuses to run if it already exists.
+    Writes the input table ``feed_lines``, so that ``output`` can be the source of a streaming job,
+    and ``unreadable_archive_files``. Streams may be following the feed, so the job refuses to run
+    if it already exists.
     """
-    with cached(split_archives(read_table(spark, source, "archive_files"))) as split:
+    refuse_existing(spark, output, "feed_lines")
+    with opened_archives(spark, source, output) as split:
         create_table(paced_feed_lines(split), output, "feed_lines")
     return read_table(spark, output, "feed_lines")
+
+
+@contextmanager
+def opened_archives(spark: SparkSession, source: str, output: str) -> Iterator[DataFrame]:
+    """The archives, split once for several uses, after noting the files that cannot be read."""
+    with cached(split_archives(read_table(spark, source, "archive_files"))) as split:
+        set_aside(unreadable_files(split), f"{output}/unreadable_archive_files")
+        yield split

@@ -2,47 +2,63 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.functions.columns import named
 from tallyline.operators.football.feed import EVENT_FIELDS, encode_events, feed_events
-from tallyline.operators.keyed import last_per_key
+from tallyline.sources.files import write_feed_files
 from tallyline.sources.scratch import cached
 from tallyline.sources.store import KeyedTable, publish, set_aside
 from tallyline.sources.tables import read_table, read_tables
 
+_VALUES = [name for name in (*EVENT_FIELDS, "ts") if name != "record_id"]
+_MERGE_ACTION = "if(line_id IS NULL, 'kept', if(event_seq IS NULL, 'inserted', 'updated'))"
 
-def export_events(spark: SparkSession, source: str, output: str) -> DataFrame:
+
+def export_events(spark: SparkSession, source: str, output: str, events_per_feed: int = 2**20) -> DataFrame:
     """Export the stored events as JSON lines that the feed reader accepts.
 
-    Writes ``event_lines`` as bare text, and returns the lines with their ``event_seq``.
+    Writes ``event_lines``, which pairs each line with its ``event_seq``, and ``feed_files``, in
+    which each range of the archive is one feed, so that ``output`` can be the source of a job.
     """
-    lines = encode_events(read_table(spark, source, "match_events")).select("event_seq", "feed_line")
-    publish(lines.select("feed_line"), f"{output}/event_lines", "text")
+    encoded = encode_events(read_table(spark, source, "match_events"))
+    lines = publish(encoded.select("event_seq", "feed_line"), f"{output}/event_lines")
+    places = named(feed_id=f"event_seq div {events_per_feed:d}", line_no="event_seq")
+    write_feed_files(lines.select("feed_line", *places), output)
     return lines
 
 
 def merge_feed_events(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Merge new and corrected events from the feed into the archive, one row per provider id.
 
-    The latest feed line wins over earlier ones and over the archive. Rows remember their
-    ``line_id``, so lines that were merged before change nothing. Writes ``events`` and
-    ``events_without_id``.
+    The latest feed line wins over earlier ones and over the archive. Rows remember the highest
+    ``line_id`` and ``event_seq`` of their id, so the result is that of one run over all input so
+    far, however it was divided among runs. Writes ``events`` and ``events_without_id``.
     """
     archive, lines = read_tables(spark, source, "match_events", "feed_lines")
-    archived = archive.selectExpr(*EVENT_FIELDS, "ts", "bigint(NULL) AS line_id", "event_seq")
-    events = KeyedTable(spark, f"{output}/events", ["record_id"])
-    events.replace(_latest(archived, "event_seq").selectExpr("*", "'kept' AS merge_action"), "start")
-
-    live = feed_events(lines).selectExpr(*EVENT_FIELDS, "ts", "line_id", "bigint(NULL) AS event_seq")
+    archived = archive.selectExpr("record_id", *_VALUES, "bigint(NULL) AS line_id", "event_seq")
+    live = feed_events(lines).selectExpr("record_id", *_VALUES, "line_id", "bigint(NULL) AS event_seq")
+    schema = archived.selectExpr("*", f"{_MERGE_ACTION} AS merge_action").schema
+    events = KeyedTable(spark, f"{output}/events", ["record_id"], schema)
     with cached(live):
         set_aside(archived.union(live).where("record_id IS NULL"), f"{output}/events_without_id")
-        known = events.read().selectExpr("record_id", "true AS is_known", "line_id AS known_line")
-        events.upsert(
-            _latest(live, "line_id")
-            .join(known, "record_id", "left")
-            .where("known_line IS NULL OR known_line < line_id")
-            .selectExpr(*live.columns, "if(is_known, 'updated', 'inserted') AS merge_action")
-        )
+        for offered in (archived, live):
+            events.upsert(_newer(offered.where("record_id IS NOT NULL"), events.read()))
     return events.read()
 
 
-def _latest(events: DataFrame, order: str) -> DataFrame:
-    return last_per_key(events.where("record_id IS NOT NULL"), ["record_id"], [order])
+def _newer(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The merged rows of those ids for which ``offered`` has a later line or archive row."""
+    origin = "struct(line_id, event_seq)"
+    both = offered.selectExpr("*", "false AS is_stored").union(stored.selectExpr(*offered.columns, "true"))
+    return (
+        both.groupBy("record_id")
+        .agg(
+            *named(
+                winner=f"max_by(struct({', '.join(_VALUES)}), {origin})",
+                known=f"max(if(is_stored, {origin}, NULL))",
+                line_id="max(line_id)",
+                event_seq="max(event_seq)",
+            )
+        )
+        .where(f"NOT known <=> {origin}")
+        .selectExpr("record_id", "winner.*", "line_id", "event_seq", f"{_MERGE_ACTION} AS merge_action")
+    )

@@ -6,38 +6,50 @@ from tallyline.functions.scores import STARTING_CHEMISTRY, STARTING_RATING
 from tallyline.operators.football.ratings import MATCH_ORDER
 from tallyline.operators.football.rosters import starting_profiles
 from tallyline.operators.football.scores import player_matches
+from tallyline.operators.keyed import lookup
 from tallyline.operators.ordered import halving_total, level_after
-from tallyline.sources.store import AppendTable, KeyedTable
+from tallyline.sources.store import KeyedTable
 from tallyline.sources.tables import read_tables
 
 
 def update_profiles(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Apply every match that the stored profiles haven't seen yet.
+    """Bring the stored profiles up to date with new players, new matches and late events.
 
-    New scores are first booked in ``applied_matches``. Each booking is then merged into
-    ``profiles`` under its own label, so a run that dies between the two steps is completed by
-    the next, and no match is ever applied twice. The register is copied on the first run only,
-    and a match that has been applied for a player is not revised by later events.
+    New and changed scores are first booked in ``applied_matches``, so ``source`` must hold all
+    events of any match that it holds. The players of each booking are then rated again from
+    their booked matches and merged into ``profiles`` under the booking's label. So a run that
+    dies between the two steps is completed by the next, and no match is ever applied twice.
     """
     players, events = read_tables(spark, source, "players", "match_events")
-    profiles = KeyedTable(spark, f"{output}/profiles", ["player_id"])
-    unplayed = players.selectExpr("player_id", "full_name", "0L AS match_count")
-    profiles.replace(starting_profiles(unplayed), "start")
+    unplayed = starting_profiles(players.selectExpr("player_id", "full_name", "0L AS match_count"))
+    profiles = KeyedTable(spark, f"{output}/profiles", ["player_id"], unplayed.schema)
+    profiles.upsert(_registered(unplayed, profiles.read()))
 
     scores = player_matches(events).select(
         "player_id", "match_id", "played_at", "contribution", "performance"
     )
-    ledger = AppendTable(spark, f"{output}/applied_matches", scores.schema)
-    ledger.append(scores.join(ledger.read(), ["player_id", "match_id"], "left_anti"))
+    ledger = KeyedTable(spark, f"{output}/applied_matches", ["player_id", "match_id"], scores.schema)
+    ledger.upsert(lookup(scores, ledger.read(), scores.columns, "left_anti"))
 
     for label in ledger.labels:
         if label not in profiles.labels:
-            profiles.upsert(apply_matches(profiles.read(), ledger.written_as(label)), label)
+            booked = ledger.written_as(label).select("player_id").distinct()
+            matches = lookup(ledger.read(), booked, ["player_id"], "left_semi")
+            profiles.upsert(_after_matches(matches, profiles.read()), label)
     return profiles.read()
 
 
-def apply_matches(profiles: DataFrame, scores: DataFrame) -> DataFrame:
-    """The profiles of the players in ``scores`` after those matches; unknown players get one."""
+def _registered(unplayed: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The profiles of players who are new to the table, or registered under another name."""
+    names = unplayed.selectExpr("player_id", "full_name AS registered_name")
+    renamed = profiles.join(names, "player_id").where("NOT full_name <=> registered_name")
+    return unplayed.join(profiles, "player_id", "left_anti").unionByName(
+        renamed.drop("full_name").withColumnRenamed("registered_name", "full_name")
+    )
+
+
+def _after_matches(scores: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The profiles of players after all their matches. An unregistered player gets one without a name."""
     played = halving_total(
         scores,
         ["player_id"],
@@ -46,12 +58,12 @@ def apply_matches(profiles: DataFrame, scores: DataFrame) -> DataFrame:
         contribution="min_by(contribution, recency)",
         performance="min_by(performance, recency)",
     )
-    return played.join(profiles.drop("contribution", "performance"), "player_id", "left").selectExpr(
+    return played.join(profiles.select("player_id", "full_name"), "player_id", "left").selectExpr(
         "player_id",
         "full_name",
-        "coalesce(match_count, 0) + steps AS match_count",
+        "steps AS match_count",
         "contribution",
         "performance",
-        level_after(f"coalesce(rating, {STARTING_RATING})") + " AS rating",
-        f"coalesce(chemistry, {STARTING_CHEMISTRY}) AS chemistry",
+        f"{level_after(STARTING_RATING)} AS rating",
+        f"{STARTING_CHEMISTRY} AS chemistry",
     )

@@ -2,8 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.operators.football.rosters import PLAYER_LIST, TEAM_LIST, parse_list, starting_profiles
+from tallyline.functions.columns import named
+from tallyline.operators.football.rosters import (
+    PLAYER_LIST,
+    TEAM_LIST,
+    parse_list,
+    starting_profiles,
+    with_all_columns,
+)
 from tallyline.operators.keyed import last_per_key
+from tallyline.operators.lists import records_and_bad_lines, typed_cells, with_header
+from tallyline.sources.scratch import cached
 from tallyline.sources.store import KeyedTable, preview, publish, set_aside
 from tallyline.sources.tables import read_table
 
@@ -33,26 +42,44 @@ def load_teams(spark: SparkSession, source: str, output: str) -> DataFrame:
     return teams
 
 
+def load_lists(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Load CSV lists of any layout by their own headers, and find the type of each column.
+
+    Writes ``list_cells``, which it returns, ``bad_list_lines``, and the typed ``listed_players``
+    and ``listed_teams`` with every column that any of their lists has.
+    """
+    with cached(with_header(read_table(spark, source, "roster_lines"))) as lines:
+        records, bad_lines = records_and_bad_lines(lines)
+        set_aside(bad_lines, f"{output}/bad_list_lines")
+        for name, layout in {"listed_players": PLAYER_LIST, "listed_teams": TEAM_LIST}.items():
+            preview(name, publish(with_all_columns(records, layout), f"{output}/{name}"), with_schema=True)
+        return publish(typed_cells(records), f"{output}/list_cells")
+
+
 def merge_roster(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Merge the player lists into a stored copy of the register.
 
-    A player's last delivered line replaces the stored values whole, and nobody is deleted.
-    ``merge_action`` says what last happened to a row. Writes ``register`` and
-    ``bad_player_lines``.
+    A player's last delivered line replaces the registered values whole, ``merge_action`` says
+    whether that changed them, and nobody is deleted. Rows remember both, so later runs can bring
+    new players as well as new lists. Writes ``register`` and ``bad_player_lines``.
     """
     records, bad_lines = parse_list(read_table(spark, source, "roster_lines"), PLAYER_LIST)
     set_aside(bad_lines, f"{output}/bad_player_lines")
 
-    register = KeyedTable(spark, f"{output}/register", ["player_id"])
-    players = read_table(spark, source, "players")
-    register.replace(players.selectExpr("*", "'kept' AS merge_action"), "start")
-
     values = f"struct({', '.join(PLAYER_LIST.cells)})"
-    changes = (
-        last_per_key(records, ["player_id"], ["line_id"])
-        .join(register.read().selectExpr("player_id", f"{values} AS stored"), "player_id", "left")
-        .where(f"NOT stored <=> {values}")
-        .selectExpr(*PLAYER_LIST.cells, "if(stored IS NULL, 'inserted', 'updated') AS merge_action")
-    )
-    register.upsert(changes)
-    return register.read()
+    players = read_table(spark, source, "players").selectExpr("player_id", f"{values} AS registered")
+    deliveries = last_per_key(records, ["player_id"], ["line_id"])
+    offered = players.join(deliveries.selectExpr("player_id", f"{values} AS delivered"), "player_id", "full")
+
+    register = KeyedTable(spark, f"{output}/register", ["player_id"], _merged(offered).schema)
+    stored = register.read().selectExpr("player_id", "struct(registered, delivered) AS stored")
+    latest = {name: f"coalesce({name}, stored.{name})" for name in ("registered", "delivered")}
+    both = offered.join(stored, "player_id", "left").select("stored", *named(**latest))
+    register.upsert(_merged(both.where("NOT stored <=> struct(registered, delivered)")))
+    return register.read().drop(*latest)
+
+
+def _merged(players: DataFrame) -> DataFrame:
+    action = "if(registered IS NULL, 'inserted', if(delivered != registered, 'updated', 'kept'))"
+    current = players.selectExpr("*", "coalesce(delivered, registered) AS current")
+    return current.selectExpr("current.*", f"{action} AS merge_action", "registered", "delivered")

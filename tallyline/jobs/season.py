@@ -2,30 +2,44 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.operators.football.archives import season_tables, split_archives, unreadable_files
+from tallyline.jobs.archives import opened_archives
+from tallyline.operators.football.archives import season_tables
 from tallyline.operators.football.rosters import PLAYER_LIST, TEAM_LIST, parse_list
 from tallyline.operators.keyed import last_per_key
-from tallyline.sources.scratch import cached
+from tallyline.sources.folders import create_file, exists
 from tallyline.sources.store import set_aside
-from tallyline.sources.tables import create_table, read_table, read_tables
+from tallyline.sources.tables import create_table, read_table, refuse_existing, table_path
+
+SEASON_TABLES = ("match_events", "match_records", "players", "teams", "prior_ratings")
 
 
 def import_season(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Turn archives and CSV lists into the input tables that the season queries read.
 
     Writes ``match_events``, which it returns, ``match_records``, ``players``, ``teams`` and an
-    empty ``prior_ratings``, so that ``output`` can be the source of a query; it refuses to
-    replace any of them. Files that were skipped are listed in ``unreadable_archive_files``.
+    empty ``prior_ratings``, so that ``output`` can be the source of a query. It refuses to replace
+    any of them, but completes an import of its own that was interrupted. What it skips is kept in
+    ``unreadable_archive_files``, ``bad_player_lines`` and ``bad_team_lines``.
     """
-    archives, roster = read_tables(spark, source, "archive_files", "roster_lines")
-    with cached(split_archives(archives)) as split:
+    begun = f"{output}/_season_import"
+    if exists(spark, begun):
+        refuse_existing(spark, output, SEASON_TABLES[-1])
+    else:
+        refuse_existing(spark, output, *SEASON_TABLES)
+        create_file(spark, begun)
+
+    def complete(name: str, rows: DataFrame) -> None:
+        if not exists(spark, table_path(output, name)):
+            create_table(rows, output, name)
+
+    roster = read_table(spark, source, "roster_lines")
+    with opened_archives(spark, source, output) as split:
         events, records = season_tables(split)
-        create_table(events, output, "match_events")
-        create_table(records, output, "match_records")
-        set_aside(unreadable_files(split), f"{output}/unreadable_archive_files")
-
-    for name, layout in {"players": PLAYER_LIST, "teams": TEAM_LIST}.items():
-        listed, _ = parse_list(roster, layout)
-        create_table(last_per_key(listed, [layout.id_column], ["line_id"]), output, name)
-    create_table(spark.range(0), output, "prior_ratings")
+        complete("match_events", events)
+        complete("match_records", records)
+    for kind, layout in {"player": PLAYER_LIST, "team": TEAM_LIST}.items():
+        listed, bad_lines = parse_list(roster, layout)
+        set_aside(bad_lines, f"{output}/bad_{kind}_lines")
+        complete(f"{kind}s", last_per_key(listed, [layout.id_column], ["line_id"]))
+    complete("prior_ratings", spark.range(0))
     return read_table(spark, output, "match_events")

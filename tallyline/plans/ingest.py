@@ -29,6 +29,11 @@ def team_list_load(spark: SparkSession, folder: str) -> DataFrame:
     return rosters.load_teams(spark, folder, scratch_folder(spark))
 
 
+def csv_list_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells of every delivered CSV list, under its own header and with inferred column types."""
+    return rosters.load_lists(spark, folder, scratch_folder(spark))
+
+
 def roster_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The player register after merging the delivered lists into it."""
     return rosters.merge_roster(spark, folder, scratch_folder(spark))

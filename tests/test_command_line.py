@@ -7,12 +7,10 @@ import pytest
 
 from tallyline.catalog import JOBS, QUERIES, STREAMS
 from tallyline.cli import main
-from tallyline.operators.football.rosters import starting_profiles
-from tallyline.sources.files import read_csv_list
 from tallyline.sources.store import Table
 from tallyline.sources.tables import read_table
 from tests import samples
-from tests.support import rows_of, settings
+from tests.support import add_rows, rows_of, settings
 
 
 @pytest.fixture
@@ -122,10 +120,10 @@ def test_logs_shipped_in_pieces_are_followed(spark, put, source):
     assert rows_of(alerts) == [(4, 1, "0_M1", samples.at(0), True)]
 
 
-def test_each_captured_file_is_audited_as_one_feed(spark, put, source):
+def test_each_folder_of_captures_is_audited_as_one_feed(spark, put, source):
     announcement, event = json.dumps({"wyId": 100, "competitionId": 1}), json.dumps(samples.feed_event())
-    put("feed_a.jsonl", announcement, event)
-    put("feed_b.jsonl", event, announcement, event)
+    put("a/feed.jsonl", announcement, event)
+    put("b/feed.jsonl", event, announcement, event)
     audit = QUERIES["feed_protocol_audit"](spark, source)
     assert rows_of(audit, "line_count", "unannounced_events") == [(2, 0), (3, 1)]
 
@@ -139,10 +137,94 @@ def test_lines_are_numbered_in_delivery_order_across_files_and_splits(spark, put
     assert numbered == list(enumerate(lines, 1))
 
 
-def test_a_list_in_another_layout_keeps_its_own_columns(spark, put, source):
-    put("squad.csv", "name,height,Id", '"Ann ""Zib"", Lee",1.8,7')
-    profiles = starting_profiles(read_csv_list(spark, f"{source}/squad.csv"))
-    assert rows_of(profiles) == [('Ann "Zib", Lee', 1.8, 7, 0, 0, 0.5, 0.5)]
+def test_lists_in_other_layouts_keep_their_own_columns(spark, put, source, output, capsys):
+    put("a/players.csv", "name,Top Speed,Id", '"Ann ""Zib"", Lee",31,7', '"Open,1,2', "Bo,1", written_at=1)
+    put("b/players.csv", " ", "Id,top speed,height", "8,29.5,180", written_at=2)
+    put("b/grounds.csv", "seats,", "-5,", written_at=3)
+    main(["job", "load_lists", source, output])
+
+    def stored(name, *columns):
+        return rows_of(Table(spark, f"{output}/{name}").read(), *columns)
+
+    players = stored("listed_players", "player_id", "full_name", "height_cm", "top_speed")
+    assert players == [(7, 'Ann "Zib", Lee', None, 31), (8, None, 180, 29.5)]
+    assert stored("bad_list_lines", "raw_line") == [('"Open,1,2',), ("Bo,1",)]
+    cells = stored("list_cells", "line_id", "column_pos", "column_name", "column_type", "cell_text")
+    assert cells[-2:] == [(9, 0, "seats", "integer", "-5"), (9, 1, None, "string", None)]
+    assert "top_speed: double" in capsys.readouterr().out
+
+
+def test_one_feed_in_several_files_keeps_its_identity_and_order(spark, put, source, output, tmp_path):
+    put("feed_3/feed_f.jsonl", json.dumps({"wyId": 100, "competitionId": 9}), written_at=1000)
+    for second, name in enumerate("edcba", 1):
+        copy = json.dumps(samples.feed_event(id=1, x=second))
+        put(f"feed_3/feed_{name}.jsonl", copy, json.dumps(samples.feed_event()), written_at=1000 + second)
+    joined = QUERIES["stream_event_match_join"](spark, source)
+    assert rows_of(joined) == [(line, 100, 1, 9) for line in range(2, 12)]
+
+    main(["stream", "deduplicate_events", source, output, str(tmp_path / "state"), "--files-per-batch", "3"])
+    unique = Table(spark, f"{output}/unique_events").read()
+    assert rows_of(unique, "record_id", "x", "feed_id") == [(1, 1, 3)] + [(None, None, 3)] * 5
+
+
+def test_a_large_feed_file_is_followed_in_splits_and_in_order(spark, put, source):
+    put("feed.jsonl", *(json.dumps(samples.feed_event(matchId=line)) for line in range(1, 301)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        landed = rows_of(QUERIES["feed_landing"](spark, source))
+    assert landed == [(line, "event", line) for line in range(1, 301)]
+
+
+def test_a_later_raw_delivery_and_a_grown_archive_are_merged(spark, put, source, output):
+    def correction(code):
+        return json.dumps(samples.feed_event(code, id=1))
+
+    put("monday/feed.jsonl", "{}", "{}", correction(2), written_at=1000)
+    put("tuesday/feed.jsonl", correction(3), written_at=1001)
+    add_rows(f"{source}/monday", "match_events", [])
+    add_rows(f"{source}/tuesday", "match_events", [samples.event(1, record_id=record) for record in (1, 2)])
+    for day in ("monday", "tuesday", "monday"):
+        merged = JOBS["merge_feed_events"](spark, f"{source}/{day}", output)
+    assert rows_of(merged, "record_id", "event_code", "merge_action") == [(1, 3, "updated"), (2, 1, "kept")]
+
+
+def test_folders_that_differ_in_their_prefix_stay_apart(spark, put, source):
+    for name, latency in {"RR_1": 1, "LL_1": 9}.items():
+        put(f"early/{name}/worker_1.txt", samples.received(0, "0_R0"))
+        put(f"late/{name}/worker_1.txt", samples.finished(latency, "0_R0"))
+        put(f"{name}/events.json", "[{}]")
+    assert rows_of(QUERIES["task_latency"](spark, source), "latency_s") == [(1,), (9,)]
+    assert read_table(spark, source, "archive_files").count() == 2
+
+
+def test_folders_that_claim_one_id_are_refused(spark, put, source):
+    for path in ("run_1/master.txt", "01/master.txt", "a/5/events.json", "b/5/events.json"):
+        put(path, "[]")
+    for table in ("master_log", "archive_files"):
+        with pytest.raises(ValueError, match="rename them"):
+            read_table(spark, source, table)
+
+
+def test_parameters_choose_players_windows_and_formulas(spark, tables, output, tmp_path):
+    duels = [samples.feed_line(samples.feed_event(1, 703, playerId=player), time=1) for player in (7, 8, 9)]
+    command = ["stream", "player_contribution", tables(feed_lines=duels), output, str(tmp_path / "state")]
+    main([*command, "--set=players=7,9", "--set=size_s=20", "--set=slide_s=10", "--set=formulas=corrected"])
+    scores = Table(spark, f"{output}/player_contribution").read()
+    expected = [(samples.at(start), player, 0.25) for start in (-10, 0) for player in (7, 9)]
+    assert rows_of(scores, "window_start", "player_id", "contribution") == expected
+    for mistake in ("--set=colour=red", "--set=size_s=long", "--set=formulas=own"):
+        with pytest.raises(SystemExit):
+            main([*command, mistake])
+
+
+def test_a_given_list_of_pairs_is_rated_as_it_stands(spark, tables, put, source, output):
+    put("wanted.csv", "note,player_a,player_b", "x,7,8", "x,7,8", "self,7,7", "unknown,99,7")
+    season = tables(match_events=[samples.event(10, 1801)], prior_ratings=[{"player_id": 8, "rating": 0.9}])
+    main(["job", "rate_pair_list", season, output, "--set", f"pairs={source}/wanted.csv"])
+    assert rows_of(Table(spark, f"{output}/pair_ratings").read()) == [
+        ("self", 7, 7, 0.375, 0.375, 0.5),
+        ("unknown", 99, 7, 0.5, 0.375, 0.5),
+        *[("x", 7, 8, 0.375, 0.9, 0.5)] * 2,
+    ]
 
 
 def test_a_folder_without_the_input_is_an_error(spark, put, source):

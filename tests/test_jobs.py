@@ -4,11 +4,11 @@ import json
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
-from tallyline.jobs import archives, cluster, events, profiles, rosters, stored_scores
-from tallyline.plans import ingest_sql
-from tallyline.sources.store import KeyedTable, Table
+from tallyline.jobs import archives, cluster, events, profiles, rosters, season, stored_scores
+from tallyline.plans import cluster as cluster_plans
+from tallyline.plans import ingest_sql, live
+from tallyline.sources.store import KeyedTable, PartitionedTable, Table
 from tallyline.sources.tables import read_table
 from tests import samples
 from tests.support import add_rows, assert_matches_sql, rows_of
@@ -26,7 +26,7 @@ def stored(spark, output):
 
 def stored_lines(spark, path):
     [folder] = Table(spark, path).folders()
-    return [line for part in Path(folder).glob("part-*") for line in part.read_text().splitlines()]
+    return [line for part in Path(folder).rglob("part-*") for line in part.read_text().splitlines()]
 
 
 def player_lines(*texts):
@@ -76,8 +76,7 @@ def test_exported_feeds_keep_order_and_every_field(spark, tables, output, stored
     archives.export_feeds(spark, tables(archive_files=[files] * 3), output)
     archives.export_feeds(spark, tables(archive_files=[files, {**files, "matches_text": "[{"}]), output)
 
-    lines = sorted(map(json.loads, stored_lines(spark, f"{output}/feeds")), key=lambda r: r["line_no"])
-    records = [json.loads(line["feed_line"]) for line in lines]
+    records = [json.loads(line) for line in stored_lines(spark, f"{output}/feed_files")]
     assert json.dumps(records) == json.dumps([matches[0], *listed[:4], matches[0], listed[4]])
     assert stored("unreadable_archive_files") == [(2, "match")]
 
@@ -93,18 +92,19 @@ def test_a_large_archive_keeps_its_order_across_chunks(spark, tables, output):
 
 
 def test_a_replay_never_touches_an_existing_feed(spark, awkward_tables):
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError):
         archives.replay_archives(spark, awkward_tables, awkward_tables)
 
 
-def test_replayed_lines_have_unique_ids(spark, awkward_tables, output):
+def test_replayed_lines_have_unique_ids(spark, awkward_tables, output, stored):
     ids = rows_of(archives.replay_archives(spark, awkward_tables, output), "line_id")
     assert len(set(ids)) == len(ids) > 0
+    assert stored("unreadable_archive_files")
 
 
 def test_exported_events_are_bare_lines(spark, tables, output):
     events.export_events(spark, tables(match_events=[samples.event(None, 302, None)]), output)
-    assert stored_lines(spark, f"{output}/event_lines") == [
+    assert stored_lines(spark, f"{output}/feed_files") == [
         '{"eventId": null, "subEventId": 0, "playerId": 7, "matchId": 100,'
         ' "tags": [{"id": 302}, {"id": null}]}'
     ]
@@ -131,11 +131,12 @@ def test_a_late_delivery_revises_only_its_own_month(spark, tables, output):
         scores = stored_scores.refresh_monthly_scores(spark, source, output)
         assert rows_of(scores, "month(month_start)", "contribution") == [(2, 0.25), (3, 0.125), (4, 0.25)]
 
-    table = KeyedTable(spark, f"{output}/monthly_scores", ["player_id", "month_start"])
+    key = ["player_id", "month_start"]
+    table = PartitionedTable(spark, f"{output}/monthly_scores", key, scores.schema, "unix_date(month_start)")
     label = table.labels[-1]
     assert rows_of(table.written_as(label), "month(month_start)") == [(3,)]
     counts = stored_scores.monthly_counts(read_table(spark, source, "match_events"))
-    stored_scores.add_to_scores(table, counts, "month_start", label)
+    stored_scores.add_to_scores(table, counts, key, label)
     assert rows_of(table.read(), "sum(event_count)") == [(4,)]
 
 
@@ -172,3 +173,64 @@ def test_invalid_requests_and_unreadable_configs_are_kept(spark, tables, output,
     assert rows_of(cluster.load_worker_configs(spark, source, output)) == [(1, 1, 1, 4, 7001)]
     assert stored("unreadable_configs", "config_id") == [(2,)]
     assert f"set aside in {output}/unreadable_configs" in caplog.text
+
+
+def last_write(spark, path):
+    table = Table(spark, path)
+    return rows_of(table.written_as(table.labels[-1]))
+
+
+def test_a_second_roster_merge_takes_in_new_players_and_lists(spark, tables, output):
+    first = tables(players=[{"full_name": "Ann"}], roster_lines=player_lines("2,Bo,,,,,,", "5,Eve,,,,,,"))
+    rosters.merge_roster(spark, first, output)
+    later = [{"player_id": 2, "full_name": "Bo"}, {"player_id": 3, "full_name": "Cy"}]
+    second = tables(players=later, roster_lines=player_lines("1,Anne,,,,,,"))
+    for _ in range(2):
+        register = rows_of(rosters.merge_roster(spark, second, output), "full_name", "merge_action")
+        assert register == [("Anne", "updated"), ("Bo", "kept"), ("Cy", "kept"), ("Eve", "inserted")]
+    assert last_write(spark, f"{output}/register") == []
+
+
+def test_a_second_profile_update_takes_in_new_players_and_late_events(spark, tables, output):
+    source = tables(match_events=[samples.event(10), samples.event(2, match=101, time=60)])
+    assert rows_of(profiles.update_profiles(spark, source, output), "full_name", "rating") == [(None, 0.125)]
+    add_rows(source, "players", [{"player_id": 7, "full_name": "Ann"}, {"player_id": 8, "full_name": "Bo"}])
+    add_rows(source, "match_events", [samples.event(10, 1801, event_seq=3)])
+    for _ in range(2):
+        updated = profiles.update_profiles(spark, source, output)
+        assert rows_of(updated, "full_name", "match_count", "rating") == [("Ann", 2, 0.15625), ("Bo", 0, 0.5)]
+    assert last_write(spark, f"{output}/profiles") == []
+
+
+def test_an_exported_feed_keeps_its_numbers_and_can_be_landed(spark, tables, output):
+    event = '{"eventId": 8, "matchId": 4, "x": 1.0, "big": [12345678901234567.5, 1e400], "s": "} \\" {"}'
+    match = '{"competitionId": 2, "wyId": 4}'
+    source = tables(archive_files=[{"events_text": f"[\n {event}\n]", "matches_text": f"[{match}]"}])
+    archives.export_feeds(spark, source, output)
+    assert stored_lines(spark, f"{output}/feed_files") == [match, event]
+    assert rows_of(live.feed_landing(spark, output)) == [(1, "match", 4), (2, "event", 4)]
+    assert rows_of(read_table(spark, output, "feed_lines"), "feed_id") == [(1,), (1,)]
+
+
+def test_an_interrupted_season_import_is_completed_once(spark, tables, output, stored, monkeypatch):
+    source = tables(archive_files=[{"events_text": "[{}]"}], roster_lines=player_lines("1,Ann,,,,,,", "2,Bo"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(season, "parse_list", lambda *_: 1 / 0)
+        season.import_season(spark, source, output)
+    assert season.import_season(spark, source, output).count() == 1
+    assert stored("bad_player_lines", "raw_line") == [("2,Bo",)]
+    for finished in (output, source):
+        with pytest.raises(FileExistsError):
+            season.import_season(spark, source, finished)
+
+
+def test_the_workload_of_a_run(spark, tables):
+    def request(job, time, *durations, run=1):
+        tasks = [{"task_id": f"{job}_M0", "duration": duration} for duration in durations]
+        payload = json.dumps({"job_id": str(job), "map_tasks": tasks, "reduce_tasks": []})
+        return {"run_id": run, "sent_at": samples.at(time), "payload": payload}
+
+    sent = [request(0, 0, 99), request(0, 0, 4, 5), request(1, 0), request(0, 60, 9), request(0, 0, 1, run=2)]
+    source = tables(job_requests=sent, run_configs=[samples.config(1, 1)])
+    profile = cluster_plans.workload_profile(spark, source)
+    assert rows_of(profile) == [(1, 3, 18, 30, 60, 2, 0.1), (2, 1, 1, None, None, None, None)]
