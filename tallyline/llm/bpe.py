@@ -137,15 +137,15 @@ class BacktrackingEncoder:
 
     @cached_property
     def _word_ids(self) -> Memo:
-        return Memo(self._encode_word)
+        return self._vocabulary.memoized(self._encode_pre_tokens)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, packed as the machine's own integers."""
         return b"".join(map(self._word_ids.__getitem__, self._vocabulary.words(text)))
 
-    def _encode_word(self, word: str) -> bytes:
+    def _encode_pre_tokens(self, pre_tokens: list[str | int]) -> bytes:
         ids = []
-        for pre_token in self._vocabulary.pre_tokens(word):
+        for pre_token in pre_tokens:
             ids += [pre_token] if isinstance(pre_token, int) else self._backtrack(self._closed(pre_token))
         return array("i", ids).tobytes()
 

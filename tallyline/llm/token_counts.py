@@ -64,12 +64,12 @@ class TokenCounter:
 
     @cached_property
     def _word_counts(self) -> Memo:
-        return Memo(self._count_word)
+        return self._vocabulary.memoized(self._count_pre_tokens)
 
-    def _count_word(self, word: str) -> int:
+    def _count_pre_tokens(self, pre_tokens: list[str | int]) -> int:
         return sum(
             1 if pre_token in self.whole_pre_tokens or isinstance(pre_token, int) else self._merge(pre_token)
-            for pre_token in self._vocabulary.pre_tokens(word)
+            for pre_token in pre_tokens
         )
 
     def _merge(self, pre_token: str) -> int:

@@ -114,12 +114,12 @@ class IdSerializer:
 
     @cached_property
     def _word_ids(self) -> Memo:
-        return Memo(self._encode_word)
+        return self._vocabulary.memoized(self._encode_pre_tokens)
 
-    def _encode_word(self, word: str) -> bytes:
+    def _encode_pre_tokens(self, pre_tokens: list[str | int]) -> bytes:
         merge = self._vocabulary.library.model.tokenize
         ids = []
-        for pre_token in self._vocabulary.pre_tokens(word):
+        for pre_token in pre_tokens:
             ids += [pre_token] if isinstance(pre_token, int) else [token.id for token in merge(pre_token)]
         return self._pack(ids)
 

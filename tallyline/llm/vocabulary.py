@@ -8,14 +8,18 @@ are first cut into *words*, at places where the library is known to cut as well.
 import json
 import os
 import re
+from collections.abc import Callable
 
 from tokenizers import Tokenizer
 
+from tallyline.llm.workers import Memo
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # The characters with the Unicode property White_Space.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD_WITH_LEADING_SPACE = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+_PLAIN_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
 # Normaliser and pre-tokenizer of the two common kinds of tokenizer file, as the files state them.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
@@ -79,6 +83,8 @@ class Vocabulary:
         kind = (definition["normalizer"], definition["pre_tokenizer"])
         self._keeps_space = kind == _SPACE_STARTS_WORDS
         self._drops_space = kind == _LOWER_CASE_WITHOUT_SPACE
+        could_hide_added = any(_PLAIN_WORD.fullmatch("a" + token) for token in self.added)
+        self._has_plain_words = (self._keeps_space or self._drops_space) and not could_hide_added
 
     def words(self, text: str) -> list[str]:
         """Parts of ``text`` whose ids, one after the other, are the ids of the whole."""
@@ -96,12 +102,27 @@ class Vocabulary:
             found += [self.added[parts[place]], *self._cut(parts[place + 1])]
         return found
 
+    def memoized(self, measure: Callable[[list[str | int]], bytes | int]) -> Memo:
+        """``measure`` of each word's pre-tokens, which must add up over parts of the list.
+
+        Most words are Latin letters and perhaps a closing mark. Those are answered from the bare
+        word, and without the library's pre-tokenizer.
+        """
+
+        def compute(word: str) -> bytes | int:
+            plain = self._has_plain_words and _PLAIN_WORD.fullmatch(word)
+            if not plain:
+                return measure(self.pre_tokens(word))
+            letters, marks = plain.groups()
+            bare = letters.lower().lstrip() if self._drops_space else letters
+            if bare == word:
+                return measure([word.encode().decode("latin-1").translate(BYTE_SYMBOLS)])
+            return memo[bare] + memo[marks]
+
+        memo = Memo(compute)
+        return memo
+
     def _cut(self, text: str) -> list[str]:
-        if text.isascii():
-            if self._drops_space and text.isalpha():
-                return [text.lower()]
-            if self._keeps_space and text.removeprefix(" ").isalpha():
-                return [text.replace(" ", BYTE_SYMBOLS[ord(" ")])]
         normalizer, pre_tokenizer = self.library.normalizer, self.library.pre_tokenizer
         normal = normalizer.normalize_str(text) if normalizer is not None else text
         return [pre_token for pre_token, _ in pre_tokenizer.pre_tokenize_str(normal)]

@@ -78,6 +78,14 @@ def test_backtracking_is_exact_for_merges_that_get_in_each_others_way(seed):
         assert np.frombuffer(encoder.encode(text), "i").tolist() == library_ids(library, text)
 
 
+@both_tokenizers
+def test_every_latin_character_is_cut_as_by_the_library(name):
+    library, encoder, _, counter = tools(name)
+    text = " ".join(f"{letter} A{letter}b. {letter}?!" for letter in map(chr, range(0x250)))
+    assert np.frombuffer(encoder.encode(text), "i").tolist() == library_ids(library, text)
+    assert counter.count(text) == len(library_ids(library, text))
+
+
 def test_one_huge_word_is_encoded_in_linear_time():
     library, encoder, _, _ = tools(WORD_TOKENIZER)
     word = "".join(random.Random(1).choices("aenst", k=300_000))
