@@ -8,7 +8,7 @@ and the time is linear in the length of the text.
 """
 
 import math
-from array import array
+import struct
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import pairwise
@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.corpus import TEXT
-from tallyline.llm.token_ids import id_lists
+from tallyline.llm.corpus import TEXT, packed, unpacked
 from tallyline.llm.vocabulary import BYTE_SYMBOLS, Vocabulary, read_definition
-from tallyline.llm.workers import Memo, share_model, slices
+from tallyline.llm.workers import Memo, id_lists, share_model, slices
 
+_ID_TYPE = np.dtype("<u4")
 _NO_TOKEN = -1
 _BASE_RANK = -1  # of the single symbols, which exist before any merge
 _WORD_END_SHIFT = 0x200  # turns a byte's symbol into a symbol of its own for the end of a word
@@ -41,7 +41,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in slices(batches):
-            yield id_lists([encoder.value.encode(text) for text in texts.to_pylist()], np.dtype("i"))
+            yield id_lists([encoder.value.encode(text) for text in texts.to_pylist()], _ID_TYPE)
 
     # Spark copies a deterministic UDF into each UDF that reads its result, and would encode again.
     once = token_ids.asNondeterministic()
@@ -63,6 +63,27 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     return rows.withColumn("decoded", decoded("ids"))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one pass, which needs only one Python worker per task.
+
+    Adds ``n_tokens``, ``decoded``, and ``packed_ids``: little-endian unsigned 32-bit integers.
+    """
+    definition = read_definition(tokenizer_path)
+    codec = share_model(docs.sparkSession, (BacktrackingEncoder(definition), OffsetDecoder(definition)))
+
+    @F.arrow_udf("packed_ids binary, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = codec.value
+        for texts in slices(batches):
+            ids = [encoder.encode(text) for text in texts.to_pylist()]
+            columns = [ids, decoder.decode(id_lists(ids, _ID_TYPE))]
+            yield pa.StructArray.from_arrays(columns, ["packed_ids", "decoded"])
+
+    coded = packed(docs, there_and_back(F.expr(TEXT)).alias("coded"))
+    counted = coded.selectExpr("row", "coded.*", "length(coded.packed_ids) div 4 AS n_tokens")
+    return unpacked(counted, "n_tokens", "packed_ids", "decoded")
+
+
 class BacktrackingEncoder:
     """Finds the ids that replaying a tokenizer's merges would give."""
 
@@ -140,14 +161,14 @@ class BacktrackingEncoder:
         return self._vocabulary.memoized(self._encode_pre_tokens)
 
     def encode(self, text: str) -> bytes:
-        """The ids of ``text``, packed as the machine's own integers."""
+        """The ids of ``text``, packed as little-endian unsigned 32-bit integers."""
         return b"".join(map(self._word_ids.__getitem__, self._vocabulary.words(text)))
 
     def _encode_pre_tokens(self, pre_tokens: list[str | int]) -> bytes:
         ids = []
         for pre_token in pre_tokens:
             ids += [pre_token] if isinstance(pre_token, int) else self._backtrack(self._closed(pre_token))
-        return array("i", ids).tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _backtrack(self, symbols: str) -> list[int]:
         # Places count down to 0 at the last symbol. The longest match at a place is reported first.

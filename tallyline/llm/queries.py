@@ -1,9 +1,7 @@
 """Each operator applied to a whole table of a folder, with its production settings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyline.functions.columns import named
 from tallyline.llm import bpe, recipes
 from tallyline.llm.corpus import TEXT, read_corpus_table
 from tallyline.llm.exact_dedup import mark_copies
@@ -13,7 +11,6 @@ from tallyline.llm.line_dedup import remove_repeated_lines
 from tallyline.llm.mixing import mix
 from tallyline.llm.neighbours import Search, nearest_neighbours
 from tallyline.llm.token_counts import count_tokens
-from tallyline.llm.token_ids import pack_ids
 from tallyline.llm.token_store import write_token_store
 from tallyline.llm.toxicity import score_toxicity
 from tallyline.llm.vocabulary import tokenizer_file
@@ -28,8 +25,8 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to a token store, and give each one's place and checksum as read back."""
     docs, tokenizer = _texts(spark, folder), tokenizer_file(recipes.WORD_TOKENIZER)
     store = write_token_store(docs, scratch_folder(spark), tokenizer, recipes.END_OF_DOCUMENT_ID)
-    return store.read(spark).select(
-        "doc_id", "start", *named(n_tokens="bigint(size(ids))"), F.crc32(pack_ids("ids")).alias("ids_crc32")
+    return store.read(spark, packed=True).selectExpr(
+        "doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
 
 
@@ -78,13 +75,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
-    tokenizer = tokenizer_file(recipes.WORD_TOKENIZER)
-    encoded = bpe.encode(_texts(spark, folder), tokenizer).drop("text")
-    return bpe.decode(encoded, tokenizer).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2(pack_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    return bpe.round_trip(_texts(spark, folder), tokenizer_file(recipes.WORD_TOKENIZER)).selectExpr(
+        "doc_id", "n_tokens", "sha2(packed_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
 

@@ -34,9 +34,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyline.functions.columns import named
 from tallyline.llm.corpus import TEXT
-from tallyline.llm.token_ids import id_lists
 from tallyline.llm.vocabulary import Vocabulary, read_definition
-from tallyline.llm.workers import Memo, share_model, ship_library, slices
+from tallyline.llm.workers import Memo, id_lists, share_model, ship_library, slices
 from tallyline.operators.keyed import lookup
 from tallyline.operators.ordered import by_id, running
 from tallyline.sources.folders import exists, qualified
@@ -197,16 +196,20 @@ class TokenStore:
         """One row per document, saying where its frame lies."""
         return spark.read.parquet(f"{self.folder}/index")
 
-    def read(self, spark: SparkSession, where: str = "true") -> DataFrame:
-        """``doc_id``, ``start`` and ``ids`` of the documents whose index rows satisfy ``where``."""
+    def read(self, spark: SparkSession, where: str = "true", packed: bool = False) -> DataFrame:
+        """``doc_id``, ``start`` and ``ids`` of the documents whose index rows satisfy ``where``.
+
+        The ids are an array, or if ``packed`` the bytes of little-endian unsigned 32-bit integers.
+        """
         ship_library(spark)
+        columns = f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}"
         # The index is far smaller than what it points to, so its own splits would be too few.
         return (
             self.index(spark)
             .where(where)
             .repartitionByRange(max(1, self.manifest["shards"]), "start")
             .sortWithinPartitions("start")
-            .mapInArrow(self._with_ids, "doc_id long, start long, ids array<int>")
+            .mapInArrow(lambda entries: self._with_ids(entries, packed), columns)
         )
 
     def document(self, doc_id: int) -> np.ndarray:
@@ -218,9 +221,13 @@ class TokenStore:
             raise KeyError(doc_id)
         return np.frombuffer(self._decompress(entries.sort_by("start").to_pylist()[:1])[0], self._id_type)
 
-    def _with_ids(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _with_ids(self, batches: Iterator[pa.RecordBatch], packed: bool) -> Iterator[pa.RecordBatch]:
         for entries in slices(batches):
-            ids = id_lists(self._decompress(entries.to_pylist()), self._id_type)
+            stored = self._decompress(entries.to_pylist())
+            if packed:
+                ids = pa.array([np.frombuffer(one, self._id_type).astype("<u4").tobytes() for one in stored])
+            else:
+                ids = id_lists(stored, self._id_type)
             yield entries.select(["doc_id", "start"]).append_column("ids", ids)
 
     def _decompress(self, entries: list[dict]) -> list[bytes]:

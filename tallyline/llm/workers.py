@@ -3,9 +3,10 @@
 import io
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib import resources
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -49,6 +50,13 @@ def slices(batches: Iterable[pa.Array], rows: int = SLICE_ROWS) -> Iterator[pa.A
             yield batch.slice(start, rows)
 
 
+def id_lists(packed: Sequence[bytes], id_type: np.dtype) -> pa.ListArray:
+    """One Arrow list of token ids for each of the ``packed`` byte strings."""
+    ends = np.cumsum([0, *map(len, packed)]) // id_type.itemsize
+    ids = np.frombuffer(b"".join(packed), id_type)
+    return pa.ListArray.from_arrays(ends.astype(np.int32), ids.astype(np.int32))
+
+
 class Memo(dict):
     """The results of ``compute`` by argument, forgotten when ``capacity`` of them have piled up.
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallyline.llm import queries_sql, recipes
+from tallyline.llm import bpe, queries_sql, recipes
 from tallyline.llm.cli import QUERIES, main
 from tallyline.llm.corpus import read_corpus_table
 from tallyline.llm.exact_dedup import mark_copies
@@ -56,6 +56,7 @@ def test_empty_tables_give_empty_results(spark, empty_corpus, query):
         (extract_main_text, set()),
         (lambda docs: score_toxicity(docs, ToxicityModel()), {"score", "clauses"}),
         (lambda docs: count_tokens(docs, tokenizer_file(recipes.BYTE_TOKENIZER)), {"n_tokens"}),
+        (lambda docs: bpe.round_trip(docs, tokenizer_file(recipes.BYTE_TOKENIZER)), {"n_tokens", "decoded"}),
     ],
 )
 def test_other_columns_pass_through_unless_they_are_replaced(spark, operator, replaced):

@@ -56,7 +56,7 @@ def test_clustered_vectors_need_few_candidates():
 
 
 def test_unusable_rows_take_no_part_and_ties_go_to_the_lower_id(spark):
-    rows = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, -1.0]), (2, [2.0, -1.0]), (1, [-1.0, 0.0]), (4, [1.0])]
+    rows = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), *[(2, [2.0, -1.0])] * 2, (1, [-1.0, 0.0]), (4, [1.0])]
     unusable = [None, [], [0.0, 0.0], [9.0, None], [9.0, float("nan")], [float("inf"), 1.0]]
     table = spark.createDataFrame(rows + list(enumerate(unusable, 5)) + [(None, [9.0, 9.0])], COLUMNS)
     found = nearest_neighbours(table, table.where("vec_id IS NULL OR vec_id NOT IN (1, 2, 3)"))

@@ -127,8 +127,10 @@ def test_awkward_texts_on_spark(spark, name):
     library, path = tools(name)[0], tokenizer_file(name)
     docs = documents(spark, AWKWARD_TEXTS)
     coded, counted = by_id(bpe.decode(bpe.encode(docs, path), path)), by_id(count_tokens(docs, path))
+    at_once = by_id(bpe.round_trip(docs, path))
     for doc_id, text in enumerate(AWKWARD_TEXTS):
         ids = library_ids(library, text)
+        assert at_once[doc_id][2:] == (len(ids), np.array(ids, "<u4").tobytes(), coded[doc_id].decoded)
         assert coded[doc_id][1:] == (text, ids, len(ids), library.decode(ids, skip_special_tokens=False))
         assert counted[doc_id][1:] == (text, len((text or "").encode()), len(ids))
 
