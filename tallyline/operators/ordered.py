@@ -98,7 +98,9 @@ def _scan_ranges(
 ) -> DataFrame:
     """Total within ranges of key and order, plus the earlier ranges of the few keys that have any."""
     ranged = rows.repartitionByRange(*map(F.expr, (*by, *order.columns)))
-    numbered = ranged.selectExpr("*", "spark_partition_id() AS _range")
+    # Hashing the ranges for the window would pile several of them into one task.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = ranged.selectExpr("*", "spark_partition_id() AS _range").repartitionById(tasks, "_range")
     keys = [*by, "_range"]
     # Another sample would cut elsewhere, so the ranges are fixed by writing them.
     within = materialize(_scan(numbered, keys, replace(order, blocks=()), totals, before))

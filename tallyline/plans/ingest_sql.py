@@ -54,8 +54,8 @@ flat AS (
            unnest(cells) AS cell_text
     FROM usable WHERE raw_line != header_line AND len(cells) = len(names))
 SELECT line_id, file_path, column_pos, column_name,
-       CASE WHEN bool_and(cell_text ~ '[+-]?[0-9]{{1,18}}') OVER own THEN 'integer'
-            WHEN bool_and(cell_text ~ '[+-]?[0-9]{{1,18}}(\.[0-9]+)?') OVER own THEN 'double'
+       CASE WHEN bool_and(regexp_full_match(cell_text, '[+-]?\d{{1,18}}')) OVER own THEN 'integer'
+            WHEN bool_and(regexp_full_match(cell_text, '[+-]?\d{{1,18}}(\.\d+)?')) OVER own THEN 'double'
             ELSE 'string' END AS column_type,
        cell_text
 FROM flat WINDOW own AS (PARTITION BY file_path, column_pos)"""
