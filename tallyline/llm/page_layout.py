@@ -21,8 +21,11 @@ FURNITURE_ROLES = frozenset(
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie"
     " cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination"
-    " popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    " popup promo recommended related replies reply share sidebar signup social sponsor sponsored"
+    " subscribe toolbar topbar trending widget".split()
 )
+# Words in a class or id that make a header the article's own.
+ARTICLE_WORDS = frozenset("article content entry post story".split())
 PROSE_TAGS = HEADINGS | frozenset("article blockquote dd dt figcaption li p pre td th tr".split())
 
 # Without an article tag, the article is the headline's nearest container with this share of the text.
@@ -116,8 +119,9 @@ class Layout:
                 return True
             labels = f"{attributes.get('class', '')} {attributes.get('id', '')}"
             words = _LABEL_WORD.findall(_STATE_CLASS.sub("", labels))
-        if element.tag == "header" or words == ["header"]:
-            return not in_article and self._elements[element.parent].tag != "main"
+        if element.tag == "header" or ("header" in words and not self._wraps_article(element)):
+            heads_article = in_article or self._elements[element.parent].tag == "main"
+            return not (heads_article or self._mains(element) or ARTICLE_WORDS.intersection(words))
         labelled = element.tag not in HEADINGS and not FURNITURE_WORDS.isdisjoint(words)
         return (labelled or element.tag == "form") and not self._wraps_article(element)
 

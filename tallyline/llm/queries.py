@@ -40,7 +40,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity and the clauses behind it, learned without the held-out labels."""
     docs = _texts(spark, folder)
     return score_toxicity(docs, recipes.toxicity_model(spark, docs, folder)).selectExpr(
-        "doc_id", f"{recipes.HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted", "clauses"
+        "doc_id",
+        f"{recipes.HELD_OUT} AS held_out",
+        "score",
+        "int(score >= 0.5) AS predicted",
+        "to_json(clauses) AS clauses",
     )
 
 

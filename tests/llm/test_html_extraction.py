@@ -35,6 +35,7 @@ def extracted(spark, pages):
         (f"<p>Notice</p><article>{STORY}<div class=ad>Buy</div><form>Mail</form></article>", STORY_TEXT),
         (f"<article>{STORY}<article>A comment</article></article><article>Teaser</article>", STORY_TEXT),
         ("<article><header><h1>Title</h1></header>The body of the story.</article>", STORY_TEXT),
+        (f"<div id=site-header><h1>Site</h1></div><header class=entry-header>{STORY}", STORY_TEXT),
         (f"<body class=sidebar><form><div class=nav-wrap>{STORY}</div></form></body>", STORY_TEXT),
         (f"<div>{STORY}<ul><li><a>More</a><li><a>Links</a></ul></div><div>Weather</div>", STORY_TEXT),
     ],
