@@ -39,6 +39,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# No code point has this many digits, and Python refuses to convert thousands of them.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
 @dataclass(slots=True)
@@ -85,7 +87,7 @@ class Page:
 
     def _add_text(self, raw: str) -> None:
         if raw:
-            text = html.unescape(raw)
+            text = html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
             self.runs.append((self._open[-1].place, text))
             if words := text.strip():
                 self._open[-1].content.append(words)

@@ -26,6 +26,7 @@ def extracted(spark, pages):
     "source, text",
     [
         ("", ""),
+        pytest.param(f"a&#{'9' * 5000};b", "a\ufffdb", id="endless reference"),
         ("a < b &amp; c&nbsp;&#x263A; &lt;p&gt; &am", "a < b & c ☺ <p> &am"),
         ("<P>un<B>broken<br>line<p>next</b>\n\t one<ul><li>a<li>b</ul>", "unbroken line next one a b"),
         ('<p title="a > b">x<script>"</p><p>no"</script><!-- <p>no -->y<style>p{}</style>', "xy"),
