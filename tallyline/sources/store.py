@@ -167,7 +167,7 @@ class Table:
 
     def _content(self) -> DataFrame:
         if _PART in self.key:
-            return self._merge_layers(self._layers)
+            return self._present_in(self._layers)
         live, folders = self._live(), self.folders()
         merges = {"append": self._load, "upsert": self._merge_rows, "regroup": self._merge_groups}
         return (merges[live[-1].action] if len(live) > 1 else self._load)(folders)
@@ -204,15 +204,19 @@ class Table:
                     own.clear()
                 own.append(f"{self._folder(commit)}/{name}")
 
-    def _merge_layers(self, parts: Iterable[int], groups: DataFrame | None = None) -> DataFrame:
+    def _present_in(self, parts: Iterable[int], groups: DataFrame | None = None) -> DataFrame:
         """The present rows of ``parts``; with ``groups``, which has key columns, only theirs."""
+        return self._merge_layers(parts, groups).where("_present")
+
+    def _merge_layers(self, parts: Iterable[int], groups: DataFrame | None = None) -> DataFrame:
+        """The last version of each row. Dropped rows stay, so that an emptied part still has a layer."""
         stacks = [self._layers[part] for part in parts if part in self._layers]
         rows = self._load([layer for layers in stacks for layer in layers])
         if groups is not None:
             rows = lookup(rows, groups, groups.columns, "left_semi")
         if any(len(layers) > 1 for layers in stacks):
             rows = last_per_key(rows, self.key, ["_commit", "_present"]).select(*rows.columns)
-        return rows.where("_present")
+        return rows
 
 
 class AppendTable(Table):
@@ -262,7 +266,7 @@ class PartitionedTable(KeyedTable):
         """The present rows that share their part and the key columns ``by`` with a ``fresh`` row."""
         groups = fresh.selectExpr(f"{self._part} AS {_PART}", *by)
         parts = [part for (part,) in groups.select(_PART).distinct().collect()] if self._layers else []
-        return self._merge_layers(parts, groups.distinct()).drop(*_BOOKKEEPING)
+        return self._present_in(parts, groups.distinct()).drop(*_BOOKKEEPING)
 
     def since(self, fresh: DataFrame, by: Sequence[str], ts: str) -> DataFrame:
         """For each ``by`` of ``fresh``, the present rows from its earliest fresh ``ts`` on.
@@ -272,7 +276,7 @@ class PartitionedTable(KeyedTable):
         earliest = fresh.groupBy(*by).agg(*named(_earliest=f"min({ts})"))
         first = fresh.selectExpr(period(f"min({ts})")).first()[0] if self._layers else None
         parts = [] if first is None else [part for part in self._layers if part >= first]
-        recent = lookup(self._merge_layers(parts), earliest, by, "inner")
+        recent = lookup(self._present_in(parts), earliest, by, "inner")
         return recent.where(f"{ts} >= _earliest").drop("_earliest", *_BOOKKEEPING)
 
 

@@ -80,6 +80,14 @@ def test_only_the_parts_that_are_touched_are_read_or_merged(spark, tmp_path, row
     assert rows_of(Table(spark, str(tmp_path)).read()) == [(1, "turn 4"), (3, "first"), (50, "cold")]
 
 
+def test_a_part_that_loses_all_its_rows_is_merged_like_any_other(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(store, "MAX_LAYERS", 1)
+    table = PartitionedTable(spark, str(tmp_path), ["key"], SCHEMA, "key")
+    table.upsert(rows((1, "a")))
+    table.upsert(rows(), instead_of=rows((1, "a")))
+    assert rows_of(table.read()) == [] and len(table.folders()) == 1
+
+
 def test_a_table_can_be_compacted_without_knowing_its_key(spark, tmp_path, rows):
     KeyedTable(spark, str(tmp_path), ["key"]).upsert(rows((1, "a"), (2, "a")))
     Table(spark, str(tmp_path)).compact()
