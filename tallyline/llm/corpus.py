@@ -1,7 +1,7 @@
 """The corpus tables, and the conventions that all operators on documents share.
 
-An operator needs ``doc_id`` and ``text`` and counts a null text as empty. Other columns may have
-any name: those that an operator adds are replaced, and the rest pass through unchanged.
+An operator needs an integer ``doc_id`` and a ``text``, empty if null. Other columns may have any
+name: those that an operator adds are replaced, and the rest pass through unchanged.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +12,9 @@ from tallyline.sources.tables import table_path
 TEXT = "coalesce(text, '')"
 
 # Tells documents apart even where ids are repeated or null, and sorts by id first. Nulls inside
-# a struct are equal, so it is safe to join on.
-DOCUMENT_KEY = f"struct(doc_id, xxhash64({TEXT}) AS text_hash)"
+# a struct are equal, so it is safe to join on. It is cast to the type that it has after being
+# stored; otherwise a join with a stored key would cast it, and shuffle the texts once more.
+DOCUMENT_KEY = f"CAST(struct(doc_id, xxhash64({TEXT})) AS struct<doc_id: bigint, text_hash: bigint>)"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
