@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame
 
 from tallyline.functions.columns import named
 from tallyline.operators.keyed import lookup
-from tallyline.sources.scratch import materialize
+from tallyline.sources.scratch import cached, materialize
 
 STEPS_PER_SWEEP = 12
 STEPS_PER_WRITE = 4
 MAX_SWEEPS = 500
 
+# The links of a hub are cut into pieces of about this size, which are dealt to different tasks.
+LINKS_PER_PIECE = 50_000
+LINKS_PER_TASK = 2_000_000
+
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Each ``node`` with ``weight_out``, ``weight_in`` and its weighted ``rank``, of mean 1.
@@ -53,30 +57,57 @@ def equilibrium(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFra
     until there is progress again.
     """
     links = materialize(links.selectExpr("source AS node", "target", "weight"))
-    state = nodes.selectExpr("node", "sensitivity", "0D AS value", "base AS r0")
+    sizes = links.groupBy("node").agg(*named(pieces=f"ceil(count(*) / {LINKS_PER_PIECE})"))
+    hubs = materialize(sizes.where("pieces > 1"))
+    state = _with_pieces(nodes.selectExpr("node", "sensitivity", "0D AS value", "base AS r0"), hubs, "node")
     smallest = float("inf")
-    for _ in range(MAX_SWEEPS):
-        error, size = state.selectExpr("max(abs(r0) * sensitivity)", "sum(r0 * r0)").first()
-        if error is None or error <= tolerance:
-            return state.select("node", "value")
-        steps = _push_residual(state, links)
-        progressing = size < 0.99 * smallest
-        state = _advance(steps, _best_mix(steps) if progressing else np.ones(STEPS_PER_SWEEP))
-        smallest = size if progressing else smallest
+    with cached(_laid_out(links, hubs)) as layout:
+        for _ in range(MAX_SWEEPS):
+            error, size = state.selectExpr("max(abs(r0) * sensitivity)", "sum(r0 * r0)").first()
+            if error is None or error <= tolerance:
+                return state.select("node", "value")
+            steps = _push_residual(state, layout)
+            progressing = size < 0.99 * smallest
+            state = _advance(steps, _best_mix(steps) if progressing else np.ones(STEPS_PER_SWEEP))
+            smallest = size if progressing else smallest
     raise RuntimeError(f"No equilibrium within {MAX_SWEEPS} sweeps; the error is still {error}.")
 
 
-def _push_residual(state: DataFrame, links: DataFrame) -> DataFrame:
+def _with_pieces(rows: DataFrame, hubs: DataFrame, node: str) -> DataFrame:
+    """Add the number of ``pieces`` that the outgoing links of the column ``node`` are cut into."""
+    return lookup(rows, hubs.withColumnRenamed("node", node), [node]).fillna({"pieces": 1})
+
+
+def _laid_out(links: DataFrame, hubs: DataFrame) -> DataFrame:
+    """The links, partitioned and sorted by ``node`` and ``piece`` so that no step has to move them.
+
+    Each knows the ``pieces`` of its target, which tells the next step where to send what arrives.
+    """
+    cut = _with_pieces(links, hubs, "node").selectExpr(
+        "node", "pmod(xxhash64(target), pieces) AS piece", "target", "weight"
+    )
+    # Spark does not take a single partition for one that is hashed by the join's key.
+    tasks = 2 + links.count() // LINKS_PER_TASK
+    placed = _with_pieces(cut, hubs, "target").repartition(tasks, "node", "piece")
+    return placed.sortWithinPartitions("node", "piece")
+
+
+def _flow_along(residual: DataFrame, layout: DataFrame) -> DataFrame:
+    offered = residual.selectExpr("node", "flow", "explode(sequence(0L, pieces - 1)) AS piece")
+    return (
+        layout.join(offered, ["node", "piece"])
+        .groupBy(*named(node="target"))
+        .agg(*named(flow="sum(weight * flow)", pieces="max(pieces)"))
+    )
+
+
+def _push_residual(state: DataFrame, layout: DataFrame) -> DataFrame:
     """Add ``r1``, ``r2`` and so on: the residual ``r0`` after that many steps along the links."""
-    residual = state.selectExpr("node", "r0 AS flow")
+    residual = state.selectExpr("node", "pieces", "r0 AS flow")
     pending, written = [], []
     steps = range(1, STEPS_PER_SWEEP + 1)
     for step in steps:
-        residual = (
-            lookup(links, residual, ["node"], "inner")
-            .groupBy(*named(node="target"))
-            .agg(*named(flow="sum(weight * flow)", step=str(step)))
-        )
+        residual = _flow_along(residual, layout).selectExpr("*", f"{step} AS step")
         pending.append(residual)
         if step % STEPS_PER_WRITE == 0:
             written.append(materialize(reduce(DataFrame.union, pending)))
@@ -101,7 +132,8 @@ def _advance(steps: DataFrame, mix: np.ndarray) -> DataFrame:
     shares = [f"{share!r}D" for share in mix.tolist()]
     gain = " + ".join(f"{share} * r{i}" for i, share in enumerate(shares))
     relief = " + ".join(f"{share} * (r{i} - r{i + 1})" for i, share in enumerate(shares))
-    return steps.selectExpr("node", "sensitivity", f"value + {gain} AS value", f"r0 - ({relief}) AS r0")
+    moved = named(value=f"value + {gain}", r0=f"r0 - ({relief})")
+    return steps.select("node", "pieces", "sensitivity", *moved)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ import random
 import numpy as np
 import pytest
 
+from tallyline.operators import graphs
 from tallyline.operators.graphs import connected_components, page_rank
 from tallyline.plans import rating, rating_sql
+from tallyline.sources.scratch import cached
 from tests.samples import event
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -52,13 +54,30 @@ def test_passing_influence(spark, folder):
     assert_same_rows(rows_of(rating.passing_influence(spark, folder)), solved_ranks(links), 1e-8)
 
 
-def test_page_rank_with_a_hub_a_long_ring_and_dead_ends(spark):
+def test_page_rank_with_a_hub_a_long_ring_and_dead_ends(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "LINKS_PER_PIECE", 1)
     ring = [(node, node % 30 + 1, 3) for node in range(1, 31)]
     links = [*ring, *((node, 0, 1) for node in range(20, 300)), (0, 1, 1), (0, -1, 2)]
     frame = spark.createDataFrame(links, "source bigint, target bigint, weight bigint")
     assert_same_rows(rows_of(page_rank(frame)), solved_ranks(links), 1e-8)
 
 
+def test_a_step_leaves_the_links_in_place_and_a_hub_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spokes = [(0, target, 1.0) for target in range(1000)]
+    links = session.createDataFrame(spokes, "node bigint, target bigint, weight double")
+    hubs = session.createDataFrame([(0, 50)], "node bigint, pieces bigint")
+    with cached(graphs._laid_out(links, hubs)) as layout:
+        shares = layout.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        assert max(count for _, count in shares.collect()) < 750
+
+        arrived = graphs._flow_along(hubs.selectExpr("*", "2D AS flow"), layout)
+        plan = arrived._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("InMemoryTableScan")]
+        assert sorted(arrived.collect()) == [(0, 2.0, 50), *((node, 2.0, 1) for node in range(1, 1000))]
+
+
 def test_opponent_adjusted_strength(spark, folder):
     _, margins = run_sql(folder, rating_sql.MATCH_MARGINS)
     result = rows_of(rating.opponent_adjusted_strength(spark, folder))
