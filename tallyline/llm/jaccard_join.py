@@ -2,14 +2,16 @@
 
 1. Documents with equal n-gram sets become one *node*, so a mass of copies costs nothing further.
 2. Nodes are shuffled on their band hashes. Those that share a *bucket* are candidates.
-3. Candidate pairs are never listed. Each node moves into a *block* of bounded size with the nodes
-   that share its lowest neighbour, and two blocks that meet in a bucket form a *tile*.
+3. Candidate pairs are never listed. A node's *home* is its lowest neighbour, and the nodes of a
+   home move into *blocks* of bounded size. Two blocks that meet in a bucket form a *tile*.
 4. A task verifies a tile on the full n-gram sets, and returns one row per node: its number of
    links there, and the lowest node that they connect it to.
-5. Connected components of those rows are the classes.
+5. In a home of several blocks, the nodes that are proven to be all linked to each other (see
+   :mod:`tallyline.llm.cliques`) get blocks of their own, which need no tiles among themselves.
+6. Connected components of all these links are the classes.
 
-No bucket is capped or skipped. Counting links exactly takes work that is quadratic in the number
-of *different* texts in a bucket, but it is done as matrix products and spread over tiles.
+No bucket is capped or skipped. A crowd of close variants of one text takes linear work. Its looser
+members are compared with all their candidates, as matrix products that are spread over tiles.
 """
 
 from collections.abc import Iterator
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import named
+from tallyline.llm.cliques import clique_links, find_cliques
 from tallyline.llm.corpus import DOCUMENT_KEY, TEXT, packed, unpacked
 from tallyline.llm.ngram_sets import MinHasher, choose_banding, jaccard_matrix, ngram_set
 from tallyline.llm.workers import ship_library, slices
@@ -86,15 +89,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
             *named(places="first(places)", bands="first(bands)"),
         )
     )
-    visits = _tile_visits(nodes, similarity.block_size).join(nodes.select("node", "key", "copies"), "node")
-    verified = materialize(
-        texts.dropDuplicates(["key"])
-        .join(visits, "key")
-        .drop("key")
-        .repartition("tile")
-        .sortWithinPartitions("tile", "side", "node")
-        .mapInArrow(lambda batches: _verify(batches, similarity), "node long, leader long, links long")
-    )
+    verified = materialize(_verified_links(texts, nodes, similarity))
     components = connected_components(
         verified.where("node != leader").selectExpr("node AS source", "leader AS target")
     )
@@ -134,26 +129,54 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _tile_visits(nodes: DataFrame, block_size: int) -> DataFrame:
-    """The tiles in which each ``node`` has a candidate, and its ``side`` of each.
-
-    The side is 0 in a block's tile with itself, and otherwise -1 or 1. Any two nodes can meet in
-    only one tile, so a pair that shares many bands is still counted once.
-    """
+def _verified_links(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows of a ``node``, a ``leader`` that it is connected to, and a part of its ``links``."""
     entries = nodes.selectExpr("node", "explode(bands) AS bucket")
     buckets = entries.groupBy("bucket").agg(*named(lowest="min(node)", size="count(*)")).where("size > 1")
     members = materialize(lookup(entries, buckets.drop("size"), ["bucket"], "inner"))
-
     homes = members.groupBy("node").agg(*named(home="min(lowest)"))
-    sized = homes.join(nodes.select("node", "places"), "node")
-    widths = sized.groupBy("home").agg(*named(blocks=f"ceil(sum(places) / {block_size:d})"))
-    blocks = lookup(homes, widths, ["home"]).selectExpr(
-        "node", "xxhash64(home, pmod(xxhash64(node), blocks)) AS block"
+    housed = materialize(homes.join(nodes.select("node", "key", "copies", "places"), "node"))
+    candidates = materialize(lookup(texts, housed, ["key"], "inner").drop("key").dropDuplicates(["node"]))
+
+    sizes = housed.groupBy("home").agg(*named(size="sum(places)"))
+    crowded = materialize(sizes.where(f"size > {similarity.block_size:d}"))
+    crowds = lookup(candidates, crowded, ["home"], "left_semi")
+    cliques = find_cliques(crowds, similarity.words_per_ngram, similarity.threshold)
+
+    blocks = _blocks(housed.join(cliques.drop("copies"), "node", "left"), similarity.block_size)
+    return (
+        candidates.select("node", "copies", "text")
+        .join(materialize(_tile_visits(members, blocks)), "node")
+        .repartition("tile")
+        .sortWithinPartitions("tile", "side", "node")
+        .mapInArrow(lambda batches: _verify(batches, similarity), "node long, leader long, links long")
+        .unionByName(clique_links(cliques))
+    )
+
+
+def _blocks(housed: DataFrame, block_size: int) -> DataFrame:
+    """Each ``node`` with its ``clique``, if any, and a ``block`` of nodes alike in home and clique."""
+    party = ["home", "clique"]
+    widths = housed.groupBy(*party).agg(*named(blocks=f"ceil(sum(places) / {block_size:d})"))
+    return lookup(housed, widths, party).selectExpr(
+        "node", "clique", "xxhash64(home, clique IS NULL, pmod(xxhash64(node), blocks)) AS block"
+    )
+
+
+def _tile_visits(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The tiles in which each ``node`` has a candidate outside its clique, and its ``side`` of each.
+
+    The side is 0 in a block's tile with itself, and otherwise -1 or 1. Any two nodes can meet in
+    only one tile, so a pair that shares many bands is still counted once.
+    """
+    placed = materialize(members.join(blocks, "node").select("node", "bucket", "clique", "block"))
+    present = placed.selectExpr("bucket", "clique AS other_clique", "block AS other").distinct()
+    # A node's own clique is ruled out as one row, before it would be expanded into its blocks.
+    facing = lookup(placed, present.drop("other").distinct(), ["bucket"], "inner").where(
+        "coalesce(clique != other_clique, true)"
     )
-    placed = materialize(members.join(blocks, "node").select("node", "bucket", "block"))
-    present = placed.selectExpr("bucket", "block AS other").distinct()
     return (
-        lookup(placed, present, ["bucket"], "inner")
+        lookup(facing, present, ["bucket", "other_clique"], "inner")
         .select(
             "node",
             *named(

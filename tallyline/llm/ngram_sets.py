@@ -64,6 +64,24 @@ class MinHasher:
         return (minima.reshape(self._band_weights.shape) * self._band_weights).sum(axis=1).view(np.int64)
 
 
+def majority_ngrams(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The n-grams that more than half of the ``sets`` have."""
+    ngrams, counts = np.unique(np.concatenate(sets), return_counts=True)
+    return ngrams[2 * counts > len(sets)]
+
+
+def similarity_floor(ngrams: np.ndarray, centre: np.ndarray) -> float:
+    """A number such that any two sets are at least as similar as the lower of theirs.
+
+    At worst, two sets lack different n-grams of the ``centre`` and add different ones to it. Their
+    similarity is then (centre - both lacks) / (centre + both additions), which lies between the
+    two values that come of counting one set's changes twice.
+    """
+    shared = len(np.intersect1d(ngrams, centre, assume_unique=True))
+    lacking, added = len(centre) - shared, len(ngrams) - shared
+    return (len(centre) - 2 * lacking) / (len(centre) + 2 * added)
+
+
 def jaccard_matrix(left: Sequence[np.ndarray], right: Sequence[np.ndarray] | None = None) -> np.ndarray:
     """The Jaccard similarity of each ``left`` set with each ``right`` one.
 
