@@ -136,7 +136,7 @@ def _verified_links(texts: DataFrame, nodes: DataFrame, similarity: Similarity)
     members = materialize(lookup(entries, buckets.drop("size"), ["bucket"], "inner"))
     homes = members.groupBy("node").agg(*named(home="min(lowest)"))
     housed = materialize(homes.join(nodes.select("node", "key", "copies", "places"), "node"))
-    candidates = materialize(lookup(texts, housed, ["key"], "inner").drop("key").dropDuplicates(["node"]))
+    candidates = materialize(texts.dropDuplicates(["key"]).join(housed, "key").drop("key"))
 
     sizes = housed.groupBy("home").agg(*named(size="sum(places)"))
     crowded = materialize(sizes.where(f"size > {similarity.block_size:d}"))
