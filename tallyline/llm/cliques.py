@@ -1,12 +1,17 @@
-"""Proving the links within a crowd of near copies without comparing its pairs.
+"""Settling a crowd of near copies without comparing its pairs.
 
 The variants of one text, such as a form letter, all lie close to what they have in common: their
 *centre*. Each variant's full n-gram set is compared with that centre once. Those close enough to
-it are certain to reach the threshold with each other, and so form a *clique*. The proof holds for
-any centre, so a poor one costs time but never a link.
+it are certain to reach the threshold with each other, and so form a *clique*.
+
+Where links need not be counted, less is enough. The variant nearest to the centre is the crowd's
+*hub*, and all that are linked to it are in one class, a *star*, however unlike each other they
+are. A star reaches about twice as far from the centre as a clique.
+
+Both hold for any centre, so a poor one costs time but never a link.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import named
-from tallyline.llm.ngram_sets import majority_ngrams, ngram_set, similarity_floor
+from tallyline.llm.ngram_sets import jaccard, majority_ngrams, ngram_set, similarity_floor
 from tallyline.llm.workers import slices
 from tallyline.operators.keyed import lookup, top_per_group
 from tallyline.sources.scratch import materialize
@@ -22,19 +27,47 @@ from tallyline.sources.scratch import materialize
 # A centre is made of the n-grams that most of this many members of the crowd have.
 CENTRE_VOTERS = 7
 
+# Takes the n-grams of a member and of its centre.
+Measure = Callable[[np.ndarray, np.ndarray], float]
+
 
 def find_cliques(crowds: DataFrame, words_per_ngram: int, threshold: float) -> DataFrame:
-    """The ``node``, ``copies`` and ``clique`` of the members that are close to their crowd's centre.
+    """The ``node``, ``copies`` and ``core`` of the members that are all linked within their crowd.
 
     ``crowds`` has one row per ``node``, with its ``text``, its ``copies`` and the ``home`` that
     names its crowd.
     """
+    return _cores(_compared(crowds, _voters(crowds), similarity_floor, words_per_ngram), threshold)
+
+
+def find_stars(crowds: DataFrame, words_per_ngram: int, threshold: float) -> DataFrame:
+    """Like :func:`find_cliques`, for each crowd's hub and the members that are linked to it."""
+    around_centre = _compared(crowds, _voters(crowds), jaccard, words_per_ngram)
+    hubs = top_per_group(around_centre, ["home"], "closeness DESC, node", 1)
+    return _cores(_compared(crowds, hubs, jaccard, words_per_ngram), threshold)
+
+
+def core_links(cores: DataFrame) -> DataFrame:
+    """Each ``node`` with its core's lowest as ``leader``, and as ``links`` the other nodes' rows.
+
+    That is its number of links in a clique; in a star it is only an upper bound.
+    """
+    totals = cores.groupBy("core").agg(*named(leader="min(node)", size="sum(copies)"))
+    return lookup(cores, totals, ["core"]).selectExpr("node", "leader", "size - copies AS links")
+
+
+def _voters(crowds: DataFrame) -> DataFrame:
+    return top_per_group(crowds, ["home"], "xxhash64(node)", CENTRE_VOTERS)
+
+
+def _compared(crowds: DataFrame, voters: DataFrame, measure: Measure, words_per_ngram: int) -> DataFrame:
+    """Add each member's ``closeness`` to the n-grams that most ``voters`` of its crowd have."""
 
     def centre_of(texts: list[str]) -> bytes:
         return majority_ngrams([ngram_set(text, words_per_ngram) for text in texts]).tobytes()
 
-    def floor_of(text: str, centre: bytes) -> float:
-        return similarity_floor(ngram_set(text, words_per_ngram), np.frombuffer(centre, np.uint64))
+    def closeness_of(text: str, centre: bytes) -> float:
+        return measure(ngram_set(text, words_per_ngram), np.frombuffer(centre, np.uint64))
 
     @F.arrow_udf("binary")
     def centre(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -42,18 +75,17 @@ def find_cliques(crowds: DataFrame, words_per_ngram: int, threshold: float) -> D
             yield pa.array(map(centre_of, part.to_pylist()), pa.binary())
 
     @F.arrow_udf("double")
-    def floor(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def closeness(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in slices(batches):
-            yield pa.array([floor_of(**member) for member in part.to_pylist()], pa.float64())
+            yield pa.array([closeness_of(**member) for member in part.to_pylist()], pa.float64())
 
-    voters = top_per_group(crowds, ["home"], "xxhash64(node)", CENTRE_VOTERS)
     ballots = voters.groupBy("home").agg(*named(texts="collect_list(text)"))
     centres = materialize(ballots.select("home", centre("texts").alias("centre")))
-    close = lookup(crowds, centres, ["home"], "inner").where(floor(F.struct("text", "centre")) >= threshold)
-    return materialize(close.selectExpr("node", "copies", "home AS clique"))
+    return lookup(crowds, centres, ["home"], "inner").select(
+        *crowds.columns, closeness(F.struct("text", "centre")).alias("closeness")
+    )
 
 
-def clique_links(cliques: DataFrame) -> DataFrame:
-    """Each ``node`` with its clique's lowest as ``leader``, and its ``links``: the other nodes' rows."""
-    totals = cliques.groupBy("clique").agg(*named(leader="min(node)", size="sum(copies)"))
-    return lookup(cliques, totals, ["clique"]).selectExpr("node", "leader", "size - copies AS links")
+def _cores(compared: DataFrame, threshold: float) -> DataFrame:
+    close = compared.where(F.col("closeness") >= threshold)
+    return materialize(close.selectExpr("node", "copies", "home AS core"))

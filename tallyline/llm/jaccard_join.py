@@ -6,15 +6,15 @@
    home move into *blocks* of bounded size. Two blocks that meet in a bucket form a *tile*.
 4. A task verifies a tile on the full n-gram sets, and returns one row per node: its number of
    links there, and the lowest node that they connect it to.
-5. In a home of several blocks, the nodes that are proven to be all linked to each other (see
-   :mod:`tallyline.llm.cliques`) get blocks of their own, which need no tiles among themselves.
+5. A home of several blocks has a *core*, whose blocks need no tiles among themselves: a clique
+   where links are counted, and otherwise a star (see :mod:`tallyline.llm.cliques`).
 6. Connected components of all these links are the classes.
 
-No bucket is capped or skipped. A crowd of close variants of one text takes linear work. Its looser
-members are compared with all their candidates, as matrix products that are spread over tiles.
+No bucket is capped or skipped. The core of a crowd of variants takes linear work. Members outside
+it are compared with all their candidates, as matrix products that are spread over tiles.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain, groupby, islice
 from operator import itemgetter
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import named
-from tallyline.llm.cliques import clique_links, find_cliques
+from tallyline.llm.cliques import core_links, find_cliques, find_stars
 from tallyline.llm.corpus import DOCUMENT_KEY, TEXT, packed, unpacked
 from tallyline.llm.ngram_sets import MinHasher, choose_banding, jaccard_matrix, ngram_set
 from tallyline.llm.workers import ship_library, slices
@@ -37,6 +37,8 @@ from tallyline.sources.scratch import materialize, temporary_tables
 # A node takes one place in a block for every so many n-grams, which bounds the text in a tile.
 NGRAMS_PER_PLACE = 2048
 
+CoreFinder = Callable[[DataFrame, int, float], DataFrame]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -62,7 +64,13 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     and blank texts form one class. Repeated rows are copies like any others.
     """
     with temporary_tables(docs.sparkSession) as keep:
-        signed, nodes = _classify(docs, similarity)
+        signed, nodes, verified = _classify(docs, similarity, find_cliques)
+        links = verified.groupBy("node").agg(*named(links="sum(links)"))
+        nodes = materialize(
+            nodes.join(links, "node", "left").selectExpr(
+                "fingerprint", "key", "copies", "component", "copies - 1 + coalesce(links, 0) AS n_links"
+            )
+        )
         classes = nodes.groupBy("component").agg(*named(first="min(key)", class_size="sum(copies)"))
         described = lookup(nodes.drop("key"), classes, ["component"])
         rows = lookup(signed.select("key", "fingerprint"), described, ["fingerprint"])
@@ -70,16 +78,21 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each class of :func:`jaccard_classes`: one with the lowest ``doc_id``."""
+    """Exactly one row of each class of :func:`jaccard_classes`: one with the lowest ``doc_id``.
+
+    Links are not counted, so variants that are known to be in one class are never compared.
+    """
     with temporary_tables(docs.sparkSession) as keep:
-        _, nodes = _classify(docs, similarity)
+        _, nodes, _ = _classify(docs, similarity, find_stars)
         keepers = keep(nodes.groupBy("component").agg(*named(key="min(key)")).select("key"))
     rows = packed(docs, *named(key=DOCUMENT_KEY)).dropDuplicates(["key"])
     return unpacked(rows.join(keepers, "key"))
 
 
-def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """The rows with their fingerprints, and the nodes with their links and components."""
+def _classify(
+    docs: DataFrame, similarity: Similarity, find_cores: CoreFinder
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows with their fingerprints, the nodes with their components, and the verified links."""
     ship_library(docs.sparkSession)
     texts = docs.select(*named(key=DOCUMENT_KEY, text=TEXT))
     signed = materialize(_signed(texts, similarity))
@@ -89,22 +102,14 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
             *named(places="first(places)", bands="first(bands)"),
         )
     )
-    verified = materialize(_verified_links(texts, nodes, similarity))
+    verified = materialize(_verified_links(texts, nodes, similarity, find_cores))
     components = connected_components(
         verified.where("node != leader").selectExpr("node AS source", "leader AS target")
     )
-    links = verified.groupBy("node").agg(*named(links="sum(links)"))
-    classified = (
-        nodes.join(components, "node", "left")
-        .join(links, "node", "left")
-        .select(
-            "fingerprint",
-            "key",
-            "copies",
-            *named(component="coalesce(component, node)", n_links="copies - 1 + coalesce(links, 0)"),
-        )
+    classified = nodes.join(components, "node", "left").selectExpr(
+        "node", "fingerprint", "key", "copies", "coalesce(component, node) AS component"
     )
-    return signed, materialize(classified)
+    return signed, classified, verified
 
 
 def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -129,7 +134,9 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _verified_links(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified_links(
+    texts: DataFrame, nodes: DataFrame, similarity: Similarity, find_cores: CoreFinder
+) -> DataFrame:
     """Rows of a ``node``, a ``leader`` that it is connected to, and a part of its ``links``."""
     entries = nodes.selectExpr("node", "explode(bands) AS bucket")
     buckets = entries.groupBy("bucket").agg(*named(lowest="min(node)", size="count(*)")).where("size > 1")
@@ -141,42 +148,42 @@ def _verified_links(texts: DataFrame, nodes: DataFrame, similarity: Similarity)
     sizes = housed.groupBy("home").agg(*named(size="sum(places)"))
     crowded = materialize(sizes.where(f"size > {similarity.block_size:d}"))
     crowds = lookup(candidates, crowded, ["home"], "left_semi")
-    cliques = find_cliques(crowds, similarity.words_per_ngram, similarity.threshold)
+    cores = find_cores(crowds, similarity.words_per_ngram, similarity.threshold)
 
-    blocks = _blocks(housed.join(cliques.drop("copies"), "node", "left"), similarity.block_size)
+    blocks = _blocks(housed.join(cores.drop("copies"), "node", "left"), similarity.block_size)
     return (
         candidates.select("node", "copies", "text")
         .join(materialize(_tile_visits(members, blocks)), "node")
         .repartition("tile")
         .sortWithinPartitions("tile", "side", "node")
         .mapInArrow(lambda batches: _verify(batches, similarity), "node long, leader long, links long")
-        .unionByName(clique_links(cliques))
+        .unionByName(core_links(cores))
     )
 
 
 def _blocks(housed: DataFrame, block_size: int) -> DataFrame:
-    """Each ``node`` with its ``clique``, if any, and a ``block`` of nodes alike in home and clique."""
-    party = ["home", "clique"]
+    """Each ``node`` with its ``core``, if any, and a ``block`` of nodes alike in home and core."""
+    party = ["home", "core"]
     widths = housed.groupBy(*party).agg(*named(blocks=f"ceil(sum(places) / {block_size:d})"))
     return lookup(housed, widths, party).selectExpr(
-        "node", "clique", "xxhash64(home, clique IS NULL, pmod(xxhash64(node), blocks)) AS block"
+        "node", "core", "xxhash64(home, core IS NULL, pmod(xxhash64(node), blocks)) AS block"
     )
 
 
 def _tile_visits(members: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The tiles in which each ``node`` has a candidate outside its clique, and its ``side`` of each.
+    """The tiles in which each ``node`` has a candidate outside its core, and its ``side`` of each.
 
     The side is 0 in a block's tile with itself, and otherwise -1 or 1. Any two nodes can meet in
     only one tile, so a pair that shares many bands is still counted once.
     """
-    placed = materialize(members.join(blocks, "node").select("node", "bucket", "clique", "block"))
-    present = placed.selectExpr("bucket", "clique AS other_clique", "block AS other").distinct()
-    # A node's own clique is ruled out as one row, before it would be expanded into its blocks.
+    placed = materialize(members.join(blocks, "node").select("node", "bucket", "core", "block"))
+    present = placed.selectExpr("bucket", "core AS other_core", "block AS other").distinct()
+    # A node's own core is ruled out as one row, before it would be expanded into its blocks.
     facing = lookup(placed, present.drop("other").distinct(), ["bucket"], "inner").where(
-        "coalesce(clique != other_clique, true)"
+        "coalesce(core != other_core, true)"
     )
     return (
-        lookup(facing, present, ["bucket", "other_clique"], "inner")
+        lookup(facing, present, ["bucket", "other_core"], "inner")
         .select(
             "node",
             *named(

@@ -70,6 +70,12 @@ def majority_ngrams(sets: Sequence[np.ndarray]) -> np.ndarray:
     return ngrams[2 * counts > len(sets)]
 
 
+def jaccard(left: np.ndarray, right: np.ndarray) -> float:
+    """The Jaccard similarity of two sets, at least one of which is not empty."""
+    shared = len(np.intersect1d(left, right, assume_unique=True))
+    return shared / (len(left) + len(right) - shared)
+
+
 def similarity_floor(ngrams: np.ndarray, centre: np.ndarray) -> float:
     """A number such that any two sets are at least as similar as the lower of theirs.
 

@@ -1,11 +1,12 @@
 """Crowds of near copies: their links are exact, yet their pairs are not compared."""
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyline.llm import jaccard_join
-from tallyline.llm.jaccard_join import Similarity, jaccard_classes
+from tallyline.llm.jaccard_join import Similarity, drop_near_copies, jaccard_classes
 from tallyline.llm.ngram_sets import majority_ngrams, similarity_floor
 from tests.llm.support import by_id, documents, prose
 
@@ -24,6 +25,20 @@ def brute_force_links(texts: list[str]) -> list[int]:
     return [sum(len(one & other) / len(one | other) >= 0.8 for other in sets) - 1 for one in sets]
 
 
+@pytest.fixture
+def visits(monkeypatch) -> list[int]:
+    """For each join that the test runs, how often a text is sent to a tile."""
+    visits, plan_visits = [], jaccard_join._tile_visits
+
+    def counted_visits(*arguments):
+        planned = plan_visits(*arguments)
+        visits.append(planned.count())
+        return planned
+
+    monkeypatch.setattr(jaccard_join, "_tile_visits", counted_visits)
+    return visits
+
+
 @given(st.integers(0, 30), *[st.sets(st.integers(0, 40), max_size=6)] * 2)
 def test_two_sets_are_at_least_as_similar_as_the_lower_of_their_floors(size, changes, other_changes):
     centre = set(range(size))
@@ -37,24 +52,32 @@ def test_a_centre_holds_what_most_sets_have():
     assert majority_ngrams([hashes([1]), hashes([2])]).tolist() == []
 
 
-def test_a_crowd_is_compared_only_with_its_outliers(spark, monkeypatch):
+def test_a_crowd_is_compared_only_with_its_outliers(spark, visits):
     letter, notice = prose(1, 120), prose(2, 150)
     texts = [variant(letter, number, edits=1) for number in range(300)]
     texts += [variant(letter, 300 + number, edits=2) for number in range(5)]
     texts += [variant(notice, number, edits=1) for number in range(100)]
     texts += [*texts[295:310], " ".join(prose(3, 120))]
 
-    visits, plan_visits = [], jaccard_join._tile_visits
-
-    def counted_visits(*arguments):
-        planned = plan_visits(*arguments)
-        visits.append(planned.count())
-        return planned
-
-    monkeypatch.setattr(jaccard_join, "_tile_visits", counted_visits)
     found = by_id(jaccard_classes(documents(spark, texts), Similarity(block_size=8)))
 
     assert [found[number].n_links for number in range(len(texts))] == brute_force_links(texts)
     assert {(row.class_id, row.class_size) for row in found.values()} == {(0, 315), (305, 105), (420, 1)}
     # Comparing all blocks of a crowd with each other would take over 12,000 visits.
     assert visits[0] < 600
+
+
+def test_dropping_a_loose_crowd_compares_it_only_with_its_hub_and_outliers(spark, visits):
+    letter = prose(1, 120)
+    # With two edits, a variant is linked to the letter itself but to few of the other variants.
+    texts = [variant(letter, number, edits=2) for number in range(300)] + [" ".join(letter)]
+    linked_through_a_variant = variant(texts[3].split(), 1000, edits=2)
+    unlinked = variant(letter, 1001, edits=4)
+    texts += [linked_through_a_variant, unlinked]
+    assert brute_force_links(texts)[-3:] == [300, 1, 0]
+
+    kept = by_id(drop_near_copies(documents(spark, texts), Similarity(block_size=8)))
+
+    assert sorted(kept) == [0, 302]
+    # Comparing all blocks of the crowd with each other would take over 10,000 visits.
+    assert visits[0] < 2500
