@@ -1,13 +1,18 @@
 """Loading and merging the CSV lists of players and teams."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.functions.columns import named
 from tallyline.operators.football.rosters import (
     PLAYER_LIST,
     TEAM_LIST,
-    parse_list,
+    ListFormat,
+    split_records,
     starting_profiles,
+    typed_lines,
     with_all_columns,
 )
 from tallyline.operators.keyed import last_per_key
@@ -22,9 +27,8 @@ def load_player_profiles(spark: SparkSession, source: str, output: str) -> DataF
 
     Writes ``player_profiles``, ``player_ids`` with repeats kept, and ``bad_player_lines``.
     """
-    players, bad_lines = parse_list(read_table(spark, source, "roster_lines"), PLAYER_LIST)
-    set_aside(bad_lines, f"{output}/bad_player_lines")
-    profiles = publish(starting_profiles(players.drop("file_path")), f"{output}/player_profiles")
+    with _records(spark, source, PLAYER_LIST, f"{output}/bad_player_lines") as players:
+        profiles = publish(starting_profiles(players.drop("file_path")), f"{output}/player_profiles")
     publish(profiles.select("player_id"), f"{output}/player_ids")
     preview("Player profiles", profiles, with_schema=True)
     return profiles
@@ -35,9 +39,8 @@ def load_teams(spark: SparkSession, source: str, output: str) -> DataFrame:
 
     Writes ``teams`` and ``bad_team_lines``.
     """
-    records, bad_lines = parse_list(read_table(spark, source, "roster_lines"), TEAM_LIST)
-    set_aside(bad_lines, f"{output}/bad_team_lines")
-    teams = publish(records, f"{output}/teams")
+    with _records(spark, source, TEAM_LIST, f"{output}/bad_team_lines") as records:
+        teams = publish(records, f"{output}/teams")
     preview("Teams", teams)
     return teams
 
@@ -63,15 +66,26 @@ def merge_roster(spark: SparkSession, source: str, output: str) -> DataFrame:
     whether that changed them, and nobody is deleted. Rows remember both, so later runs can bring
     new players as well as new lists. Writes ``register`` and ``bad_player_lines``.
     """
-    records, bad_lines = parse_list(read_table(spark, source, "roster_lines"), PLAYER_LIST)
-    set_aside(bad_lines, f"{output}/bad_player_lines")
+    with _records(spark, source, PLAYER_LIST, f"{output}/bad_player_lines") as records:
+        return _update_register(read_table(spark, source, "players"), records, f"{output}/register")
+
+
+@contextmanager
+def _records(spark: SparkSession, source: str, layout: ListFormat, rejects: str) -> Iterator[DataFrame]:
+    """The records of one kind of list, from the same parse that sets its bad lines aside in ``rejects``."""
+    with cached(typed_lines(read_table(spark, source, "roster_lines"), layout)) as typed:
+        records, bad_lines = split_records(typed, layout)
+        set_aside(bad_lines, rejects)
+        yield records
+
 
+def _update_register(registered: DataFrame, records: DataFrame, path: str) -> DataFrame:
     values = f"struct({', '.join(PLAYER_LIST.cells)})"
-    players = read_table(spark, source, "players").selectExpr("player_id", f"{values} AS registered")
+    players = registered.selectExpr("player_id", f"{values} AS registered")
     deliveries = last_per_key(records, ["player_id"], ["line_id"])
     offered = players.join(deliveries.selectExpr("player_id", f"{values} AS delivered"), "player_id", "full")
 
-    register = KeyedTable(spark, f"{output}/register", ["player_id"], _merged(offered).schema)
+    register = KeyedTable(offered.sparkSession, path, ["player_id"], _merged(offered).schema)
     stored = register.read().selectExpr("player_id", "struct(registered, delivered) AS stored")
     latest = {name: f"coalesce({name}, stored.{name})" for name in ("registered", "delivered")}
     both = offered.join(stored, "player_id", "left").select("stored", *named(**latest))

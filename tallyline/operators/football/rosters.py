@@ -63,16 +63,21 @@ TEAM_LIST = ListFormat(
 
 
 def parse_list(lines: DataFrame, layout: ListFormat) -> tuple[DataFrame, DataFrame]:
-    """Split the lines of one kind of list into typed records and bad lines.
+    """Split the lines of one kind of list into typed records and bad lines; see :func:`typed_lines`."""
+    return split_records(typed_lines(lines, layout), layout)
+
+
+def typed_lines(lines: DataFrame, layout: ListFormat) -> DataFrame:
+    """The lines of one kind of list with their typed columns. The id is null unless a line is a record.
 
     Cells are matched to columns by the names in their list's header, and a column that it lacks
     is null. A list whose first line doesn't name the id and another usual column has the usual
     header. A record has as many cells as its header and an integer id; repeats are kept. Headers,
-    which may recur anywhere in a file, are in neither result.
+    which may recur anywhere in a file, are left out.
     """
     usual = f"array({', '.join(map(quoted, layout.names))})"
     is_header = f"array_contains({_NAMES}, 'id') AND size(array_intersect({_NAMES}, {usual})) > 1"
-    parsed = (
+    return (
         with_header(lines.where(layout.is_own_file))
         .selectExpr("*", f"({is_header}) IS TRUE AS has_header")
         .where(f"raw_line != {quoted(layout.header)} AND NOT (has_header AND raw_line = header.raw_line)")
@@ -80,8 +85,12 @@ def parse_list(lines: DataFrame, layout: ListFormat) -> tuple[DataFrame, DataFra
         .selectExpr(*lines.columns, "names", "if(array_size(cells) = size(names), cells, NULL) AS cells")
         .select(*lines.columns, *named(**_usual_columns(layout)))
     )
-    records = parsed.where(f"{layout.id_column} IS NOT NULL").drop("raw_line")
-    return records, parsed.where(f"{layout.id_column} IS NULL").select(*lines.columns)
+
+
+def split_records(typed: DataFrame, layout: ListFormat) -> tuple[DataFrame, DataFrame]:
+    """The records among ``typed`` lines, without their raw text, and the other lines as they came."""
+    records = typed.where(f"{layout.id_column} IS NOT NULL").drop("raw_line")
+    return records, typed.where(f"{layout.id_column} IS NULL").drop(*layout.cells)
 
 
 def with_all_columns(records: DataFrame, layout: ListFormat) -> DataFrame:
