@@ -2,7 +2,7 @@
 
 1. Documents with equal n-gram sets become one *node*, so a mass of copies costs nothing further.
 2. Nodes are shuffled on their band hashes. Those that share a *bucket* are candidates.
-3. Candidate pairs are never listed. A node's *home* is its lowest neighbour, and the nodes of a
+3. Candidate pairs are never listed. A node's *home* is the lowest node near it, and the nodes of a
    home move into *blocks* of bounded size. Two blocks that meet in a bucket form a *tile*.
 4. A task verifies a tile on the full n-gram sets, and returns one row per node: its number of
    links there, and the lowest node that they connect it to.
@@ -141,8 +141,7 @@ def _verified_links(
     entries = nodes.selectExpr("node", "explode(bands) AS bucket")
     buckets = entries.groupBy("bucket").agg(*named(lowest="min(node)", size="count(*)")).where("size > 1")
     members = materialize(lookup(entries, buckets.drop("size"), ["bucket"], "inner"))
-    homes = members.groupBy("node").agg(*named(home="min(lowest)"))
-    housed = materialize(homes.join(nodes.select("node", "key", "copies", "places"), "node"))
+    housed = materialize(_homes(members).join(nodes.select("node", "key", "copies", "places"), "node"))
     candidates = materialize(texts.dropDuplicates(["key"]).join(housed, "key").drop("key"))
 
     sizes = housed.groupBy("home").agg(*named(size="sum(places)"))
@@ -161,6 +160,16 @@ def _verified_links(
     )
 
 
+def _homes(members: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``home``: the lowest node at most two buckets away.
+
+    One step would split a crowd whose lowest node is an outlier, and its parts would be compared.
+    """
+    nearest = members.groupBy("node").agg(*named(home="min(lowest)"))
+    offered = members.join(nearest, "node").groupBy("bucket").agg(*named(home="min(home)"))
+    return lookup(members, offered, ["bucket"], "inner").groupBy("node").agg(*named(home="min(home)"))
+
+
 def _blocks(housed: DataFrame, block_size: int) -> DataFrame:
     """Each ``node`` with its ``core``, if any, and a ``block`` of nodes alike in home and core."""
     party = ["home", "core"]
