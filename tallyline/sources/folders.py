@@ -40,6 +40,13 @@ def create_file(spark: SparkSession, path: str, content: bytes = b"") -> str:
     return qualified(spark, path)
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes())
+
+
 def create_parquet(rows: DataFrame, path: str) -> None:
     """Write the new folder ``path``, which appears under that name only when it is complete."""
     spark = rows.sparkSession

@@ -7,6 +7,7 @@ changed, and changes are merged on reading. Nothing is ever deleted: :meth:`Tabl
 lists what a retention policy may remove. One job writes a table at a time.
 """
 
+import json
 import logging
 import re
 import uuid
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tallyline.functions.columns import named
 from tallyline.operators.keyed import last_per_key, lookup
-from tallyline.sources.folders import create_file, list_names
+from tallyline.sources.folders import create_file, list_names, read_file
 
 # The layers of one part of a partitioned table are merged when there are more than this.
 MAX_LAYERS = 8
@@ -28,6 +29,7 @@ PART_SECONDS = 600
 
 _PART = "_part"
 _PART_FOLDER = f"by_{_PART}="
+_PART_INDEX = "_parts.json"
 _BOOKKEEPING = (_PART, "_present", "_commit")
 
 
@@ -53,6 +55,13 @@ class Commit(NamedTuple):
         return ".".join([*self[:-1], *self.key])
 
 
+class Layer(NamedTuple):
+    """Where one write, stored in ``folder``, put the rows of one part."""
+
+    folder: str
+    paths: list[str]
+
+
 class Table:
     """Reads any stored table, and writes one that is replaced whole.
 
@@ -107,7 +116,7 @@ class Table:
     def folders(self) -> list[str]:
         """The folders that hold the present content."""
         if _PART in self.key:
-            return [layer for layers in self._layers.values() for layer in layers]
+            return sorted({layer.folder for layers in self._layers.values() for layer in layers})
         return [self._folder(commit) for commit in self._live()]
 
     def superseded(self) -> list[str]:
@@ -133,15 +142,18 @@ class Table:
         commit = Commit(f"{number:012d}", attempt, action, label or attempt, self.file_format, list(self.key))
         folder = self._folder(commit)
         # Partition folders are named after copies, so every file holds all of its columns.
-        copies = {f"by_{name}": name for name in ([_PART] if _PART in self.key else self.partition_by)}
+        copies = {f"by_{name}": name for name in self.partition_by}
         stamp = named(_commit=f"{number}L") if self.key else []
         stamped = rows.select("*", *stamp, *named(**copies))
         if self.file_format == "text":
             stamped = stamped.drop(*self.partition_by)
-        stamped.write.save(folder, self.file_format, partitionBy=list(copies))
+        if _PART in self.key:
+            self._save_parts(stamped, folder)
+        else:
+            stamped.write.save(folder, self.file_format, partitionBy=list(copies))
         if _PART in self.key and not self._commits:
-            # A partitioned write of no rows leaves no file, and so nothing to tell the columns by.
-            stamped.drop(*copies).limit(0).write.parquet(f"{self.path}/_columns/{attempt}")
+            # A partitioned write of no rows leaves no layer, and so nothing to tell the columns by.
+            stamped.limit(0).write.parquet(f"{self.path}/_columns/{attempt}")
         if groups is not None:
             groups.select("*", *stamp).write.parquet(f"{folder}/_replaced/groups")
         create_file(self.spark, f"{self.path}/_commits/{commit.marker}")
@@ -149,6 +161,20 @@ class Table:
         self.schema = self.schema or rows.drop(*_BOOKKEEPING).schema
         return commit
 
+    def _save_parts(self, rows: DataFrame, folder: str) -> None:
+        """Write files sorted by part, and an index of the parts in each.
+
+        Small parts share a file and a large one is split, so the number of files follows the
+        amount of data, not the number of parts or of the tasks that the rows come from.
+        """
+        # A stream's own session does not adapt partitions to their size; the union runs in the table's.
+        adopted = self.spark.createDataFrame([], rows.schema).limit(0).union(rows)
+        adopted.hint("rebalance", _PART).sortWithinPartitions(_PART).write.parquet(folder)
+        written = self.spark.read.schema(f"{_PART} bigint").parquet(folder)
+        part = f"coalesce({_PART}, raise_error('The part of a stored row must not be null.'))"
+        index = written.groupBy("_metadata.file_name").agg(*named(parts=f"collect_set({part})"))
+        create_file(self.spark, f"{folder}/{_PART_INDEX}", json.dumps(dict(index.collect())).encode())
+
     def _load(self, folders: list[str]) -> DataFrame:
         """The rows in ``folders``. In a table with a key, ``_commit`` says which write each is from."""
         schema = self.schema
@@ -189,20 +215,30 @@ class Table:
         return stamped.where("_commit >= coalesce(_replaced_by, 0)").drop("_replaced_by")
 
     @cached_property
-    def _layers(self) -> dict[int, list[str]]:
-        """For each part of a partitioned table, the folders that hold its present content."""
+    def _layers(self) -> dict[int, list[Layer]]:
+        """For each part of a partitioned table, the layers that hold its present content."""
         layers = defaultdict(list)
         for commit in self._live():
             self._stack(layers, commit)
         return layers
 
-    def _stack(self, layers: dict[int, list[str]], commit: Commit) -> None:
-        for name in list_names(self.spark, self._folder(commit)):
-            if name.startswith(_PART_FOLDER):
-                own = layers[int(name.removeprefix(_PART_FOLDER))]
-                if commit.action == "merge":
-                    own.clear()
-                own.append(f"{self._folder(commit)}/{name}")
+    def _stack(self, layers: dict[int, list[Layer]], commit: Commit) -> None:
+        folder, paths = self._folder(commit), defaultdict(list)
+        for name, parts in self._index(folder).items():
+            for part in parts:
+                paths[part].append(f"{folder}/{name}")
+        for part, own in paths.items():
+            if commit.action == "merge":
+                layers[part].clear()
+            layers[part].append(Layer(folder, own))
+
+    def _index(self, folder: str) -> dict[str, list[int]]:
+        """The parts in each entry of a write's folder. Older writes have a subfolder for each part."""
+        names = list_names(self.spark, folder)
+        if _PART_INDEX in names:
+            return json.loads(read_file(self.spark, f"{folder}/{_PART_INDEX}"))
+        subfolders = (name for name in names if name.startswith(_PART_FOLDER))
+        return {name: [int(name.removeprefix(_PART_FOLDER))] for name in subfolders}
 
     def _present_in(self, parts: Iterable[int], groups: DataFrame | None = None) -> DataFrame:
         """The present rows of ``parts``; with ``groups``, which has key columns, only theirs."""
@@ -210,11 +246,15 @@ class Table:
 
     def _merge_layers(self, parts: Iterable[int], groups: DataFrame | None = None) -> DataFrame:
         """The last version of each row. Dropped rows stay, so that an emptied part still has a layer."""
-        stacks = [self._layers[part] for part in parts if part in self._layers]
-        rows = self._load([layer for layers in stacks for layer in layers])
+        stored = [part for part in parts if part in self._layers]
+        layers = [layer for part in stored for layer in self._layers[part]]
+        rows = self._load(sorted({path for layer in layers for path in layer.paths}))
+        if 0 < len(stored) < len(self._layers):
+            rows = rows.where(f"{_PART} IN ({', '.join(f'{part}L' for part in stored)})")
         if groups is not None:
             rows = lookup(rows, groups, groups.columns, "left_semi")
-        if any(len(layers) > 1 for layers in stacks):
+        # A file that is read for one part may still hold old rows of another that was merged since.
+        if len({layer.folder for layer in layers}) > 1:
             rows = last_per_key(rows, self.key, ["_commit", "_present"]).select(*rows.columns)
         return rows
 
@@ -244,7 +284,7 @@ class PartitionedTable(KeyedTable):
 
     ``part`` is an integer expression of the key that puts related rows together, in parts of
     limited size. Each write adds a layer to the parts that it touches. Only those parts are ever
-    merged, and a read opens only the parts that it asks about.
+    merged, and a read opens only the files of the parts that it asks about.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema, part: str):

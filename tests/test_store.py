@@ -88,6 +88,39 @@ def test_a_part_that_loses_all_its_rows_is_merged_like_any_other(spark, tmp_path
     assert rows_of(table.read()) == [] and len(table.folders()) == 1
 
 
+def test_small_parts_share_files_and_are_still_read_and_merged_apart(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(store, "MAX_LAYERS", 1)
+    table = PartitionedTable(spark, str(tmp_path), ["key"], SCHEMA, "key div 4")
+    table.upsert(rows(*((key, "old") for key in range(200))).repartition(4))
+    assert len(table.read().inputFiles()) == 1
+    table.upsert(rows((0, "new")), instead_of=rows((1, None)))
+    expected = [(0, "new"), *((key, "old") for key in range(2, 200))]
+    assert rows_of(table.read()) == rows_of(Table(spark, str(tmp_path)).read()) == expected
+    asked = rows((0, None), (1, None), (9, None))
+    assert rows_of(table.sharing(asked, ["key"])) == [(0, "new"), (9, "old")]
+
+
+def test_a_table_with_a_folder_for_each_part_can_be_continued(spark, tmp_path, rows, monkeypatch):
+    def save_in_folders(_, stamped, folder):
+        stamped.selectExpr("*", "_part AS by__part").write.parquet(folder, partitionBy="by__part")
+
+    def opened():
+        return PartitionedTable(spark, str(tmp_path), ["key"], SCHEMA, "key div 10")
+
+    with monkeypatch.context() as earlier:
+        earlier.setattr(Table, "_save_parts", save_in_folders)
+        opened().upsert(rows((1, "a"), (2, "a"), (50, "a")))
+    opened().upsert(rows((2, "b")))
+    assert rows_of(opened().read()) == [(1, "a"), (2, "b"), (50, "a")]
+
+
+def test_a_row_without_a_part_is_refused(spark, tmp_path, rows):
+    table = PartitionedTable(spark, str(tmp_path), ["key"], SCHEMA, "key")
+    with pytest.raises(PySparkException, match="must not be null"):
+        table.upsert(rows((1, "a"), (None, "a")))
+    assert Table(spark, str(tmp_path)).labels == []
+
+
 def test_a_table_can_be_compacted_without_knowing_its_key(spark, tmp_path, rows):
     KeyedTable(spark, str(tmp_path), ["key"]).upsert(rows((1, "a"), (2, "a")))
     Table(spark, str(tmp_path)).compact()

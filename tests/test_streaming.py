@@ -248,6 +248,27 @@ def test_the_files_that_a_batch_reads_stop_growing(spark, tmp_path, monkeypatch)
         assert len(batches) == 7 and 0 < max(batches[5:]) <= max(batches[:5]), (name, batches)
 
 
+def stored_files(stream, name):
+    return len(Table(stream.spark, stream.path(name)).read().inputFiles())
+
+
+def test_the_latencies_of_many_short_runs_are_stored_in_few_files(stream):
+    runs = range(0, 4000, 100)
+    receipts = [samples.received(0, task, run=run) for run in runs for task in ("0_M0", "0_M1")]
+    add_rows(stream.source, "worker_log", receipts + [samples.finished(2, "0_M0", run=run) for run in runs])
+    assert rows_of(workers.worker_latency(stream)) == [(run, 1, 1, 1, 2, 2) for run in runs]
+    assert stored_files(stream, "task_times") == stored_files(stream, "latency_subtotals") == 1
+
+
+def test_a_large_part_of_a_streaming_aggregate_is_written_by_several_tasks(spark, stream):
+    send(stream, *[feed_line("{}")] * 5000)
+    counts = stream.follow("feed_lines").groupBy("line_id").count()
+    table = stream.state("counts", ["line_id"], counts.schema, "line_id div 10000")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        stream.maintain(table, counts)
+    assert table.read().count() == 5000 and stored_files(stream, "counts") > 1
+
+
 def test_lines_from_a_socket_get_ids_before_a_job_sees_them(spark, stream, monkeypatch):
     # Rows of the socket source's shape come from a file instead, so nothing connects.
     shape = spark.readStream.load(format="socket", host="feed.invalid", port=9, includeTimestamp=True).schema
