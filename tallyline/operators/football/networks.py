@@ -18,7 +18,7 @@ def passing_influence(events: DataFrame) -> DataFrame:
     links = (
         completed_passes(events)
         .groupBy(*named(source="passer", target="receiver"))
-        .agg(*named(weight="count(*)"))
+        .agg(*named(weight="count(*)", community="min(team_id)"))
     )
     return page_rank(links).selectExpr(
         "node AS player_id",

@@ -77,7 +77,7 @@ def _pieces(events: DataFrame) -> DataFrame:
 
 
 def completed_passes(events: DataFrame) -> DataFrame:
-    """One row per accurate pass that reached a team mate: ``match_id``, ``passer``, ``receiver``.
+    """One row per accurate pass to a team mate: ``match_id``, ``passer``, ``receiver``, ``team_id``.
 
     The receiver is the player of the match's next event. Both must be identified.
     """
@@ -92,5 +92,5 @@ def completed_passes(events: DataFrame) -> DataFrame:
     return (
         with_previous(touches, ["match_id"], "event_seq", ["team_id", "passer"])
         .where("previous.team_id = team_id AND previous.passer != player_id")
-        .selectExpr("match_id", "previous.passer", "player_id AS receiver")
+        .selectExpr("match_id", "previous.passer", "player_id AS receiver", "team_id")
     )

@@ -14,10 +14,9 @@ from tallyline.operators.keyed import lookup
 from tallyline.sources.scratch import cached, materialize
 
 STEPS_PER_SWEEP = 12
-STEPS_PER_WRITE = 4
 MAX_SWEEPS = 500
 
-# The links of a hub are cut into pieces of about this size, which are dealt to different tasks.
+# The links of a hub or a community are cut into pieces of about this size, dealt to different tasks.
 LINKS_PER_PIECE = 50_000
 LINKS_PER_TASK = 2_000_000
 
@@ -27,7 +26,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
 
     ``tolerance`` bounds every node's relative error. A node without outgoing links shares its
     rank evenly, just as the damping does, so the shape of the solution is the same without that
-    flow, and scaling to the mean restores it.
+    flow, and scaling to the mean restores it. Links may name a ``community``; see :func:`equilibrium`.
     """
     links = materialize(links)
     nodes = materialize(
@@ -36,7 +35,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
         .agg(*named(weight_out="sum(given)", weight_in="sum(taken)"))
     )
     shares = lookup(links, nodes.withColumnRenamed("node", "source"), ["source"]).selectExpr(
-        "source", "target", f"{damping}D * weight / weight_out AS weight"
+        "source", "target", f"{damping}D * weight / weight_out AS weight", *_optional(links, "community")
     )
     # The residual bounds the relative error of every value, and so once more that of their mean.
     values = equilibrium(nodes.selectExpr("node", "1D AS base", "2D AS sensitivity"), shares, tolerance)
@@ -55,13 +54,17 @@ def equilibrium(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFra
     the links a few times and then takes the combination of those steps that leaves the least
     residual (restarted GMRES; Saad and Schultz, 1986). Should that stall, plain steps take over
     until there is progress again.
+
+    ``links`` may have a ``community``, any label that links among the same nodes tend to share.
+    Those lie in one task and are summed there, so a step shuffles about one row per node instead
+    of one per link. The solution does not depend on it.
     """
-    links = materialize(links.selectExpr("source AS node", "target", "weight"))
-    sizes = links.groupBy("node").agg(*named(pieces=f"ceil(count(*) / {LINKS_PER_PIECE})"))
-    hubs = materialize(sizes.where("pieces > 1"))
-    state = _with_pieces(nodes.selectExpr("node", "sensitivity", "0D AS value", "base AS r0"), hubs, "node")
+    columns = ("source AS node", "target", "weight", *_optional(links, "community"))
+    links = materialize(links.selectExpr(*columns))
+    places = materialize(_places(links))
+    state = _placed(nodes.selectExpr("node", "sensitivity", "0D AS value", "base AS r0"), places, "node")
     smallest = float("inf")
-    with cached(_laid_out(links, hubs)) as layout:
+    with cached(_laid_out(links, places)) as layout:
         for _ in range(MAX_SWEEPS):
             error, size = state.selectExpr("max(abs(r0) * sensitivity)", "sum(r0 * r0)").first()
             if error is None or error <= tolerance:
@@ -73,49 +76,78 @@ def equilibrium(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFra
     raise RuntimeError(f"No equilibrium within {MAX_SWEEPS} sweeps; the error is still {error}.")
 
 
-def _with_pieces(rows: DataFrame, hubs: DataFrame, node: str) -> DataFrame:
-    """Add the number of ``pieces`` that the outgoing links of the column ``node`` are cut into."""
-    return lookup(rows, hubs.withColumnRenamed("node", node), [node]).fillna({"pieces": 1})
+def _optional(rows: DataFrame, column: str) -> list[str]:
+    return [column] if column in rows.columns else []
+
+
+def _task_count(links: DataFrame) -> int:
+    # Spark does not take a single partition for one that is laid out by the join's key.
+    return 2 + links.count() // LINKS_PER_TASK
+
+
+def _places(links: DataFrame) -> DataFrame:
+    """The ``pieces`` of each hub; with communities, those of every source and its ``home`` task."""
+    pieces = f"ceil(count(*) / {LINKS_PER_PIECE})"
+    if "community" not in links.columns:
+        return links.groupBy("node").agg(*named(pieces=pieces)).where("pieces > 1")
+    own = named(pieces=pieces, link_count="count(*)", community="max_by(community, weight)")
+    members = materialize(links.groupBy("node").agg(*own))
+    sizes = members.groupBy("community").agg(*named(shares=f"ceil(sum(link_count) / {LINKS_PER_PIECE})"))
+    home = f"pmod(hash(community) + pmod(xxhash64(node), shares), {_task_count(links)})"
+    return lookup(members, sizes, ["community"]).selectExpr("node", "pieces", f"{home} AS home")
+
 
+def _placed(rows: DataFrame, places: DataFrame, node: str) -> DataFrame:
+    """Add where the outgoing links of the column ``node`` lie: in how many ``pieces``, and their home."""
+    return lookup(rows, places.withColumnRenamed("node", node), [node]).fillna({"pieces": 1})
 
-def _laid_out(links: DataFrame, hubs: DataFrame) -> DataFrame:
-    """The links, partitioned and sorted by ``node`` and ``piece`` so that no step has to move them.
 
-    Each knows the ``pieces`` of its target, which tells the next step where to send what arrives.
+def _first_piece(rows: DataFrame, tasks: int) -> str:
+    """A node's pieces are numbered on from its home task, and a piece's number picks its task."""
+    return "home" if "home" in rows.columns else f"pmod(xxhash64(node), {tasks})"
+
+
+def _laid_out(links: DataFrame, places: DataFrame) -> DataFrame:
+    """The links, partitioned by ``piece`` and sorted by ``node`` so that no step has to move them.
+
+    Each knows the place of its target, which tells the next step where to send what arrives.
     """
-    cut = _with_pieces(links, hubs, "node").selectExpr(
-        "node", "pmod(xxhash64(target), pieces) AS piece", "target", "weight"
-    )
-    # Spark does not take a single partition for one that is hashed by the join's key.
-    tasks = 2 + links.count() // LINKS_PER_TASK
-    placed = _with_pieces(cut, hubs, "target").repartition(tasks, "node", "piece")
-    return placed.sortWithinPartitions("node", "piece")
+    tasks = _task_count(links)
+    piece = f"int({_first_piece(places, tasks)} + pmod(xxhash64(target), pieces)) AS piece"
+    cut = _placed(links, places, "node").selectExpr("node", piece, "target", "weight")
+    dealt = _placed(cut, places, "target").repartitionById(tasks, "piece")
+    return dealt.sortWithinPartitions("node", "piece")
 
 
 def _flow_along(residual: DataFrame, layout: DataFrame) -> DataFrame:
-    offered = residual.selectExpr("node", "flow", "explode(sequence(0L, pieces - 1)) AS piece")
+    tasks = layout.rdd.getNumPartitions()
+    offered = (
+        residual.selectExpr("*", "explode(sequence(0L, pieces - 1)) AS nth")
+        .selectExpr("node", "flow", f"int({_first_piece(residual, tasks)} + nth) AS piece")
+        .where("piece IS NOT NULL")
+        .repartitionById(tasks, "piece")
+    )
+    place = {name: f"max({name})" for name in ("pieces", *_optional(layout, "home"))}
     return (
-        layout.join(offered, ["node", "piece"])
+        layout.join(offered.hint("merge"), ["node", "piece"])
         .groupBy(*named(node="target"))
-        .agg(*named(flow="sum(weight * flow)", pieces="max(pieces)"))
+        .agg(*named(flow="sum(weight * flow)", **place))
     )
 
 
 def _push_residual(state: DataFrame, layout: DataFrame) -> DataFrame:
     """Add ``r1``, ``r2`` and so on: the residual ``r0`` after that many steps along the links."""
-    residual = state.selectExpr("node", "pieces", "r0 AS flow")
-    pending, written = [], []
+    residual, written = state.withColumnRenamed("r0", "flow"), []
     steps = range(1, STEPS_PER_SWEEP + 1)
     for step in steps:
-        residual = _flow_along(residual, layout).selectExpr("*", f"{step} AS step")
-        pending.append(residual)
-        if step % STEPS_PER_WRITE == 0:
-            written.append(materialize(reduce(DataFrame.union, pending)))
-            residual, pending = written[-1].where(f"step = {step}"), []
+        # A step has two readers, the next step and the sums below, and Spark would run it for each.
+        residual = materialize(_flow_along(residual, layout))
+        written.append(residual.selectExpr("node", "flow", f"{step} AS step"))
 
     columns = {f"r{step}": f"sum(if(step = {step}, flow, 0D))" for step in steps}
-    flows = reduce(DataFrame.union, written + pending).groupBy("node").agg(*named(**columns))
-    return materialize(state.join(flows, "node", "left").fillna(0.0))
+    # No task holds two steps of a node, so summing ahead of the shuffle would only widen the rows.
+    flows = reduce(DataFrame.union, written).repartition("node").groupBy("node").agg(*named(**columns))
+    return materialize(state.join(flows, "node", "left").fillna(0.0, list(columns)))
 
 
 def _best_mix(steps: DataFrame) -> np.ndarray:
@@ -133,7 +165,7 @@ def _advance(steps: DataFrame, mix: np.ndarray) -> DataFrame:
     gain = " + ".join(f"{share} * r{i}" for i, share in enumerate(shares))
     relief = " + ".join(f"{share} * (r{i} - r{i + 1})" for i, share in enumerate(shares))
     moved = named(value=f"value + {gain}", r0=f"r0 - ({relief})")
-    return steps.select("node", "pieces", "sensitivity", *moved)
+    return steps.select("node", "pieces", *_optional(steps, "home"), "sensitivity", *moved)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -78,6 +78,41 @@ def test_a_step_leaves_the_links_in_place_and_a_hub_spread_over_tasks(spark):
         assert sorted(arrived.collect()) == [(0, 2.0, 50), *((node, 2.0, 1) for node in range(1, 1000))]
 
 
+def test_a_sweep_goes_over_the_links_once_for_each_step(spark, monkeypatch):
+    passes, write = [], graphs.materialize
+
+    def counted_write(rows):
+        passes.append(rows._jdf.queryExecution().optimizedPlan().toString().count("InMemoryRelation"))
+        return write(rows)
+
+    monkeypatch.setattr(graphs, "materialize", counted_write)
+    links = spark.range(2).selectExpr("id AS node", "1 - id AS target", "0.5D AS weight")
+    places = links.selectExpr("node", "1L AS pieces")
+    with cached(graphs._laid_out(links, places)) as layout:
+        steps = graphs._push_residual(places.selectExpr("*", "1D AS r0"), layout)
+    assert rows_of(steps, "node", "r1", "r12") == [(node, 0.5, 0.5**12) for node in range(2)]
+    assert sum(passes) == graphs.STEPS_PER_SWEEP
+
+
+def test_a_small_community_lies_in_one_task_and_a_large_one_in_many(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "LINKS_PER_PIECE", 50)
+    monkeypatch.setattr(graphs, "LINKS_PER_TASK", 200)
+    small = [(node, other, 1.0, node % 20) for node in range(100) for other in range(node % 20, 100, 20)]
+    large = [(node, -1, 1.0, None) for node in range(100, 400)]
+    links = spark.createDataFrame(small + large, "node bigint, target bigint, weight double, community int")
+    layout = graphs._laid_out(links, graphs._places(links))
+    senders = layout.selectExpr("target", "spark_partition_id()").distinct().groupBy("target").count()
+    assert rows_of(senders) == [(-1, 6), *((node, 1) for node in range(100))]
+
+
+def test_communities_that_do_not_fit_the_links_change_no_rank(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "LINKS_PER_PIECE", 2)
+    links = [*((0, node, node) for node in range(1, 9)), (1, 2, 1), (2, 0, 1), (9, 0, 4)]
+    frame = spark.createDataFrame(links, "source bigint, target bigint, weight bigint")
+    labelled = frame.selectExpr("*", "nullif(target % 3, 0) AS community")
+    assert_same_rows(rows_of(page_rank(labelled)), solved_ranks(links), 1e-8)
+
+
 def test_opponent_adjusted_strength(spark, folder):
     _, margins = run_sql(folder, rating_sql.MATCH_MARGINS)
     result = rows_of(rating.opponent_adjusted_strength(spark, folder))
