@@ -260,6 +260,20 @@ def test_the_latencies_of_many_short_runs_are_stored_in_few_files(stream):
     assert stored_files(stream, "task_times") == stored_files(stream, "latency_subtotals") == 1
 
 
+def test_the_scores_of_many_matches_are_stored_in_few_files_and_ranked_again(stream):
+    played = range(0, 40_000, 1000)
+    add_rows(stream.source, "players", [{"player_id": player} for player in range(1, 5)])
+    passes = [feed_event(8, matchId=match, playerId=player) for match in played for player in range(1, 5)]
+    send(stream, *map(feed_line, passes))
+    matches.top_players(stream)
+    assert stored_files(stream, "match_performances") == 1
+
+    send(stream, feed_line(feed_event(8, 1801, matchId=0, playerId=4)), first_id=1000)
+    best = {match: (1, 2, 3) for match in played} | {0: (4, 1, 2)}
+    expected = [(match, *placed) for match in played for placed in enumerate(best[match], 1)]
+    assert rows_of(matches.top_players(stream), "match_id", "place", "player_id") == expected
+
+
 def test_a_large_part_of_a_streaming_aggregate_is_written_by_several_tasks(spark, stream):
     send(stream, *[feed_line("{}")] * 5000)
     counts = stream.follow("feed_lines").groupBy("line_id").count()
