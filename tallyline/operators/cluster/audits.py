@@ -31,7 +31,7 @@ from tallyline.operators.cluster.progress import (
 )
 from tallyline.operators.cluster.requests import validate_requests
 from tallyline.operators.cluster.slots import as_load_changes, with_occupancy
-from tallyline.operators.keyed import last_per_key
+from tallyline.operators.keyed import last_per_key, lookup, shuffled_once
 from tallyline.operators.ordered import as_of
 from tallyline.sources.scratch import materialize
 
@@ -152,6 +152,8 @@ def lost_tasks(signals: DataFrame, patience_s: int = LOST_AFTER_SECONDS) -> Data
     If any receipt or finish lies in a dispatch's period, the last one before its end does, so
     a task that is sent many times is never paired with all of its replies.
     """
+    in_doubt = lookup(signals, _tasks_in_doubt(signals, patience_s), WORKER_TASK, "left_semi")
+    signals = shuffled_once(in_doubt.select(*WORKER_TASK, "kind", "ts").distinct(), [*WORKER_TASK, "ts"])
     dispatches = (
         signals.where(f"kind = '{DISPATCH}'")
         .selectExpr(*WORKER_TASK, "ts AS sent_at", f"{shifted('ts', patience_s)} AS due_at")
@@ -169,3 +171,20 @@ def lost_tasks(signals: DataFrame, patience_s: int = LOST_AFTER_SECONDS) -> Data
         .where(f"(finished_at >= {since}) IS NOT TRUE")
         .selectExpr(*dispatches.columns, f"(received_at >= {since}) IS TRUE AS was_received")
     )
+
+
+def _tasks_in_doubt(signals: DataFrame, patience_s: int) -> DataFrame:
+    """The dispatched tasks, less those whose last finish lies in the period of all their dispatches."""
+    sent_at = f"if(kind = '{DISPATCH}', ts, NULL)"
+    times = named(
+        first_sent=f"min({sent_at})",
+        last_sent=f"max({sent_at})",
+        last_finish=f"max(if(kind = '{FINISHED}', ts, NULL))",
+    )
+    start, end = shifted("last_sent", -CLOCK_SLACK_SECONDS), shifted("first_sent", patience_s)
+    return (
+        signals.groupBy(*WORKER_TASK)
+        .agg(*times)
+        .where(f"first_sent IS NOT NULL AND (last_finish BETWEEN {start} AND {end}) IS NOT TRUE")
+        .select(*WORKER_TASK)
+    )

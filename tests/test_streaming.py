@@ -274,6 +274,19 @@ def test_the_scores_of_many_matches_are_stored_in_few_files_and_ranked_again(str
     assert rows_of(matches.top_players(stream), "match_id", "place", "player_id") == expected
 
 
+def test_the_alerts_of_many_runs_are_stored_in_few_files_and_follow_each_dispatch(stream):
+    runs = range(0, 4000, 100)
+    sent = {"0_M0": [10], "0_M1": [10], "0_M2": [10, 11], "0_M3": [10, 12], "0_M4": [10, 11], "0_M5": [10]}
+    done = {"0_M0": [9], "0_M1": [40], "0_M2": [10], "0_M3": [10], "0_M4": [41], "0_M5": [20, 99]}
+    for log, line, times in (("master_log", samples.dispatch, sent), ("worker_log", samples.finished, done)):
+        lines = [line(second, task, run=run) for run in runs for task in times for second in times[task]]
+        add_rows(stream.source, log, lines)
+    lost = [("0_M3", at(12)), ("0_M4", at(10))]
+    alerts = workers.lost_task_alerts(stream)
+    assert rows_of(alerts, "run_id", "task_id", "sent_at") == [(run, *one) for run in runs for one in lost]
+    assert stored_files(stream, "task_signals") == stored_files(stream, "alerts") == 1
+
+
 def test_a_large_part_of_a_streaming_aggregate_is_written_by_several_tasks(spark, stream):
     send(stream, *[feed_line("{}")] * 5000)
     counts = stream.follow("feed_lines").groupBy("line_id").count()
