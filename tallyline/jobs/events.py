@@ -39,21 +39,24 @@ def merge_feed_events(spark: SparkSession, source: str, output: str) -> DataFram
     schema = archived.selectExpr("*", f"{_MERGE_ACTION} AS merge_action").schema
     events = KeyedTable(spark, f"{output}/events", ["record_id"], schema)
     with cached(live):
-        set_aside(archived.union(live).where("record_id IS NULL"), f"{output}/events_without_id")
-        for offered in (archived, live):
-            events.upsert(_newer(offered.where("record_id IS NOT NULL"), events.read()))
+        offered = archived.union(live)
+        set_aside(offered.where("record_id IS NULL"), f"{output}/events_without_id")
+        events.upsert(_newer(offered.where("record_id IS NOT NULL"), events.read()))
     return events.read()
 
 
 def _newer(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The merged rows of those ids for which ``offered`` has a later line or archive row."""
+    """The merged rows of those ids for which ``offered`` has a later line or archive row.
+
+    A stored row wins a tie, so a line delivered again under the same number changes no values.
+    """
     origin = "struct(line_id, event_seq)"
     both = offered.selectExpr("*", "false AS is_stored").union(stored.selectExpr(*offered.columns, "true"))
     return (
         both.groupBy("record_id")
         .agg(
             *named(
-                winner=f"max_by(struct({', '.join(_VALUES)}), {origin})",
+                winner=f"max_by(struct({', '.join(_VALUES)}), struct(line_id, event_seq, is_stored))",
                 known=f"max(if(is_stored, {origin}, NULL))",
                 line_id="max(line_id)",
                 event_seq="max(event_seq)",
