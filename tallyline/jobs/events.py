Read the archive once in feed_event_merge

Symptom: feed_event_merge scanned the whole archive twice and cached the parsed feed, because events without an id were set aside in a pass of their own.
Evidence: With 3,859,289 archived events and 919,682 feed lines it read 13,376,649 rows; one of the two archive scans only served to set aside 2,830 events from both sources.
Fix: Events without an id pass through the merge as groups of one, and the upsert writes them apart from the table, so the cache is not needed. Stored rows are joined after the grouping, so the new key column does not widen the sorted rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1002 -> 848 s, shuffle 6.88 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 1.60 GB, longest task 17 -> 25 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 5348 -> 3519 s, shuffle 41.43 -> 17.59 GB, spill 16.03 -> 0.00 GB, read 26.67 -> 10.36 GB, longest task 44 -> 39 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 909 -> 782 s, shuffle 6.84 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 1.61 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.functions.columns import named
 from tallyline.operators.football.feed import EVENT_FIELDS, encode_events, feed_events
 from tallyline.sources.files import write_feed_files
-from tallyline.sources.scratch import cached
 from tallyline.sources.store import KeyedTable, publish, set_aside
 from tallyline.sources.tables import read_table, read_tables
 
 _VALUES = [name for name in (*EVENT_FIELDS, "ts") if name != "record_id"]
+_EVENT = f"struct({', '.join(_VALUES)})"
 _MERGE_ACTION = "if(line_id IS NULL, 'kept', if(event_seq IS NULL, 'inserted', 'updated'))"
 
 
@@ -38,30 +38,45 @@ def merge_feed_events(spark: SparkSession, source: str, output: str) -> DataFram
     live = feed_events(lines).selectExpr("record_id", *_VALUES, "line_id", "bigint(NULL) AS event_seq")
     schema = archived.selectExpr("*", f"{_MERGE_ACTION} AS merge_action").schema
     events = KeyedTable(spark, f"{output}/events", ["record_id"], schema)
-    with cached(live):
-        offered = archived.union(live)
-        set_aside(offered.where("record_id IS NULL"), f"{output}/events_without_id")
-        events.upsert(_newer(offered.where("record_id IS NOT NULL"), events.read()))
+    events.upsert(_newer(_latest(archived.union(live)), events.read()), unless="lacks_id")
+    set_aside(events.left_out().drop("merge_action"), f"{output}/events_without_id")
     return events.read()
 
 
-def _newer(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The merged rows of those ids for which ``offered`` has a later line or archive row.
+def _latest(offered: DataFrame) -> DataFrame:
+    """The winning values of each id, with its highest ``line_id`` and ``event_seq``.
+
+    An event without an id is a group of its own, so it needs no second pass over the input and
+    makes no hot key. ``lacks_id`` leads the key, which is the order that the write needs.
+    """
+    key = named(lacks_id="record_id IS NULL", event_key="coalesce(record_id, monotonically_increasing_id())")
+    return offered.groupBy(*key).agg(
+        *named(
+            winner=f"max_by({_EVENT}, struct(line_id, event_seq))",
+            line_id="max(line_id)",
+            event_seq="max(event_seq)",
+        )
+    )
+
+
+def _newer(latest: DataFrame, stored: DataFrame) -> DataFrame:
+    """The merged rows of those events that are not stored or have a later line or archive row.
 
     A stored row wins a tie, so a line delivered again under the same number changes no values.
     """
-    origin = "struct(line_id, event_seq)"
-    both = offered.selectExpr("*", "false AS is_stored").union(stored.selectExpr(*offered.columns, "true"))
+    # Joining by the whole key of the grouping saves shuffling and sorting its result again.
+    key = named(lacks_id="record_id IS NULL", event_key="record_id")
+    known = stored.select(*key, *named(known=_EVENT, known_line="line_id", known_seq="event_seq"))
+    merged = named(
+        record_id="if(lacks_id, NULL, event_key)",
+        winner="if(known_line = greatest(line_id, known_line), known, winner)",
+        line_id="greatest(line_id, known_line)",
+        event_seq="greatest(event_seq, known_seq)",
+    )
+    action = f"{_MERGE_ACTION} AS merge_action"
     return (
-        both.groupBy("record_id")
-        .agg(
-            *named(
-                winner=f"max_by(struct({', '.join(_VALUES)}), struct(line_id, event_seq, is_stored))",
-                known=f"max(if(is_stored, {origin}, NULL))",
-                line_id="max(line_id)",
-                event_seq="max(event_seq)",
-            )
-        )
-        .where(f"NOT known <=> {origin}")
-        .selectExpr("record_id", "winner.*", "line_id", "event_seq", f"{_MERGE_ACTION} AS merge_action")
+        latest.join(known, ["lacks_id", "event_key"], "left")
+        .select("lacks_id", "known", "known_line", "known_seq", *merged)
+        .where("known IS NULL OR NOT (line_id <=> known_line AND event_seq <=> known_seq)")
+        .selectExpr("lacks_id", "record_id", "winner.*", "line_id", "event_seq", action)
     )

@@ -47,6 +47,14 @@ def read_file(spark: SparkSession, path: str) -> bytes:
         return bytes(file.readAllBytes())
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder the new path ``target`` on the same file system."""
+    file_system, location = locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(locate(spark, path)[1], location):
+        raise OSError(f"{path} could not be renamed to {target}.")
+
+
 def create_parquet(rows: DataFrame, path: str) -> None:
     """Write the new folder ``path``, which appears under that name only when it is complete."""
     spark = rows.sparkSession

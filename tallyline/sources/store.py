@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tallyline.functions.columns import named
 from tallyline.operators.keyed import last_per_key, lookup
-from tallyline.sources.folders import create_file, list_names, read_file
+from tallyline.sources.folders import create_file, exists, list_names, move, read_file
 
 # The layers of one part of a partitioned table are merged when there are more than this.
 MAX_LAYERS = 8
@@ -30,6 +30,7 @@ PART_SECONDS = 600
 _PART = "_part"
 _PART_FOLDER = f"by_{_PART}="
 _PART_INDEX = "_parts.json"
+_LEFT_OUT = "_left_out/rows"
 _BOOKKEEPING = (_PART, "_present", "_commit")
 
 
@@ -131,7 +132,12 @@ class Table:
         return self._commits[max(whole, default=0) :]
 
     def _write(
-        self, action: str, rows: DataFrame, label: str | None, groups: DataFrame | None = None
+        self,
+        action: str,
+        rows: DataFrame,
+        label: str | None,
+        groups: DataFrame | None = None,
+        unless: str | None = None,
     ) -> Commit | None:
         if label in self.labels:
             return None
@@ -149,6 +155,9 @@ class Table:
             stamped = stamped.drop(*self.partition_by)
         if _PART in self.key:
             self._save_parts(stamped, folder)
+        elif unless:
+            self._save_apart(stamped, folder, unless)
+            rows = rows.drop(unless)
         else:
             stamped.write.save(folder, self.file_format, partitionBy=list(copies))
         if _PART in self.key and not self._commits:
@@ -175,6 +184,16 @@ class Table:
         index = written.groupBy("_metadata.file_name").agg(*named(parts=f"collect_set({part})"))
         create_file(self.spark, f"{folder}/{_PART_INDEX}", json.dumps(dict(index.collect())).encode())
 
+    def _save_apart(self, rows: DataFrame, folder: str, unless: str) -> None:
+        """Write all rows in one pass, and put those marked ``unless`` where readers don't look."""
+        rows.write.parquet(folder, partitionBy=unless)
+        kept, left_out = f"{folder}/{unless}=false", f"{folder}/{unless}=true"
+        for path in (kept, left_out):
+            # A partition of no rows gets no file, and so nothing to tell the columns by.
+            if not exists(self.spark, path):
+                rows.drop(unless).limit(0).write.parquet(path)
+        move(self.spark, left_out, f"{folder}/{_LEFT_OUT}")
+
     def _load(self, folders: list[str]) -> DataFrame:
         """The rows in ``folders``. In a table with a key, ``_commit`` says which write each is from."""
         schema = self.schema
@@ -274,9 +293,17 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema)
         self.key = list(key)
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Update or insert ``rows``, which hold each key at most once."""
-        self._write("upsert", rows, label)
+    def upsert(self, rows: DataFrame, label: str | None = None, *, unless: str | None = None) -> None:
+        """Update or insert ``rows``, which hold each key at most once.
+
+        Rows whose boolean column ``unless`` is true may have any key and stay out of the table.
+        The same write keeps them for :meth:`left_out`, so that ``rows`` are computed only once.
+        """
+        self._write("upsert", rows, label, unless=unless)
+
+    def left_out(self) -> DataFrame:
+        """The rows that the last write, an upsert with ``unless``, kept out of the table."""
+        return self._load([f"{self._folder(self._commits[-1])}/{_LEFT_OUT}"]).drop(*_BOOKKEEPING)
 
 
 class PartitionedTable(KeyedTable):

@@ -122,6 +122,54 @@ def test_merging_the_feed_again_changes_no_event(spark, tables, output, stored):
     assert stored("events_without_id", "event_code") == [(1,), (8,)]
 
 
+def test_every_event_without_an_id_is_set_aside_as_it_came(spark, tables, output, stored):
+    archived = [samples.event(code, 302, record_id=None, event_seq=1) for code in (1, 1, 2)]
+    line = {**samples.feed_line(samples.feed_event(8, id=None)), "line_id": 1}
+    numbered = [samples.event(3, record_id=record, event_seq=record + 2) for record in (0, 1)]
+    source = tables(match_events=archived + numbered, feed_lines=[line, line, {"raw_line": None}])
+    expected = [(1, None, 1), (1, None, 1), (2, None, 1), (8, 1, None), (8, 1, None)]
+    for _ in range(2):
+        assert rows_of(events.merge_feed_events(spark, source, output), "record_id") == [(0,), (1,)]
+        assert stored("events_without_id", "event_code", "line_id", "event_seq") == expected
+    columns = read_table(spark, source, "match_events").columns[1:]
+    assert Table(spark, f"{output}/events_without_id").read().columns == [*columns, "line_id", "event_seq"]
+    assert stored("events_without_id", *columns)[:3] == rows_of(
+        read_table(spark, source, "match_events").where("record_id IS NULL"), *columns
+    )
+    assert last_write(spark, f"{output}/events") == []
+
+    assert rows_of(events.merge_feed_events(spark, tables(), output), "record_id") == [(0,), (1,)]
+    assert stored("events_without_id") == []
+
+
+def test_only_a_later_line_or_archive_row_changes_a_stored_event(spark, tables, output):
+    def merge(code, archived, lines):
+        source = tables(
+            match_events=[samples.event(code, record_id=record, event_seq=seq) for record, seq in archived],
+            feed_lines=[
+                {**samples.feed_line(samples.feed_event(code, id=record)), "line_id": line}
+                for record, line in lines
+            ],
+        )
+        merged = events.merge_feed_events(spark, source, output)
+        return rows_of(merged, "record_id", "event_code", "line_id", "event_seq", "merge_action")
+
+    merge(1, archived=[(1, 10), (2, 20), (3, 30), (8, 80)], lines=[(4, 40), (5, 50), (6, 60), (7, 70)])
+    archived = [(1, 10), (2, 19), (2, 21), (4, 41), (5, 51), (8, 79)]
+    assert merge(2, archived, lines=[(3, 1), (5, 50), (6, 61), (6, 59), (7, 69), (9, 90)]) == [
+        (1, 1, None, 10, "kept"),
+        (2, 2, None, 21, "kept"),
+        (3, 2, 1, 30, "updated"),
+        (4, 1, 40, 41, "updated"),
+        (5, 1, 50, 51, "updated"),
+        (6, 2, 61, None, "inserted"),
+        (7, 1, 70, None, "inserted"),
+        (8, 1, None, 80, "kept"),
+        (9, 2, 90, None, "inserted"),
+    ]
+    assert [row[0] for row in last_write(spark, f"{output}/events")] == [2, 3, 4, 5, 6, 9]
+
+
 def test_a_late_delivery_revises_only_its_own_month(spark, tables, output):
     days = [samples.event(10, 1801, time=86_400 * day) for day in (0, 10, 40)]
     source = tables(match_events=days)

@@ -86,6 +86,7 @@ def test_scoring_takes_one_shuffle_and_only_the_columns_it_needs(spark, small_ta
         ("job_completion", 1),
         ("job_critical_path", 1),
         ("run_throughput", 1),
+        ("feed_event_merge", 2),
     ],
 )
 def test_each_table_is_read_once(spark, small_tables, capsys, monkeypatch, name, scans):

@@ -64,6 +64,19 @@ def test_upserts_with_and_without_a_compaction_beside_them(spark, tmp_path, rows
     assert len(reopened.superseded()) == (3 if compacted else 0)
 
 
+@pytest.mark.parametrize("bound", [0, 2, 3], ids=["all", "some", "none"])
+def test_an_upsert_keeps_marked_rows_out_of_the_table(spark, tmp_path, rows, bound):
+    given = [(1, "a"), (2, "b")]
+    kept, left_out = [row for row in given if row[0] < bound], [row for row in given if row[0] >= bound]
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.upsert(rows(*given).selectExpr("*", f"key >= {bound} AS is_bad"), unless="is_bad")
+    assert rows_of(table.left_out()) == left_out
+    assert rows_of(table.read()) == rows_of(Table(spark, str(tmp_path)).read()) == kept
+    table.upsert(rows((9, "z")))
+    table.compact()
+    assert rows_of(Table(spark, str(tmp_path)).read()) == [*kept, (9, "z")]
+
+
 def test_only_the_parts_that_are_touched_are_read_or_merged(spark, tmp_path, rows, monkeypatch):
     monkeypatch.setattr(store, "MAX_LAYERS", 2)
 
